@@ -49,7 +49,8 @@ def frequent_words(
             F.count("*").alias("tokens"),
         )
     )
-    merged = sketches.agg(
+    # Unlike a global aggregate, a constant group never asks for the merge of no sketches.
+    merged = sketches.groupBy(F.lit(True)).agg(
         F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
         F.sum("tokens").alias("total_tokens"),
     )

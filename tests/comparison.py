@@ -1,5 +1,7 @@
 """Comparison of Spark results with DuckDB statements over the same data folder."""
 
+import io
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -53,6 +55,13 @@ def rows_of(result: DataFrame) -> list[tuple]:
     return [tuple(row) for row in result.collect()]
 
 
+def executed_plan(result: DataFrame) -> str:
+    """The physical plan, in its final form if the result has been collected."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
 def _is_inexact(value) -> bool:
     return isinstance(value, float) or (isinstance(value, list) and any(map(_is_inexact, value)))
 
