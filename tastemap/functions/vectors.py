@@ -100,7 +100,7 @@ def cosine(left: Column, right: Column) -> Column:
 
 def mean_vector(numbers: Column, size: int, weight: Column | None = None) -> Column:
     """Aggregate: the element-wise mean of arrays of `size` numbers, combined on the map side."""
+    elements = [F.get(numbers, place) for place in range(size)]
     if weight is None:
-        return F.array(*(F.avg(numbers[place]) for place in range(size)))
-    total = F.sum(weight)
-    return F.array(*(F.try_divide(F.sum(numbers[place] * weight), total) for place in range(size)))
+        return F.array(*map(F.avg, elements))
+    return F.array(*(F.try_divide(F.sum(element * weight), F.sum(weight)) for element in elements))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tastemap.functions.numbers import is_finite
 from tastemap.functions.vectors import sparse_vector
 from tastemap.operators.vocabulary import Vocabulary
+from tastemap.sizing import spread
 
 
 @dataclass(frozen=True)
@@ -62,7 +63,8 @@ class TabularEncoder:
         A row is invalid if it is incomplete or has an unseen category. Such a row fails the job,
         is skipped, or is kept with zeros for what is missing; 'keep' adds the flag `is_valid`.
         """
-        indexed, valid, entries = rows, self.columns.is_complete(), []
+        indexed = rows if rows.isStreaming else spread(rows)
+        valid, entries = self.columns.is_complete(), []
         offsets, widths = self._offsets(), self._widths()
         for name in self.columns.categorical:
             indexed = self.vocabulary.index(indexed, name, f"_{name}_index")

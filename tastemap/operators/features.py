@@ -68,14 +68,16 @@ def genre_rating_stats(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 def user_genre_profiles(likes: DataFrame, movies: DataFrame) -> DataFrame:
     """The mean multi-hot vector of each user's likes: `(user_id, genre, like_count, like_share)`.
 
-    Every like also counts for a null genre, which carries the user's total through the same pass.
+    Repeated likes are counted before they are multiplied by genres. Every like also counts for a
+    null genre, which carries the user's total through the same pass.
     """
-    with_genres = lookup(likes, genre_sets(movies), "movie_id", "left")
+    per_movie = likes.groupBy("user_id", "movie_id").count()
+    with_genres = lookup(per_movie, genre_sets(movies), "movie_id", "left")
     genres_and_total = F.array_append(F.coalesce("genres", F.array()), F.lit(None).cast("string"))
     counts = (
-        with_genres.select("user_id", F.explode(genres_and_total).alias("genre"))
+        with_genres.select("user_id", "count", F.explode(genres_and_total).alias("genre"))
         .groupBy("user_id", "genre")
-        .agg(F.count("*").alias("like_count"))
+        .agg(F.sum("count").alias("like_count"))
     )
     all_likes = F.max("like_count").over(Window.partitionBy("user_id"))
     shares = counts.withColumn("like_share", F.col("like_count") / all_likes)

@@ -1,9 +1,9 @@
 """Running sums and preceding values in ordered groups of any size.
 
-A window function gives each group to one task. Here a sample first finds the groups that exceed
-a task's fair share of the rows. Those are cut into consecutive slices which separate tasks scan,
-and each slice is then corrected with a short summary of the slices before it. The sample decides
-only how the work is divided: the result is always that of the plain window.
+A window function gives each group to one task. Here a sample of bounded size picks rows at which
+to cut the groups that exceed a task's fair share. Separate tasks scan the slices between the
+cuts, and each slice is then corrected with a short summary of the slices before it. The sample
+decides only how the work is divided: the result is always that of the plain window.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,13 +12,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tastemap.operators.groups import top_per_group
 from tastemap.scratch import materialize, materialize_and_measure
 from tastemap.session import min_slice_rows, shuffle_partitions
+from tastemap.sizing import estimated_bytes
 
-# The number of slices bounds everything that this module collects or broadcasts.
+# The number of slices bounds the sample and everything that this module broadcasts.
 _MAX_SLICES = 1 << 16
-_SLICES_PER_TASK = 2
-_SAMPLES_TO_DETECT = 64
+_SLICES_PER_TASK = 4
 _SAMPLES_PER_SLICE = 16
 _NOMINAL_ROW_BYTES = 32
 
@@ -31,13 +32,6 @@ class Preceding:
     distance: int = 1
 
 
-@dataclass(frozen=True)
-class _HotGroups:
-    key_hashes: list[int]
-    slice_rows: int
-    most_slices: int
-
-
 def scan_in_order(
     rows: DataFrame,
     keys: Sequence[str],
@@ -49,18 +43,16 @@ def scan_in_order(
     """Add columns that depend on the earlier rows of each group, in ascending `order`.
 
     `running` names sums of non-null weights up to and including the row, and `preceding` names
-    values of earlier rows. Rows that tie in `order` are taken in any order.
+    values of earlier rows. Rows that tie in `order` are taken in any order. A group with a null
+    key is never split.
     """
     running, preceding = running or {}, preceding or {}
-    window = Window.partitionBy(*keys).orderBy(*order)
-    hot = None if _is_small(rows) else _find_hot_groups(rows, keys)
-    if hot is None:
-        return _scan_window(rows, window, running, preceding)
-
-    is_hot = F.xxhash64(*keys).isin(hot.key_hashes)
-    ordinary = _scan_window(rows.where(~is_hot), window, running, preceding)
-    sliced = _cut_into_slices(rows.where(is_hot), keys, order, hot)
-    return ordinary.unionByName(_scan_slices(sliced, running, preceding).select(ordinary.columns))
+    if estimated_bytes(rows) > min_slice_rows(rows.sparkSession) * _NOMINAL_ROW_BYTES:
+        rows = materialize(rows)
+        slices = _Slices.cut(rows, list(keys), order, {p.column for p in preceding.values()})
+        if slices:
+            return slices.scan(running, preceding).select(*rows.columns, *running, *preceding)
+    return _scan_window(rows, Window.partitionBy(*keys).orderBy(*order), running, preceding)
 
 
 def running_totals(
@@ -86,107 +78,106 @@ def _scan_window(
     return rows.withColumns(sums | lags)
 
 
-def _is_small(rows: DataFrame) -> bool:
-    """Whether Spark's own size estimate rules out a group that would be worth splitting."""
-    estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimated_bytes <= min_slice_rows(rows.sparkSession) * _NOMINAL_ROW_BYTES
-
-
-def _find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> _HotGroups | None:
-    """Find the groups that exceed one slice; there are fewer of them than slices."""
-    spark = rows.sparkSession
-    smallest = min_slice_rows(spark)
-    slices = min(_SLICES_PER_TASK * shuffle_partitions(spark), _MAX_SLICES)
-    fraction = min(1.0, _SAMPLES_TO_DETECT / smallest)
-    sizes = (
-        rows.sample(fraction, seed=0)
-        .groupBy(F.xxhash64(*keys).alias("key_hash"))
-        .agg((F.count("*") / fraction).alias("rows"))
-    )
-    fair_share = sizes.select(F.greatest(F.sum("rows") / slices, F.lit(smallest))).scalar()
-    hot = sizes.withColumn("share", fair_share).where(F.col("rows") > F.col("share")).collect()
-    if not hot:
-        return None
-    return _HotGroups(
-        key_hashes=[group.key_hash for group in hot],
-        slice_rows=int(hot[0].share),
-        most_slices=max(int(group.rows / group.share) for group in hot) + 1,
-    )
-
-
-def _cut_into_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], hot: _HotGroups
-) -> DataFrame:
-    """Add `_group`, the sort key `_place`, and a `_slice` number that never falls along it.
+@dataclass(frozen=True)
+class _Slices:
+    """Rows with a `_slice` number that never falls along `place`, their full sort key.
 
-    A random tie-breaker, fixed by storing it, lets a cut fall among identical rows.
+    `cuts` has a row for each split group, whose rows are marked `_split`. Its array `_cuts` holds
+    the `place` of the last row of each slice but the final one.
     """
-    stored = materialize(rows.withColumns({"_group": F.struct(*keys), "_tie": F.rand()}))
-    fields = [column.alias(f"order_{place}") for place, column in enumerate(order)]
-    placed = stored.withColumn("_place", F.struct(*fields, "_tie"))
-
-    spacing = min(_SAMPLES_PER_SLICE, hot.slice_rows)
-    sample = placed.where(F.pmod(F.xxhash64("_tie"), F.lit(hot.slice_rows // spacing)) == 0)
-    sampled_places = F.sort_array(F.collect_list("_place"))
-    cuts = sample.groupBy("_group").agg(
-        F.filter(sampled_places, lambda _, index: (index + 1) % spacing == 0).alias("_cuts")
-    )
-
-    # A binary search of the cuts, one projection per bit so that it stays in generated code.
-    sliced = placed.join(F.broadcast(cuts), "_group", "left").withColumn("_slice", F.lit(0))
-    for bit in reversed(range(hot.most_slices.bit_length() + 1)):
-        further = F.col("_slice") + (1 << bit)
-        passed = F.try_element_at("_cuts", further) <= F.col("_place")
-        sliced = sliced.withColumn("_slice", F.when(passed, further).otherwise(F.col("_slice")))
-    return sliced.drop("_cuts")
 
-
-def _scan_slices(
-    sliced: DataFrame, running: Mapping[str, Column], preceding: Mapping[str, Preceding]
-) -> DataFrame:
-    window = Window.partitionBy("_group", "_slice").orderBy("_place")
-    scanned = _scan_window(sliced, window, {**running, "_row": F.lit(1)}, preceding)
-    if running:
-        offsets = _sums_before_slice(sliced, running)
-        scanned = scanned.join(F.broadcast(offsets), ["_group", "_slice"], "left").withColumns(
-            {name: F.col(name) + F.col("_offsets")[name] for name in running}
+    rows: DataFrame
+    cuts: DataFrame
+    keys: list[str]
+    place: list[str]
+
+    @classmethod
+    def cut(
+        cls, stored: DataFrame, keys: list[str], order: Sequence[Column], carried: set[str]
+    ) -> "_Slices | None":
+        """Slice a stored table; None if no group is large enough."""
+        # A row's number in its file lets a cut fall among identical rows, the same way each time.
+        ranks = [*order, F.col("_metadata.row_index")]
+        sort_columns = {f"_order_{level}": column for level, column in enumerate(ranks)}
+        rows, place = stored.withColumns(sort_columns), [*sort_columns, *sorted(carried)]
+        cuts, (most_cuts,) = materialize_and_measure(
+            _choose_cuts(rows, keys, place), F.max(F.size("_cuts"))
         )
-    if preceding:
-        earlier = _rows_before_slice(sliced, preceding)
-        scanned = scanned.join(F.broadcast(earlier), ["_group", "_slice"], "left").withColumns(
-            {name: _look_across_cut(F.col(name), wanted) for name, wanted in preceding.items()}
+        if not most_cuts:
+            return None
+
+        # A binary search of the cuts, one projection per bit so that it stays in generated code.
+        number = F.col("_slice")
+        rows = rows.join(F.broadcast(cuts), keys, "left").withColumn("_slice", F.lit(0))
+        for bit in reversed(range(most_cuts.bit_length())):
+            passed = F.get("_cuts", number + (2**bit - 1)) < F.struct(*place)
+            rows = rows.withColumn("_slice", F.when(passed, number + 2**bit).otherwise(number))
+        rows = rows.withColumn("_split", F.col("_cuts").isNotNull()).drop("_cuts")
+        return cls(rows, cuts, keys, place)
+
+    def scan(self, running: Mapping[str, Column], preceding: Mapping[str, Preceding]) -> DataFrame:
+        window = Window.partitionBy(*self._slice_key).orderBy(*self.place)
+        rows = _scan_window(self.rows, window, {**running, "_row": F.lit(1)}, preceding)
+        if running:
+            rows = rows.join(F.broadcast(self._sums_before(running)), self._slice_key, "left")
+            offsets = {name: F.coalesce(F.col("_offsets")[name], F.lit(0)) for name in running}
+            rows = rows.withColumns({name: F.col(name) + offsets[name] for name in running})
+        if preceding:
+            depth = max(wanted.distance for wanted in preceding.values())
+            rows = rows.join(F.broadcast(self._rows_before(depth)), self._slice_key, "left")
+            rows = rows.withColumns({name: _across_cut(name, p) for name, p in preceding.items()})
+        return rows
+
+    @property
+    def _slice_key(self) -> list[str]:
+        return [*self.keys, "_slice"]
+
+    @property
+    def _in_slice_order(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys).orderBy("_slice")
+
+    def _sums_before(self, running: Mapping[str, Column]) -> DataFrame:
+        """One row per slice of a split group, with the sums over earlier slices in `_offsets`."""
+        sums = (F.sum(weight).alias(name) for name, weight in running.items())
+        per_slice = self.rows.where("_split").groupBy(self._slice_key).agg(*sums)
+        before = self._in_slice_order.rowsBetween(Window.unboundedPreceding, -1)
+        offsets = F.struct(*(F.sum(name).over(before).alias(name) for name in running))
+        return per_slice.select(*self._slice_key, offsets.alias("_offsets"))
+
+    def _rows_before(self, depth: int) -> DataFrame:
+        """One row per slice of a split group, with `depth` or more rows before it in `_earlier`."""
+        if depth == 1:
+            cuts = self.cuts.select(*self.keys, F.posexplode("_cuts"))
+            return cuts.select(*self.keys, F.col("pos") + 1, F.array("col")).toDF(
+                *self._slice_key, "_earlier"
+            )
+        last_first = [F.desc(name) for name in self.place]
+        tails = (
+            top_per_group(self.rows.where("_split"), self._slice_key, last_first, depth)
+            .groupBy(self._slice_key)
+            .agg(F.sort_array(F.collect_list(F.struct(*self.place))).alias("tail"))
         )
-    return scanned
+        earlier = F.collect_list("tail").over(self._in_slice_order.rowsBetween(-depth, -1))
+        return tails.select(*self._slice_key, F.flatten(earlier).alias("_earlier"))
 
 
-def _sums_before_slice(sliced: DataFrame, running: Mapping[str, Column]) -> DataFrame:
-    """One row per slice, with the sums over all earlier slices in `_offsets`."""
-    sums = sliced.groupBy("_group", "_slice").agg(
-        *(F.sum(weight).alias(name) for name, weight in running.items())
-    )
-    before = Window.partitionBy("_group").orderBy("_slice")
-    before = before.rowsBetween(Window.unboundedPreceding, -1)
-    offsets = [F.coalesce(F.sum(name).over(before), F.lit(0)).alias(name) for name in running]
-    return sums.select("_group", "_slice", F.struct(*offsets).alias("_offsets"))
-
-
-def _rows_before_slice(sliced: DataFrame, preceding: Mapping[str, Preceding]) -> DataFrame:
-    """One row per slice, with the few rows that come just before it in `_earlier`."""
-    depth = max(wanted.distance for wanted in preceding.values())
-    columns = sorted({wanted.column for wanted in preceding.values()})
-    from_end = Window.partitionBy("_group", "_slice").orderBy(F.desc("_place"))
-    tails = (
-        sliced.withColumn("_from_end", F.row_number().over(from_end))
-        .where(F.col("_from_end") <= depth)
-        .groupBy("_group", "_slice")
-        .agg(F.sort_array(F.collect_list(F.struct("_place", *columns))).alias("_tail"))
-    )
-    before = Window.partitionBy("_group").orderBy("_slice").rowsBetween(-depth, -1)
-    earlier = F.flatten(F.collect_list("_tail").over(before))
-    return tails.select("_group", "_slice", earlier.alias("_earlier"))
-
-
-def _look_across_cut(within_slice: Column, wanted: Preceding) -> Column:
+def _across_cut(name: str, wanted: Preceding) -> Column:
+    """The preceding value `name`, taken from `_earlier` where it lies before the slice."""
     from_end = F.col("_row") - wanted.distance - 1
     carried = F.try_element_at("_earlier", from_end.cast("int"))[wanted.column]
-    return F.when(from_end < 0, carried).otherwise(within_slice)
+    return F.when(from_end < 0, carried).otherwise(F.col(name))
+
+
+def _choose_cuts(rows: DataFrame, keys: list[str], place: list[str]) -> DataFrame:
+    """One row per group that exceeds a slice, with evenly spaced rows of it in `_cuts`."""
+    spark = rows.sparkSession
+    slices = min(_SLICES_PER_TASK * shuffle_partitions(spark), _MAX_SLICES)
+    slice_rows = max(min_slice_rows(spark), rows.count() // slices)
+    spacing = min(_SAMPLES_PER_SLICE, slice_rows)
+    sampled = F.sort_array(F.collect_list(F.struct(*place)))
+    return (
+        rows.sample(spacing / slice_rows, seed=0)
+        .groupBy(keys)
+        .agg(F.filter(sampled, lambda _, index: (index + 1) % spacing == 0).alias("_cuts"))
+        .where(F.size("_cuts") > 0)
+    )

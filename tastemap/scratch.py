@@ -7,12 +7,15 @@ when recomputed, and tells Spark its true size before a join is planned.
 import tempfile
 import uuid
 from functools import cache
+from weakref import WeakSet
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tastemap.filesystem import Location
 
+_scratch_tables: WeakSet[DataFrame] = WeakSet()
+
 
 def scratch_path(spark: SparkSession, label: str = "table") -> str:
     """A new path on shared storage that lasts until the application ends."""
@@ -20,11 +23,15 @@ def scratch_path(spark: SparkSession, label: str = "table") -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and return them as a scan of a scratch table."""
+    """Compute `rows` once and return them as a scan of a scratch table, unless they are one."""
+    if rows in _scratch_tables:
+        return rows
     spark = rows.sparkSession
     path = scratch_path(spark)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _scratch_tables.add(stored)
+    return stored
 
 
 def materialize_and_measure(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, Row]:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tastemap.operators.ratings import RATING_TYPES, parse_ratings
 from tastemap.scratch import materialize
+from tastemap.sizing import spread
 from tastemap.sources.files import RATINGS_HEADER
 
 _CSV_FIELD = r'(?:"[^",]*+"|[^",]*+)'
@@ -47,7 +48,7 @@ def parse_json_lines(lines: DataFrame, field_types: Mapping[str, str]) -> Parsed
     `field_types` gives 'string' or 'double' for each field. Other fields are ignored.
     """
     line = F.col("line")
-    parsed = lines.where(~_is_blank(line)).withColumn("_members", _json_members(line))
+    parsed = spread(lines).where(~_is_blank(line)).withColumn("_members", _json_members(line))
     members = {name: F.col("_members")[name] for name in field_types}
     accepted = {"string": ["null", "string"], "double": ["null", "bigint", "double"]}
     fits = [_json_type(members[name]).isin(accepted[kind]) for name, kind in field_types.items()]
@@ -64,7 +65,8 @@ def profile_json_fields(lines: DataFrame) -> DataFrame:
 
     Whole and fractional numbers together are 'double', and any other mixture is 'string'.
     """
-    members = lines.select(F.explode(_json_members(F.col("line"))).alias("field_name", "value"))
+    exploded = F.explode(_json_members(F.col("line"))).alias("field_name", "value")
+    members = spread(lines).select(exploded)
     counts = members.groupBy("field_name", _json_type(F.col("value")).alias("kind")).count()
     filled = F.col("kind") != "null"
     kinds = F.sort_array(F.collect_set(F.when(filled, F.col("kind"))))
