@@ -1,12 +1,13 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
 class Location:
     """A path on a Hadoop-compatible file system."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession | SparkContext, path: str):
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 

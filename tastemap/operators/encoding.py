@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from functools import reduce
 from typing import Literal
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +16,8 @@ from tastemap.functions.vectors import sparse_vector
 from tastemap.operators.vocabulary import Vocabulary
 from tastemap.sizing import spread
 
+_MAX_DENSE_SIZE = 32
+
 
 @dataclass(frozen=True)
 class FeatureColumns:
@@ -58,33 +61,26 @@ class TabularEncoder:
     def transform(
         self, rows: DataFrame, handle_invalid: Literal["error", "skip", "keep"] = "error"
     ) -> DataFrame:
-        """Add the sparse vector `features`.
+        """Add the vector `features`, which is sparse if there are many of them.
 
         A row is invalid if it is incomplete or has an unseen category. Such a row fails the job,
         is skipped, or is kept with zeros for what is missing; 'keep' adds the flag `is_valid`.
         """
-        indexed = rows if rows.isStreaming else spread(rows)
-        valid, entries = self.columns.is_complete(), []
-        offsets, widths = self._offsets(), self._widths()
+        indexed, valid = rows if rows.isStreaming else spread(rows), self.columns.is_complete()
         for name in self.columns.categorical:
-            indexed = self.vocabulary.index(indexed, name, f"_{name}_index")
-            index = F.col(f"_{name}_index")
-            valid &= index.isNotNull()
-            entries.append(_entry(index < widths[name], index + offsets[name], F.lit(1)))
-        for name in self.columns.numeric:
-            entries.append(_entry(is_finite(F.col(name)), F.lit(offsets[name]), F.col(name)))
-
-        filled = F.concat(*entries)
+            indexed = self.vocabulary.index(indexed, name, _index_name(name))
+            valid &= F.col(_index_name(name)).isNotNull()
+
+        vector = self._dense() if self.size <= _MAX_DENSE_SIZE else self._sparse()
+        outputs = [*rows.columns, vector.alias("features")]
+        if handle_invalid == "keep":
+            return indexed.select(*outputs, valid.alias("is_valid"))
+        if handle_invalid == "skip":
+            return indexed.where(valid).select(outputs)
         if handle_invalid == "error":
-            failure = F.raise_error("A row is incomplete or has an unseen category.")
-            filled = F.when(valid, filled).otherwise(failure)
-        elif handle_invalid == "skip":
-            indexed = indexed.where(valid)
-        elif handle_invalid != "keep":
-            raise ValueError("handle_invalid must be 'error', 'skip' or 'keep'.")
-        features = sparse_vector(self.size, filled["position"], filled["value"])
-        flags = [valid.alias("is_valid")] if handle_invalid == "keep" else []
-        return indexed.select(*rows.columns, features.alias("features"), *flags)
+            check = F.assert_true(valid, "A row is incomplete or has an unseen category.")
+            return indexed.where(check.isNull()).select(outputs)
+        raise ValueError("handle_invalid must be 'error', 'skip' or 'keep'.")
 
     def terms(self) -> DataFrame:
         """Name each feature: `(position, term)`, with 'column=value' for an indicator."""
@@ -119,6 +115,26 @@ class TabularEncoder:
         vocabulary = Vocabulary(spark.read.parquet(f"{path}/vocabulary"), sizes)
         return cls(FeatureColumns(stored.categorical, stored.numeric), vocabulary)
 
+    def _dense(self) -> Column:
+        widths = self._widths()
+        indicators = [
+            F.col(_index_name(name)).eqNullSafe(index)
+            for name in self.columns.categorical
+            for index in range(widths[name])
+        ]
+        numbers = map(_finite_or_zero, self.columns.numeric)
+        return array_to_vector(F.array(*(value.cast("double") for value in [*indicators, *numbers])))
+
+    def _sparse(self) -> Column:
+        offsets, widths, entries = self._offsets(), self._widths(), []
+        for name in self.columns.categorical:
+            index = F.col(_index_name(name))
+            entries.append(F.when(index < widths[name], _entry(index + offsets[name], F.lit(1))))
+        for name in self.columns.numeric:
+            entries.append(_entry(F.lit(offsets[name]), _finite_or_zero(name)))
+        filled = F.array_compact(F.array(*entries))
+        return sparse_vector(self.size, filled["position"], filled["value"])
+
     def _widths(self) -> dict[str, int]:
         sizes = self.vocabulary.sizes
         indicators = {name: max(sizes[name] - 1, 0) for name in self.columns.categorical}
@@ -132,7 +148,13 @@ class TabularEncoder:
         return self.vocabulary.table.sparkSession.range(1, numPartitions=1)
 
 
-def _entry(is_filled: Column, position: Column, value: Column) -> Column:
-    """An array that holds one vector entry, or none."""
-    entry = F.struct(position.alias("position"), value.cast("double").alias("value"))
-    return F.when(is_filled, F.array(entry)).otherwise(F.array())
+def _index_name(column: str) -> str:
+    return f"_{column}_index"
+
+
+def _finite_or_zero(column: str) -> Column:
+    return F.when(is_finite(F.col(column)), F.col(column)).otherwise(0)
+
+
+def _entry(position: Column, value: Column) -> Column:
+    return F.struct(position.alias("position"), value.cast("double").alias("value"))

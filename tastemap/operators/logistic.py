@@ -16,6 +16,7 @@ from tastemap.operators.encoding import FeatureColumns, TabularEncoder
 from tastemap.operators.roc import observations, roc_auc
 from tastemap.operators.splits import FOLD_COUNT, TRAIN_SHARE, with_fold, with_split
 from tastemap.scratch import materialize
+from tastemap.sizing import estimated_bytes
 
 DECISION_THRESHOLD = 0.5
 
@@ -24,6 +25,9 @@ _MAX_ITERATIONS = 300
 # Every task holds a copy of the coefficients, so the size of a model is checked before it is fit.
 _MAX_COEFFICIENTS = 1 << 24
 _MAX_CLASSES = 1000
+# With this few tasks an iteration is one stage and not two, which is what a small fit waits for.
+_SMALL_FIT_TASKS = 4
+_SMALL_FIT_BYTES = 4 * 1024 * 1024
 
 
 def fit_logistic(
@@ -37,6 +41,8 @@ def fit_logistic(
         raise ValueError(f"{feature_count} features are too many; is a category column an id?")
     if encoded.isEmpty():
         return None
+    if estimated_bytes(encoded) <= _SMALL_FIT_BYTES:
+        encoded = encoded.coalesce(_SMALL_FIT_TASKS)
     family = "multinomial" if classes else "binomial"
     estimator = LogisticRegression(family=family, regParam=0.0, maxIter=_MAX_ITERATIONS)
     if "weight" in encoded.columns:
@@ -45,7 +51,7 @@ def fit_logistic(
 
 
 def positive_probability(model: LogisticRegressionModel | None, encoded: DataFrame) -> DataFrame:
-    """Replace `features` with the `log_odds` and `probability` of label 1; even without a model."""
+    """Replace `features` with the `log_odds` and `probability` of label 1: 50:50 without a model."""
     if model is None:
         scored = encoded.withColumns({"log_odds": F.lit(0.0), "probability": F.lit(0.5)})
     else:

@@ -7,10 +7,11 @@ when recomputed, and tells Spark its true size before a join is planned.
 import tempfile
 import uuid
 from functools import cache
+from pathlib import Path
 from weakref import WeakSet
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 
 from tastemap.filesystem import Location
 
@@ -19,7 +20,8 @@ _scratch_tables: WeakSet[DataFrame] = WeakSet()
 
 def scratch_path(spark: SparkSession, label: str = "table") -> str:
     """A new path on shared storage that lasts until the application ends."""
-    return f"{_run_folder(spark, _shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
+    folder = _run_folder(spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None))
+    return f"{folder}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -40,19 +42,14 @@ def materialize_and_measure(rows: DataFrame, *aggregates: Column) -> tuple[DataF
     return stored, stored.agg(*aggregates).first()
 
 
-def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not context.master.startswith("local"):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tastemap-"))
-    return context.getCheckpointDir()
-
-
 @cache
-def _run_folder(spark: SparkSession, shared_folder: str) -> str:
+def _run_folder(context: SparkContext, shared_folder: str | None) -> str:
+    """This application's own folder, which is the only thing that it ever removes."""
+    shared_folder = shared_folder or context.getCheckpointDir()
+    if not shared_folder:
+        if not context.master.startswith("local"):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
+        shared_folder = Path(tempfile.gettempdir()).as_uri()
     folder = f"{shared_folder.rstrip('/')}/tastemap-{uuid.uuid4().hex}"
-    Location(spark, folder).create_temporary_folder()
+    Location(context, folder).create_temporary_folder()
     return folder
