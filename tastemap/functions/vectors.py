@@ -1,5 +1,7 @@
 """MLlib vectors and plain arrays of numbers."""
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
@@ -21,18 +23,20 @@ def sparse_vector(size: int, indexes: Column, values: Column) -> Column:
 
     @F.arrow_udf(VectorUDT())
     def as_sparse_vector(indexes: pa.Array, values: pa.Array) -> pa.Array:
-        kinds = pa.array(np.zeros(len(indexes), np.int8))
-        sizes = pa.array(np.full(len(indexes), size, np.int32))
-        return pa.StructArray.from_arrays(
-            [kinds, sizes, indexes, values], VectorUDT.sqlType().names
-        )
+        return _sparse_layout(size, indexes, values)
 
     return as_sparse_vector(indexes.cast("array<int>"), values.cast("array<double>"))
 
 
 def one_hot_vector(index: Column, size: int) -> Column:
     """A sparse vector with 1.0 at `index`."""
-    return sparse_vector(size, F.array(index), F.array(F.lit(1.0)))
+
+    @F.arrow_udf(VectorUDT())
+    def as_one_hot_vector(indexes: pa.Array) -> pa.Array:
+        one_each = partial(pa.ListArray.from_arrays, np.arange(len(indexes) + 1))
+        return _sparse_layout(size, one_each(indexes), one_each(np.ones(len(indexes))))
+
+    return as_one_hot_vector(index.cast("int"))
 
 
 def indices_to_vector(indexes: Column, size: int) -> Column:
@@ -104,3 +108,9 @@ def mean_vector(numbers: Column, size: int, weight: Column | None = None) -> Col
     if weight is None:
         return F.array(*map(F.avg, elements))
     return F.array(*(F.try_divide(F.sum(element * weight), F.sum(weight)) for element in elements))
+
+
+def _sparse_layout(size: int, indexes: pa.Array, values: pa.Array) -> pa.Array:
+    """The struct in which MLlib stores a vector, where kind 0 means sparse."""
+    kinds, sizes = np.zeros(len(indexes), np.int8), np.full(len(indexes), size, np.int32)
+    return pa.StructArray.from_arrays([kinds, sizes, indexes, values], VectorUDT.sqlType().names)

@@ -1,4 +1,4 @@
-"""Jobs that fit, judge and apply the questionnaire classifier."""
+"""Jobs that fit, evaluate and apply the questionnaire classifier."""
 
 import logging
 
@@ -71,5 +71,6 @@ def score_questionnaires(
 
     Writes `scores`.
     """
-    scored = Classifier.load(spark, model_path).score(read_questionnaires(spark, input_path, schema))
+    records = read_questionnaires(spark, input_path, schema)
+    scored = Classifier.load(spark, model_path).score(records)
     return write_table(scored, f"{output_path}/scores")

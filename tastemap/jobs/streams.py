@@ -7,6 +7,7 @@ rows or counting them twice.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tastemap.filesystem import Location
 from tastemap.operators.catalogue import parse_movies
 from tastemap.operators.logistic import Classifier
 from tastemap.operators.ratings import parse_ratings
@@ -93,10 +94,12 @@ def stream_questionnaire_scores(
 ) -> DataFrame:
     """Score arriving questionnaires with a stored classifier.
 
-    Appends each one to `scores` exactly once.
+    Appends each one to `scores` exactly once. Resuming with another model is refused.
     """
+    classifier = Classifier.load(spark, model_path)
+    _keep_to_one_model(spark, classifier, f"{output_path}/model_id")
     arriving = read_file_stream(spark, input_path, SCHEMAS["survey"], files_per_batch)
-    scored = Classifier.load(spark, model_path).score(arriving)
+    scored = classifier.score(arriving)
     scores, scores_path = scored.select(KEY, "probability", "prediction"), f"{output_path}/scores"
     writer = scores.writeStream.format("parquet").options(
         path=scores_path, checkpointLocation=f"{output_path}/checkpoint"
@@ -105,5 +108,14 @@ def stream_questionnaire_scores(
     return spark.read.schema(scores.schema).parquet(scores_path)
 
 
+def _keep_to_one_model(spark: SparkSession, classifier: Classifier, folder: str) -> None:
+    model_id = "untrained" if classifier.model is None else classifier.model.uid
+    recorded = Location(spark, folder).child_names()
+    if not recorded:
+        Location(spark, f"{folder}/{model_id}").create_empty_file()
+    elif recorded != [model_id]:
+        raise ValueError(f"The scores so far come from the model {recorded[0]}, not {model_id}.")
+
+
 def _rating_stream(spark: SparkSession, path: str, files_per_batch: int | None) -> DataFrame:
     return parse_ratings(read_file_stream(spark, path, SCHEMAS["ratings"], files_per_batch))

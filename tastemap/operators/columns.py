@@ -1,15 +1,25 @@
-"""Renaming and typing of columns, for bringing a table into the shape the operators expect."""
+"""Bringing a table into the shape that the operators expect."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tastemap.functions.numbers import finite_number, is_finite, whole_number
 
 _NUMBER_TYPES = ("int", "bigint", "double")
 
 
+def literal_rows(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A few rows as a table that is part of the plan, so reading it starts no Python worker."""
+    spark_schema = StructType.fromDDL(schema)
+    records = [dict(zip(spark_schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(spark_schema)))
+
+
 def project_columns(rows: DataFrame, columns: Mapping[str, Column | str]) -> DataFrame:
     """Keep only `columns`, each given as its new name and an old name or an expression."""
     return rows.select(*columns.values()).toDF(*columns)
@@ -19,11 +29,11 @@ def cast_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Give columns the type int, bigint or double. A value that does not fit becomes null."""
     current = dict(rows.dtypes)
     return rows.withColumns(
-        {name: as_number(F.col(name), current[name], target) for name, target in types.items()}
+        {name: _as_number(F.col(name), current[name], target) for name, target in types.items()}
     )
 
 
-def as_number(value: Column, source_type: str, target_type: str) -> Column:
+def _as_number(value: Column, source_type: str, target_type: str) -> Column:
     """Convert a value without rounding it; null if it is malformed, not finite or too large."""
     if target_type not in _NUMBER_TYPES:
         raise ValueError(f"Cannot convert to {target_type}; choose from {_NUMBER_TYPES}.")

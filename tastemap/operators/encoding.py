@@ -1,6 +1,5 @@
 """A reusable encoder from categorical and numeric columns to one feature vector."""
 
-import itertools
 import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -13,10 +12,13 @@ from pyspark.sql import functions as F
 
 from tastemap.functions.numbers import is_finite
 from tastemap.functions.vectors import sparse_vector
+from tastemap.operators.columns import literal_rows
 from tastemap.operators.vocabulary import Vocabulary
-from tastemap.sizing import spread
 
 _MAX_DENSE_SIZE = 32
+_LAYOUT_SCHEMA = (
+    "categorical array<string>, numeric array<string>, sizes array<int>, baseline string"
+)
 
 
 @dataclass(frozen=True)
@@ -41,22 +43,43 @@ class FeatureColumns:
 class TabularEncoder:
     """Lays out the indicators of each categorical column, and then the numbers, unscaled.
 
-    A column's categories are ordered by frequency. The last has no indicator, so that a model
-    with an intercept has one solution.
+    A column's categories are ordered by frequency. One of them, the `baseline`, has no indicator,
+    so that a model with an intercept has a single solution.
     """
 
     columns: FeatureColumns
     vocabulary: Vocabulary
+    baseline: Literal["rarest", "commonest"] = "rarest"
 
     @classmethod
-    def fit(cls, rows: DataFrame, columns: FeatureColumns) -> "TabularEncoder":
+    def fit(
+        cls,
+        rows: DataFrame,
+        columns: FeatureColumns,
+        baseline: Literal["rarest", "commonest"] = "rarest",
+    ) -> "TabularEncoder":
         """Learn the categories of the complete rows."""
-        return cls(columns, Vocabulary.fit(rows.where(columns.is_complete()), columns.categorical))
+        vocabulary = Vocabulary.fit(rows.where(columns.is_complete()), columns.categorical)
+        return cls(columns, vocabulary, baseline)
+
+    @property
+    def spark(self) -> SparkSession:
+        return self.vocabulary.table.sparkSession
+
+    @property
+    def spans(self) -> dict[str, range]:
+        """The positions that each column takes in the vector."""
+        spans, end = {}, 0
+        for name in self.columns.names:
+            width = 1 if name in self.columns.numeric else max(self.vocabulary.sizes[name] - 1, 0)
+            spans[name] = range(end, end + width)
+            end += width
+        return spans
 
     @property
     def size(self) -> int:
         """The number of features."""
-        return sum(self._widths().values())
+        return sum(map(len, self.spans.values()))
 
     def transform(
         self, rows: DataFrame, handle_invalid: Literal["error", "skip", "keep"] = "error"
@@ -66,12 +89,14 @@ class TabularEncoder:
         A row is invalid if it is incomplete or has an unseen category. Such a row fails the job,
         is skipped, or is kept with zeros for what is missing; 'keep' adds the flag `is_valid`.
         """
-        indexed, valid = rows if rows.isStreaming else spread(rows), self.columns.is_complete()
-        for name in self.columns.categorical:
-            indexed = self.vocabulary.index(indexed, name, _index_name(name))
-            valid &= F.col(_index_name(name)).isNotNull()
-
-        vector = self._dense() if self.size <= _MAX_DENSE_SIZE else self._sparse()
+        indexed, valid = rows, self.columns.is_complete()
+        indexes = {name: f"_{name}_index" for name in self.columns.categorical}
+        for name, index in indexes.items():
+            indexed = self.vocabulary.index(indexed, name, index)
+            valid &= F.col(index).isNotNull()
+
+        hot = {name: self._position(name, F.col(index)) for name, index in indexes.items()}
+        vector = self._dense(hot) if self.size <= _MAX_DENSE_SIZE else self._sparse(hot)
         outputs = [*rows.columns, vector.alias("features")]
         if handle_invalid == "keep":
             return indexed.select(*outputs, valid.alias("is_valid"))
@@ -84,77 +109,48 @@ class TabularEncoder:
 
     def terms(self) -> DataFrame:
         """Name each feature: `(position, term)`, with 'column=value' for an indicator."""
-        offsets, widths = self._offsets(), self._widths()
-        numbers = F.posexplode(F.lit(list(self.columns.numeric)).cast("array<string>"))
-        first_number = self.size - len(self.columns.numeric)
-        terms = self._one_row().select(numbers.alias("position", "term"))
-        terms = terms.withColumn("position", F.col("position") + first_number)
+        numbers = [(self.spans[name].start, name) for name in self.columns.numeric]
+        terms = literal_rows(self.spark, "position int, term string", numbers)
         for name in self.columns.categorical:
-            index = F.col("category_index")
-            indicators = self.vocabulary.categories(name).where(index < widths[name])
+            position = self._position(name, F.col("category_index"))
             term = F.concat(F.lit(f"{name}="), "category")
-            terms = terms.union(indicators.select(index + offsets[name], term))
-        return terms
+            terms = terms.union(self.vocabulary.categories(name).select(position, term))
+        return terms.dropna()
 
     def save(self, path: str) -> None:
         """Store the encoder in a folder that does not hold one yet."""
-        categorical = list(self.columns.categorical)
+        categorical, numeric = list(self.columns.categorical), list(self.columns.numeric)
+        sizes = [self.vocabulary.sizes[name] for name in categorical]
+        layout = [(categorical, numeric, sizes, self.baseline)]
         self.vocabulary.table.write.parquet(f"{path}/vocabulary")
-        self._one_row().select(
-            F.lit(categorical).cast("array<string>").alias("categorical"),
-            F.lit([self.vocabulary.sizes[name] for name in categorical])
-            .cast("array<int>")
-            .alias("sizes"),
-            F.lit(list(self.columns.numeric)).cast("array<string>").alias("numeric"),
-        ).write.parquet(f"{path}/columns")
+        literal_rows(self.spark, _LAYOUT_SCHEMA, layout).write.parquet(f"{path}/layout")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TabularEncoder":
-        stored = spark.read.parquet(f"{path}/columns").first()
-        sizes = dict(zip(stored.categorical, stored.sizes))
+        layout = spark.read.schema(_LAYOUT_SCHEMA).parquet(f"{path}/layout").first()
+        sizes = dict(zip(layout.categorical, layout.sizes))
         vocabulary = Vocabulary(spark.read.parquet(f"{path}/vocabulary"), sizes)
-        return cls(FeatureColumns(stored.categorical, stored.numeric), vocabulary)
-
-    def _dense(self) -> Column:
-        widths = self._widths()
-        indicators = [
-            F.col(_index_name(name)).eqNullSafe(index)
-            for name in self.columns.categorical
-            for index in range(widths[name])
-        ]
-        numbers = map(_finite_or_zero, self.columns.numeric)
-        return array_to_vector(F.array(*(value.cast("double") for value in [*indicators, *numbers])))
-
-    def _sparse(self) -> Column:
-        offsets, widths, entries = self._offsets(), self._widths(), []
-        for name in self.columns.categorical:
-            index = F.col(_index_name(name))
-            entries.append(F.when(index < widths[name], _entry(index + offsets[name], F.lit(1))))
-        for name in self.columns.numeric:
-            entries.append(_entry(F.lit(offsets[name]), _finite_or_zero(name)))
-        filled = F.array_compact(F.array(*entries))
-        return sparse_vector(self.size, filled["position"], filled["value"])
-
-    def _widths(self) -> dict[str, int]:
-        sizes = self.vocabulary.sizes
-        indicators = {name: max(sizes[name] - 1, 0) for name in self.columns.categorical}
-        return indicators | dict.fromkeys(self.columns.numeric, 1)
-
-    def _offsets(self) -> dict[str, int]:
-        widths = self._widths()
-        return dict(zip(widths, itertools.accumulate(widths.values(), initial=0)))
+        return cls(FeatureColumns(layout.categorical, layout.numeric), vocabulary, layout.baseline)
 
-    def _one_row(self) -> DataFrame:
-        return self.vocabulary.table.sparkSession.range(1, numPartitions=1)
+    def _position(self, column: str, index: Column) -> Column:
+        """The position of a category's indicator; null for the baseline."""
+        span = self.spans[column]
+        position = index + span.start - int(self.baseline == "commonest")
+        return F.when(position.between(span.start, span.stop - 1), position)
 
+    def _dense(self, hot: dict[str, Column]) -> Column:
+        values = [hot[name].eqNullSafe(position) for name in hot for position in self.spans[name]]
+        values += map(_finite_or_zero, self.columns.numeric)
+        return array_to_vector(F.array(*(value.cast("double") for value in values)))
 
-def _index_name(column: str) -> str:
-    return f"_{column}_index"
+    def _sparse(self, hot: dict[str, Column]) -> Column:
+        numeric = self.columns.numeric
+        ones = F.array_compact(F.array(*hot.values()))
+        positions = F.concat(ones, F.lit([self.spans[name].start for name in numeric]))
+        numbers = F.array(*map(_finite_or_zero, numeric))
+        values = F.concat(F.array_repeat(F.lit(1.0), F.size(ones)), numbers)
+        return sparse_vector(self.size, positions, values)
 
 
 def _finite_or_zero(column: str) -> Column:
-    return F.when(is_finite(F.col(column)), F.col(column)).otherwise(0)
-
-
-def _entry(position: Column, value: Column) -> Column:
-    return F.struct(position.alias("position"), value.cast("double").alias("value"))
+    return F.when(is_finite(F.col(column)), F.col(column).cast("double")).otherwise(0.0)

@@ -63,7 +63,9 @@ def _match_by_subsets(queries: DataFrame, candidates: DataFrame, k: int) -> Data
     size that share at least as much, so nothing is lost.
     """
     listed = candidates.select(
-        _subsets().alias("subset"), F.size("genres").alias("size"), F.col("id").alias("neighbour_id")
+        F.col("id").alias("neighbour_id"),
+        F.size("genres").alias("size"),
+        _subsets().alias("subset"),
     )
     shortlists = top_per_group(listed, ["subset", "size"], ["neighbour_id"], k)
     asking = queries.select("id", F.size("genres").alias("own_size"), _subsets().alias("subset"))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastemap.session import shuffle_partitions
+from tastemap.sizing import shuffle_partitions
 
 
 def lookup(

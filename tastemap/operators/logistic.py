@@ -1,9 +1,11 @@
 """Logistic regression on tables of categorical and numeric columns, with MLlib as the solver."""
 
+import math
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
+import numpy as np
 from pyspark import inheritable_thread_target
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
@@ -12,11 +14,13 @@ from pyspark.sql import functions as F
 
 from tastemap.filesystem import Location
 from tastemap.functions.draws import DEFAULT_SEED
+from tastemap.functions.numbers import is_finite
+from tastemap.operators.columns import literal_rows
 from tastemap.operators.encoding import FeatureColumns, TabularEncoder
 from tastemap.operators.roc import observations, roc_auc
 from tastemap.operators.splits import FOLD_COUNT, TRAIN_SHARE, with_fold, with_split
 from tastemap.scratch import materialize
-from tastemap.sizing import estimated_bytes
+from tastemap.sizing import spread
 
 DECISION_THRESHOLD = 0.5
 
@@ -27,7 +31,6 @@ _MAX_COEFFICIENTS = 1 << 24
 _MAX_CLASSES = 1000
 # With this few tasks an iteration is one stage and not two, which is what a small fit waits for.
 _SMALL_FIT_TASKS = 4
-_SMALL_FIT_BYTES = 4 * 1024 * 1024
 
 
 def fit_logistic(
@@ -41,8 +44,6 @@ def fit_logistic(
         raise ValueError(f"{feature_count} features are too many; is a category column an id?")
     if encoded.isEmpty():
         return None
-    if estimated_bytes(encoded) <= _SMALL_FIT_BYTES:
-        encoded = encoded.coalesce(_SMALL_FIT_TASKS)
     family = "multinomial" if classes else "binomial"
     estimator = LogisticRegression(family=family, regParam=0.0, maxIter=_MAX_ITERATIONS)
     if "weight" in encoded.columns:
@@ -51,7 +52,7 @@ def fit_logistic(
 
 
 def positive_probability(model: LogisticRegressionModel | None, encoded: DataFrame) -> DataFrame:
-    """Replace `features` with the `log_odds` and `probability` of label 1: 50:50 without a model."""
+    """Replace `features` with the `log_odds` and `probability` of label 1; 0.5 without a model."""
     if model is None:
         scored = encoded.withColumns({"log_odds": F.lit(0.0), "probability": F.lit(0.5)})
     else:
@@ -82,15 +83,16 @@ class Classifier:
     def fit(cls, rows: DataFrame, columns: FeatureColumns, label: str) -> "Classifier":
         """Fit on the rows that are complete and labelled 0 or 1."""
         training = rows.where(is_trainable(columns, label))
-        encoder = TabularEncoder.fit(training, columns)
-        encoded = encoder.transform(training).select(F.col(label).alias("label"), "features")
-        return cls(encoder, fit_logistic(materialize(encoded), encoder.size))
+        encoder = _fit_encoder(training, columns)
+        encoded = encoder.transform(spread(training, _SMALL_FIT_TASKS))
+        labelled = encoded.select(F.col(label).alias("label"), "features")
+        return cls(encoder, fit_logistic(labelled, encoder.size))
 
     def score(self, rows: DataFrame, allow_unseen: bool = False) -> DataFrame:
         """Add the `log_odds` and `probability` of label 1, and the `prediction`. Works on streams.
 
         They are null for an incomplete row, and for a category that training did not see. With
-        `allow_unseen`, such a category is scored like the rarest one.
+        `allow_unseen`, such a category is scored like the commonest one.
         """
         scored = positive_probability(self.model, self.encoder.transform(rows, "keep"))
         usable = self.encoder.columns.is_complete() if allow_unseen else F.col("is_valid")
@@ -103,23 +105,29 @@ class Classifier:
         )
 
     def coefficients(self) -> DataFrame:
-        """`(term, coefficient)` for unscaled features; no rows unless both labels were seen."""
-        terms = self.encoder.terms()
-        if self.model is None or abs(self.model.intercept) == float("inf"):
-            return terms.select("term", F.lit(0.0).alias("coefficient")).limit(0)
-        weights = F.lit(self.model.coefficients.toArray())
-        intercept = terms.sparkSession.range(1, numPartitions=1).select(
-            F.lit("intercept").alias("term"), F.lit(self.model.intercept).alias("coefficient")
-        )
-        return intercept.union(terms.select("term", weights[F.col("position")]))
+        """`(term, coefficient)` for unscaled features; no rows unless both labels were seen.
+
+        A category's coefficient is relative to the rarest category of its column.
+        """
+        schema = "term string, coefficient double"
+        if self.model is None or math.isinf(self.model.intercept):
+            return literal_rows(self.encoder.spark, schema, [])
+        weights, intercept = self.model.coefficients.toArray().copy(), self.model.intercept
+        for name in self.encoder.columns.categorical:
+            span = self.encoder.spans[name]
+            *others, rarest = [0.0, *weights[span]]
+            weights[span] = np.subtract(others, rarest)
+            intercept += rarest
+        terms = replace(self.encoder, baseline="rarest").terms()
+        named = terms.select("term", F.lit(weights)[F.col("position")])
+        return literal_rows(self.encoder.spark, schema, [("intercept", intercept)]).union(named)
 
     def save(self, path: str) -> None:
         """Store the model and its encodings in a new folder, marking it complete last."""
         self.encoder.save(f"{path}/encoder")
         if self.model is not None:
             self.model.save(f"{path}/model")
-        spark = self.encoder.vocabulary.table.sparkSession
-        Location(spark, f"{path}/_SUCCESS").create_empty_file()
+        Location(self.encoder.spark, f"{path}/_SUCCESS").create_empty_file()
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Classifier":
@@ -165,9 +173,12 @@ def cross_validate(
     no labels, and the models are fitted side by side.
     """
     usable = with_fold(rows.where(is_trainable(columns, label)), key, folds, seed)
-    encoder = TabularEncoder.fit(usable, columns)
-    labels = F.col(label).cast("int").alias("label")
-    encoded = materialize(encoder.transform(usable).select(key, labels, "fold", "features"))
+    encoder = _fit_encoder(usable, columns)
+    encoded = materialize(
+        encoder.transform(spread(usable, _SMALL_FIT_TASKS)).select(
+            key, F.col(label).cast("int").alias("label"), "fold", "features"
+        )
+    )
 
     @inheritable_thread_target(rows.sparkSession)
     def score_fold(fold: int) -> DataFrame:
@@ -198,11 +209,10 @@ def multiclass_scores(rows: DataFrame, columns: FeatureColumns, label: str, key:
     if len(classes) < 2:
         scored = usable.select(key, F.array().cast("array<double>").alias("chances"))
     else:
-        encoder = TabularEncoder.fit(usable, columns)
+        encoder = _fit_encoder(usable, columns)
         class_index = F.array_position(class_labels, F.col(label)) - 1
-        encoded = materialize(
-            encoder.transform(usable).select(key, class_index.alias("label"), "features")
-        )
+        encoded = encoder.transform(spread(usable, _SMALL_FIT_TASKS))
+        encoded = encoded.select(key, class_index.alias("label"), "features")
         model = fit_logistic(encoded, encoder.size, len(classes))
         chances = vector_to_array(F.col("probability"))
         scored = model.transform(encoded).select(key, chances.alias("chances"))
@@ -227,15 +237,21 @@ def feature_aucs(rows: DataFrame, columns: FeatureColumns, label: str) -> DataFr
         rows.where(F.col(label).isin(0, 1))
         .select(F.col(label).alias("_label"), *(F.col(name).cast("double") for name in names))
         .unpivot("_label", names, "feature", "value")
-        .where(F.abs("value") < float("inf"))
+        .where(is_finite(F.col("value")))
     )
     scored = observations(values, F.col("value"), F.col("_label") == 1, ["feature"])
-    features = rows.sparkSession.range(1, numPartitions=1)
-    features = features.select(F.explode(F.lit(names)).alias("feature"))
+    features = literal_rows(rows.sparkSession, "feature string", [(name,) for name in names])
     areas = features.join(roc_auc(scored, ["feature"]), "feature", "left")
     return areas.fillna({"positives": 0, "negatives": 0})
 
 
+def _fit_encoder(rows: DataFrame, columns: FeatureColumns) -> TabularEncoder:
+    """Beside a rare baseline the indicators almost add up to the intercept, which would cost the
+    solver several times as many passes over the rows.
+    """
+    return TabularEncoder.fit(rows, columns, baseline="commonest")
+
+
 def _reject_leak(columns: FeatureColumns, label: str) -> None:
     if label in columns.names:
         raise ValueError(f"The label {label} cannot also be a feature.")

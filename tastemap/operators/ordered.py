@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 
 from tastemap.operators.groups import top_per_group
 from tastemap.scratch import materialize, materialize_and_measure
-from tastemap.session import min_slice_rows, shuffle_partitions
-from tastemap.sizing import estimated_bytes
+from tastemap.sizing import is_small, shuffle_partitions
 
 # The number of slices bounds the sample and everything that this module broadcasts.
 _MAX_SLICES = 1 << 16
-_SLICES_PER_TASK = 4
+_SLICES_PER_TASK = 16
 _SAMPLES_PER_SLICE = 16
-_NOMINAL_ROW_BYTES = 32
+# A group of fewer slices than this is well within one task's share, and stays whole.
+_MIN_SLICES_TO_SPLIT = 8
 
 
 @dataclass(frozen=True)
@@ -47,7 +47,7 @@ def scan_in_order(
     key is never split.
     """
     running, preceding = running or {}, preceding or {}
-    if estimated_bytes(rows) > min_slice_rows(rows.sparkSession) * _NOMINAL_ROW_BYTES:
+    if not is_small(rows):
         rows = materialize(rows)
         slices = _Slices.cut(rows, list(keys), order, {p.column for p in preceding.values()})
         if slices:
@@ -169,15 +169,14 @@ def _across_cut(name: str, wanted: Preceding) -> Column:
 
 
 def _choose_cuts(rows: DataFrame, keys: list[str], place: list[str]) -> DataFrame:
-    """One row per group that exceeds a slice, with evenly spaced rows of it in `_cuts`."""
-    spark = rows.sparkSession
-    slices = min(_SLICES_PER_TASK * shuffle_partitions(spark), _MAX_SLICES)
-    slice_rows = max(min_slice_rows(spark), rows.count() // slices)
+    """One row per group that is worth splitting, with evenly spaced rows of it in `_cuts`."""
+    slices = min(_SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), _MAX_SLICES)
+    slice_rows = max(rows.count() // slices, 1)
     spacing = min(_SAMPLES_PER_SLICE, slice_rows)
     sampled = F.sort_array(F.collect_list(F.struct(*place)))
     return (
         rows.sample(spacing / slice_rows, seed=0)
         .groupBy(keys)
         .agg(F.filter(sampled, lambda _, index: (index + 1) % spacing == 0).alias("_cuts"))
-        .where(F.size("_cuts") > 0)
+        .where(F.size("_cuts") >= _MIN_SLICES_TO_SPLIT)
     )

@@ -51,7 +51,7 @@ def roc_curve(scored: DataFrame) -> DataFrame:
 def approximate_auc(scored: DataFrame, relative_error: float = 0.001) -> DataFrame:
     """Like `roc_auc` for scores too varied to sort: they are counted on a grid instead.
 
-    Only pairs within one grid step can be misjudged, and by at most a half each. If that bound
+    Only pairs within one grid step can be miscounted, and by at most a half each. If that bound
     exceeds `relative_error` of the area, the count is repeated on a finer grid, and last exactly.
     """
     tied_pairs = F.sum(F.col("positives").cast("double") * F.col("negatives"))

@@ -24,7 +24,8 @@ def transition_changes(history: DataFrame, new_likes: DataFrame) -> DataFrame:
     earliest = new_likes.groupBy("user_id").agg(F.min(place).alias("earliest"))
     touched = lookup(history, materialize(earliest), "user_id")
     before = place < F.col("earliest")
-    stretch = latest_likes(touched.where(before)).unionByName(touched.where(~before).drop("earliest"))
+    later = touched.where(~before).drop("earliest")
+    stretch = latest_likes(touched.where(before)).unionByName(later)
     sides = materialize(
         stretch.withColumn("sign", F.explode(F.lit([1, -1]))).unionByName(
             new_likes.withColumn("sign", F.lit(1))

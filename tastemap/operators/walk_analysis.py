@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemap.functions.draws import random_bits
+from tastemap.operators.columns import literal_rows
 from tastemap.operators.groups import lookup
 from tastemap.operators.transitions import node_counts
 from tastemap.operators.walks import WALK_LENGTH
@@ -97,11 +98,8 @@ def reachable_from(edges: DataFrame, origin: int, max_hops: int = WALK_LENGTH -
     edges, (touches,) = materialize_and_measure(
         edges.select("src", "dst"), F.count(F.when(at_origin, 1))
     )
-    frontier = edges.sparkSession.range(min(touches, 1), numPartitions=1).select(
-        F.lit(origin).cast("bigint").alias("movie_id"),
-        F.lit(0).alias("hops"),
-        F.lit(None).cast("bigint").alias("previous_id"),
-    )
+    schema = "movie_id bigint, hops int, previous_id bigint"
+    frontier = literal_rows(edges.sparkSession, schema, [(origin, 0, None)] if touches else [])
     reached = frontier
     for hops in range(1, max_hops + 1):
         frontier = materialize(

@@ -16,7 +16,8 @@ from tastemap.sources.tables import load_likes, load_movies, load_ratings
 _EXACT_CUTS = """cuts AS (
     SELECT DISTINCT rating_count AS cut
     FROM (SELECT rating_count, row_number() OVER (ORDER BY rating_count) AS position FROM stats)
-    WHERE position IN (SELECT (j * (SELECT count(*) FROM stats) + 99) // 100 FROM range(1, 100) r(j)))"""
+    WHERE position IN (
+        SELECT (j * (SELECT count(*) FROM stats) + 99) // 100 FROM range(1, 100) r(j)))"""
 _COUNT_BUCKET = "(SELECT count(*) FROM cuts WHERE cut <= rating_count)::INT AS count_bucket"
 
 MOVIE_RATING_STATS_SQL = f"""

@@ -41,5 +41,5 @@ def approx_like_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def like_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each movie's chance of a like, from a model of genres fitted on the earlier 60% of ratings."""
+    """Each movie's chance of a like by its genres, fitted on the earlier 60% of ratings."""
     return genre_like_model(load_ratings(spark, data_dir), load_movies(spark, data_dir))

@@ -11,7 +11,8 @@ def finite(text: str) -> str:
     """SQL for the finite number in `text`, or null."""
     pattern = "[[:space:]]*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?[[:space:]]*"
     value = f"TRY_CAST({text} AS DOUBLE)"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') AND isfinite({value}) THEN {value} END"
+    fits = f"regexp_full_match({text}, '{pattern}') AND isfinite({value})"
+    return f"CASE WHEN {fits} THEN {value} END"
 
 
 def scaled(column: str) -> str:

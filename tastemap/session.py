@@ -1,12 +1,9 @@
-"""A Spark session with settings that suit the library, and the settings it reads back."""
+"""A Spark session with settings that suit the library."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-MIN_SLICE_ROWS_SETTING = "spark.tastemap.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 250_000
-
 SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -23,13 +20,3 @@ def build_session(
     """Start a session. Master and resources come from `settings` or from spark-submit."""
     merged = {**SESSION_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that share a shuffle in this session."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def min_slice_rows(spark: SparkSession) -> int:
-    """The size up to which a group is never worth splitting over several tasks."""
-    return int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))

@@ -1,21 +1,35 @@
-"""Decisions based on Spark's own estimate of a table's size, which costs no pass over it."""
+"""How finely to divide work, decided without a pass over the data."""
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+SMALL_TABLE_SETTING = "spark.tastemap.smallTableBytes"
+DEFAULT_SMALL_TABLE_BYTES = 6 * 1024 * 1024
 
 _BYTES_PER_SPREAD_TASK = 64 * 1024
-# Spark reads files in splits of at least this size, so a larger input keeps every core busy.
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The figure by which Spark itself decides whether a table is small enough to broadcast."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that share a shuffle in this session."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether all of `rows` would be little work for a single task."""
+    limit = rows.sparkSession.conf.get(SMALL_TABLE_SETTING, str(DEFAULT_SMALL_TABLE_BYTES))
+    return _estimated_bytes(rows) <= int(limit)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal a small input out to idle cores before costly per-row work. A large one is left as is."""
-    size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, math.ceil(size / _BYTES_PER_SPREAD_TASK))
-    return rows.repartition(tasks) if tasks > 2 * math.ceil(size / _SMALLEST_SPLIT_BYTES) else rows
+def spread(rows: DataFrame, most_tasks: int | None = None) -> DataFrame:
+    """Deal a small table, which few tasks would read, out to idle cores before costly work."""
+    if not is_small(rows):
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    worthwhile = math.ceil(_estimated_bytes(rows) / _BYTES_PER_SPREAD_TASK)
+    return rows.repartition(min(worthwhile, most_tasks or cores)) if worthwhile > 1 else rows
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The figure by which Spark itself decides whether a table is small enough to broadcast."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

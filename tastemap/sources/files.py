@@ -54,9 +54,10 @@ def read_json(spark: SparkSession, path: str, schema: StructType | str | None =
     return spark.read.json(path, schema)
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str, rows_per_file: int | None = None) -> None:
     """Write a CSV folder that `read_csv` reads back, in place of an earlier one."""
-    rows.write.csv(path, mode="overwrite", **_CSV_DIALECT)
+    limit = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
+    rows.write.options(**limit).csv(path, mode="overwrite", **_CSV_DIALECT)
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

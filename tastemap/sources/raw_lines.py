@@ -31,7 +31,7 @@ class ParsedLines:
 def parse_rating_lines(lines: DataFrame) -> ParsedLines:
     """A record is exactly four numbers, each optionally quoted. Header lines are skipped."""
     line, fields = F.col("line"), list(RATING_TYPES)
-    content = lines.where(~_is_blank(line) & (line != ",".join(RATINGS_HEADER.values())))
+    content = spread(lines).where(~_is_blank(line) & (line != ",".join(RATINGS_HEADER.values())))
     well_quoted = ~line.contains('"') | line.rlike(_QUOTED_CSV_LINE)
     unquoted = F.when(well_quoted, F.replace(line, F.lit('"')))
     # Any further fields stay attached to the last one, which is then no number.

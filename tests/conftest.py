@@ -3,7 +3,8 @@ from pathlib import Path
 
 import pytest
 
-from tastemap.session import MIN_SLICE_ROWS_SETTING, build_session
+from tastemap.session import build_session
+from tastemap.sizing import SMALL_TABLE_SETTING
 from tests import sample_tables
 
 
@@ -48,7 +49,7 @@ def configure(spark):
 @pytest.fixture
 def as_if_large(configure):
     """Make small inputs take the paths of large ones: hot groups are split and joins shuffle."""
-    configure({MIN_SLICE_ROWS_SETTING: "3", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    configure({SMALL_TABLE_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
 @pytest.fixture(scope="session")

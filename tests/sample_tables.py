@@ -7,9 +7,6 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 _TEXT, _WHOLE, _REAL = pa.string(), pa.int64(), pa.float64()
 _SCHEMAS = {
@@ -25,17 +22,11 @@ _SCHEMAS = {
 }
 
 
-def table(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
-    """A DataFrame of literal rows."""
-    spark_schema = StructType.fromDDL(schema)
-    return spark.createDataFrame(_arrow_table(to_arrow_schema(spark_schema), rows), spark_schema)
-
-
 def write(folder: Path, tables: dict[str, list[tuple]]) -> str:
     """Write a whole data folder, leaving the tables that are not given empty."""
     for name, columns in _SCHEMAS.items():
-        rows = _arrow_table(pa.schema(columns), tables.get(name, []))
-        pq.write_table(rows, folder / f"{name}.parquet")
+        rows = [dict(zip(columns, row)) for row in tables.get(name, [])]
+        pq.write_table(pa.Table.from_pylist(rows, pa.schema(columns)), folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -53,10 +44,6 @@ def odd_tables() -> dict[str, list[tuple]]:
     }
 
 
-def _arrow_table(schema: pa.Schema, rows: list[tuple]) -> pa.Table:
-    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
-
-
 def _numbered(lines: list[str]) -> list[tuple]:
     return [(place % 3 - 1, place + 1, line) for place, line in enumerate(lines)]
 
@@ -64,7 +51,8 @@ def _numbered(lines: list[str]) -> list[tuple]:
 def _plain_rating(draw: random.Random) -> tuple[str, ...]:
     user = 1 if draw.random() < 0.35 else draw.randrange(2, 40)
     movie = 77 if draw.random() < 0.35 else draw.choice([592, *range(1, 40)])
-    return tuple(map(str, (user, movie, draw.randrange(3, 11) / 2, draw.randrange(-40, 40) + 10**9)))
+    ts = 10**9 + draw.randrange(-40, 40)
+    return tuple(map(str, (user, movie, draw.randrange(3, 11) / 2, ts)))
 
 
 def _ratings(draw: random.Random) -> list[tuple]:
@@ -114,11 +102,13 @@ def _questionnaires(draw: random.Random) -> list[tuple]:
     rows = []
     for response in range(1, 401):
         gender = draw.choice(["female", "female", "male", "male", "", "Male "])
-        children, age, happiness = draw.choice(["yes", "no"]), draw.uniform(18, 70), draw.randint(1, 5)
+        children = draw.choice(["yes", "no"])
+        age, happiness = draw.uniform(18, 70), draw.randint(1, 5)
         label = int(draw.gauss(0, 1.5) + (gender == "male") + age / 30 > happiness)
         label = draw.choice([label] * 12 + [None, 2, -1])
         others = draw.randint(1, 5), draw.randint(8, 20), draw.randint(1, 7)
-        rows.append((response, label, gender, children, age, draw.uniform(0, 20), *others, happiness))
+        years = draw.uniform(0, 20)
+        rows.append((response, label, gender, children, age, years, *others, happiness))
     return rows + [
         (401, 1, None, "yes", 30.0, 2.0, 1, 12, 1, 1),
         (402, 0, "male", "no", math.nan, 2.0, 1, 12, 1, 1),

@@ -1,9 +1,11 @@
 import random
 from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
 
+from tastemap.operators.columns import literal_rows
 from tastemap.operators.embeddings import graph_vectors, nearest_movies, sequence_vectors
 from tastemap.operators.skip_gram import SkipGram
 from tastemap.plans import deliveries, embeddings
@@ -11,7 +13,6 @@ from tastemap.plans.sequences import SEQUENCE_TEXT_ROUND_TRIP_SQL
 from tastemap.plans.sql import LIKES
 from tests import brute_force
 from tests.comparison import assert_rows, rows_of, run_sql
-from tests.sample_tables import table
 
 
 def likes_of(data_dir: str) -> list[tuple[int, int]]:
@@ -35,7 +36,7 @@ def test_planted_groups_are_recovered(spark, learn, settings):
     likes = [
         (user, user % 2 * 100 + draw.randrange(10), ts) for user in range(2000) for ts in range(10)
     ]
-    learned = learn(table(spark, "user_id long, movie_id long, ts long", likes), settings)
+    learned = learn(literal_rows(spark, "user_id long, movie_id long, ts long", likes), settings)
     vectors = {row.movie_id: row.embedding for row in learned.collect()}
     assert len(vectors) == 20
     for movie, nearest in brute_force.nearest_others(vectors, 9).items():
@@ -65,7 +66,8 @@ def test_catalogue_vectors_cover_every_movie_that_can_start_a_walk(spark, medium
 
 
 def test_a_movie_without_a_vector_has_no_neighbours(spark):
-    vectors = table(spark, "movie_id long, embedding array<double>", [(1, [1, 0]), (2, [0, 1])])
+    schema = "movie_id long, embedding array<double>"
+    vectors = literal_rows(spark, schema, [(1, [1, 0]), (2, [0, 1])])
     assert_rows(nearest_movies(vectors, 1), [(1, 2, 0.0)])
     assert_rows(nearest_movies(vectors, 3), [])
 
@@ -99,12 +101,12 @@ def test_users_sit_at_the_mean_of_their_likes_and_get_new_movies(spark, request,
 def test_both_models_find_held_out_likes_far_above_chance(spark, medium_dir):
     rows = sorted(embeddings.embedding_holdout_comparison(spark, medium_dir).collect())
     sequences = [ids for ids, _ in run_sql(SEQUENCE_TEXT_ROUND_TRIP_SQL, medium_dir)]
-    judged = sum(len(ids) > 1 and ids[-1] != ids[-2] for ids in sequences)
+    tested = sum(len(ids) > 1 and ids[-1] != ids[-2] for ids in sequences)
     movies = len({movie for ids in sequences for movie in ids})
-    assert [row[:2] for row in rows] == [(m, k) for m in ("graph", "sequence") for k in (1, 5, 10, 20)]
+    assert [row[:2] for row in rows] == list(product(("graph", "sequence"), (1, 5, 10, 20)))
     for row in rows:
-        assert row.hits <= row.covered_users <= row.user_count == judged
-        assert row.hit_rate == row.hits / judged > 3 * row.k / movies
+        assert row.hits <= row.covered_users <= row.user_count == tested
+        assert row.hit_rate == row.hits / tested > 3 * row.k / movies
 
 
 def test_a_refresh_adds_movies_and_keeps_old_vectors_comparable(spark, medium_dir, tmp_path):

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tastemap.operators.columns import cast_columns, project_columns
+from tastemap.operators.columns import literal_rows
 from tastemap.operators.numeric import bucketize, exact_cuts, exact_quantile, min_max_scale
 from tastemap.operators.one_hot import one_hot_ids
 from tastemap.operators.statistics import merge_moments, rating_moments, stats_from_moments
@@ -14,15 +15,14 @@ from tastemap.operators.words import frequent_words
 from tastemap.plans import features, text
 from tastemap.plans.sql import TYPED
 from tests.comparison import assert_matches_sql, assert_rows, rows_of, run_sql
-from tests.sample_tables import table
 
 
 def values(spark, numbers, value_type="bigint"):
-    return table(spark, f"value {value_type}", [(number,) for number in numbers])
+    return literal_rows(spark, f"value {value_type}", [(number,) for number in numbers])
 
 
 def test_columns_are_renamed_derived_and_dropped(spark):
-    rows = table(spark, "a int, b int", [(1, 2)])
+    rows = literal_rows(spark, "a int, b int", [(1, 2)])
     projected = project_columns(rows, {"x": "b", "y": F.col("a") + 10, "z": F.lit("same")})
     assert projected.first().asDict() == {"x": 2, "y": 11, "z": "same"}
 
@@ -66,7 +66,8 @@ def test_exact_quantiles_with_a_dominant_value(spark, as_if_large):
 
 def test_merged_variance_keeps_its_precision_far_from_zero(spark):
     numbers = [1e9 + offset for offset in (0, 1, 2, 4, 8, 8)]
-    rows = table(spark, "part int, rating double", [*zip([1, 1, 2, 2, 3, 4], numbers), (5, None)])
+    parts = [*zip([1, 1, 2, 2, 3, 4], numbers), (5, None)]
+    rows = literal_rows(spark, "part int, rating double", parts)
     merged = merge_moments(rating_moments(rows, "part").withColumn("part", F.lit(0)), "part")
     expected = (0, 7, statistics.mean(numbers), statistics.variance(numbers))
     assert_rows(stats_from_moments(merged), [expected])
@@ -104,7 +105,8 @@ def test_distinct_raters_are_estimated_closely(spark, request, folder):
     sql = f"""WITH {TYPED} SELECT movie_id, count(*), count(DISTINCT user_id) FROM typed
         WHERE user_id IS NOT NULL AND movie_id IS NOT NULL GROUP BY movie_id ORDER BY movie_id"""
     estimated = sorted(rows_of(features.approx_distinct_raters(spark, data_dir)))
-    for (*counted, estimate), (*expected, raters) in zip(estimated, run_sql(sql, data_dir), strict=True):
+    exact = run_sql(sql, data_dir)
+    for (*counted, estimate), (*expected, raters) in zip(estimated, exact, strict=True):
         assert counted == expected
         assert 1 <= estimate <= expected[1] and abs(estimate - raters) <= 0.05 * raters + 1
 

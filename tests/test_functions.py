@@ -17,13 +17,13 @@ from tastemap.functions.vectors import (
     unit_vector,
     vector_to_text,
 )
-from tests.sample_tables import table
+from tastemap.operators.columns import literal_rows
 
 
 @pytest.fixture
 def evaluate(spark):
     def run(function, values, value_type="string"):
-        rows = table(spark, f"value {value_type}", [(value,) for value in values])
+        rows = literal_rows(spark, f"value {value_type}", [(value,) for value in values])
         return [row[0] for row in rows.select(function(F.col("value"))).collect()]
 
     return run
@@ -75,13 +75,13 @@ def test_tags_keep_every_piece(evaluate):
 
 def test_sequences_survive_text(evaluate):
     sequences = [[1], [-1, 2**63 - 1, 5, 5]]
-    restored = evaluate(lambda ids: text_to_sequence(sequence_to_text(ids)), sequences, "array<long>")
+    restored = evaluate(text_to_sequence, evaluate(sequence_to_text, sequences, "array<long>"))
     assert restored == sequences
 
 
 def test_vectors_survive_text(evaluate):
     vectors = [[0.1, -0.0, 5e-324, 1.7e308, 1 / 3]]
-    assert evaluate(lambda v: text_to_vector(vector_to_text(v)), vectors, "array<double>") == vectors
+    assert evaluate(text_to_vector, evaluate(vector_to_text, vectors, "array<double>")) == vectors
     assert evaluate(vector_to_text, [[1.0, -2.5]], "array<float>") == ["1.0,-2.5"]
 
 

@@ -2,6 +2,7 @@ from collections import Counter
 
 import pytest
 
+from tastemap.operators.columns import literal_rows
 from tastemap.operators.ratings import extract_likes, parse_ratings
 from tastemap.operators.sequences import user_sequences
 from tastemap.operators.transitions import transition_changes, transition_counts, with_probabilities
@@ -17,21 +18,21 @@ from tastemap.plans.sequences import USER_SEQUENCES_SQL
 from tastemap.sources.tables import SCHEMAS
 from tests import brute_force
 from tests.comparison import assert_rows, rows_of, run_sql
-from tests.sample_tables import table
 
 LIKES = "user_id bigint, movie_id bigint, ts bigint"
 FORK = {(10, 20): 2, (10, 30): 1, (20, 30): 2}
 
 
 def edge_table(spark, edges):
-    return table(spark, "src long, dst long, cnt long", [(*edge, n) for edge, n in edges.items()])
+    rows = [(*edge, cnt) for edge, cnt in edges.items()]
+    return literal_rows(spark, "src long, dst long, cnt long", rows)
 
 
 def test_sequences_are_ordered_by_numeric_time_and_then_by_movie(spark):
     lines = ["1,10,4.0,100", "1,20,3.5,200", "1,40,3.0,250", "1,30,5.0,300", "2,10,5.0,100"]
     lines += ["2,30,4.0,200", "2,20,4.5,200", "3,10,4.5,999999999", "3,30,4.5,1000000000"]
     lines += ["4,20,4.0,100", "5,10,2.5,100"]
-    raw = table(spark, SCHEMAS["ratings"], [line.split(",") for line in lines])
+    raw = literal_rows(spark, SCHEMAS["ratings"], [line.split(",") for line in lines])
     likes = extract_likes(parse_ratings(raw))
     assert_rows(
         user_sequences(likes),
@@ -44,8 +45,9 @@ def test_sequences_are_ordered_by_numeric_time_and_then_by_movie(spark):
 
 
 def test_a_late_like_rewires_only_its_neighbours(spark):
-    history = table(spark, LIKES, [(1, 5, 1), (1, 10, 2), (1, 30, 4), (1, 40, 5), (2, 10, 1)])
-    changes = transition_changes(history, table(spark, LIKES, [(1, 20, 3), (3, 10, 1)]))
+    old_likes = [(1, 5, 1), (1, 10, 2), (1, 30, 4), (1, 40, 5), (2, 10, 1)]
+    history = literal_rows(spark, LIKES, old_likes)
+    changes = transition_changes(history, literal_rows(spark, LIKES, [(1, 20, 3), (3, 10, 1)]))
     assert_rows(changes, [(10, 30, -1), (10, 20, 1), (20, 30, 1)])
 
 

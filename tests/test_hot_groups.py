@@ -7,12 +7,12 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from tastemap.operators.columns import literal_rows
 from tastemap.operators.groups import lookup, top_per_group, whole_table
 from tastemap.operators.ordered import Preceding, running_totals, scan_in_order
 from tastemap.operators.sequences import adjacent_pairs, like_sentences
-from tastemap.session import MIN_SLICE_ROWS_SETTING
+from tastemap.sizing import SMALL_TABLE_SETTING
 from tests.comparison import assert_rows, executed_plan, rows_of
-from tests.sample_tables import table
 
 
 def scan_by_hand(rows: list[tuple], distances: list[int]) -> list[tuple]:
@@ -25,14 +25,18 @@ def scan_by_hand(rows: list[tuple], distances: list[int]) -> list[tuple]:
     return scanned
 
 
-@pytest.mark.parametrize(("slice_rows", "tasks"), [("1000000", "8"), ("20", "8"), ("1", "100")])
-def test_scan_equals_a_plain_pass_at_any_slice_size(spark, configure, slice_rows, tasks):
-    configure({MIN_SLICE_ROWS_SETTING: slice_rows, "spark.sql.shuffle.partitions": tasks})
+@pytest.mark.parametrize(
+    ("small_bytes", "tasks"),
+    [("1000000", "8"), ("0", "2"), ("0", "100")],
+    ids=["whole groups", "long slices", "one-row slices"],
+)
+def test_scan_equals_a_plain_pass_at_any_slice_size(spark, configure, small_bytes, tasks):
+    configure({SMALL_TABLE_SETTING: small_bytes, "spark.sql.shuffle.partitions": tasks})
     draw = random.Random(1)
     keys = ["hot"] * 20 + [None] * 10 + list("abcdefghij")
     rows = [(draw.choice(keys), draw.randrange(-50, 50)) for _ in range(400)] + [("hot", 7)] * 150
     scanned = scan_in_order(
-        table(spark, "key string, value bigint", rows),
+        literal_rows(spark, "key string, value bigint", rows),
         ["key"],
         [F.col("value")],
         running={"total": F.col("value")},
@@ -51,7 +55,7 @@ def test_running_totals_over_a_whole_table(spark, as_if_large):
 def test_no_task_scans_most_of_a_dominant_user(spark, configure, ts):
     configure(
         {
-            MIN_SLICE_ROWS_SETTING: "100",
+            SMALL_TABLE_SETTING: "0",
             "spark.sql.shuffle.partitions": "32",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
         }
@@ -59,7 +63,7 @@ def test_no_task_scans_most_of_a_dominant_user(spark, configure, ts):
     likes = spark.range(60_000).selectExpr("id % 1 AS user_id", "7 AS movie_id", f"{ts} AS ts")
     pairs = rows_of(adjacent_pairs(likes).select(F.spark_partition_id(), "pair_no"))
     assert sorted(pair_no for _, pair_no in pairs) == list(range(1, 60_000))
-    assert max(Counter(task for task, _ in pairs).values()) < 60_000 / 5
+    assert max(Counter(task for task, _ in pairs).values()) < 60_000 / 10
 
 
 def test_a_long_sequence_is_cut_into_bounded_sentences(spark, as_if_large):

@@ -154,7 +154,8 @@ def test_the_classifier_job_accounts_for_every_record(spark, put, out, answers,
     predictions = spark.read.parquet(f"{out}/test_predictions").collect()
     rejected = spark.read.parquet(f"{out}/rejected_records").collect()
     assert {401, 402, 403, 404, 405, 500} <= {row.response_id for row in rejected}
-    assert report.train_rows + report.test_rows == scored.count() == len(answers) + 1 - len(rejected)
+    assert scored.count() + len(rejected) == len(answers) + 1
+    assert report.train_rows + report.test_rows == scored.count()
     assert report.test_rows == len(predictions)
     area = brute_force.auc(*zip(*((row.probability, row.label) for row in predictions)))
     assert report.test_auc == pytest.approx(area) and 0.7 < area < 0.95
@@ -242,5 +243,6 @@ def test_the_command_line_runs_a_job(spark, put, out, capsys):
 def test_the_command_line_converts_options():
     command = ["graph-embedding", "in", "out", "--walk-count", "7", "--multi-line"]
     parsed = cli.build_parser().parse_args(command)
-    assert (parsed.job, parsed.walk_count, parsed.multi_line) == (embeddings.graph_embedding, 7, True)
+    assert parsed.job is embeddings.graph_embedding
+    assert (parsed.walk_count, parsed.multi_line) == (7, True)
     assert (parsed.walk_length, parsed.query_movie) == (10, 592)

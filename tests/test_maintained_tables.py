@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tastemap.filesystem import Location
 from tastemap.jobs import streams
+from tastemap.operators.columns import literal_rows
 from tastemap.operators.logistic import Classifier
 from tastemap.plans import deliveries
 from tastemap.plans.features import MOVIE_RATING_STATS_SQL
@@ -23,7 +24,6 @@ from tastemap.sources.tables import load_questionnaires, load_ratings, load_tabl
 from tastemap.streaming.feeds import apply_deliveries
 from tastemap.streaming.tables import LatestRatings, MovieRatingStats, TransitionCounts, WordCounts
 from tests.comparison import assert_matches_sql, assert_rows, rows_of, run_sql
-from tests.sample_tables import table
 
 MERGED_TRANSITIONS_SQL = f"""
 SELECT src, dst, new_cnt AS cnt FROM ({deliveries.MERGE_TRANSITION_COUNTS_SQL}) WHERE new_cnt > 0
@@ -58,7 +58,7 @@ def run_in_two_sittings(spark, job, inbox: Inbox, *paths: str):
 
 
 def lines(spark, *texts: str):
-    return table(spark, "line string", [(text,) for text in texts])
+    return literal_rows(spark, "line string", [(text,) for text in texts])
 
 
 @pytest.mark.parametrize(
@@ -112,7 +112,7 @@ def test_a_stream_stopped_inside_a_batch_counts_it_once(
     arguments = spark, inbox.path, f"{tmp_path}/table", 1
     mark = Location.create_empty_file
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(Location, "create_empty_file", lambda marker: stop(committed and mark(marker)))
+        patch.setattr(Location, "create_empty_file", lambda file: stop(committed and mark(file)))
         streams.stream_word_counts(*arguments)
     assert_matches_sql(streams.stream_word_counts(*arguments), WORD_COUNTS_SQL, odd_dir)
 
@@ -132,6 +132,10 @@ def test_streamed_scores_equal_batch_scores(spark, odd_dir, tmp_path):
     result = run_in_two_sittings(spark, streams.stream_questionnaire_scores, inbox, *paths)
     assert_rows(result, rows_of(classifier.score(rows).select(KEY, "probability", "prediction")))
 
+    Classifier.fit(rows.limit(0), ANSWERS, LABEL).save(f"{tmp_path}/other")
+    with pytest.raises(ValueError, match="come from the model"):
+        streams.stream_questionnaire_scores(spark, inbox.path, f"{tmp_path}/other", paths[1])
+
 
 @pytest.mark.parametrize(
     ("kind", "sql"),

@@ -1,7 +1,8 @@
 import numpy as np
 import pytest
 
-from tastemap.operators import tiles
+from tastemap.operators import cells, tiles
+from tastemap.operators.columns import literal_rows
 from tastemap.operators.genre_neighbours import similar_by_genre
 from tastemap.operators.neighbours import (
     UnknownItemError,
@@ -14,17 +15,17 @@ from tastemap.plans.catalogue import SIMILAR_MOVIES_BY_GENRE_SQL
 from tastemap.sources.tables import load_movies, load_vectors
 from tests import brute_force
 from tests.comparison import assert_matches_sql, rows_of
-from tests.sample_tables import table
 
 
 @pytest.fixture
 def tiny_tiles(monkeypatch):
     monkeypatch.setattr(tiles, "_QUERIES_PER_TILE", 16)
     monkeypatch.setattr(tiles, "_CANDIDATES_PER_TILE", 12)
+    monkeypatch.setattr(cells, "_MIN_CELLS", 2)
 
 
 def vector_table(spark, items: dict):
-    return table(spark, "id long, vector array<double>", list(items.items()))
+    return literal_rows(spark, "id long, vector array<double>", list(items.items()))
 
 
 def random_items(count: int, size: int, seed: int) -> dict:
@@ -75,7 +76,7 @@ def test_exclusions_are_replaced_by_the_next_nearest(spark, tiny_tiles, cell_siz
     found = nearest_neighbours(
         vector_table(spark, items),
         queries=vector_table(spark, queries),
-        excluded=table(spark, "id long, neighbour_id long", pairs * 2),
+        excluded=literal_rows(spark, "id long, neighbour_id long", pairs * 2),
         cell_size=cell_size,
     )
     assert lists_of(found) == brute_force.nearest(queries, items, 10, excluded)
