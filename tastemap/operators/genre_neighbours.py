@@ -15,6 +15,7 @@ from tastemap.operators.groups import lookup, top_per_group
 from tastemap.operators.neighbours import NEIGHBOUR_COUNT
 from tastemap.operators.tiles import ExactScores, rank_matches, search_tiles
 from tastemap.scratch import materialize, materialize_and_measure
+from tastemap.sizing import spread
 
 # A set with more genres has too many subsets to list, and is compared in tiles instead.
 MAX_NARROW_GENRES = 8
@@ -37,7 +38,7 @@ def similar_by_genre(
     )
     leaders = members.where(F.col("member_no") == 1)
 
-    matches = _match_by_subsets(leaders.where(~wide), members.where(~wide), k + 1)
+    matches = _match_by_subsets(members.where(~wide), k + 1)
     if wide_members:
         matches = matches.unionByName(_match_in_tiles(leaders, members, wide, k + 1))
     ranked = F.sort_array(F.collect_list(F.struct("neighbour_rank", "neighbour_id", "cosine")))
@@ -56,36 +57,35 @@ def similar_by_genre(
     )
 
 
-def _match_by_subsets(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
+def _match_by_subsets(members: DataFrame, k: int) -> DataFrame:
     """Match through the `k` smallest ids for each subset of genres and each size of set.
 
     A movie missing from the list of what it shares with a query is beaten by `k` movies of its own
     size that share at least as much, so nothing is lost.
     """
-    listed = candidates.select(
-        F.col("id").alias("neighbour_id"),
-        F.size("genres").alias("size"),
-        _subsets().alias("subset"),
+    listed = materialize(
+        members.select("id", "member_no", F.size("genres").alias("size"), _subsets())
+    )
+    shortlists = top_per_group(listed, ["subset", "size"], ["id"], k).select(
+        "subset", F.col("id").alias("neighbour_id"), F.col("size").alias("neighbour_size")
     )
-    shortlists = top_per_group(listed, ["subset", "size"], ["neighbour_id"], k)
-    asking = queries.select("id", F.size("genres").alias("own_size"), _subsets().alias("subset"))
     shared = F.size("subset")
-    cosine = F.sqrt(shared * shared / (F.col("own_size") * F.col("size")))
+    cosine = F.sqrt(shared * shared / (F.col("size") * F.col("neighbour_size")))
     return (
-        lookup(asking, shortlists, "subset")
+        lookup(spread(listed.where(F.col("member_no") == 1)), shortlists, "subset")
         .groupBy("id", "neighbour_id")
         .agg(F.max(cosine).alias("cosine"))
     )
 
 
 def _subsets() -> Column:
-    """One row for each non-empty subset of `genres`."""
+    """One row for each non-empty `subset` of `genres`."""
     masks = F.sequence(F.lit(1), F.pow(2, F.size("genres")).cast("int") - 1)
 
     def chosen(mask: Column) -> Column:
         return F.filter("genres", lambda _, place: F.getbit(mask, place) == 1)
 
-    return F.explode(F.transform(masks, chosen))
+    return F.explode(F.transform(masks, chosen)).alias("subset")
 
 
 def _match_in_tiles(queries: DataFrame, candidates: DataFrame, wide: Column, k: int) -> DataFrame:

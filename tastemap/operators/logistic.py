@@ -38,7 +38,8 @@ def fit_logistic(
 ) -> LogisticRegressionModel | None:
     """Fit `(label, features)` rows, weighted if they have a `weight`; None if there are no rows.
 
-    The model has an intercept and no penalty. It is multinomial if `classes` is given.
+    The model has an intercept and no penalty. It is multinomial if `classes` is given. The solver
+    reads the rows several times, so they should be materialized.
     """
     if feature_count * (classes or 1) > _MAX_COEFFICIENTS:
         raise ValueError(f"{feature_count} features are too many; is a category column an id?")
@@ -85,7 +86,7 @@ class Classifier:
         training = rows.where(is_trainable(columns, label))
         encoder = _fit_encoder(training, columns)
         encoded = encoder.transform(spread(training, _SMALL_FIT_TASKS))
-        labelled = encoded.select(F.col(label).alias("label"), "features")
+        labelled = materialize(encoded.select(F.col(label).alias("label"), "features"))
         return cls(encoder, fit_logistic(labelled, encoder.size))
 
     def score(self, rows: DataFrame, allow_unseen: bool = False) -> DataFrame:
@@ -212,7 +213,7 @@ def multiclass_scores(rows: DataFrame, columns: FeatureColumns, label: str, key:
         encoder = _fit_encoder(usable, columns)
         class_index = F.array_position(class_labels, F.col(label)) - 1
         encoded = encoder.transform(spread(usable, _SMALL_FIT_TASKS))
-        encoded = encoded.select(key, class_index.alias("label"), "features")
+        encoded = materialize(encoded.select(key, class_index.alias("label"), "features"))
         model = fit_logistic(encoded, encoder.size, len(classes))
         chances = vector_to_array(F.col("probability"))
         scored = model.transform(encoded).select(key, chances.alias("chances"))

@@ -14,6 +14,7 @@ MOVIES_HEADER = {"movie_id": "movieId", "title": "title", "genres": "genres"}
 _CSV_DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

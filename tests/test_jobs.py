@@ -2,6 +2,8 @@
 
 import csv
 import json
+import random
+from itertools import batched
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,8 +12,9 @@ from pyspark.ml.linalg import Vectors
 
 from tastemap import cli
 from tastemap.jobs import classification, embeddings, features, ingest, merges, text
+from tastemap.operators.columns import literal_rows
 from tastemap.plans.vectors import vectors_as_text
-from tastemap.sources.files import read_ratings_csv, read_text
+from tastemap.sources.files import read_csv, read_ratings_csv, read_text, write_csv
 from tastemap.sources.tables import SCHEMAS, load_vectors
 from tests import brute_force
 from tests.comparison import assert_rows, rows_of
@@ -88,6 +91,15 @@ def test_rating_columns_are_found_by_their_header(spark, put):
     assert_rows(read_ratings_csv(spark, path, multi_line=True), [("1", None, " 4.0", "5")])
 
 
+def test_any_text_survives_csv(spark, out):
+    draw = random.Random(1)
+    fields = ["".join(draw.choices('a ,"\\#\t\r\n\0é', k=draw.randrange(5))) for _ in range(3000)]
+    rows = list(batched(fields, 3))
+    write_csv(literal_rows(spark, "a string, b string, c string", rows), out)
+    expected = [tuple(field or None for field in row) for row in rows]
+    assert_rows(read_csv(spark, out, multi_line=True), expected)
+
+
 def test_vectors_as_text_hold_the_exact_numbers(spark, odd_dir):
     vectors = dict(rows_of(load_vectors(spark, odd_dir)))
     texts = rows_of(vectors_as_text(spark, odd_dir))
