@@ -1,5 +1,8 @@
 """Jobs that learn movie vectors from a rating CSV and export them as CSV."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +17,7 @@ from tastemap.operators.ratings import extract_likes, parse_ratings
 from tastemap.operators.skip_gram import SkipGram
 from tastemap.operators.walks import WALK_COUNT, WALK_LENGTH, WALKS_PER_MOVIE
 from tastemap.scratch import materialize
+from tastemap.session import side_by_side
 from tastemap.sources.exports import write_vectors_csv
 from tastemap.sources.files import read_ratings_csv
 
@@ -103,14 +107,18 @@ def both_embeddings(
     """
     likes = _read_likes(spark, ratings_path, multi_line)
     settings = SkipGram(vector_size=vector_size, seed=seed)
-    models = {
-        "sequence": sequence_vectors(likes, settings),
-        "graph": graph_vectors(likes, settings, walk_count, walk_length),
-    }
-    for model, vectors in models.items():
+
+    def export(model: str, learn: Callable[..., DataFrame], *walk_shape: int) -> DataFrame:
+        vectors = learn(likes, settings, *walk_shape)
         write_vectors_csv(vectors, f"{output_path}/{model}_vectors", "movie_id")
-    sequence, graph = (_neighbourhood(*model, query_movie) for model in models.items())
-    return sequence.unionByName(graph)
+        return _neighbourhood(model, vectors, query_movie)
+
+    steps = [
+        partial(export, "sequence", sequence_vectors),
+        partial(export, "graph", graph_vectors, walk_count, walk_length),
+    ]
+    by_sequence, by_graph = side_by_side(spark, steps)
+    return by_sequence.unionByName(by_graph)
 
 
 def _read_likes(spark: SparkSession, ratings_path: str, multi_line: bool) -> DataFrame:

@@ -14,11 +14,19 @@ def lookup(
     """Join `rows`, whose keys may be hot, to a `table` that has few rows per key.
 
     Spark broadcasts the table if it finds it small. Otherwise adaptive execution splits each hot
-    partition of `rows` over several tasks, but only when both sides come straight out of a
-    shuffle, which a freshly aggregated table does not. `coalesce` hides the table's partitioning
-    and so gives it that shuffle, at no cost when the table is broadcast.
+    partition of `rows` over several tasks. Pass the result through `forget_partitioning` if it is
+    grouped by the same key next.
     """
-    return rows.join(table.coalesce(shuffle_partitions(rows.sparkSession)), on, how)
+    return rows.join(forget_partitioning(table), on, how)
+
+
+def forget_partitioning(rows: DataFrame) -> DataFrame:
+    """Keep the next step from relying on how `rows` are partitioned. No data moves.
+
+    Spark splits the hot partitions of a join only if no aggregation shares the join's shuffle,
+    neither before it nor after it.
+    """
+    return rows.coalesce(shuffle_partitions(rows.sparkSession))
 
 
 def top_per_group(

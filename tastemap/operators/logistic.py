@@ -1,12 +1,10 @@
 """Logistic regression on tables of categorical and numeric columns, with MLlib as the solver."""
 
 import math
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
-from pyspark import inheritable_thread_target
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +18,7 @@ from tastemap.operators.encoding import FeatureColumns, TabularEncoder
 from tastemap.operators.roc import observations, roc_auc
 from tastemap.operators.splits import FOLD_COUNT, TRAIN_SHARE, with_fold, with_split
 from tastemap.scratch import materialize
+from tastemap.session import side_by_side
 from tastemap.sizing import spread
 
 DECISION_THRESHOLD = 0.5
@@ -181,17 +180,15 @@ def cross_validate(
         )
     )
 
-    @inheritable_thread_target(rows.sparkSession)
     def score_fold(fold: int) -> DataFrame:
         model = fit_logistic(encoded.where(F.col("fold") != fold), encoder.size)
         return positive_probability(model, encoded.where(F.col("fold") == fold))
 
-    with ThreadPoolExecutor(folds) as pool:
-        scored = materialize(reduce(DataFrame.union, pool.map(score_fold, range(1, folds + 1))))
+    steps = [partial(score_fold, fold) for fold in range(1, folds + 1)]
+    scored = materialize(reduce(DataFrame.union, side_by_side(rows.sparkSession, steps)))
     held_out = observations(scored, F.col("probability"), F.col("label") == 1, ["fold"])
-    # One row per fold.
-    areas = F.broadcast(roc_auc(held_out, ["fold"]).select("fold", F.col("auc").alias("fold_auc")))
-    return scored.join(areas, "fold").select(key, "label", "fold", "probability", "fold_auc")
+    one_per_fold = F.broadcast(roc_auc(held_out, ["fold"]).withColumnRenamed("auc", "fold_auc"))
+    return scored.join(one_per_fold, "fold").select(key, "label", "fold", "probability", "fold_auc")
 
 
 def multiclass_scores(rows: DataFrame, columns: FeatureColumns, label: str, key: str) -> DataFrame:
@@ -247,8 +244,10 @@ def feature_aucs(rows: DataFrame, columns: FeatureColumns, label: str) -> DataFr
 
 
 def _fit_encoder(rows: DataFrame, columns: FeatureColumns) -> TabularEncoder:
-    """Beside a rare baseline the indicators almost add up to the intercept, which would cost the
-    solver several times as many passes over the rows.
+    """An encoder that suits the solver.
+
+    Beside a rare baseline the indicators almost add up to the intercept, which costs several
+    times as many passes over the rows.
     """
     return TabularEncoder.fit(rows, columns, baseline="commonest")
 

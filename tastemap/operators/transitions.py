@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemap.operators.catalogue import genre_sets
-from tastemap.operators.groups import lookup, whole_table
+from tastemap.operators.groups import forget_partitioning, lookup, whole_table
 from tastemap.operators.sequences import latest_likes, time_order, with_previous_like
 from tastemap.scratch import materialize
 
@@ -25,7 +25,7 @@ def transition_changes(history: DataFrame, new_likes: DataFrame) -> DataFrame:
     touched = lookup(history, materialize(earliest), "user_id")
     before = place < F.col("earliest")
     later = touched.where(~before).drop("earliest")
-    stretch = latest_likes(touched.where(before)).unionByName(later)
+    stretch = latest_likes(forget_partitioning(touched.where(before))).unionByName(later)
     sides = materialize(
         stretch.withColumn("sign", F.explode(F.lit([1, -1]))).unionByName(
             new_likes.withColumn("sign", F.lit(1))
@@ -35,23 +35,21 @@ def transition_changes(history: DataFrame, new_likes: DataFrame) -> DataFrame:
     return _count_pairs(pairs, F.sum("sign")).where(F.col("cnt") != 0)
 
 
-def _count_pairs(likes: DataFrame, count: Column) -> DataFrame:
-    return (
-        likes.where(F.col("previous_id").isNotNull())
-        .groupBy(F.col("previous_id").alias("src"), F.col("movie_id").alias("dst"))
-        .agg(count.alias("cnt"))
-    )
-
-
 def out_counts(edges: DataFrame, source: str = "src") -> DataFrame:
     """The number of transitions `out_cnt` that leave each `source`."""
     return edges.groupBy(source).agg(F.sum("cnt").alias("out_cnt"))
 
 
-def with_probabilities(edges: DataFrame, source: str = "src") -> DataFrame:
-    """Add `prob`, each edge's share of the transitions that leave its `source`."""
-    joined = lookup(edges, out_counts(edges, source), source)
-    return joined.select(*edges.columns, (F.col("cnt") / F.col("out_cnt")).alias("prob"))
+def with_probabilities(
+    edges: DataFrame, source: str = "src", all_edges: DataFrame | None = None
+) -> DataFrame:
+    """Add `prob`, each edge's share of the transitions that leave its `source`.
+
+    If `edges` is only a part of the graph, `all_edges` gives the whole.
+    """
+    totals = out_counts(edges if all_edges is None else all_edges, source)
+    share = F.col("cnt") / F.col("out_cnt")
+    return lookup(edges, totals, source).select(*edges.columns, share.alias("prob"))
 
 
 def start_distribution(edges: DataFrame) -> DataFrame:
@@ -115,3 +113,11 @@ def embedding_coverage(likes: DataFrame, movies: DataFrame, min_count: int) -> D
         "predecessors",
         ((F.col("predecessors") > 0) & (F.col("successors") == 0)).alias("dead_end"),
     )
+
+
+def _count_pairs(likes: DataFrame, count: Column) -> DataFrame:
+    return (
+        likes.where(F.col("previous_id").isNotNull())
+        .groupBy(F.col("previous_id").alias("src"), F.col("movie_id").alias("dst"))
+        .agg(count.alias("cnt"))
+    )

@@ -1,8 +1,10 @@
-"""A Spark session with settings that suit the library."""
+"""Starting a Spark session, and sharing one between independent pieces of work."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 
 SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -20,3 +22,10 @@ def build_session(
     """Start a session. Master and resources come from `settings` or from spark-submit."""
     merged = {**SESSION_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], DataFrame]]) -> list[DataFrame]:
+    """Run independent steps at once, so that one's small stages fill the cores another leaves."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]

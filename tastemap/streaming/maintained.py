@@ -3,10 +3,13 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from functools import partial
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tastemap.sources.commits import CommitLog
+from tastemap.sizing import is_small
+from tastemap.sources.commits import CommitLog, Part
 
 # Stores rows in a named journal of the current commit and returns them as read from there.
 JournalWriter = Callable[[str, DataFrame], DataFrame]
@@ -20,11 +23,13 @@ _REWRITE_SHARE = 0.1
 class MaintainedTable(ABC):
     """A stored summary, into which batches of rows are merged.
 
-    A batch is summarised alone and committed as a set of changes, at a cost that depends on the
-    batch and not on the table. Changes are merged by key when the table is read, and for good
-    when it is compacted. Journals are append-only side tables that commit with the changes.
+    A batch is summarised and committed as a set of changes, without rewriting the table. Changes
+    are merged by `keys` when the table is read, and for good when it is compacted. Journals are
+    append-only side tables that commit with the changes.
     """
 
+    keys: ClassVar[list[str]]
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
         self._log = CommitLog(spark, path)
@@ -65,8 +70,7 @@ class MaintainedTable(ABC):
         parts = self._log.parts(version)
         if not parts:
             raise FileNotFoundError(f"Nothing has been added to {self.path} yet.")
-        rows = self._log.read(_ROWS, parts)
-        return self.present(self.merge(rows) if len(parts) > 1 else rows)
+        return self.present(self._merged(parts))
 
     def journal(self, name: str) -> DataFrame | None:
         """All committed entries of a journal; None if it was never written."""
@@ -81,6 +85,17 @@ class MaintainedTable(ABC):
         if len(parts) < 2:
             return
         with self._log.commit(replacing=parts) as merged:
-            for dataset in set().union(*(part.datasets for part in parts)):
-                rows = self._log.read(dataset, parts)
-                self._log.write(merged, dataset, self.merge(rows) if dataset == _ROWS else rows)
+            self._log.write(merged, _ROWS, self._merged(parts))
+            for journal in set().union(*(part.datasets for part in parts)) - {_ROWS}:
+                self._log.write(merged, journal, self._log.read(journal, parts))
+
+    def _merged(self, parts: list[Part]) -> DataFrame:
+        base, changes = self._log.read(_ROWS, parts[:1]), self._log.read(_ROWS, parts[1:])
+        if changes is None:
+            return base
+        if is_small(base) or not is_small(changes):
+            return self.merge(base.union(changes))
+        # Few changes to a large table: the rows that they leave alone are not shuffled.
+        touched = F.broadcast(changes.select(self.keys))
+        updated = self.merge(base.join(touched, self.keys, "left_semi").unionByName(changes))
+        return updated.unionByName(base.join(touched, self.keys, "left_anti"))

@@ -27,16 +27,20 @@ _LAST_PLAUSIBLE_TS = 4_102_444_799
 class WordCounts(MaintainedTable):
     """`(word, cnt)`, from batches with a `line` column."""
 
+    keys = ["word"]
+
     def summarise(self, batch: DataFrame, keep: JournalWriter) -> DataFrame:
         return count_words(batch)
 
     def merge(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy("word").agg(F.sum("cnt").alias("cnt"))
+        return rows.groupBy(self.keys).agg(F.sum("cnt").alias("cnt"))
 
 
 class MovieRatingStats(MaintainedTable):
     """`(movie_id, rating_count, avg_rating, var_rating)`."""
 
+    keys = ["movie_id"]
+
     def summarise(self, batch: DataFrame, keep: JournalWriter) -> DataFrame:
         return rating_moments(batch, "movie_id")
 
@@ -50,18 +54,22 @@ class MovieRatingStats(MaintainedTable):
 class LatestRatings(MaintainedTable):
     """`(user_id, movie_id, rating, ts)`: the latest rating, and at equal times the highest."""
 
+    keys = ["user_id", "movie_id"]
+
     def summarise(self, batch: DataFrame, keep: JournalWriter) -> DataFrame:
         return self.merge(batch.dropna(subset=list(RATING_TYPES)))
 
     def merge(self, rows: DataFrame) -> DataFrame:
         latest = F.max(F.struct("ts", "rating")).alias("latest")
-        merged = rows.groupBy("user_id", "movie_id").agg(latest)
+        merged = rows.groupBy(self.keys).agg(latest)
         return merged.select("user_id", "movie_id", "latest.rating", "latest.ts")
 
 
 class DailyGenreLikes(MaintainedTable):
     """`(like_date, genre, like_count)`, by the UTC day of the like and a fixed catalogue."""
 
+    keys = ["like_date", "genre"]
+
     def __init__(self, spark: SparkSession, path: str, movies: DataFrame):
         super().__init__(spark, path)
         self._genres = materialize(genre_sets(movies))
@@ -78,12 +86,14 @@ class DailyGenreLikes(MaintainedTable):
         return self.merge(listed.withColumn("genre", F.explode("genres")))
 
     def merge(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy("like_date", "genre").agg(F.sum("like_count").alias("like_count"))
+        return rows.groupBy(self.keys).agg(F.sum("like_count").alias("like_count"))
 
 
 class RecentLikes(MaintainedTable):
     """`(user_id, like_count, last_ts, recent_movie_ids)`, with the last few likes oldest first."""
 
+    keys = ["user_id"]
+
     def __init__(self, spark: SparkSession, path: str, length: int = RECENT_LIKE_COUNT):
         super().__init__(spark, path)
         self._length = length
@@ -99,7 +109,7 @@ class RecentLikes(MaintainedTable):
 
     def merge(self, rows: DataFrame) -> DataFrame:
         newest_first = F.sort_array(F.flatten(F.collect_list("recent")), asc=False)
-        return rows.groupBy("user_id").agg(
+        return rows.groupBy(self.keys).agg(
             F.sum("like_count").alias("like_count"),
             F.slice(newest_first, 1, self._length).alias("recent"),
         )
@@ -118,18 +128,21 @@ class TransitionCounts(MaintainedTable):
     """`(src, dst, cnt)`. A late like rewires its neighbours, and a pair that falls to 0 is gone.
 
     The likes are kept in a journal, since a late one may land anywhere in its user's history.
+    Each batch scans that journal, but sorts only the stretches that it changes.
     """
 
+    keys = ["src", "dst"]
+
     def summarise(self, batch: DataFrame, keep: JournalWriter) -> DataFrame:
         history = self.journal("likes")
         likes = keep("likes", extract_likes(batch))
         return transition_counts(likes) if history is None else transition_changes(history, likes)
 
     def merge(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy("src", "dst").agg(F.sum("cnt").alias("cnt")).where(F.col("cnt") != 0)
+        return rows.groupBy(self.keys).agg(F.sum("cnt").alias("cnt")).where(F.col("cnt") != 0)
 
     def compare_with(self, version: int) -> DataFrame:
         """`(src, dst, old_cnt, new_cnt)` for each pair in that version or in the latest one."""
         old = self.read(version).withColumnRenamed("cnt", "old_cnt")
         new = self.read().withColumnRenamed("cnt", "new_cnt")
-        return old.join(new, ["src", "dst"], "full").fillna(0, ["old_cnt", "new_cnt"])
+        return old.join(new, self.keys, "full").fillna(0, ["old_cnt", "new_cnt"])

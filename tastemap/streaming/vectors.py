@@ -21,6 +21,8 @@ class MovieVectors(MaintainedTable):
     and has been liked near a known movie.
     """
 
+    keys = ["movie_id"]
+
     def __init__(self, spark: SparkSession, path: str, settings: SkipGram = SkipGram()):
         super().__init__(spark, path)
         self._settings = settings
@@ -41,7 +43,7 @@ class MovieVectors(MaintainedTable):
 
     def merge(self, rows: DataFrame) -> DataFrame:
         blended = mean_vector(F.col("embedding"), self._settings.vector_size, F.col("weight"))
-        return rows.groupBy("movie_id").agg(
+        return rows.groupBy(self.keys).agg(
             F.sum("like_count").alias("like_count"),
             F.sum("weight").alias("weight"),
             blended.alias("embedding"),

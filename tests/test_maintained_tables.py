@@ -18,12 +18,19 @@ from tastemap.plans.features import MOVIE_RATING_STATS_SQL
 from tastemap.plans.graph import TRANSITION_COUNTS_SQL
 from tastemap.plans.sql import GENRES, LIKES
 from tastemap.plans.text import WORD_COUNTS_SQL
+from tastemap.sizing import SMALL_TABLE_SETTING
 from tastemap.sources.commits import CommitLog
 from tastemap.sources.questionnaires import ANSWERS, KEY, LABEL
 from tastemap.sources.tables import load_questionnaires, load_ratings, load_table
 from tastemap.streaming.feeds import apply_deliveries
-from tastemap.streaming.tables import LatestRatings, MovieRatingStats, TransitionCounts, WordCounts
-from tests.comparison import assert_matches_sql, assert_rows, rows_of, run_sql
+from tastemap.streaming.tables import (
+    LatestRatings,
+    MovieRatingStats,
+    RecentLikes,
+    TransitionCounts,
+    WordCounts,
+)
+from tests.comparison import assert_matches_sql, assert_rows, executed_plan, rows_of, run_sql
 
 MERGED_TRANSITIONS_SQL = f"""
 SELECT src, dst, new_cnt AS cnt FROM ({deliveries.MERGE_TRANSITION_COUNTS_SQL}) WHERE new_cnt > 0
@@ -188,6 +195,19 @@ def test_small_changes_are_compacted_without_rewriting_the_table(spark, tmp_path
     assert_rows(counts.read(version=2).where("cnt > 1"), [("a", 4), ("b", 2)])
 
 
+@pytest.mark.parametrize("kind", [MovieRatingStats, LatestRatings, RecentLikes, TransitionCounts])
+def test_a_few_changes_are_read_without_shuffling_a_large_table(
+    spark, configure, medium_dir, tmp_path, kind
+):
+    stored = kind(spark, str(tmp_path))
+    stored.add(load_ratings(spark, medium_dir))
+    stored.add(load_ratings(spark, medium_dir).where("ts % 2000 = 1"))
+    expected = rows_of(stored.read())
+    configure({SMALL_TABLE_SETTING: "8000"})
+    assert "LeftAnti, BuildRight" in executed_plan(stored.read())
+    assert_rows(stored.read(), expected)
+
+
 def test_a_table_keeps_to_one_kind_of_feed(spark, odd_dir, tmp_path):
     inbox = Inbox(tmp_path / "in", odd_dir, "ratings")
     inbox.receive(0)

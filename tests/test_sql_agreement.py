@@ -1,5 +1,7 @@
 """Every query that has an SQL statement returns what that statement returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tastemap.plans import (
@@ -35,11 +37,13 @@ ORDER_DEPENDENT = with_sql(graph, like_prediction, next_movie, questionnaires, s
 ALL = ORDER_DEPENDENT + with_sql(catalogue, deliveries, features, ratings, text, vectors)
 
 
-@pytest.mark.parametrize("folder", ["small_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize(("query", "sql"), ALL)
-def test_query_matches_its_sql(spark, request, query, sql, folder):
-    data_dir = request.getfixturevalue(folder)
-    assert_matches_sql(query(spark, data_dir), sql, data_dir)
+def test_query_matches_its_sql(spark, small_dir, odd_dir, empty_dir, query, sql):
+    def compare(data_dir: str) -> None:
+        assert_matches_sql(query(spark, data_dir), sql, data_dir)
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(compare, [small_dir, odd_dir, empty_dir]))
 
 
 @pytest.mark.parametrize(("query", "sql"), ORDER_DEPENDENT)
