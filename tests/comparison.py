@@ -1,13 +1,20 @@
 """Comparison of Spark results with DuckDB statements over the same data folder."""
 
 import io
+from collections.abc import Callable
 from contextlib import redirect_stdout
 from pathlib import Path
+from types import ModuleType
 
 import duckdb
 import pytest
 from pyspark.sql import DataFrame
 
+from tastemap.sizing import SMALL_TABLE_SETTING
+
+# Makes small inputs take the paths of large ones: hot groups are split and joins shuffle.
+AS_IF_LARGE = {SMALL_TABLE_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 _DUCKDB_TYPES = {
     "string": "VARCHAR",
     "int": "INTEGER",
@@ -21,6 +28,16 @@ _DUCKDB_TYPES = {
 }
 
 
+def queries_with_sql(*modules: ModuleType) -> dict[Callable, str]:
+    """Pair each `NAME_SQL` constant with the query `name` beside it."""
+    return {
+        getattr(module, name.removesuffix("_SQL").lower()): sql
+        for module in modules
+        for name, sql in vars(module).items()
+        if name.endswith("_SQL")
+    }
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory connection with a view of each table in the folder."""
     connection = duckdb.connect()

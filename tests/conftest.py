@@ -1,11 +1,13 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from tastemap.scratch import materialize
 from tastemap.session import build_session
-from tastemap.sizing import SMALL_TABLE_SETTING
 from tests import sample_tables
+from tests.comparison import AS_IF_LARGE
 
 
 @pytest.fixture(scope="session")
@@ -29,6 +31,28 @@ def spark():
     return session
 
 
+@pytest.fixture(scope="module", autouse=True)
+def result_of(request, spark):
+    """Give the result of a query on a data folder, as listed in the module's `QUERIES`.
+
+    Small queries mostly wait for Spark's scheduler, so they all start at once, in a session of
+    their own. The module's `SETTINGS`, if any, apply to that session.
+    """
+    session = spark.newSession()
+    for name, value in getattr(request.module, "SETTINGS", {}).items():
+        session.conf.set(name, value)
+
+    def compute(query, data_dir: str):
+        return materialize(query(session, data_dir))
+
+    pool, results = ThreadPoolExecutor(5), {}
+    for folder, queries in getattr(request.module, "QUERIES", {}).items():
+        data_dir = request.getfixturevalue(folder)
+        results |= {(query, data_dir): pool.submit(compute, query, data_dir) for query in queries}
+    yield lambda query, data_dir: results[query, data_dir].result()
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
@@ -49,8 +73,7 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Make small inputs take the paths of large ones: hot groups are split and joins shuffle."""
-    configure({SMALL_TABLE_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    configure(AS_IF_LARGE)
 
 
 @pytest.fixture(scope="session")

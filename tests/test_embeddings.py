@@ -14,6 +14,20 @@ from tastemap.plans.sql import LIKES
 from tests import brute_force
 from tests.comparison import assert_rows, rows_of, run_sql
 
+TRAINERS = [
+    embeddings.sequence_embedding,
+    embeddings.blockwise_sequence_embedding,
+    embeddings.graph_embedding,
+    embeddings.catalogue_graph_embedding,
+]
+LISTS = [embeddings.related_movies_by_embedding, embeddings.user_suggestions_by_embedding]
+EMPTY_WITHOUT_INPUT = [*TRAINERS, *LISTS, deliveries.embedding_refresh]
+QUERIES = {
+    "medium_dir": [embeddings.embedding_holdout_comparison, *TRAINERS, *LISTS],
+    "odd_dir": LISTS,
+    "empty_dir": EMPTY_WITHOUT_INPUT,
+}
+
 
 def likes_of(data_dir: str) -> list[tuple[int, int]]:
     return run_sql(f"WITH {LIKES} SELECT user_id, movie_id FROM likes", data_dir)
@@ -46,20 +60,20 @@ def test_planted_groups_are_recovered(spark, learn, settings):
 @pytest.mark.parametrize(
     "query", [embeddings.sequence_embedding, embeddings.blockwise_sequence_embedding]
 )
-def test_sequence_vectors_cover_the_frequent_movies(spark, medium_dir, query):
-    rows = rows_of(query(spark, medium_dir))
+def test_sequence_vectors_cover_the_frequent_movies(result_of, medium_dir, query):
+    rows = rows_of(result_of(query, medium_dir))
     assert {movie: n for movie, n, _ in rows} == frequent(m for _, m in likes_of(medium_dir))
     assert_vectors_follow_tastes({movie: vector for movie, _, vector in rows}, medium_dir)
 
 
-def test_graph_vectors_cover_the_visited_movies(spark, medium_dir):
-    rows = rows_of(embeddings.graph_embedding(spark, medium_dir))
+def test_graph_vectors_cover_the_visited_movies(result_of, medium_dir):
+    rows = rows_of(result_of(embeddings.graph_embedding, medium_dir))
     assert len(rows) > 300 and min(visits for _, visits, _ in rows) >= 5
     assert_vectors_follow_tastes({movie: vector for movie, _, vector in rows}, medium_dir)
 
 
-def test_catalogue_vectors_cover_every_movie_that_can_start_a_walk(spark, medium_dir):
-    rows = rows_of(embeddings.catalogue_graph_embedding(spark, medium_dir))
+def test_catalogue_vectors_cover_every_movie_that_can_start_a_walk(result_of, medium_dir):
+    rows = rows_of(result_of(embeddings.catalogue_graph_embedding, medium_dir))
     leaving = brute_force.out_counts(brute_force.edges_of(medium_dir))
     assert {movie: out_cnt for movie, out_cnt, _ in rows} == leaving
     assert_vectors_follow_tastes({movie: vector for movie, _, vector in rows}, medium_dir)
@@ -73,16 +87,17 @@ def test_a_movie_without_a_vector_has_no_neighbours(spark):
 
 
 @pytest.mark.parametrize("folder", ["medium_dir", "odd_dir"])
-def test_related_movies_are_the_nearest_by_the_returned_vectors(spark, request, folder):
-    rows = rows_of(embeddings.related_movies_by_embedding(spark, request.getfixturevalue(folder)))
+def test_related_movies_are_the_nearest_by_the_returned_vectors(result_of, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    rows = rows_of(result_of(embeddings.related_movies_by_embedding, data_dir))
     truth = brute_force.nearest_others({movie: vector for movie, vector, _ in rows}, 10)
     assert brute_force.recall({movie: related for movie, _, related in rows}, truth) >= 0.9
 
 
 @pytest.mark.parametrize("folder", ["medium_dir", "odd_dir"])
-def test_users_sit_at_the_mean_of_their_likes_and_get_new_movies(spark, request, folder):
+def test_users_sit_at_the_mean_of_their_likes_and_get_new_movies(result_of, request, folder):
     data_dir = request.getfixturevalue(folder)
-    rows = embeddings.user_suggestions_by_embedding(spark, data_dir).collect()
+    rows = result_of(embeddings.user_suggestions_by_embedding, data_dir).collect()
     movies = {row.id: row.embedding for row in rows if row.kind == "movie"}
     users = {row.id: row for row in rows if row.kind == "user"}
     assert all((row.suggestions is None) == (row.kind == "movie") for row in rows)
@@ -98,8 +113,8 @@ def test_users_sit_at_the_mean_of_their_likes_and_get_new_movies(spark, request,
     assert brute_force.recall(suggested, brute_force.nearest(means, movies, 10, liked)) >= 0.9
 
 
-def test_both_models_find_held_out_likes_far_above_chance(spark, medium_dir):
-    rows = sorted(embeddings.embedding_holdout_comparison(spark, medium_dir).collect())
+def test_both_models_find_held_out_likes_far_above_chance(result_of, medium_dir):
+    rows = sorted(result_of(embeddings.embedding_holdout_comparison, medium_dir).collect())
     sequences = [ids for ids, _ in run_sql(SEQUENCE_TEXT_ROUND_TRIP_SQL, medium_dir)]
     tested = sum(len(ids) > 1 and ids[-1] != ids[-2] for ids in sequences)
     movies = len({movie for ids in sequences for movie in ids})
@@ -126,16 +141,6 @@ def test_a_refresh_adds_movies_and_keeps_old_vectors_comparable(spark, medium_di
     assert_rows(again, [tuple(row) for row in rows])
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        embeddings.sequence_embedding,
-        embeddings.graph_embedding,
-        embeddings.catalogue_graph_embedding,
-        embeddings.related_movies_by_embedding,
-        embeddings.user_suggestions_by_embedding,
-        deliveries.embedding_refresh,
-    ],
-)
-def test_no_likes_give_no_vectors(spark, empty_dir, query):
-    assert_rows(query(spark, empty_dir), [])
+@pytest.mark.parametrize("query", EMPTY_WITHOUT_INPUT)
+def test_no_likes_give_no_vectors(result_of, empty_dir, query):
+    assert_rows(result_of(query, empty_dir), [])

@@ -22,6 +22,21 @@ from tests.comparison import assert_rows, rows_of, run_sql
 LIKES = "user_id bigint, movie_id bigint, ts bigint"
 FORK = {(10, 20): 2, (10, 30): 1, (20, 30): 2}
 
+EMPTY_WITHOUT_INPUT = [
+    graph.walk_starts,
+    graph.walk_step,
+    graph.random_walks,
+    graph.walks_from_every_movie,
+    graph.movie_walk_rank,
+    graph.transition_components,
+]
+QUERIES = {
+    "small_dir": [graph.walk_starts],
+    "medium_dir": EMPTY_WITHOUT_INPUT[1:],
+    "odd_dir": [graph.walk_step],
+    "empty_dir": EMPTY_WITHOUT_INPUT,
+}
+
 
 def edge_table(spark, edges):
     rows = [(*edge, cnt) for edge, cnt in edges.items()]
@@ -72,23 +87,23 @@ def test_long_walks_on_huge_counts(spark):
     brute_force.assert_weighted_walks([path for _, path in rows_of(walks)], edges, 23)
 
 
-def test_walk_starts_follow_outgoing_transitions(spark, small_dir):
-    starts = dict(rows_of(graph.walk_starts(spark, small_dir)))
+def test_walk_starts_follow_outgoing_transitions(result_of, small_dir):
+    starts = dict(rows_of(result_of(graph.walk_starts, small_dir)))
     leaving = brute_force.out_counts(brute_force.edges_of(small_dir))
     expected = {movie: 20_000 * cnt / leaving.total() for movie, cnt in leaving.items()}
     assert sorted(starts) == list(range(20_000))
     brute_force.assert_plausible_counts(Counter(starts.values()), expected)
 
 
-def test_random_walks_follow_the_edge_weights(spark, medium_dir):
-    paths = [path for _, path in rows_of(graph.random_walks(spark, medium_dir))]
+def test_random_walks_follow_the_edge_weights(result_of, medium_dir):
+    paths = [path for _, path in rows_of(result_of(graph.random_walks, medium_dir))]
     assert len(paths) == 20_000
     brute_force.assert_weighted_walks(paths, brute_force.edges_of(medium_dir), 10)
 
 
-def test_five_walks_start_at_every_movie(spark, medium_dir):
+def test_five_walks_start_at_every_movie(result_of, medium_dir):
     edges = brute_force.edges_of(medium_dir)
-    walks = rows_of(graph.walks_from_every_movie(spark, medium_dir))
+    walks = rows_of(result_of(graph.walks_from_every_movie, medium_dir))
     assert sorted((movie, number, path[0]) for movie, number, path in walks) == [
         (movie, number, movie)
         for movie in sorted(brute_force.out_counts(edges))
@@ -98,9 +113,9 @@ def test_five_walks_start_at_every_movie(spark, medium_dir):
 
 
 @pytest.mark.parametrize("folder", ["medium_dir", "odd_dir"])
-def test_each_user_steps_on_from_their_latest_like(spark, request, folder):
+def test_each_user_steps_on_from_their_latest_like(result_of, request, folder):
     data_dir = request.getfixturevalue(folder)
-    steps = rows_of(graph.walk_step(spark, data_dir))
+    steps = rows_of(result_of(graph.walk_step, data_dir))
     sequences = run_sql(USER_SEQUENCES_SQL, data_dir)
     latest = sorted((user, int(ids.split()[-1])) for user, _, ids in sequences)
     assert sorted(step[:2] for step in steps) == latest
@@ -114,9 +129,9 @@ def test_expected_visits_by_hand(spark):
     assert_rows(expected_visits(edges, 2), [(10, 0.6, 0.0), (20, 0.8, 0.4), (30, 0.6, 0.6)])
 
 
-def test_walk_rank_is_within_its_tolerance(spark, medium_dir):
+def test_walk_rank_is_within_its_tolerance(result_of, medium_dir):
     expected = brute_force.walk_rank(brute_force.edges_of(medium_dir))
-    scores = dict(rows_of(graph.movie_walk_rank(spark, medium_dir)))
+    scores = dict(rows_of(result_of(graph.movie_walk_rank, medium_dir)))
     assert scores == pytest.approx(expected, rel=0.001, abs=0)
     assert sum(scores.values()) == pytest.approx(1)
 
@@ -140,21 +155,16 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     assert_rows(connected_components(edge_table(spark, edges)), brute_force.components(edges))
 
 
-def test_components_of_the_rating_log(spark, as_if_large, odd_dir):
+def test_components_of_the_rating_log(result_of, medium_dir):
+    expected = brute_force.components(brute_force.edges_of(medium_dir))
+    assert_rows(result_of(graph.transition_components, medium_dir), expected)
+
+
+def test_components_without_broadcasts(spark, as_if_large, odd_dir):
     expected = brute_force.components(brute_force.edges_of(odd_dir))
     assert_rows(graph.transition_components(spark, odd_dir), expected)
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        graph.walk_starts,
-        graph.walk_step,
-        graph.random_walks,
-        graph.walks_from_every_movie,
-        graph.movie_walk_rank,
-        graph.transition_components,
-    ],
-)
-def test_no_transitions_give_no_rows(spark, empty_dir, query):
-    assert_rows(query(spark, empty_dir), [])
+@pytest.mark.parametrize("query", EMPTY_WITHOUT_INPUT)
+def test_no_transitions_give_no_rows(result_of, empty_dir, query):
+    assert_rows(result_of(query, empty_dir), [])

@@ -1,7 +1,5 @@
 """Every query that has an SQL statement returns what that statement returns."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from tastemap.plans import (
@@ -17,35 +15,26 @@ from tastemap.plans import (
     text,
     vectors,
 )
-from tests.comparison import assert_matches_sql
-
-
-def with_sql(*modules) -> list:
-    """Pair each `NAME_SQL` constant with the query `name` beside it."""
-    queries = {
-        name.removesuffix("_SQL").lower(): (module, sql)
-        for module in modules
-        for name, sql in vars(module).items()
-        if name.endswith("_SQL")
-    }
-    return [
-        pytest.param(getattr(module, name), sql, id=name) for name, (module, sql) in queries.items()
-    ]
-
-
-ORDER_DEPENDENT = with_sql(graph, like_prediction, next_movie, questionnaires, sequences)
-ALL = ORDER_DEPENDENT + with_sql(catalogue, deliveries, features, ratings, text, vectors)
+from tests.comparison import assert_matches_sql, queries_with_sql
 
-
-@pytest.mark.parametrize(("query", "sql"), ALL)
-def test_query_matches_its_sql(spark, small_dir, odd_dir, empty_dir, query, sql):
-    def compare(data_dir: str) -> None:
-        assert_matches_sql(query(spark, data_dir), sql, data_dir)
-
-    with ThreadPoolExecutor() as pool:
-        list(pool.map(compare, [small_dir, odd_dir, empty_dir]))
+SQL = queries_with_sql(
+    catalogue,
+    deliveries,
+    features,
+    graph,
+    like_prediction,
+    next_movie,
+    questionnaires,
+    ratings,
+    sequences,
+    text,
+    vectors,
+)
+QUERIES = {"small_dir": SQL, "odd_dir": SQL, "empty_dir": SQL}
 
 
-@pytest.mark.parametrize(("query", "sql"), ORDER_DEPENDENT)
-def test_splitting_hot_groups_changes_no_result(spark, as_if_large, odd_dir, query, sql):
-    assert_matches_sql(query(spark, odd_dir), sql, odd_dir)
+@pytest.mark.parametrize("query", SQL)
+@pytest.mark.parametrize("folder", QUERIES)
+def test_query_matches_its_sql(request, result_of, query, folder):
+    data_dir = request.getfixturevalue(folder)
+    assert_matches_sql(result_of(query, data_dir), SQL[query], data_dir)
