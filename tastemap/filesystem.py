@@ -1,5 +1,7 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+from collections.abc import Callable
+
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
@@ -26,9 +28,18 @@ class Location:
     def create_empty_file(self) -> None:
         self._files.create(self._path, False).close()
 
-    def create_temporary_folder(self) -> None:
-        """Make this new folder and have it removed when the application ends."""
+    def create_temporary_folder(self) -> Callable[[], None]:
+        """Make this new folder, to be removed when the application ends.
+
+        Returns a function that removes it sooner.
+        """
         if self.exists():
             raise FileExistsError(self._path.toString())
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
+
+        def remove() -> None:
+            self._files.delete(self._path, True)
+            self._files.cancelDeleteOnExit(self._path)
+
+        return remove

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemap.functions.draws import DEFAULT_SEED
-from tastemap.operators.logistic import Classifier, is_trainable, train_and_test
+from tastemap.operators.evaluation import train_and_test
+from tastemap.operators.logistic import Classifier, is_trainable
 from tastemap.operators.splits import TRAIN_SHARE
 from tastemap.scratch import materialize, materialize_and_measure
 from tastemap.sources.files import write_table

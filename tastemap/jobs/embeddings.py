@@ -19,7 +19,7 @@ from tastemap.operators.walks import WALK_COUNT, WALK_LENGTH, WALKS_PER_MOVIE
 from tastemap.scratch import materialize
 from tastemap.session import side_by_side
 from tastemap.sources.exports import write_vectors_csv
-from tastemap.sources.files import read_ratings_csv
+from tastemap.sources.files import read_ratings_csv, write_table
 
 # The well-known movie whose neighbours serve as a check of the learned vectors.
 QUERY_MOVIE = 592
@@ -36,13 +36,12 @@ def sequence_embedding(
 ) -> DataFrame:
     """Learn movie vectors from each user's time-ordered likes.
 
-    Exports `sequence_vectors`. Returns the vectors, with `neighbour_rank` set for the movies
-    nearest to the query movie.
+    Exports `sequence_vectors`, and writes the movies nearest to the query movie to
+    `sequence_neighbours`. Returns the vectors, with `neighbour_rank` set for those movies.
     """
     likes = _read_likes(spark, ratings_path, multi_line)
     vectors = sequence_vectors(likes, SkipGram(vector_size=vector_size, seed=seed))
-    write_vectors_csv(vectors, f"{output_path}/sequence_vectors", "movie_id")
-    return _with_neighbour_ranks(vectors, query_movie)
+    return _publish(vectors, f"{output_path}/sequence", query_movie)
 
 
 def graph_embedding(
@@ -58,14 +57,13 @@ def graph_embedding(
 ) -> DataFrame:
     """Learn movie vectors from weighted random walks on the graph of consecutive likes.
 
-    Exports `graph_vectors`. Returns the vectors, with `neighbour_rank` set for the movies nearest
-    to the query movie.
+    Exports `graph_vectors`, and writes the movies nearest to the query movie to
+    `graph_neighbours`. Returns the vectors, with `neighbour_rank` set for those movies.
     """
     likes = _read_likes(spark, ratings_path, multi_line)
     settings = SkipGram(vector_size=vector_size, seed=seed)
     vectors = graph_vectors(likes, settings, walk_count, walk_length)
-    write_vectors_csv(vectors, f"{output_path}/graph_vectors", "movie_id")
-    return _with_neighbour_ranks(vectors, query_movie)
+    return _publish(vectors, f"{output_path}/graph", query_movie)
 
 
 def catalogue_embedding(
@@ -102,7 +100,7 @@ def both_embeddings(
 ) -> DataFrame:
     """Learn sequence vectors and graph vectors from one reading of the ratings.
 
-    Exports `sequence_vectors` and `graph_vectors`. Returns, for each `model`, the query movie at
+    Writes the outputs of both single jobs. Returns, for each `model`, the query movie at
     `neighbour_rank` 0 and the movies nearest to it.
     """
     likes = _read_likes(spark, ratings_path, multi_line)
@@ -110,15 +108,15 @@ def both_embeddings(
 
     def export(model: str, learn: Callable[..., DataFrame], *walk_shape: int) -> DataFrame:
         vectors = learn(likes, settings, *walk_shape)
-        write_vectors_csv(vectors, f"{output_path}/{model}_vectors", "movie_id")
-        return _neighbourhood(model, vectors, query_movie)
+        ranked = _publish(vectors, f"{output_path}/{model}", query_movie)
+        return _neighbourhood(model, ranked, query_movie)
 
     steps = [
         partial(export, "sequence", sequence_vectors),
         partial(export, "graph", graph_vectors, walk_count, walk_length),
     ]
     by_sequence, by_graph = side_by_side(spark, steps)
-    return by_sequence.unionByName(by_graph)
+    return by_sequence.unionByName(by_graph).orderBy("model", "neighbour_rank")
 
 
 def _read_likes(spark: SparkSession, ratings_path: str, multi_line: bool) -> DataFrame:
@@ -126,14 +124,16 @@ def _read_likes(spark: SparkSession, ratings_path: str, multi_line: bool) -> Dat
     return materialize(extract_likes(ratings))
 
 
-def _with_neighbour_ranks(vectors: DataFrame, query_movie: int) -> DataFrame:
-    top_few = F.broadcast(nearest_movies(vectors, query_movie))
-    return vectors.join(top_few, "movie_id", "left")
+def _publish(vectors: DataFrame, prefix: str, query_movie: int) -> DataFrame:
+    """Write the vectors and the query movie's neighbours, and return the two joined."""
+    write_vectors_csv(vectors, f"{prefix}_vectors", "movie_id")
+    neighbours = write_table(nearest_movies(vectors, query_movie), f"{prefix}_neighbours")
+    return vectors.join(neighbours, "movie_id", "left")
 
 
-def _neighbourhood(model: str, vectors: DataFrame, query_movie: int) -> DataFrame:
+def _neighbourhood(model: str, ranked: DataFrame, query_movie: int) -> DataFrame:
     is_query = F.col("movie_id") == query_movie
-    listed = _with_neighbour_ranks(vectors, query_movie).select(
+    listed = ranked.select(
         F.lit(model).alias("model"),
         F.when(is_query, 0).otherwise(F.col("neighbour_rank")).alias("neighbour_rank"),
         "movie_id",

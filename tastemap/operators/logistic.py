@@ -2,7 +2,6 @@
 
 import math
 from dataclasses import dataclass, replace
-from functools import partial, reduce
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -11,20 +10,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemap.filesystem import Location
-from tastemap.functions.draws import DEFAULT_SEED
-from tastemap.functions.numbers import is_finite
 from tastemap.operators.columns import literal_rows
 from tastemap.operators.encoding import FeatureColumns, TabularEncoder
-from tastemap.operators.roc import observations, roc_auc
-from tastemap.operators.splits import FOLD_COUNT, TRAIN_SHARE, with_fold, with_split
 from tastemap.scratch import materialize
-from tastemap.session import side_by_side
 from tastemap.sizing import spread
 
 DECISION_THRESHOLD = 0.5
 
 # The solver stops as soon as it converges; this only ends a fit on separable classes.
 _MAX_ITERATIONS = 300
+# At MLlib's default, one absurdly large value can end a fit before its column has been learned.
+_TOLERANCE = 1e-9
 # Every task holds a copy of the coefficients, so the size of a model is checked before it is fit.
 _MAX_COEFFICIENTS = 1 << 24
 _MAX_CLASSES = 1000
@@ -32,6 +28,19 @@ _MAX_CLASSES = 1000
 _SMALL_FIT_TASKS = 4
 
 
+def encode_for_fit(
+    rows: DataFrame, columns: FeatureColumns, label: Column, *carried: str
+) -> tuple[TabularEncoder, DataFrame]:
+    """Fit an encoder on complete `rows` and store them as `(*carried, label, features)`.
+
+    The baseline is the commonest category. Beside a rare one the indicators almost add up to the
+    intercept, which costs the solver several times as many passes over the rows.
+    """
+    encoder = TabularEncoder.fit(rows, columns, baseline="commonest")
+    encoded = encoder.transform(spread(rows, _SMALL_FIT_TASKS))
+    return encoder, materialize(encoded.select(*carried, label.alias("label"), "features"))
+
+
 def fit_logistic(
     encoded: DataFrame, feature_count: int, classes: int | None = None
 ) -> LogisticRegressionModel | None:
@@ -45,7 +54,7 @@ def fit_logistic(
     if encoded.isEmpty():
         return None
     family = "multinomial" if classes else "binomial"
-    estimator = LogisticRegression(family=family, regParam=0.0, maxIter=_MAX_ITERATIONS)
+    estimator = LogisticRegression(family=family, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE)
     if "weight" in encoded.columns:
         estimator.setWeightCol("weight")
     return estimator.fit(encoded)
@@ -83,10 +92,8 @@ class Classifier:
     def fit(cls, rows: DataFrame, columns: FeatureColumns, label: str) -> "Classifier":
         """Fit on the rows that are complete and labelled 0 or 1."""
         training = rows.where(is_trainable(columns, label))
-        encoder = _fit_encoder(training, columns)
-        encoded = encoder.transform(spread(training, _SMALL_FIT_TASKS))
-        labelled = materialize(encoded.select(F.col(label).alias("label"), "features"))
-        return cls(encoder, fit_logistic(labelled, encoder.size))
+        encoder, encoded = encode_for_fit(training, columns, F.col(label))
+        return cls(encoder, fit_logistic(encoded, encoder.size))
 
     def score(self, rows: DataFrame, allow_unseen: bool = False) -> DataFrame:
         """Add the `log_odds` and `probability` of label 1, and the `prediction`. Works on streams.
@@ -138,59 +145,6 @@ class Classifier:
         return cls(TabularEncoder.load(spark, f"{path}/encoder"), model)
 
 
-def train_and_test(
-    rows: DataFrame,
-    columns: FeatureColumns,
-    label: str,
-    key: str | None,
-    train_share: float = TRAIN_SHARE,
-    seed: int = DEFAULT_SEED,
-) -> DataFrame:
-    """Split the trainable rows, fit encoder and model on the train set, and score both sets.
-
-    Adds `label`, `split`, the columns of `Classifier.score`, and the test set's `test_auc`.
-    """
-    split = with_split(rows.where(is_trainable(columns, label)), key, train_share, seed)
-    classifier = Classifier.fit(split.where(F.col("split") == "train"), columns, label)
-    labelled = split.withColumn("label", F.col(label).cast("int"))
-    scored = materialize(classifier.score(labelled, allow_unseen=True))
-    test = scored.where(F.col("split") == "test")
-    auc = roc_auc(observations(test, F.col("probability"), F.col("label") == 1)).first().auc
-    return scored.withColumn("test_auc", F.lit(auc).cast("double"))
-
-
-def cross_validate(
-    rows: DataFrame,
-    columns: FeatureColumns,
-    label: str,
-    key: str,
-    folds: int = FOLD_COUNT,
-    seed: int = DEFAULT_SEED,
-) -> DataFrame:
-    """Score each trainable row with a model of the other folds.
-
-    Returns `(key, label, fold, probability, fold_auc)`. The rows are encoded once, which reveals
-    no labels, and the models are fitted side by side.
-    """
-    usable = with_fold(rows.where(is_trainable(columns, label)), key, folds, seed)
-    encoder = _fit_encoder(usable, columns)
-    encoded = materialize(
-        encoder.transform(spread(usable, _SMALL_FIT_TASKS)).select(
-            key, F.col(label).cast("int").alias("label"), "fold", "features"
-        )
-    )
-
-    def score_fold(fold: int) -> DataFrame:
-        model = fit_logistic(encoded.where(F.col("fold") != fold), encoder.size)
-        return positive_probability(model, encoded.where(F.col("fold") == fold))
-
-    steps = [partial(score_fold, fold) for fold in range(1, folds + 1)]
-    scored = materialize(reduce(DataFrame.union, side_by_side(rows.sparkSession, steps)))
-    held_out = observations(scored, F.col("probability"), F.col("label") == 1, ["fold"])
-    one_per_fold = F.broadcast(roc_auc(held_out, ["fold"]).withColumnRenamed("auc", "fold_auc"))
-    return scored.join(one_per_fold, "fold").select(key, "label", "fold", "probability", "fold_auc")
-
-
 def multiclass_scores(rows: DataFrame, columns: FeatureColumns, label: str, key: str) -> DataFrame:
     """Fit a multinomial model on the complete, labelled rows and score those rows.
 
@@ -199,7 +153,7 @@ def multiclass_scores(rows: DataFrame, columns: FeatureColumns, label: str, key:
     """
     _reject_leak(columns, label)
     usable = rows.where(columns.is_complete() & F.col(label).isNotNull())
-    classes = sorted(value for value, in usable.select(label).distinct().take(_MAX_CLASSES + 1))
+    classes = sorted(row[0] for row in usable.select(label).distinct().take(_MAX_CLASSES + 1))
     if len(classes) > _MAX_CLASSES:
         raise ValueError(f"{label} has more than {_MAX_CLASSES} values; is it a class label?")
     class_labels = F.lit(classes).cast(f"array<{dict(rows.dtypes)[label]}>")
@@ -207,10 +161,8 @@ def multiclass_scores(rows: DataFrame, columns: FeatureColumns, label: str, key:
     if len(classes) < 2:
         scored = usable.select(key, F.array().cast("array<double>").alias("chances"))
     else:
-        encoder = _fit_encoder(usable, columns)
         class_index = F.array_position(class_labels, F.col(label)) - 1
-        encoded = encoder.transform(spread(usable, _SMALL_FIT_TASKS))
-        encoded = materialize(encoded.select(key, class_index.alias("label"), "features"))
+        encoder, encoded = encode_for_fit(usable, columns, class_index, key)
         model = fit_logistic(encoded, encoder.size, len(classes))
         chances = vector_to_array(F.col("probability"))
         scored = model.transform(encoded).select(key, chances.alias("chances"))
@@ -228,30 +180,6 @@ def multiclass_scores(rows: DataFrame, columns: FeatureColumns, label: str, key:
     )
 
 
-def feature_aucs(rows: DataFrame, columns: FeatureColumns, label: str) -> DataFrame:
-    """The ROC AUC of each numeric column used alone: `(feature, positives, negatives, auc)`."""
-    names = list(columns.numeric)
-    values = (
-        rows.where(F.col(label).isin(0, 1))
-        .select(F.col(label).alias("_label"), *(F.col(name).cast("double") for name in names))
-        .unpivot("_label", names, "feature", "value")
-        .where(is_finite(F.col("value")))
-    )
-    scored = observations(values, F.col("value"), F.col("_label") == 1, ["feature"])
-    features = literal_rows(rows.sparkSession, "feature string", [(name,) for name in names])
-    areas = features.join(roc_auc(scored, ["feature"]), "feature", "left")
-    return areas.fillna({"positives": 0, "negatives": 0})
-
-
-def _fit_encoder(rows: DataFrame, columns: FeatureColumns) -> TabularEncoder:
-    """An encoder that suits the solver.
-
-    Beside a rare baseline the indicators almost add up to the intercept, which costs several
-    times as many passes over the rows.
-    """
-    return TabularEncoder.fit(rows, columns, baseline="commonest")
-
-
 def _reject_leak(columns: FeatureColumns, label: str) -> None:
     if label in columns.names:
         raise ValueError(f"The label {label} cannot also be a feature.")

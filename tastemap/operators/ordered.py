@@ -105,13 +105,7 @@ class _Slices:
         )
         if not most_cuts:
             return None
-
-        # A binary search of the cuts, one projection per bit so that it stays in generated code.
-        number = F.col("_slice")
-        rows = rows.join(F.broadcast(cuts), keys, "left").withColumn("_slice", F.lit(0))
-        for bit in reversed(range(most_cuts.bit_length())):
-            passed = F.get("_cuts", number + (2**bit - 1)) < F.struct(*place)
-            rows = rows.withColumn("_slice", F.when(passed, number + 2**bit).otherwise(number))
+        rows = _search_cuts(rows.join(F.broadcast(cuts), keys, "left"), F.struct(*place), most_cuts)
         rows = rows.withColumn("_split", F.col("_cuts").isNotNull()).drop("_cuts")
         return cls(rows, cuts, keys, place)
 
@@ -161,6 +155,19 @@ class _Slices:
         return tails.select(*self._slice_key, F.flatten(earlier).alias("_earlier"))
 
 
+def _search_cuts(rows: DataFrame, place: Column, most_cuts: int) -> DataFrame:
+    """Add the number of `_cuts` below `place` as `_slice`, by binary search.
+
+    One projection per bit keeps the search in generated code. The closing `explode` hides it from
+    the optimizer, which would otherwise expand a join key into a term of exponential size.
+    """
+    number, rows = F.col("_slice"), rows.withColumn("_slice", F.lit(0))
+    for bit in reversed(range(most_cuts.bit_length())):
+        passed = F.get("_cuts", number + (2**bit - 1)) < place
+        rows = rows.withColumn("_slice", number + F.when(passed, 2**bit).otherwise(0))
+    return rows.withColumn("_slice", F.explode(F.array(number)))
+
+
 def _across_cut(name: str, wanted: Preceding) -> Column:
     """The preceding value `name`, taken from `_earlier` where it lies before the slice."""
     from_end = F.col("_row") - wanted.distance - 1

@@ -6,13 +6,8 @@ from pyspark.sql import functions as F
 
 from tastemap.functions.draws import DEFAULT_SEED
 from tastemap.operators.encoding import TabularEncoder
-from tastemap.operators.logistic import (
-    Classifier,
-    cross_validate,
-    feature_aucs,
-    multiclass_scores,
-    train_and_test,
-)
+from tastemap.operators.evaluation import cross_validate, feature_aucs, train_and_test
+from tastemap.operators.logistic import Classifier, multiclass_scores
 from tastemap.operators.splits import split_sizes, with_split
 from tastemap.operators.vocabulary import one_hot_categories
 from tastemap.scratch import scratch_path

@@ -6,6 +6,9 @@ when recomputed, and tells Spark its true size before a join is planned.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from pathlib import Path
 from weakref import WeakSet
@@ -16,14 +19,32 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from tastemap.filesystem import Location
 
 _scratch_tables: WeakSet[DataFrame] = WeakSet()
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def scratch_path(spark: SparkSession, label: str = "table") -> str:
-    """A new path on shared storage that lasts until the application ends."""
-    folder = _run_folder(spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None))
+    """A new path on shared storage that lasts until the application, or the open scope, ends."""
+    shared_folder = spark.conf.get("spark.checkpoint.dir", None)
+    folder = _scope_folder.get() or _run_folder(spark.sparkContext, shared_folder)
     return f"{folder}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made inside a block, which a long-lived job would pile up.
+
+    Results must be written out inside the block.
+    """
+    folder = scratch_path(spark, "scope")
+    remove = Location(spark, folder).create_temporary_folder()
+    token = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        remove()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and return them as a scan of a scratch table, unless they are one."""
     if rows in _scratch_tables:
@@ -44,7 +65,7 @@ def materialize_and_measure(rows: DataFrame, *aggregates: Column) -> tuple[DataF
 
 @cache
 def _run_folder(context: SparkContext, shared_folder: str | None) -> str:
-    """This application's own folder, which is the only thing that it ever removes."""
+    """This application's own folder. Nothing outside it is ever removed."""
     shared_folder = shared_folder or context.getCheckpointDir()
     if not shared_folder:
         if not context.master.startswith("local"):

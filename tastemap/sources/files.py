@@ -42,12 +42,12 @@ def read_csv(
 
 def read_ratings_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """The untyped rating log: `(user_id, movie_id, rating, ts)`."""
-    return project_columns(read_csv(spark, path, multi_line=multi_line), RATINGS_HEADER)
+    return _by_header(read_csv(spark, path, multi_line=multi_line), RATINGS_HEADER)
 
 
 def read_movies_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """The untyped catalogue: `(movie_id, title, genres)`."""
-    return project_columns(read_csv(spark, path, multi_line=multi_line), MOVIES_HEADER)
+    return _by_header(read_csv(spark, path, multi_line=multi_line), MOVIES_HEADER)
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
@@ -65,3 +65,9 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table in place of an earlier one, and return it as read from there."""
     rows.write.parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _by_header(rows: DataFrame, header: dict[str, str]) -> DataFrame:
+    if not set(header.values()) <= set(rows.columns):
+        raise ValueError(f"Expected the CSV columns {[*header.values()]}, found {rows.columns}.")
+    return project_columns(rows, header)

@@ -8,6 +8,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastemap.scratch import scratch_scope
 from tastemap.sizing import is_small
 from tastemap.sources.commits import CommitLog, Part
 
@@ -53,7 +54,7 @@ class MaintainedTable(ABC):
 
     def add(self, batch: DataFrame, **journals: DataFrame) -> None:
         """Commit one batch and entries for some `journals`: all of it, or nothing."""
-        with self._log.commit() as part:
+        with scratch_scope(self.spark), self._log.commit() as part:
             keep = partial(self._log.write, part)
             keep(_ROWS, self.summarise(batch, keep))
             for name, entries in journals.items():

@@ -59,6 +59,12 @@ def test_sequences_are_ordered_by_numeric_time_and_then_by_movie(spark):
     )
 
 
+def test_times_given_as_text_sort_as_text(spark):
+    rows = [(3, 10, "999999999"), (3, 30, "1000000000")]
+    likes = literal_rows(spark, "user_id long, movie_id long, ts string", rows)
+    assert_rows(user_sequences(likes), [(3, 2, [30, 10])])
+
+
 def test_a_late_like_rewires_only_its_neighbours(spark):
     old_likes = [(1, 5, 1), (1, 10, 2), (1, 30, 4), (1, 40, 5), (2, 10, 1)]
     history = literal_rows(spark, LIKES, old_likes)

@@ -66,6 +66,12 @@ def test_no_task_scans_most_of_a_dominant_user(spark, configure, ts):
     assert max(Counter(task for task, _ in pairs).values()) < 60_000 / 10
 
 
+def test_a_scan_can_be_planned_for_thousands_of_tasks(spark, configure):
+    configure({SMALL_TABLE_SETTING: "0", "spark.sql.shuffle.partitions": "5000"})
+    likes = spark.range(70_000).selectExpr("id % 1 AS user_id", "id AS movie_id", "id AS ts")
+    assert_rows(adjacent_pairs(likes), [(0, n, n - 1, n) for n in range(1, 70_000)])
+
+
 def test_a_long_sequence_is_cut_into_bounded_sentences(spark, as_if_large):
     likes = spark.range(250).selectExpr("id % 1 AS user_id", "id AS movie_id", "-id AS ts")
     ordered = list(range(249, -1, -1))

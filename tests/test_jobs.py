@@ -89,6 +89,8 @@ def test_text_is_read_from_a_file_or_a_folder(spark, put, tmp_path):
 def test_rating_columns_are_found_by_their_header(spark, put):
     path = put("r.csv", 'timestamp,note,rating,movieId,userId\n5,"a\nb", 4.0,,1\n')
     assert_rows(read_ratings_csv(spark, path, multi_line=True), [("1", None, " 4.0", "5")])
+    with pytest.raises(ValueError, match="Expected the CSV columns"):
+        read_ratings_csv(spark, put("other.csv", "user,item,stars\n1,2,3\n"))
 
 
 def test_any_text_survives_csv(spark, out):
@@ -206,6 +208,8 @@ def test_an_embedding_job_exports_what_it_returns(spark, put, rating_log, out, j
     assert {len(vector) for vector in vectors.values()} == {6}
     ranks = {row.neighbour_rank: row.movie_id for row in rows if row.neighbour_rank}
     assert ranks == dict(enumerate(brute_force.nearest_others(vectors, 20)[592], start=1))
+    written = spark.read.parquet(f"{out}/{folder.replace('vectors', 'neighbours')}")
+    assert_rows(written.drop("cosine"), list(ranks.items()))
 
 
 def test_both_embeddings_list_the_neighbours_in_each_export(spark, rating_log, out):

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from tastemap import scratch
+from tastemap.filesystem import Location
 from tastemap.operators.ratings import filter_liked
 from tastemap.plans import catalogue, features, graph, next_movie, questionnaires, sequences, text
 from tastemap.scratch import materialize
@@ -68,6 +69,16 @@ def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark, tmp_path):
     assert scratch.scratch_path(session).startswith(f"{tmp_path}/tastemap-")
 
 
+def test_a_scope_removes_only_its_own_tables(spark):
+    outer = materialize(spark.range(3))
+    with scratch.scratch_scope(spark):
+        assert materialize(outer) is outer
+        (inner_file,) = materialize(outer.coalesce(1)).inputFiles()
+        assert Location(spark, inner_file).exists()
+    assert not Location(spark, inner_file).exists()
+    assert outer.count() == 3
+
+
 def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
