@@ -10,6 +10,7 @@ from tastemap.operators.numeric import BUCKET_COUNT
 from tastemap.operators.one_hot import has_encodable_ids, one_hot_ids
 from tastemap.operators.ratings import parse_ratings
 from tastemap.scratch import materialize
+from tastemap.session import side_by_side
 from tastemap.sources.files import read_movies_csv, read_ratings_csv, write_table
 
 
@@ -52,15 +53,21 @@ def movie_rating_features(
     Writes `movie_rating_features`, and the ratings with one-hot ids to `encoded_ratings`.
     """
     ratings = materialize(parse_ratings(read_ratings_csv(spark, ratings_path, multi_line)))
-    id_vectors = {"user_id": "user_vector", "movie_id": "movie_vector"}
-    encoded = one_hot_ids(ratings, id_vectors, skip_invalid=True)
-    write_table(encoded, f"{output_path}/encoded_ratings")
 
-    means = ("avg_rating", "scaled_avg_rating")
-    features = rating_features(ratings, "movie_id", buckets).withColumns(
-        {f"{name}_vector": scalar_to_vector(F.col(name)) for name in means}
-    )
-    return write_table(features, f"{output_path}/movie_rating_features")
+    def write_encoded_ratings() -> DataFrame:
+        id_vectors = {"user_id": "user_vector", "movie_id": "movie_vector"}
+        encoded = one_hot_ids(ratings, id_vectors, skip_invalid=True)
+        return write_table(encoded, f"{output_path}/encoded_ratings")
+
+    def write_features() -> DataFrame:
+        means = ("avg_rating", "scaled_avg_rating")
+        features = rating_features(ratings, "movie_id", buckets).withColumns(
+            {f"{name}_vector": scalar_to_vector(F.col(name)) for name in means}
+        )
+        return write_table(features, f"{output_path}/movie_rating_features")
+
+    _, features = side_by_side(spark, [write_encoded_ratings, write_features])
+    return features
 
 
 def movie_feature_table(

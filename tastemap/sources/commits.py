@@ -7,9 +7,11 @@ system. One writer at a time is assumed.
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -19,45 +21,59 @@ from tastemap.filesystem import Location
 _MARKER = "_COMMITTED"
 _PART_NAME = re.compile(r"v(\d+)-(\d+)-[0-9a-f]+")
 
+# Stores rows as a named dataset of an open commit, and returns them as read from there.
+DatasetWriter = Callable[[str, DataFrame], DataFrame]
+
 
 @dataclass
 class Part:
-    """The datasets of the versions `first` to `last`."""
+    """A folder with the datasets of the versions `first` to `last`."""
 
+    spark: SparkSession
     path: str
     first: int
     last: int
-    datasets: set[str]
+
+    @cached_property
+    def _entries(self) -> set[str]:
+        return set(Location(self.spark, self.path).child_names())
+
+    @property
+    def is_committed(self) -> bool:
+        return _MARKER in self._entries
+
+    @property
+    def datasets(self) -> set[str]:
+        return self._entries - {_MARKER}
 
 
 class CommitLog:
-    """The committed parts of a folder, as they were when it was opened or written through here."""
+    """The parts of a folder that existed when it was opened, and those written through it."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark, self._path = spark, path
         self._schemas: dict[str, StructType] = {}
-        self._parts = []
+        self._ending_at: dict[int, list[Part]] = defaultdict(list)
         for name in Location(spark, path).child_names():
             if versions := _PART_NAME.fullmatch(name):
-                entries = set(Location(spark, f"{path}/{name}").child_names())
-                if _MARKER in entries:
-                    first, last = map(int, versions.groups())
-                    self._parts.append(Part(f"{path}/{name}", first, last, entries - {_MARKER}))
+                part = Part(spark, f"{path}/{name}", *map(int, versions.groups()))
+                self._ending_at[part.last].append(part)
+        latest_first = sorted(self._ending_at, reverse=True)
+        self._version = next((last for last in latest_first if self._committed(last)), -1)
 
     @property
     def version(self) -> int:
         """The number of the latest commit, counting from 0; -1 if there is none."""
-        return max((part.last for part in self._parts), default=-1)
+        return self._version
 
     def parts(self, version: int | None = None) -> list[Part]:
         """The fewest parts that together make up a version, oldest first."""
-        widest = {part.last: part for part in sorted(self._parts, key=lambda part: -part.first)}
-        last, chosen = self.version if version is None else version, []
-        if last > self.version:
+        last, chosen = self._version if version is None else version, []
+        if last > self._version:
             raise ValueError(f"{self._path} has no version {version}.")
         while last >= 0:
-            chosen.append(widest[last])
-            last = widest[last].first - 1
+            chosen.append(min(self._committed(last), key=lambda part: part.first))
+            last = chosen[-1].first - 1
         return chosen[::-1]
 
     def read(self, dataset: str, parts: list[Part]) -> DataFrame | None:
@@ -73,19 +89,22 @@ class CommitLog:
         return sum(Location(self._spark, part.path).size_in_bytes() for part in parts)
 
     @contextmanager
-    def commit(self, replacing: list[Part] | None = None) -> Iterator[Part]:
+    def commit(self, replacing: list[Part] | None = None) -> Iterator[DatasetWriter]:
         """Open the next version, or a part that stands in for consecutive existing ones."""
         first = last = self.version + 1
         if replacing:
             first, last = replacing[0].first, replacing[-1].last
-        part = Part(f"{self._path}/v{first:08d}-{last:08d}-{uuid.uuid4().hex}", first, last, set())
-        yield part
-        Location(self._spark, f"{part.path}/{_MARKER}").create_empty_file()
-        self._parts.append(part)
-
-    def write(self, part: Part, dataset: str, rows: DataFrame) -> DataFrame:
-        """Add a dataset to an open commit and return it as read from there."""
-        rows.write.parquet(f"{part.path}/{dataset}")
-        part.datasets.add(dataset)
-        self._schemas[dataset] = rows.schema
-        return self.read(dataset, [part])
+        folder = f"{self._path}/v{first:08d}-{last:08d}-{uuid.uuid4().hex}"
+
+        def write(dataset: str, rows: DataFrame) -> DataFrame:
+            rows.write.parquet(f"{folder}/{dataset}")
+            self._schemas[dataset] = rows.schema
+            return self._spark.read.schema(rows.schema).parquet(f"{folder}/{dataset}")
+
+        yield write
+        Location(self._spark, f"{folder}/{_MARKER}").create_empty_file()
+        self._ending_at[last].append(Part(self._spark, folder, first, last))
+        self._version = max(self._version, last)
+
+    def _committed(self, last: int) -> list[Part]:
+        return [part for part in self._ending_at[last] if part.is_committed]

@@ -1,8 +1,6 @@
 """The base of all tables that are kept current without going through old rows again."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
-from functools import partial
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +8,7 @@ from pyspark.sql import functions as F
 
 from tastemap.scratch import scratch_scope
 from tastemap.sizing import is_small
-from tastemap.sources.commits import CommitLog, Part
-
-# Stores rows in a named journal of the current commit and returns them as read from there.
-JournalWriter = Callable[[str, DataFrame], DataFrame]
+from tastemap.sources.commits import CommitLog, DatasetWriter, Part
 
 _ROWS = "rows"
 _MAX_PARTS = 16
@@ -36,8 +31,8 @@ class MaintainedTable(ABC):
         self._log = CommitLog(spark, path)
 
     @abstractmethod
-    def summarise(self, batch: DataFrame, keep: JournalWriter) -> DataFrame:
-        """The changes that a batch makes, with one row per key."""
+    def summarise(self, batch: DataFrame, keep: DatasetWriter) -> DataFrame:
+        """The changes that a batch makes, with one row per key. `keep` adds rows to a journal."""
 
     @abstractmethod
     def merge(self, rows: DataFrame) -> DataFrame:
@@ -54,8 +49,7 @@ class MaintainedTable(ABC):
 
     def add(self, batch: DataFrame, **journals: DataFrame) -> None:
         """Commit one batch and entries for some `journals`: all of it, or nothing."""
-        with scratch_scope(self.spark), self._log.commit() as part:
-            keep = partial(self._log.write, part)
+        with scratch_scope(self.spark), self._log.commit() as keep:
             keep(_ROWS, self.summarise(batch, keep))
             for name, entries in journals.items():
                 keep(name, entries)
@@ -85,10 +79,10 @@ class MaintainedTable(ABC):
             parts = parts[1:]
         if len(parts) < 2:
             return
-        with self._log.commit(replacing=parts) as merged:
-            self._log.write(merged, _ROWS, self._merged(parts))
+        with self._log.commit(replacing=parts) as keep:
+            keep(_ROWS, self._merged(parts))
             for journal in set().union(*(part.datasets for part in parts)) - {_ROWS}:
-                self._log.write(merged, journal, self._log.read(journal, parts))
+                keep(journal, self._log.read(journal, parts))
 
     def _merged(self, parts: list[Part]) -> DataFrame:
         base, changes = self._log.read(_ROWS, parts[:1]), self._log.read(_ROWS, parts[1:])

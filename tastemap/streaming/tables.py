@@ -15,7 +15,8 @@ from tastemap.operators.statistics import merge_moments, rating_moments, stats_f
 from tastemap.operators.transitions import transition_changes, transition_counts
 from tastemap.operators.words import count_words
 from tastemap.scratch import materialize
-from tastemap.streaming.maintained import JournalWriter, MaintainedTable
+from tastemap.sources.commits import DatasetWriter
+from tastemap.streaming.maintained import MaintainedTable
 
 RECENT_LIKE_COUNT = 5
 
@@ -29,7 +30,7 @@ class WordCounts(MaintainedTable):
 
     keys = ["word"]
 
-    def summarise(self, batch: DataFrame, keep: JournalWriter) -> DataFrame:
+    def summarise(self, batch: DataFrame, keep: DatasetWriter) -> DataFrame:
         return count_words(batch)
 
     def merge(self, rows: DataFrame) -> DataFrame:
@@ -41,7 +42,7 @@ class MovieRatingStats(MaintainedTable):
 
     keys = ["movie_id"]
 
-    def summarise(self, batch: DataFrame, keep: JournalWriter) -> DataFrame:
+    def summarise(self, batch: DataFrame, keep: DatasetWriter) -> DataFrame:
         return rating_moments(batch, "movie_id")
 
     def merge(self, rows: DataFrame) -> DataFrame:
@@ -56,7 +57,7 @@ class LatestRatings(MaintainedTable):
 
     keys = ["user_id", "movie_id"]
 
-    def summarise(self, batch: DataFrame, keep: JournalWriter) -> DataFrame:
+    def summarise(self, batch: DataFrame, keep: DatasetWriter) -> DataFrame:
         return self.merge(batch.dropna(subset=list(RATING_TYPES)))
 
     def merge(self, rows: DataFrame) -> DataFrame:
@@ -74,7 +75,7 @@ class DailyGenreLikes(MaintainedTable):
         super().__init__(spark, path)
         self._genres = materialize(genre_sets(movies))
 
-    def summarise(self, batch: DataFrame, keep: JournalWriter) -> DataFrame:
+    def summarise(self, batch: DataFrame, keep: DatasetWriter) -> DataFrame:
         day = F.date_from_unix_date(whole_quotient(F.col("ts"), _SECONDS_PER_DAY).cast("int"))
         per_movie = (
             extract_likes(batch)
@@ -98,7 +99,7 @@ class RecentLikes(MaintainedTable):
         super().__init__(spark, path)
         self._length = length
 
-    def summarise(self, batch: DataFrame, keep: JournalWriter) -> DataFrame:
+    def summarise(self, batch: DataFrame, keep: DatasetWriter) -> DataFrame:
         likes = extract_likes(batch)
         newest_first = [column.desc() for column in time_order()]
         recent = top_per_group(likes, ["user_id"], newest_first, self._length).select(
@@ -133,7 +134,7 @@ class TransitionCounts(MaintainedTable):
 
     keys = ["src", "dst"]
 
-    def summarise(self, batch: DataFrame, keep: JournalWriter) -> DataFrame:
+    def summarise(self, batch: DataFrame, keep: DatasetWriter) -> DataFrame:
         history = self.journal("likes")
         likes = keep("likes", extract_likes(batch))
         return transition_counts(likes) if history is None else transition_changes(history, likes)

@@ -9,7 +9,8 @@ from tastemap.operators.ratings import extract_likes
 from tastemap.operators.sequences import like_counts
 from tastemap.operators.skip_gram import SkipGram
 from tastemap.scratch import materialize
-from tastemap.streaming.maintained import JournalWriter, MaintainedTable
+from tastemap.sources.commits import DatasetWriter
+from tastemap.streaming.maintained import MaintainedTable
 
 
 class MovieVectors(MaintainedTable):
@@ -27,7 +28,7 @@ class MovieVectors(MaintainedTable):
         super().__init__(spark, path)
         self._settings = settings
 
-    def summarise(self, batch: DataFrame, keep: JournalWriter) -> DataFrame:
+    def summarise(self, batch: DataFrame, keep: DatasetWriter) -> DataFrame:
         likes = materialize(extract_likes(batch))
         if self.version >= 0:
             evidence = context_vectors(likes, self.read(), self._settings)

@@ -82,7 +82,7 @@ def log_loss(probabilities: Sequence[float], labels: Sequence[int]) -> float:
 
 def lowest_log_loss(features: np.ndarray, labels: Sequence[int]) -> float:
     """The mean log loss of the best multinomial model with intercepts, by damped Newton steps."""
-    design = np.c_[np.ones(len(features)), features / np.maximum(np.abs(features).max(axis=0), 1)]
+    design = np.c_[np.ones(len(features)), features]
     targets = np.array(labels)[:, None] == np.unique(labels)
     classes = targets.shape[1]
 
@@ -92,7 +92,7 @@ def lowest_log_loss(features: np.ndarray, labels: Sequence[int]) -> float:
         return -logs[targets].mean(), np.exp(logs)
 
     weights = np.zeros((classes, design.shape[1]))
-    for _ in range(30):
+    for _ in range(40):
         loss, chances = evaluate(weights)
         spread = chances[:, :, None] * (np.eye(classes) - chances[:, None, :])
         hessian = np.block(
