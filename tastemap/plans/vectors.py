@@ -79,6 +79,9 @@ def all_similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About the 10 nearest items of every item, searching only the most promising cells."""
+    """About the 10 nearest items of every item, searching only the most promising cells.
+
+    A table too small to be worth dividing into cells gets the exact result.
+    """
     neighbours = nearest_neighbours(load_vectors(spark, data_dir), recall=APPROXIMATE_RECALL)
     return neighbours.withColumnRenamed("id", "vec_id")

@@ -19,7 +19,7 @@ from tests.comparison import assert_matches_sql, rows_of
 
 @pytest.fixture
 def tiny_tiles(monkeypatch):
-    monkeypatch.setattr(tiles, "_QUERIES_PER_TILE", 16)
+    monkeypatch.setattr(tiles, "_QUERIES_PER_MATRIX", 4)
     monkeypatch.setattr(tiles, "_CANDIDATES_PER_TILE", 12)
     monkeypatch.setattr(cells, "_MIN_CELLS", 2)
 
