@@ -1,6 +1,6 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
-from collections.abc import Callable
+import uuid
 
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
@@ -28,18 +28,33 @@ class Location:
     def create_empty_file(self) -> None:
         self._files.create(self._path, False).close()
 
-    def create_temporary_folder(self) -> Callable[[], None]:
-        """Make this new folder, to be removed when the application ends.
+    def depth(self) -> int:
+        """The number of names in the absolute path."""
+        return self._files.makeQualified(self._path).depth()
 
-        Returns a function that removes it sooner.
-        """
-        if self.exists():
-            raise FileExistsError(self._path.toString())
-        self._files.mkdirs(self._path)
-        self._files.deleteOnExit(self._path)
+    def move_to(self, other: "Location") -> None:
+        """Give this folder another path. If a folder is there already, that keeps its entries."""
+        self._files.rename(self._path, other._path)
 
-        def remove() -> None:
-            self._files.delete(self._path, True)
-            self._files.cancelDeleteOnExit(self._path)
 
-        return remove
+class TemporaryFolder:
+    """A new folder that is removed when the application ends. It hands out paths within itself."""
+
+    def __init__(self, spark: SparkSession | SparkContext, parent: str):
+        self._spark, self._root = spark, f"{parent.rstrip('/')}/tastemap-{uuid.uuid4().hex}"
+        self._handed_out: set[str] = set()
+        root = Location(spark, self._root)
+        root._files.mkdirs(root._path)
+        root._files.deleteOnExit(root._path)
+
+    def new_path(self, label: str) -> str:
+        path = f"{self._root}/{label}-{uuid.uuid4().hex}"
+        self._handed_out.add(path)
+        return path
+
+    def remove(self, path: str) -> None:
+        """Remove what lies at a path that this folder handed out. Other paths are ignored."""
+        if path in self._handed_out:
+            self._handed_out.remove(path)
+            own = Location(self._spark, path)
+            own._files.delete(own._path, True)

@@ -1,9 +1,10 @@
 """Running sums and preceding values in ordered groups of any size.
 
-A window function gives each group to one task. Here a sample of bounded size picks rows at which
-to cut the groups that exceed a task's fair share. Separate tasks scan the slices between the
-cuts, and each slice is then corrected with a short summary of the slices before it. The sample
-decides only how the work is divided: the result is always that of the plain window.
+A window function gives each group to one task. Here the rows of each group are first counted in a
+thin sample. If some exceed a task's fair share, a second sample of bounded size picks rows at which
+to cut them. Separate tasks scan the slices between the cuts, and each slice is then corrected with
+a short summary of the slices before it. The samples decide only how the work is divided: the
+result is always that of the plain window, and every row is shuffled once.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tastemap.operators.groups import top_per_group
 from tastemap.scratch import materialize, materialize_and_measure
-from tastemap.sizing import is_small, shuffle_partitions
+from tastemap.sizing import shuffle_partitions, small_group_rows
 
 # The number of slices bounds the sample and everything that this module broadcasts.
 _MAX_SLICES = 1 << 16
@@ -22,6 +23,8 @@ _SLICES_PER_TASK = 16
 _SAMPLES_PER_SLICE = 16
 # A group of fewer slices than this is well within one task's share, and stays whole.
 _MIN_SLICES_TO_SPLIT = 8
+# How many rows of the largest group that counts as small are sampled when groups are counted.
+_SAMPLES_PER_SMALL_GROUP = 64
 
 
 @dataclass(frozen=True)
@@ -39,33 +42,68 @@ def scan_in_order(
     *,
     running: Mapping[str, Column] | None = None,
     preceding: Mapping[str, Preceding] | None = None,
+    slice_column: str | None = None,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Add columns that depend on the earlier rows of each group, in ascending `order`.
 
     `running` names sums of non-null weights up to and including the row, and `preceding` names
     values of earlier rows. Rows that tie in `order` are taken in any order. A group with a null
-    key is never split.
+    key is never split. `rows` is read twice, so materialize it if it is costly to compute; a known
+    `row_count` can save the first reading.
+
+    `slice_column` names a column for the number of a row's slice, null in a group that stays whole.
+    Grouping by the keys and that column needs no further shuffle.
     """
     running, preceding = running or {}, preceding or {}
-    if not is_small(rows):
-        rows = materialize(rows)
-        slices = _Slices.cut(rows, list(keys), order, {p.column for p in preceding.values()})
-        if slices:
-            return slices.scan(running, preceding).select(*rows.columns, *running, *preceding)
-    return _scan_window(rows, Window.partitionBy(*keys).orderBy(*order), running, preceding)
+    columns = [*rows.columns, *running, *preceding]
+    carried = {wanted.column for wanted in preceding.values()}
+    if slices := _Slices.of_hot_groups(rows, list(keys), order, carried, row_count):
+        scanned = slices.scan(running, preceding)
+    else:
+        window = Window.partitionBy(*keys).orderBy(*order)
+        scanned = _whole(_scan_window(rows, window, running, preceding))
+    return scanned.select(*columns, *([F.col("_slice").alias(slice_column)] if slice_column else []))
+
+
+def in_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], slice_column: str
+) -> DataFrame:
+    """Add a slice number that rises along `order` in hot groups and is null in all others."""
+    slices = _Slices.of_hot_groups(rows, list(keys), order, set(), None)
+    sliced = slices.rows if slices else _whole(rows)
+    return sliced.select(*rows.columns, F.col("_slice").alias(slice_column))
 
 
 def running_totals(
     rows: DataFrame, order: Sequence[Column], running: Mapping[str, Column]
 ) -> tuple[DataFrame, dict[str, int]]:
     """Running sums over a whole table in ascending `order`, and the grand total of each."""
-    stored, totals = materialize_and_measure(
-        rows.withColumn("_table", F.lit(0)), *map(F.sum, running.values())
+    stored, (count, *totals) = materialize_and_measure(
+        rows, F.count("*"), *map(F.sum, running.values())
     )
-    scanned = scan_in_order(stored, ["_table"], order, running=running)
+    # Hidden from the optimizer, which would otherwise warn of a window without a key.
+    keyed = stored.withColumn("_table", F.explode(F.array(F.lit(0))))
+    scanned = scan_in_order(keyed, ["_table"], order, running=running, row_count=count)
     return scanned.drop("_table"), {name: total or 0 for name, total in zip(running, totals)}
 
 
+def _whole(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_slice", F.lit(None).cast("int"))
+
+
+def _has_hot_group(rows: DataFrame, keys: list[str], row_count: int | None) -> bool:
+    """Whether some group is not small, and has over half a task's share of the rows."""
+    small = small_group_rows(rows.sparkSession)
+    if row_count is not None and row_count <= small:
+        return False
+    rate = _SAMPLES_PER_SMALL_GROUP / max(small, _SAMPLES_PER_SMALL_GROUP)
+    sizes = rows.select(keys).sample(rate, seed=0).groupBy(keys).agg(F.count("*").alias("_rows"))
+    largest, total = sizes.agg(F.max("_rows"), F.sum("_rows")).first()
+    share = (total or 0) / shuffle_partitions(rows.sparkSession)
+    return (largest or 0) > max(small * rate, share * _MIN_SLICES_TO_SPLIT / _SLICES_PER_TASK)
+
+
 def _scan_window(
     rows: DataFrame,
     window: WindowSpec,
@@ -82,7 +120,7 @@ def _scan_window(
 class _Slices:
     """Rows with a `_slice` number that never falls along `place`, their full sort key.
 
-    `cuts` has a row for each split group, whose rows are marked `_split`. Its array `_cuts` holds
+    `cuts` has a row for each split group; in other groups `_slice` is null. Its array `_cuts` holds
     the `place` of the last row of each slice but the final one.
     """
 
@@ -92,10 +130,18 @@ class _Slices:
     place: list[str]
 
     @classmethod
-    def cut(
-        cls, stored: DataFrame, keys: list[str], order: Sequence[Column], carried: set[str]
+    def of_hot_groups(
+        cls,
+        rows: DataFrame,
+        keys: list[str],
+        order: Sequence[Column],
+        carried: set[str],
+        row_count: int | None,
     ) -> "_Slices | None":
-        """Slice a stored table; None if no group is large enough."""
+        """Store and slice a table; None if no group is large enough."""
+        if not _has_hot_group(rows, keys, row_count):
+            return None
+        stored = materialize(rows)
         # A row's number in its file lets a cut fall among identical rows, the same way each time.
         ranks = [*order, F.col("_metadata.row_index")]
         sort_columns = {f"_order_{level}": column for level, column in enumerate(ranks)}
@@ -106,8 +152,7 @@ class _Slices:
         if not most_cuts:
             return None
         rows = _search_cuts(rows.join(F.broadcast(cuts), keys, "left"), F.struct(*place), most_cuts)
-        rows = rows.withColumn("_split", F.col("_cuts").isNotNull()).drop("_cuts")
-        return cls(rows, cuts, keys, place)
+        return cls(rows.drop("_cuts"), cuts, keys, place)
 
     def scan(self, running: Mapping[str, Column], preceding: Mapping[str, Preceding]) -> DataFrame:
         window = Window.partitionBy(*self._slice_key).orderBy(*self.place)
@@ -126,6 +171,10 @@ class _Slices:
     def _slice_key(self) -> list[str]:
         return [*self.keys, "_slice"]
 
+    @property
+    def _split_rows(self) -> DataFrame:
+        return self.rows.where(F.col("_slice").isNotNull())
+
     @property
     def _in_slice_order(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy("_slice")
@@ -133,7 +182,7 @@ class _Slices:
     def _sums_before(self, running: Mapping[str, Column]) -> DataFrame:
         """One row per slice of a split group, with the sums over earlier slices in `_offsets`."""
         sums = (F.sum(weight).alias(name) for name, weight in running.items())
-        per_slice = self.rows.where("_split").groupBy(self._slice_key).agg(*sums)
+        per_slice = self._split_rows.groupBy(self._slice_key).agg(*sums)
         before = self._in_slice_order.rowsBetween(Window.unboundedPreceding, -1)
         offsets = F.struct(*(F.sum(name).over(before).alias(name) for name in running))
         return per_slice.select(*self._slice_key, offsets.alias("_offsets"))
@@ -147,7 +196,7 @@ class _Slices:
             )
         last_first = [F.desc(name) for name in self.place]
         tails = (
-            top_per_group(self.rows.where("_split"), self._slice_key, last_first, depth)
+            top_per_group(self._split_rows, self._slice_key, last_first, depth)
             .groupBy(self._slice_key)
             .agg(F.sort_array(F.collect_list(F.struct(*self.place))).alias("tail"))
         )
@@ -165,7 +214,7 @@ def _search_cuts(rows: DataFrame, place: Column, most_cuts: int) -> DataFrame:
     for bit in reversed(range(most_cuts.bit_length())):
         passed = F.get("_cuts", number + (2**bit - 1)) < place
         rows = rows.withColumn("_slice", number + F.when(passed, 2**bit).otherwise(0))
-    return rows.withColumn("_slice", F.explode(F.array(number)))
+    return rows.withColumn("_slice", F.explode(F.array(F.when(F.col("_cuts").isNotNull(), number))))
 
 
 def _across_cut(name: str, wanted: Preceding) -> Column:

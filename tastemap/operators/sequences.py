@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tastemap.functions.numbers import whole_quotient
 from tastemap.operators.groups import lookup
-from tastemap.operators.ordered import Preceding, scan_in_order
+from tastemap.operators.ordered import Preceding, in_slices, scan_in_order
 
 # Skip-gram training cuts a longer sequence into sentences of this many movies.
 SENTENCE_LENGTH = 1000
@@ -70,18 +70,20 @@ def like_sentences(likes: DataFrame, length: int = SENTENCE_LENGTH) -> DataFrame
 def user_sequences(likes: DataFrame) -> DataFrame:
     """Each user's whole sequence as one row: `(user_id, like_count, movie_ids)`.
 
-    The sorting is spread over tasks, but the finished row is as long as the user's history. It is
-    meant for export; the other operators work on likes or sentences and never build it.
+    Ordinary users are shuffled once. A very active one is sorted in slices that are then joined up,
+    but the finished row is as long as the user's history. It is meant for export; the other
+    operators work on likes or sentences and never build it.
     """
-    in_order = F.sort_array(F.collect_list(F.struct("sentence_no", "movie_ids")))
-    return (
-        like_sentences(likes)
-        .groupBy("user_id")
-        .agg(
-            F.sum(F.size("movie_ids")).alias("like_count"),
-            F.flatten(in_order["movie_ids"]).alias("movie_ids"),
-        )
-    )
+    in_time = F.sort_array(F.collect_list(F.struct(*time_order())))
+    sliced = in_slices(likes, ["user_id"], time_order(), "slice")
+    parts = sliced.groupBy("user_id", "slice").agg(in_time["movie_id"].alias("movie_ids"))
+
+    is_whole = F.col("slice").isNull()
+    in_order = F.sort_array(F.collect_list(F.struct("slice", "movie_ids")))
+    joined_up = parts.where(~is_whole).groupBy("user_id").agg(F.flatten(in_order["movie_ids"]))
+    like_count = F.size("movie_ids").cast("bigint").alias("like_count")
+    sequences = parts.where(is_whole).drop("slice").union(joined_up)
+    return sequences.select("user_id", like_count, "movie_ids")
 
 
 def context_pairs(likes: DataFrame, window: int) -> DataFrame:

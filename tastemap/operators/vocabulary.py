@@ -35,7 +35,9 @@ class Vocabulary:
             *(F.count(F.when(F.col("column_name") == name, 1)) for name in columns),
         )
         by_frequency = [-F.col("cnt"), F.col("category")]
-        ranked = scan_in_order(counts, ["column_name"], by_frequency, running={"rank": F.lit(1)})
+        ranked = scan_in_order(
+            counts, ["column_name"], by_frequency, running={"rank": F.lit(1)}, row_count=sum(sizes)
+        )
         table = ranked.withColumn("category_index", (F.col("rank") - 1).cast("int")).drop("rank")
         return cls(table, dict(zip(columns, sizes)))
 

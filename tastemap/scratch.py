@@ -5,55 +5,67 @@ when recomputed, and tells Spark its true size before a join is planned.
 """
 
 import tempfile
-import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache
 from pathlib import Path
-from weakref import WeakSet
+from threading import Lock
+from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 
-from tastemap.filesystem import Location
+from tastemap.filesystem import TemporaryFolder
 
-_scratch_tables: WeakSet[DataFrame] = WeakSet()
-_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+_table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_scope_paths: ContextVar[set[str] | None] = ContextVar("scope_paths", default=None)
+_run_folders: dict[tuple[SparkContext, str], TemporaryFolder] = {}
+_run_folders_lock = Lock()
 
 
 def scratch_path(spark: SparkSession, label: str = "table") -> str:
     """A new path on shared storage that lasts until the application, or the open scope, ends."""
-    shared_folder = spark.conf.get("spark.checkpoint.dir", None)
-    folder = _scope_folder.get() or _run_folder(spark.sparkContext, shared_folder)
-    return f"{folder}/{label}-{uuid.uuid4().hex}"
+    path = _run_folder(spark).new_path(label)
+    if (scope := _scope_paths.get()) is not None:
+        scope.add(path)
+    return path
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Remove the scratch tables made inside a block, which a long-lived job would pile up.
 
-    Results must be written out inside the block.
+    A result must be written out inside the block, or be passed to the function that the block is
+    given. That stores it, and leaves it to the enclosing scope.
     """
-    folder = scratch_path(spark, "scope")
-    remove = Location(spark, folder).create_temporary_folder()
-    token = _scope_folder.set(folder)
+    outer, paths = _scope_paths.get(), set()
+
+    def keep(rows: DataFrame) -> DataFrame:
+        stored = materialize(rows)
+        own = paths & {_table_paths[stored]}
+        paths.difference_update(own)
+        if outer is not None:
+            outer.update(own)
+        return stored
+
+    token = _scope_paths.set(paths)
     try:
-        yield
+        yield keep
     finally:
-        _scope_folder.reset(token)
-        remove()
+        _scope_paths.reset(token)
+        for path in paths:
+            _run_folder(spark).remove(path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and return them as a scan of a scratch table, unless they are one."""
-    if rows in _scratch_tables:
+    if rows in _table_paths:
         return rows
     spark = rows.sparkSession
     path = scratch_path(spark)
     rows.write.parquet(path)
     stored = spark.read.schema(rows.schema).parquet(path)
-    _scratch_tables.add(stored)
+    _table_paths[stored] = path
     return stored
 
 
@@ -63,14 +75,21 @@ def materialize_and_measure(rows: DataFrame, *aggregates: Column) -> tuple[DataF
     return stored, stored.agg(*aggregates).first()
 
 
-@cache
-def _run_folder(context: SparkContext, shared_folder: str | None) -> str:
+def release(stored: DataFrame) -> None:
+    """Remove a scratch table that nothing will read again. Any other table is left alone."""
+    if path := _table_paths.pop(stored, None):
+        _run_folder(stored.sparkSession).remove(path)
+
+
+def _run_folder(spark: SparkSession) -> TemporaryFolder:
     """This application's own folder. Nothing outside it is ever removed."""
-    shared_folder = shared_folder or context.getCheckpointDir()
+    context = spark.sparkContext
+    shared_folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared_folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
         shared_folder = Path(tempfile.gettempdir()).as_uri()
-    folder = f"{shared_folder.rstrip('/')}/tastemap-{uuid.uuid4().hex}"
-    Location(context, folder).create_temporary_folder()
-    return folder
+    with _run_folders_lock:
+        if (context, shared_folder) not in _run_folders:
+            _run_folders[context, shared_folder] = TemporaryFolder(context, shared_folder)
+        return _run_folders[context, shared_folder]

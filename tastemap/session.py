@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,11 @@ def build_session(
 
 
 def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], DataFrame]]) -> list[DataFrame]:
-    """Run independent steps at once, so that one's small stages fill the cores another leaves."""
+    """Run independent steps at once, so that one's small stages fill the cores another leaves.
+
+    The steps share the caller's job group and scratch scope.
+    """
+    inheriting = inheritable_thread_target(spark)
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheriting(step)) for step in steps]
         return [step.result() for step in running]

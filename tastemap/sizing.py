@@ -1,13 +1,14 @@
-"""How finely to divide work, decided without a pass over the data."""
+"""How finely to divide work."""
 
 import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-SMALL_TABLE_SETTING = "spark.tastemap.smallTableBytes"
-DEFAULT_SMALL_TABLE_BYTES = 6 * 1024 * 1024
+SMALL_GROUP_SETTING = "spark.tastemap.smallGroupRows"
+DEFAULT_SMALL_GROUP_ROWS = 1 << 16
 
 _BYTES_PER_SPREAD_TASK = 64 * 1024
+_MOST_BYTES_TO_SPREAD = 6 * 1024 * 1024
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -15,21 +16,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether all of `rows` would be little work for a single task."""
-    limit = rows.sparkSession.conf.get(SMALL_TABLE_SETTING, str(DEFAULT_SMALL_TABLE_BYTES))
-    return _estimated_bytes(rows) <= int(limit)
+def small_group_rows(spark: SparkSession) -> int:
+    """The number of rows that are little work for a single task, or to send to every task."""
+    return int(spark.conf.get(SMALL_GROUP_SETTING, str(DEFAULT_SMALL_GROUP_ROWS)))
 
 
 def spread(rows: DataFrame, most_tasks: int | None = None) -> DataFrame:
-    """Deal a small table, which few tasks would read, out to idle cores before costly work."""
-    if not is_small(rows):
+    """Deal a table of few bytes, which few tasks would read, out to idle cores before costly work."""
+    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    if not _BYTES_PER_SPREAD_TASK < size <= _MOST_BYTES_TO_SPREAD:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    worthwhile = math.ceil(_estimated_bytes(rows) / _BYTES_PER_SPREAD_TASK)
-    return rows.repartition(min(worthwhile, most_tasks or cores)) if worthwhile > 1 else rows
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The figure by which Spark itself decides whether a table is small enough to broadcast."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return rows.repartition(min(math.ceil(size / _BYTES_PER_SPREAD_TASK), most_tasks or cores))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemap.scratch import scratch_scope
-from tastemap.sizing import is_small
+from tastemap.sizing import small_group_rows
 from tastemap.sources.commits import CommitLog, DatasetWriter, Part
 
 _ROWS = "rows"
@@ -74,8 +74,7 @@ class MaintainedTable(ABC):
     def compact(self) -> None:
         """Store the pending changes as updated, inserted and deleted rows."""
         parts = self._log.parts()
-        size = self._log.size_in_bytes
-        if size(parts[1:]) < _REWRITE_SHARE * size(parts[:1]):
+        if parts and not self._are_large(parts[1:], beside=parts[0]):
             parts = parts[1:]
         if len(parts) < 2:
             return
@@ -84,11 +83,16 @@ class MaintainedTable(ABC):
             for journal in set().union(*(part.datasets for part in parts)) - {_ROWS}:
                 keep(journal, self._log.read(journal, parts))
 
+    def _are_large(self, changes: list[Part], beside: Part) -> bool:
+        size = self._log.size_in_bytes
+        return size(changes) >= _REWRITE_SHARE * size([beside])
+
     def _merged(self, parts: list[Part]) -> DataFrame:
         base, changes = self._log.read(_ROWS, parts[:1]), self._log.read(_ROWS, parts[1:])
         if changes is None:
             return base
-        if is_small(base) or not is_small(changes):
+        few = small_group_rows(self.spark)
+        if self._are_large(parts[1:], beside=parts[0]) or changes.count() > few:
             return self.merge(base.union(changes))
         # Few changes to a large table: the rows that they leave alone are not shuffled.
         touched = F.broadcast(changes.select(self.keys))

@@ -10,10 +10,10 @@ import duckdb
 import pytest
 from pyspark.sql import DataFrame
 
-from tastemap.sizing import SMALL_TABLE_SETTING
+from tastemap.sizing import SMALL_GROUP_SETTING
 
 # Makes small inputs take the paths of large ones: hot groups are split and joins shuffle.
-AS_IF_LARGE = {SMALL_TABLE_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+AS_IF_LARGE = {SMALL_GROUP_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 _DUCKDB_TYPES = {
     "string": "VARCHAR",

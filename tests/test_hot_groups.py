@@ -11,7 +11,7 @@ from tastemap.operators.columns import literal_rows
 from tastemap.operators.groups import lookup, top_per_group, whole_table
 from tastemap.operators.ordered import Preceding, running_totals, scan_in_order
 from tastemap.operators.sequences import adjacent_pairs, like_sentences
-from tastemap.sizing import SMALL_TABLE_SETTING
+from tastemap.sizing import SMALL_GROUP_SETTING
 from tests.comparison import assert_rows, executed_plan, rows_of
 
 
@@ -26,12 +26,12 @@ def scan_by_hand(rows: list[tuple], distances: list[int]) -> list[tuple]:
 
 
 @pytest.mark.parametrize(
-    ("small_bytes", "tasks"),
+    ("small_rows", "tasks"),
     [("1000000", "8"), ("0", "2"), ("0", "100")],
     ids=["whole groups", "long slices", "one-row slices"],
 )
-def test_scan_equals_a_plain_pass_at_any_slice_size(spark, configure, small_bytes, tasks):
-    configure({SMALL_TABLE_SETTING: small_bytes, "spark.sql.shuffle.partitions": tasks})
+def test_scan_equals_a_plain_pass_at_any_slice_size(spark, configure, small_rows, tasks):
+    configure({SMALL_GROUP_SETTING: small_rows, "spark.sql.shuffle.partitions": tasks})
     draw = random.Random(1)
     keys = ["hot"] * 20 + [None] * 10 + list("abcdefghij")
     rows = [(draw.choice(keys), draw.randrange(-50, 50)) for _ in range(400)] + [("hot", 7)] * 150
@@ -55,7 +55,7 @@ def test_running_totals_over_a_whole_table(spark, as_if_large):
 def test_no_task_scans_most_of_a_dominant_user(spark, configure, ts):
     configure(
         {
-            SMALL_TABLE_SETTING: "0",
+            SMALL_GROUP_SETTING: "0",
             "spark.sql.shuffle.partitions": "32",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
         }
@@ -67,7 +67,7 @@ def test_no_task_scans_most_of_a_dominant_user(spark, configure, ts):
 
 
 def test_a_scan_can_be_planned_for_thousands_of_tasks(spark, configure):
-    configure({SMALL_TABLE_SETTING: "0", "spark.sql.shuffle.partitions": "5000"})
+    configure({SMALL_GROUP_SETTING: "0", "spark.sql.shuffle.partitions": "5000"})
     likes = spark.range(70_000).selectExpr("id % 1 AS user_id", "id AS movie_id", "id AS ts")
     assert_rows(adjacent_pairs(likes), [(0, n, n - 1, n) for n in range(1, 70_000)])
 

@@ -18,7 +18,7 @@ from tastemap.plans.features import MOVIE_RATING_STATS_SQL
 from tastemap.plans.graph import TRANSITION_COUNTS_SQL
 from tastemap.plans.sql import GENRES, LIKES
 from tastemap.plans.text import WORD_COUNTS_SQL
-from tastemap.sizing import SMALL_TABLE_SETTING
+from tastemap.sizing import SMALL_GROUP_SETTING
 from tastemap.sources.commits import CommitLog
 from tastemap.sources.questionnaires import ANSWERS, KEY, LABEL
 from tastemap.sources.tables import load_questionnaires, load_ratings, load_table
@@ -203,7 +203,7 @@ def test_a_few_changes_are_read_without_shuffling_a_large_table(
     stored.add(load_ratings(spark, medium_dir))
     stored.add(load_ratings(spark, medium_dir).where("ts % 2000 = 1"))
     expected = rows_of(stored.read())
-    configure({SMALL_TABLE_SETTING: "8000"})
+    configure({SMALL_GROUP_SETTING: "8000"})
     assert "LeftAnti, BuildRight" in executed_plan(stored.read())
     assert_rows(stored.read(), expected)
 
