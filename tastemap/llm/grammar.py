@@ -8,7 +8,7 @@ from tastemap.llm.arrays import offsets_of
 
 # A rule is stored as two symbols and a length, so it pays from its fourth use on.
 _LEAST_USES = 4
-# Compression ends after a pass that shortens the sequence by less than this share.
+# Compression ends after a pass that replaces less than this share of the frequent pairs.
 _LEAST_GAIN = 0.02
 
 
@@ -49,45 +49,62 @@ def compress(ids: np.ndarray) -> tuple[Grammar, np.ndarray]:
     """A grammar, and the short sequence of its symbols that expands to `ids`.
 
     Each pass counts all adjacent pairs and replaces the frequent ones by new symbols. Where two
-    pairs overlap, the more frequent one goes first, as if pairs were replaced one at a time.
+    pairs overlap, the more frequent one goes first, as if pairs were replaced one at a time. A pair
+    only gets rarer as its symbols grow, so one that is rare is left out of all later passes.
     """
     symbols, terminals = ids.astype(np.int64), int(ids.max(initial=0)) + 1
     rules, lengths = [np.zeros((0, 2), np.int64)], np.ones(terminals, np.int64)
-    while len(symbols) > _LEAST_USES:
-        places, pairs = _replaceable_pairs(symbols, len(lengths))
-        is_rule = np.bincount(pairs) >= _LEAST_USES
-        paying = np.flatnonzero(is_rule[pairs])
-        places, numbers = places[paying], (np.cumsum(is_rule) - 1)[pairs[paying]]
-
-        examples = np.empty(is_rule.sum(), np.int64)
-        examples[numbers] = places
-        rules.append(np.column_stack([symbols[examples], symbols[examples + 1]]))
-        symbols[places] = len(lengths) + numbers
+    stays = np.ones(len(ids), bool)
+    # The places of the two symbols of each pair that may still be frequent.
+    lefts, rights = np.arange(len(ids) - 1), np.arange(1, len(ids))
+    while len(lefts) >= _LEAST_USES:
+        alphabet = len(lengths)
+        pairs, ranks = _ranked(symbols.take(lefts) * alphabet + symbols.take(rights), alphabet**2)
+        frequent = np.flatnonzero(ranks >= 0)
+        lefts, rights, ranks = lefts.take(frequent), rights.take(frequent), ranks.take(frequent)
+        overlaps_next = np.append(rights[:-1] == lefts[1:], False)
+
+        chosen = _locally_best(ranks, overlaps_next[:-1])
+        is_rule = np.bincount(ranks[chosen], minlength=len(pairs)) >= _LEAST_USES
+        chosen = chosen[is_rule.take(ranks[chosen])]
+        rules.append(np.column_stack(np.divmod(pairs[is_rule], alphabet)))
         lengths = np.append(lengths, lengths[rules[-1]].sum(axis=1))
-
-        stays = np.ones(len(symbols), bool)
-        stays[places + 1] = False
-        symbols = symbols[np.flatnonzero(stays)]
-        if len(places) < _LEAST_GAIN * len(stays):
+        symbols[lefts[chosen]] = (alphabet - 1 + np.cumsum(is_rule)).take(ranks[chosen])
+        stays[rights[chosen]] = False
+        if len(chosen) <= _LEAST_GAIN * len(ranks):
             break
-    return Grammar(terminals, np.concatenate(rules), lengths), symbols
-
-
-def _replaceable_pairs(symbols: np.ndarray, alphabet: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places of frequent pairs that outrank both pairs they overlap, and a number for each pair."""
-    pairs, places = _sorted_with_places(symbols[:-1] * alphabet + symbols[1:], alphabet**2)
-    counts = np.diff(np.flatnonzero(pairs[1:] != pairs[:-1]), prepend=-1, append=len(pairs) - 1)
-    ranks = np.zeros(len(pairs) + 2, np.int64)
-    own = ranks[1:-1]
-    own[places] = np.repeat((counts << 32) | np.arange(len(counts)), counts)
 
-    chosen = (own >= _LEAST_USES << 32) & (own >= ranks[:-2]) & (own >= ranks[2:])
+        followed = chosen[overlaps_next[chosen]]
+        lefts[followed + 1] = lefts[followed]
+        remaining = np.flatnonzero(stays.take(rights))
+        lefts, rights = lefts.take(remaining), rights.take(remaining)
+    return Grammar(terminals, np.concatenate(rules), lengths), symbols[np.flatnonzero(stays)]
+
+
+def _ranked(pairs: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The frequent values by rising count, and for each of `pairs` its rank among them, or -1."""
+    in_order, places = _sorted_with_places(pairs, limit)
+    starts = np.flatnonzero(np.append(True, in_order[1:] != in_order[:-1]))
+    counts = np.diff(starts, append=len(pairs))
+    frequent = np.flatnonzero(counts >= _LEAST_USES)
+    frequent = frequent[np.argsort(counts[frequent], kind="stable")]
+    rank_of_value, ranks = np.full(len(counts), -1, np.int32), np.empty(len(pairs), np.int32)
+    rank_of_value[frequent] = np.arange(len(frequent))
+    ranks[places] = np.repeat(rank_of_value, counts)
+    return in_order[starts[frequent]], ranks
+
+
+def _locally_best(ranks: np.ndarray, overlaps_next: np.ndarray) -> np.ndarray:
+    """The pairs that outrank those that they overlap."""
+    step = np.diff(ranks)
+    best = np.ones(len(ranks), bool)
+    best[:-1] = ~(overlaps_next & (step > 0))
+    best[1:] &= ~(overlaps_next & (step < 0))
     # In a run of one symbol the pairs overlap themselves, and every second one must wait.
-    repeats = np.flatnonzero(own == ranks[:-2])
+    repeats = np.flatnonzero(overlaps_next & (step == 0)) + 1
     run_starts = np.maximum.accumulate(np.where(np.diff(repeats, prepend=-2) > 1, repeats, 0))
-    chosen[repeats[(repeats - run_starts) % 2 == 0]] = False
-    places = np.flatnonzero(chosen)
-    return places, own[places] & 0xFFFFFFFF
+    best[repeats[(repeats - run_starts) % 2 == 0]] = False
+    return np.flatnonzero(best)
 
 
 def _sorted_with_places(values: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
@@ -97,6 +114,7 @@ def _sorted_with_places(values: np.ndarray, limit: int) -> tuple[np.ndarray, np.
         places = np.argsort(values)
         return values[places], places
     # Sorting value and place in one word is several times faster than an indirect sort.
-    packed = (values << place_bits) | np.arange(len(values))
+    packed = values << place_bits
+    packed |= np.arange(len(values))
     packed.sort()
     return packed >> place_bits, packed & ((1 << place_bits) - 1)

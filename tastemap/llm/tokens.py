@@ -1,6 +1,7 @@
 """Turning texts into token ids with a tokenizer of the `tokenizers` library."""
 
 import os
+import string
 from collections.abc import Callable
 from pathlib import Path
 
@@ -16,8 +17,11 @@ TEXT_BYTES_PER_CALL = 4 << 20
 
 _REMEMBERED_WORDS = 1 << 20
 _WORDS_PER_CALL = 128
+_PLAIN = r"^ \pL+$"
+# How byte-level and SentencePiece vocabularies spell the space before a word.
+_SPACE_SIGNS = ("Ġ", "▁")
 # A made-up text on which a tokenizer shows whether it looks across the cuts between words.
-_PROBE = "One two,  three.\n\n four's 56 7.8 é   NEW York \t été,... (a) . of the x.y "
+_PROBE = "One two,  three.\n\n four's 56 7.8 é   NEW York \t été,... (a) . of the x.y a-b_C#! "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -48,7 +52,7 @@ class Encoder:
         if self._word_by_word:
             ids, offsets = self._encode_by_word(texts)
         else:
-            ids, lengths = self._encode_apart(texts.fill_null(""), per_call=1)
+            ids, lengths = _in_calls(self._encode_apart, texts.fill_null(""), 1)
             offsets = offsets_of(lengths)
         return np.insert(ids, offsets[1:], self.end_id), np.diff(offsets) + 1
 
@@ -66,53 +70,83 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._words = pa.array([], pa.large_binary())
-        self._ids, self._lengths = np.zeros(0, "<u4"), np.zeros(0, np.int64)
+        self._ids, self._offsets = np.zeros(0, "<u4"), np.zeros(1, np.int64)
+        self._marked, self._marks_end = _word_marks(self._tokenizer)
+        reserved = "".join(map(str, self._tokenizer.get_added_tokens_decoder().values()))
+        self._separable = [ord(mark) for mark in string.punctuation if mark not in f"'{reserved}"]
         whole = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
         self._word_by_word = whole == self._encode_by_word(pa.array([_PROBE]))[0].tolist()
 
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_offsets = byte_view(texts)
-        cuts = _word_cuts(data, text_offsets)
+        cuts = _word_cuts(data, text_offsets, self._separable)
         words = binary_array(data, cuts).dictionary_encode()
         ids, starts, lengths = self._look_up(words.dictionary)
-        codes = words.indices.to_numpy()
-        offsets = offsets_of(lengths[codes])[np.searchsorted(cuts, text_offsets)]
-        return ids[ranges(starts[codes], lengths[codes])], offsets
+        own = pa.LargeListArray.from_arrays(offsets_of(lengths), ids[ranges(starts, lengths)])
+        spelled = own.take(words.indices)
+        offsets = spelled.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)]
+        return spelled.flatten().to_numpy(), offsets
 
     def _look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """A pool of ids, with the start and the length of each of these distinct words in it."""
         found = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
         entries = np.full(len(words), -1)
         entries[found[found >= 0]] = np.flatnonzero(found >= 0)
-        fresh = words.filter(entries < 0)
-        entries[entries < 0] = len(self._words) + np.arange(len(fresh))
+        fresh = np.flatnonzero(entries < 0)
+        is_plain = np.asarray(pc.match_substring_regex(words.take(fresh).view(pa.large_utf8()), _PLAIN))
+        plain, others = words.take(fresh[is_plain]), words.take(fresh[~is_plain])
+        entries[np.append(fresh[is_plain], fresh[~is_plain])] = len(found) + np.arange(len(fresh))
+
+        more_ids, lengths = zip(
+            _in_calls(self._encode_together, plain, _WORDS_PER_CALL),
+            _in_calls(self._encode_apart, others, _WORDS_PER_CALL),
+        )
+        ids = np.concatenate([self._ids, *more_ids])
+        offsets = np.append(self._offsets, len(self._ids) + np.concatenate(lengths).cumsum())
+        if len(offsets) <= _REMEMBERED_WORDS and len(ids) <= 8 * _REMEMBERED_WORDS:
+            self._words = pa.concat_arrays([self._words, plain, others])
+            self._ids, self._offsets = ids, offsets
+        return ids, offsets[entries], offsets[entries + 1] - offsets[entries]
+
+    def _encode_together(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Like `_encode_apart`, at half the cost if exactly one token of each word bears a mark."""
+        (encoded,) = self._tokenizer.encode_batch_fast(["".join(words)], add_special_tokens=False)
+        ids = np.array(encoded.ids, "<u4")
+        marks = np.flatnonzero(self._marked[ids])
+        if len(marks) != len(words):
+            return self._encode_apart(words)
+        return ids, np.diff(np.append(-1, marks) if self._marks_end else np.append(marks, len(ids)))
+
+    def _encode_apart(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of texts that are each encoded on their own, and how many each has."""
+        encoded = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
+        owners = np.array(encoded.word_ids, np.int64)
+        return np.array(encoded.ids, "<u4"), np.bincount(owners, minlength=len(texts))
 
-        fresh_ids, fresh_lengths = self._encode_apart(fresh, _WORDS_PER_CALL)
-        ids, lengths = np.append(self._ids, fresh_ids), np.append(self._lengths, fresh_lengths)
-        if len(lengths) <= _REMEMBERED_WORDS and len(ids) <= 8 * _REMEMBERED_WORDS:
-            self._words = pa.concat_arrays([self._words, fresh])
-            self._ids, self._lengths = ids, lengths
-        return ids, offsets_of(lengths)[entries], lengths[entries]
 
-    def _encode_apart(self, texts: pa.Array, per_call: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of texts that are each encoded on their own, and how many each has."""
-        strings = [raw.decode(errors="replace") for raw in texts.cast("large_binary").to_pylist()]
-        ids, lengths = [np.zeros(0, "<u4")], [np.zeros(0, np.int64)]
-        for start in range(0, len(strings), per_call):
-            part = strings[start : start + per_call]
-            encoded = self._tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoded.ids, "<u4"))
-            lengths.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(part)))
-        return np.concatenate(ids), np.concatenate(lengths)
-
-
-def _word_cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """Cut between texts, before a space that touches a visible ASCII character, and between a
-    small letter and a comma or stop."""
+def _in_calls(encode: Callable, texts: pa.Array, per_call: int) -> tuple[np.ndarray, np.ndarray]:
+    strings = [raw.decode(errors="replace") for raw in np.asarray(texts.cast(pa.large_binary()))]
+    parts = [encode(strings[at : at + per_call]) for at in range(0, len(strings), per_call)]
+    return tuple(map(np.concatenate, zip((np.zeros(0, "<u4"), np.zeros(0, np.int64)), *parts)))
+
+
+def _word_marks(tokenizer: Tokenizer) -> tuple[np.ndarray, bool]:
+    """Which ids show the edge of a word, and whether that is its end and not its start."""
+    vocabulary, suffix = tokenizer.get_vocab(), getattr(tokenizer.model, "end_of_word_suffix", None)
+    marked = np.zeros(max(vocabulary.values()) + 1, bool)
+    for token, number in vocabulary.items():
+        marked[number] = token.endswith(suffix) if suffix else token.startswith(_SPACE_SIGNS)
+    return marked, bool(suffix)
+
+
+def _word_cuts(data: np.ndarray, text_offsets: np.ndarray, separable: list[int]) -> np.ndarray:
+    """Cut between texts, before a space that touches a visible ASCII character, and between an
+    ASCII letter and one of the `separable` marks."""
     visible = (data > 0x20) & (data < 0x7F)
-    previous, current = data[:-2], data[1:-1]
+    is_letter = (data | 0x20) - np.uint8(0x61) < 26
     cut = np.zeros(len(data) + 1, bool)
-    cut[1:-2] = (current == 0x20) & (visible[:-2] | visible[2:])
-    cut[1:-2] |= ((current == 0x2C) | (current == 0x2E)) & (previous >= 0x61) & (previous <= 0x7A)
+    cut[1:-2] = (data[1:-1] == 0x20) & (visible[:-2] | visible[2:])
+    after_letter = np.flatnonzero(is_letter[:-1] & visible[1:] & ~is_letter[1:]) + 1
+    cut[after_letter] = np.isin(data[after_letter], separable)
     cut[text_offsets] = True
     return np.flatnonzero(cut)
