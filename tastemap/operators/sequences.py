@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemap.functions.numbers import whole_quotient
-from tastemap.operators.groups import lookup
+from tastemap.operators.groups import forget_partitioning, lookup, top_per_group
 from tastemap.operators.ordered import Preceding, in_slices, scan_in_order
+from tastemap.scratch import materialize
 
-# Skip-gram training cuts a longer sequence into sentences of this many movies.
+# A longer sequence is stored for training in overlapping pieces of this many movies.
 SENTENCE_LENGTH = 1000
 
 
@@ -59,12 +60,43 @@ def latest_likes(likes: DataFrame) -> DataFrame:
     return latest.select("user_id", "latest.movie_id", "latest.ts")
 
 
-def like_sentences(likes: DataFrame, length: int = SENTENCE_LENGTH) -> DataFrame:
-    """Each sequence in pieces of at most `length` movies: `(user_id, sentence_no, movie_ids)`."""
-    placed = scan_in_order(likes, ["user_id"], time_order(), running={"position": F.lit(1)})
-    sentence_no = whole_quotient(F.col("position") - 1, length).alias("sentence_no")
-    in_order = F.sort_array(F.collect_list(F.struct("position", "movie_id")))
-    return placed.groupBy("user_id", sentence_no).agg(in_order["movie_id"].alias("movie_ids"))
+def last_likes(likes: DataFrame, count: int) -> DataFrame:
+    """The last `count` rows of each sequence."""
+    return top_per_group(likes, ["user_id"], [column.desc() for column in time_order()], count)
+
+
+def touched_stretches(history: DataFrame, new_likes: DataFrame, context_length: int) -> DataFrame:
+    """The likes of `history` from `context_length` before a user's earliest new like onwards."""
+    place = F.struct(*time_order())
+    earliest = new_likes.groupBy("user_id").agg(F.min(place).alias("earliest"))
+    touched = lookup(history, materialize(earliest), "user_id")
+    before = place < F.col("earliest")
+    context = last_likes(forget_partitioning(touched.where(before)), context_length)
+    return context.union(touched.where(~before)).drop("earliest")
+
+
+def like_sentences(likes: DataFrame, window: int, length: int = SENTENCE_LENGTH) -> DataFrame:
+    """Each sequence in pieces of at most `length` likes: `(user_id, lead, movie_ids)`.
+
+    `movie_ids` begins with the `lead` likes before the piece, at most `window`. So any two likes
+    within a window of each other meet in the piece that the later one belongs to.
+    """
+    earlier = {f"back_{back}": Preceding("movie_id", back) for back in range(window, 0, -1)}
+    placed = scan_in_order(
+        likes,
+        ["user_id"],
+        time_order(),
+        running={"position": F.lit(1)},
+        preceding=earlier,
+        slice_column="slice",
+    )
+    pieces = placed.groupBy("user_id", "slice", whole_quotient(F.col("position") - 1, length)).agg(
+        F.array_compact(F.array(*(F.min_by(name, "position") for name in earlier))).alias("before"),
+        F.sort_array(F.collect_list(F.struct("position", "movie_id")))["movie_id"].alias("own"),
+    )
+    return pieces.select(
+        "user_id", F.size("before").alias("lead"), F.concat("before", "own").alias("movie_ids")
+    )
 
 
 def user_sequences(likes: DataFrame) -> DataFrame:
@@ -102,7 +134,7 @@ def like_counts(likes: DataFrame) -> DataFrame:
 def context_pair_counts(likes: DataFrame, window: int, min_count: int) -> DataFrame:
     """How often two movies share a context window: `(movie_a, movie_b, cnt)`, smaller id first.
 
-    As in skip-gram training, movies with fewer than `min_count` likes are removed beforehand.
+    Movies with fewer than `min_count` likes are removed beforehand.
     """
     frequent = like_counts(likes).where(F.col("like_count") >= min_count)
     pairs = context_pairs(lookup(likes, frequent, "movie_id", "left_semi"), window)

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemap.operators.catalogue import genre_sets
-from tastemap.operators.groups import forget_partitioning, lookup, whole_table
-from tastemap.operators.sequences import latest_likes, time_order, with_previous_like
+from tastemap.operators.groups import lookup, whole_table
+from tastemap.operators.sequences import touched_stretches, with_previous_like
 from tastemap.scratch import materialize
 
 
@@ -14,18 +14,21 @@ def transition_counts(likes: DataFrame) -> DataFrame:
     return _count_pairs(with_previous_like(likes), F.count("*"))
 
 
+def sentence_transitions(sentences: DataFrame) -> DataFrame:
+    """The same counts from the `(lead, movie_ids)` pieces of sequences, which need no sorting."""
+    first = F.greatest("lead", F.lit(1))
+    ends = [F.slice("movie_ids", first + step, F.size("movie_ids") - first) for step in (0, 1)]
+    pairs = sentences.select(F.inline(F.arrays_zip(*ends))).toDF("previous_id", "movie_id")
+    return _count_pairs(pairs, F.count("*"))
+
+
 def transition_changes(history: DataFrame, new_likes: DataFrame) -> DataFrame:
     """The signed changes `(src, dst, cnt)` that `new_likes` make to the counts of `history`.
 
     Only the stretch of a sequence from the last like before the user's earliest new one can
     change. Its transitions are counted with the new likes and subtracted without them.
     """
-    place = F.struct(*time_order())
-    earliest = new_likes.groupBy("user_id").agg(F.min(place).alias("earliest"))
-    touched = lookup(history, materialize(earliest), "user_id")
-    before = place < F.col("earliest")
-    later = touched.where(~before).drop("earliest")
-    stretch = latest_likes(forget_partitioning(touched.where(before))).unionByName(later)
+    stretch = touched_stretches(history, new_likes, context_length=1)
     sides = materialize(
         stretch.withColumn("sign", F.explode(F.lit([1, -1]))).unionByName(
             new_likes.withColumn("sign", F.lit(1))
