@@ -92,14 +92,23 @@ def norm(numbers: Column) -> Column:
 
 
 def unit_vector(numbers: Column) -> Column:
-    """An array scaled to a norm of 1, which changes none of its cosines."""
-    norms = F.array_repeat(norm(numbers), F.size(numbers))
-    return F.zip_with(numbers, norms, lambda number, length: F.try_divide(number, length))
+    """An array scaled to a norm of 1, which changes none of its cosines.
+
+    It is divided by its largest element first, so that no square overflows or vanishes.
+    """
+
+    def divided(values: Column, divisor: Column) -> Column:
+        divisors = F.array_repeat(divisor.cast("double"), F.size(values))
+        return F.zip_with(values, divisors, lambda value, by: F.try_divide(value, by))
+
+    bounded = divided(numbers, F.greatest(F.array_max(numbers), -F.array_min(numbers)))
+    # Passing it through a lambda evaluates `bounded` once.
+    return F.transform(F.array(bounded), lambda values: divided(values, norm(values)))[0]
 
 
 def cosine(left: Column, right: Column) -> Column:
     """The cosine similarity of two arrays of equal length; null if either is all zero."""
-    return F.round(F.try_divide(dot(left, right), norm(left) * norm(right)), COSINE_DECIMALS)
+    return F.round(dot(unit_vector(left), unit_vector(right)), COSINE_DECIMALS)
 
 
 def mean_vector(numbers: Column, size: int, weight: Column | None = None) -> Column:

@@ -1,13 +1,13 @@
 """Exact nearest movies by the cosine of their multi-hot genre vectors.
 
 Movies with the same genres have the same neighbours, so the search runs on distinct sets of
-genres, each represented by its few smallest movie ids. Movies are never paired by genre.
+genres, each represented by its few smallest movie ids. Only sets that share a genre ever meet.
 """
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemap.operators.catalogue import genre_sets
@@ -17,7 +17,7 @@ from tastemap.operators.tiles import ExactScores, rank_matches, search_tiles
 from tastemap.scratch import materialize, materialize_and_measure
 from tastemap.sizing import spread
 
-# A set with more genres has too many subsets to list, and is compared in tiles instead.
+# A set with more genres has too many subsets to list, and is compared genre by genre instead.
 MAX_NARROW_GENRES = 8
 
 _GENRES_PER_PRODUCT = 1024
@@ -40,7 +40,7 @@ def similar_by_genre(
 
     matches = _match_by_subsets(members.where(~wide), k + 1)
     if wide_members:
-        matches = matches.unionByName(_match_in_tiles(leaders, members, wide, k + 1))
+        matches = _add_wide_matches(matches, members, max_narrow_genres, k + 1)
     ranked = F.sort_array(F.collect_list(F.struct("neighbour_rank", "neighbour_id", "cosine")))
     per_set = rank_matches(matches, k + 1).groupBy("id").agg(ranked.alias("ranked"))
 
@@ -88,14 +88,38 @@ def _subsets() -> Column:
     return F.explode(F.transform(masks, chosen)).alias("subset")
 
 
-def _match_in_tiles(queries: DataFrame, candidates: DataFrame, wide: Column, k: int) -> DataFrame:
-    """Match wide queries with all candidates, and the other queries with the wide candidates."""
-    asking = queries.select(
-        wide.alias("cell"), "id", "genres", F.lit(_LOWEST_SHARED_COSINE).alias("floor")
+def _add_wide_matches(matches: DataFrame, members: DataFrame, max_narrow: int, k: int) -> DataFrame:
+    """Add the matches with a wide set on either side. They meet in the tiles of a shared genre.
+
+    A query tries its rarest genre first. A candidate that has none of the query's rarer genres
+    shares at most the rest, so a further genre is tried only if that could reach the `k`-th match.
+    """
+    size = F.size("genres")
+    listed = members.withColumn("genre", F.explode("genres"))
+    rarest_first = Window.partitionBy("id").orderBy("count", "genre")
+    listed = materialize(
+        lookup(listed, listed.groupBy("genre").count(), "genre").withColumn(
+            "most_shared", size + 1 - F.row_number().over(rarest_first)
+        )
     )
-    cells = F.when(wide, F.lit([True, False])).otherwise(F.lit([True]))
-    offered = candidates.select(F.explode(cells).alias("cell"), "id", "genres")
-    return search_tiles(asking, offered, _score_sets, k)
+    # Wide queries meet all candidates, and the others only the wide ones.
+    wide, cell = size > max_narrow, F.struct("genre", "for_wide").alias("cell")
+    audiences = F.explode(F.when(wide, F.lit([True, False])).otherwise(F.lit([True])))
+    offered = listed.withColumn("for_wide", audiences).select(cell, "id", "genres")
+    queries = listed.where(F.col("member_no") == 1).withColumn("for_wide", wide)
+
+    def search(asking: DataFrame, floor: Column, known: DataFrame) -> DataFrame:
+        asking = asking.select(cell, "id", "genres", floor.alias("floor"))
+        return known.unionByName(search_tiles(asking, offered, _score_sets, k)).distinct()
+
+    is_rarest, lowest = F.col("most_shared") == size, F.lit(_LOWEST_SHARED_COSINE)
+    best = materialize(rank_matches(search(queries.where(is_rarest), lowest, matches), k))
+    floors = best.where(F.col("neighbour_rank") == k).select("id", "cosine")
+    floor, shared = F.coalesce("cosine", lowest), F.col("most_shared").cast("double")
+    smallest_candidate = F.when(wide, shared).otherwise(max_narrow + 1)
+    is_promising = F.sqrt(shared * shared / (size * smallest_candidate)) >= floor
+    further = queries.where(~is_rarest).join(floors, "id", "left").where(is_promising)
+    return search(further, floor, best.drop("neighbour_rank"))
 
 
 def _score_sets(queries: pa.Table, candidates: pa.Table) -> tuple[np.ndarray, ExactScores]:

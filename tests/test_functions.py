@@ -105,9 +105,9 @@ def test_only_finite_non_zero_vectors_have_a_direction(evaluate):
 
 
 def test_cosine_ignores_scale(evaluate):
-    vectors = [[6.0, 8.0], [-0.3, -0.4], [4.0, -3.0], [0.0, 0.0]]
+    vectors = [[6.0, 8.0], [-0.3, -0.4], [4.0, -3.0], [0.0, 0.0], [3e200, 4e200], [3e-200, 4e-200]]
     cosines = evaluate(lambda v: cosine(v, F.lit([3.0, 4.0])), vectors, "array<double>")
-    assert cosines == [1, -1, 0, None]
+    assert cosines == [1, -1, 0, None, 1, 1]
     assert evaluate(unit_vector, vectors[:1], "array<double>") == [[0.6, 0.8]]
 
 

@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from tastemap.operators import cells, tiles
+from tastemap.operators import cells, genre_neighbours, neighbours, tiles
 from tastemap.operators.columns import literal_rows
 from tastemap.operators.genre_neighbours import similar_by_genre
 from tastemap.operators.neighbours import (
@@ -21,7 +21,24 @@ from tests.comparison import assert_matches_sql, rows_of
 def tiny_tiles(monkeypatch):
     monkeypatch.setattr(tiles, "_QUERIES_PER_MATRIX", 4)
     monkeypatch.setattr(tiles, "_CANDIDATES_PER_TILE", 12)
-    monkeypatch.setattr(cells, "_MIN_CELLS", 2)
+    monkeypatch.setattr(cells, "_FAN_OUT", 4)
+
+
+@pytest.fixture
+def count_pairs(spark, monkeypatch):
+    """Count the pairs that a module's tile scorer is given."""
+
+    def watch(module, scorer_name: str):
+        pairs, scorer = spark.sparkContext.accumulator(0), getattr(module, scorer_name)
+
+        def counting(queries, candidates):
+            pairs.add(len(queries) * len(candidates))
+            return scorer(queries, candidates)
+
+        monkeypatch.setattr(module, scorer_name, counting)
+        return pairs
+
+    return watch
 
 
 def vector_table(spark, items: dict):
@@ -32,8 +49,8 @@ def random_items(count: int, size: int, seed: int) -> dict:
     return dict(enumerate(np.random.default_rng(seed).normal(size=(count, size)).tolist()))
 
 
-def lists_of(neighbours) -> dict:
-    return dict(rows_of(neighbour_lists(neighbours)))
+def lists_of(found) -> dict:
+    return dict(rows_of(neighbour_lists(found)))
 
 
 @pytest.mark.parametrize("query_id", [10**6, -1], ids=["absent", "all zero"])
@@ -61,10 +78,21 @@ def test_an_approximate_search_reaches_its_recall(spark, size, wanted):
     assert wanted <= brute_force.recall(lists_of(found), brute_force.nearest_others(items, 10)) < 1
 
 
-def test_the_approximate_query_finds_most_true_neighbours(spark, medium_dir):
+def test_the_approximate_query_finds_most_neighbours_from_fewer_pairs(spark, medium_dir, count_pairs):
+    scored = count_pairs(neighbours, "_score_vectors")
     items = dict(rows_of(load_vectors(spark, medium_dir)))
     found = vectors.approx_similar_vectors(spark, medium_dir).withColumnRenamed("vec_id", "id")
     assert brute_force.recall(lists_of(found), brute_force.nearest_others(items, 10)) >= 0.7
+    # The pairs of the sample that tuned the search, whose size is fixed, are counted out.
+    before = scored.value
+    found.collect()
+    assert 0 < scored.value - before < 0.7 * len(items) ** 2
+
+
+def test_vectors_of_many_lengths_are_all_divided_into_cells(spark):
+    items = {100 * size + n: v for size in range(2, 14) for n, v in random_items(40, size, 0).items()}
+    index = cells.CellIndex.fit(vector_table(spark, items), len(items), cell_size=10)
+    assert index.items.select("cell").distinct().count() == 12 * 4
 
 
 @pytest.mark.parametrize("cell_size", [20, 1024])
@@ -86,3 +114,11 @@ def test_exclusions_are_replaced_by_the_next_nearest(spark, tiny_tiles, cell_siz
 def test_subsets_and_tiles_find_the_same_movies(spark, tiny_tiles, odd_dir, max_narrow_genres):
     found = similar_by_genre(load_movies(spark, odd_dir), max_narrow_genres=max_narrow_genres)
     assert_matches_sql(found, SIMILAR_MOVIES_BY_GENRE_SQL, odd_dir)
+
+
+def test_wide_sets_meet_only_sets_that_share_a_genre(spark, count_pairs):
+    scored = count_pairs(genre_neighbours, "_score_sets")
+    movies = [(0, "a|b|c|d|e|f|g|h|i"), (1, "i"), *((n, f"only {n}") for n in range(2, 200))]
+    found = similar_by_genre(literal_rows(spark, "movie_id long, genres string", movies))
+    assert sorted(rows_of(found)) == [(0, 1, 1, 1 / 3), (1, 1, 0, 1 / 3)]
+    assert scored.value < 20
