@@ -1,6 +1,7 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
 import uuid
+from pathlib import PurePosixPath
 
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
@@ -30,7 +31,7 @@ class Location:
 
     def depth(self) -> int:
         """The number of names in the absolute path."""
-        return self._files.makeQualified(self._path).depth()
+        return len(PurePosixPath(self._files.makeQualified(self._path).toUri().getPath()).parts[1:])
 
     def move_to(self, other: "Location") -> None:
         """Give this folder another path. If a folder is there already, that keeps its entries."""

@@ -1,15 +1,14 @@
 """Jobs that fold CSV deliveries of ratings into stored tables.
 
 The first run starts the table from the rating log. Every run then applies the files in the
-deliveries folder that it has not applied before, telling them apart by their names. A file must
-be complete when it appears there.
+deliveries folder that it has not applied before, telling them apart by their paths within it. A
+file must be complete when it appears there.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tastemap.operators.ratings import parse_ratings
-from tastemap.sources.files import read_ratings_csv, read_text
+from tastemap.sources.files import read_deliveries, read_ratings_csv
 from tastemap.streaming.feeds import catch_up
 from tastemap.streaming.maintained import MaintainedTable
 from tastemap.streaming.tables import LatestRatings, MovieRatingStats, TransitionCounts
@@ -45,7 +44,6 @@ def refresh_embeddings(
 
 
 def _merge(table: MaintainedTable, ratings_path: str, deliveries_path: str) -> DataFrame:
-    file_name = F.substring_index("file", "/", -1)
-    lines = read_text(table.spark, deliveries_path).select(file_name.alias("delivery_id"), "line")
+    lines = read_deliveries(table.spark, deliveries_path)
     catch_up(table, lambda: parse_ratings(read_ratings_csv(table.spark, ratings_path)), lines)
     return table.read()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemap.operators.groups import lookup
+from tastemap.operators.groups import forget_partitioning, lookup
 
 # 2 ** 12 registers give a distinct count a relative standard error of 1.6%.
 _SKETCH_REGISTER_BITS = 12
@@ -38,7 +38,7 @@ def merge_moments(moments: DataFrame, key: str) -> DataFrame:
     )
     shift = mean - F.col("joint_mean")
     return (
-        lookup(moments, joint_means, key)
+        forget_partitioning(lookup(moments, joint_means, key))
         .groupBy(key)
         .agg(
             F.sum("rating_count").alias("rating_count"),

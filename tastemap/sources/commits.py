@@ -1,8 +1,9 @@
 """A folder of Parquet datasets that grows by atomic, numbered commits.
 
-Each commit is a new sub-folder, a part, that counts only once its marker file exists. Nothing is
-overwritten, renamed or removed, so a stopped writer leaves the last version readable on any file
-system. One writer at a time is assumed.
+Each commit is a new sub-folder, a part, that counts only once it holds the claim to its versions.
+A claim is a small folder that names the part, and is moved into place only if none is there. Of two
+writers, the later therefore gets an error. No data is overwritten, moved or removed, so a stopped
+writer leaves the last version readable.
 """
 
 import re
@@ -18,13 +19,16 @@ from pyspark.sql.types import StructType
 
 from tastemap.filesystem import Location
 
-_MARKER = "_COMMITTED"
 _PART_NAME = re.compile(r"v(\d+)-(\d+)-[0-9a-f]+")
 
 # Stores rows as a named dataset of an open commit, and returns them as read from there.
 DatasetWriter = Callable[[str, DataFrame], DataFrame]
 
 
+class StaleTableError(RuntimeError):
+    """Another writer has added a version since this table was opened."""
+
+
 @dataclass
 class Part:
     """A folder with the datasets of the versions `first` to `last`."""
@@ -35,16 +39,28 @@ class Part:
     last: int
 
     @cached_property
-    def _entries(self) -> set[str]:
+    def datasets(self) -> set[str]:
         return set(Location(self.spark, self.path).child_names())
 
-    @property
+    @cached_property
     def is_committed(self) -> bool:
-        return _MARKER in self._entries
+        claimants = filter(_PART_NAME.fullmatch, self._claim.child_names())
+        return min(claimants, default=None) == self._name
+
+    def commit(self) -> bool:
+        """Try to claim the versions, and tell whether this part got them."""
+        Location(self.spark, f"{self.path}/_claim/{self._name}").create_empty_file()
+        if not self._claim.exists():
+            Location(self.spark, f"{self.path}/_claim").move_to(self._claim)
+        return self.is_committed
 
     @property
-    def datasets(self) -> set[str]:
-        return self._entries - {_MARKER}
+    def _name(self) -> str:
+        return self.path.rpartition("/")[2]
+
+    @property
+    def _claim(self) -> Location:
+        return Location(self.spark, f"{self.path.rpartition('-')[0]}.claim")
 
 
 class CommitLog:
@@ -102,8 +118,11 @@ class CommitLog:
             return self._spark.read.schema(rows.schema).parquet(f"{folder}/{dataset}")
 
         yield write
-        Location(self._spark, f"{folder}/{_MARKER}").create_empty_file()
-        self._ending_at[last].append(Part(self._spark, folder, first, last))
+        part = Part(self._spark, folder, first, last)
+        # If another writer has compacted the same versions, nothing is lost.
+        if not part.commit() and not replacing:
+            raise StaleTableError(f"{self._path} already has a version {last}; open it again.")
+        self._ending_at[last].append(part)
         self._version = max(self._version, last)
 
     def _committed(self, last: int) -> list[Part]:

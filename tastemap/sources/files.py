@@ -1,9 +1,12 @@
 """Text, CSV and JSON Lines files. Every reader takes one file or a folder of them."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tastemap.filesystem import Location
 from tastemap.operators.columns import project_columns
 
 # The header of each CSV file, by the name that the library uses for the column.
@@ -26,26 +29,42 @@ def read_text(spark: SparkSession, path: str) -> DataFrame:
     return lines.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"))
 
 
+def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
+    """One `(delivery_id, line)` row per line of the files in a folder and all its sub-folders.
+
+    The id is the file's path within the folder, so it survives a move of the whole folder.
+    """
+    lines = spark.read.text(path, recursiveFileLookup=True)
+    folder_depth = Location(spark, re.sub(r"[^/]*[*?\[{].*", ".", path)).depth()
+    names = F.split(F.regexp_replace("_metadata.file_path", "^[^/]*(//[^/]*)?/", ""), "/")
+    within = F.slice(names, F.least(F.lit(folder_depth + 1), F.size(names)), F.size(names))
+    return lines.select(F.array_join(within, "/").alias("delivery_id"), F.col("value").alias("line"))
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
     schema: StructType | str | None = None,
-    multi_line: bool = False,
+    multi_line: bool | None = None,
 ) -> DataFrame:
     """Read CSV with a header, all as text unless a `schema` is given. An empty field is null.
 
     A file with another header fails the read. `multi_line` allows line breaks in quoted fields,
-    at the price that a file can no longer be split between tasks.
+    at the price that a file can no longer be split between tasks. Unless it is given, a quick scan
+    for a line that ends inside quotes decides whether that price must be paid.
     """
+    if multi_line is None:
+        quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+        multi_line = spark.read.text(path).where(quotes % 2 == 1).count() > 0
     return spark.read.csv(path, schema, multiLine=multi_line, enforceSchema=False, **_CSV_DIALECT)
 
 
-def read_ratings_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+def read_ratings_csv(spark: SparkSession, path: str, multi_line: bool | None = None) -> DataFrame:
     """The untyped rating log: `(user_id, movie_id, rating, ts)`."""
     return _by_header(read_csv(spark, path, multi_line=multi_line), RATINGS_HEADER)
 
 
-def read_movies_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+def read_movies_csv(spark: SparkSession, path: str, multi_line: bool | None = None) -> DataFrame:
     """The untyped catalogue: `(movie_id, title, genres)`."""
     return _by_header(read_csv(spark, path, multi_line=multi_line), MOVIES_HEADER)
 

@@ -42,6 +42,10 @@ class MaintainedTable(ABC):
         """Turn merged summaries into what readers see."""
         return rows
 
+    def condense(self, journal: str, entries: DataFrame) -> DataFrame:
+        """What is stored of a journal's entries when the table is compacted."""
+        return entries
+
     @property
     def version(self) -> int:
         """The number of the latest batch, counting from 0; -1 before the first."""
@@ -62,10 +66,14 @@ class MaintainedTable(ABC):
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as of a version, by default the latest."""
+        return self.present(self.read_merged(version))
+
+    def read_merged(self, version: int | None = None) -> DataFrame:
+        """Like `read`, but the summaries as they are stored."""
         parts = self._log.parts(version)
         if not parts:
             raise FileNotFoundError(f"Nothing has been added to {self.path} yet.")
-        return self.present(self._merged(parts))
+        return self._merged(parts)
 
     def journal(self, name: str) -> DataFrame | None:
         """All committed entries of a journal; None if it was never written."""
@@ -74,25 +82,22 @@ class MaintainedTable(ABC):
     def compact(self) -> None:
         """Store the pending changes as updated, inserted and deleted rows."""
         parts = self._log.parts()
-        if parts and not self._are_large(parts[1:], beside=parts[0]):
+        size = self._log.size_in_bytes
+        if size(parts[1:]) < _REWRITE_SHARE * size(parts[:1]):
             parts = parts[1:]
         if len(parts) < 2:
             return
         with self._log.commit(replacing=parts) as keep:
             keep(_ROWS, self._merged(parts))
             for journal in set().union(*(part.datasets for part in parts)) - {_ROWS}:
-                keep(journal, self._log.read(journal, parts))
-
-    def _are_large(self, changes: list[Part], beside: Part) -> bool:
-        size = self._log.size_in_bytes
-        return size(changes) >= _REWRITE_SHARE * size([beside])
+                keep(journal, self.condense(journal, self._log.read(journal, parts)))
 
     def _merged(self, parts: list[Part]) -> DataFrame:
         base, changes = self._log.read(_ROWS, parts[:1]), self._log.read(_ROWS, parts[1:])
         if changes is None:
             return base
         few = small_group_rows(self.spark)
-        if self._are_large(parts[1:], beside=parts[0]) or changes.count() > few:
+        if base.count() <= few or changes.count() > few:
             return self.merge(base.union(changes))
         # Few changes to a large table: the rows that they leave alone are not shuffled.
         touched = F.broadcast(changes.select(self.keys))

@@ -16,6 +16,7 @@ from tastemap.operators.transitions import transition_changes, transition_counts
 from tastemap.operators.words import count_words
 from tastemap.scratch import materialize
 from tastemap.sources.commits import DatasetWriter
+from tastemap.streaming.history import SequenceTable
 from tastemap.streaming.maintained import MaintainedTable
 
 RECENT_LIKE_COUNT = 5
@@ -125,18 +126,13 @@ class RecentLikes(MaintainedTable):
         )
 
 
-class TransitionCounts(MaintainedTable):
-    """`(src, dst, cnt)`. A late like rewires its neighbours, and a pair that falls to 0 is gone.
-
-    The likes are kept in a journal, since a late one may land anywhere in its user's history.
-    Each batch scans that journal, but sorts only the stretches that it changes.
-    """
+class TransitionCounts(SequenceTable):
+    """`(src, dst, cnt)`. A late like rewires its neighbours, and a pair that falls to 0 is gone."""
 
     keys = ["src", "dst"]
 
     def summarise(self, batch: DataFrame, keep: DatasetWriter) -> DataFrame:
-        history = self.journal("likes")
-        likes = keep("likes", extract_likes(batch))
+        likes, history = self.record(batch, keep)
         return transition_counts(likes) if history is None else transition_changes(history, likes)
 
     def merge(self, rows: DataFrame) -> DataFrame:

@@ -3,56 +3,68 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemap.functions.vectors import cosine, has_direction, mean_vector, unit_vector
-from tastemap.operators.embeddings import context_vectors, sequence_vectors
-from tastemap.operators.ratings import extract_likes
-from tastemap.operators.sequences import like_counts
+from tastemap.functions.draws import random_fraction
+from tastemap.functions.vectors import cosine
+from tastemap.operators.groups import whole_table
+from tastemap.operators.sequences import like_counts, like_sentences, touched_stretches
 from tastemap.operators.skip_gram import SkipGram
 from tastemap.scratch import materialize
 from tastemap.sources.commits import DatasetWriter
-from tastemap.streaming.maintained import MaintainedTable
+from tastemap.streaming.history import SequenceTable
 
+_BACKGROUND_PER_LIKE = 2
+_DRAWS_PER_ROW = 1000
 
-class MovieVectors(MaintainedTable):
-    """`(movie_id, like_count, embedding)`, from batches of typed ratings.
 
-    The first batch is trained by skip-gram. Training again would turn the whole space, so later
-    batches place each movie among the stored vectors of the movies liked around it, and blend that
-    with its stored vector by weight of evidence. A movie appears once it has enough likes in all
-    and has been liked near a known movie.
+class MovieVectors(SequenceTable):
+    """`(movie_id, like_count, embedding)` for every movie with enough likes in all batches.
+
+    Training from scratch would turn the whole space, so each batch goes on from the stored model.
+    It trains on its likes together with their users' earlier likes around them. A new movie moves
+    freely, a known one only by the share of its likes that are new, and the rest not at all. What
+    is stored are the changes to the weights, which add up.
     """
 
     keys = ["movie_id"]
 
     def __init__(self, spark: SparkSession, path: str, settings: SkipGram = SkipGram()):
         super().__init__(spark, path)
-        self._settings = settings
+        self._settings, self.context_length = settings, settings.window
 
     def summarise(self, batch: DataFrame, keep: DatasetWriter) -> DataFrame:
-        likes = materialize(extract_likes(batch))
-        if self.version >= 0:
-            evidence = context_vectors(likes, self.read(), self._settings)
-        else:
-            trained = sequence_vectors(likes, self._settings).select(
-                "movie_id",
-                F.col("like_count").cast("double").alias("weight"),
-                unit_vector(F.col("embedding")).alias("embedding"),
-            )
-            placed = context_vectors(likes, trained, self._settings)
-            evidence = trained.unionByName(placed.join(trained, "movie_id", "left_anti"))
-        return like_counts(likes).join(evidence, "movie_id", "left")
+        likes, history = self.record(batch, keep)
+        if history is None:
+            trained = self._settings.train(like_sentences(likes, self.context_length))
+            return trained.withColumnRenamed("occurrences", "like_count")
+
+        stored = self.read_merged().toDF("movie_id", "old_count", "old_weights")
+        counts = materialize(like_counts(likes).join(stored, "movie_id", "full"))
+        new_share = F.col("like_count") / (F.col("like_count") + F.col("old_count"))
+        start = counts.where(F.col("old_count").isNotNull()).select(
+            "movie_id",
+            F.col("old_weights").alias("weights"),
+            F.coalesce(new_share, F.lit(0.0)).alias("mobility"),
+        )
+        stretches = touched_stretches(history, likes, self.context_length)
+        in_context = materialize(likes.unionByName(stretches))
+        sentences = like_sentences(in_context, self.context_length).drop("user_id")
+        background = _background(counts, in_context.count(), self._settings.seed)
+        trained = self._settings.train(sentences.unionByName(background), start)
+
+        change = F.zip_with("weights", "old_weights", lambda new, old: new - old)
+        return trained.join(counts.where(F.col("like_count").isNotNull()), "movie_id").select(
+            "movie_id", "like_count", F.coalesce(change, "weights").alias("weights")
+        )
 
     def merge(self, rows: DataFrame) -> DataFrame:
-        blended = mean_vector(F.col("embedding"), self._settings.vector_size, F.col("weight"))
+        sums = (F.sum(F.col("weights")[place]) for place in range(2 * self._settings.vector_size))
         return rows.groupBy(self.keys).agg(
-            F.sum("like_count").alias("like_count"),
-            F.sum("weight").alias("weight"),
-            blended.alias("embedding"),
+            F.sum("like_count").alias("like_count"), F.array(*sums).alias("weights")
         )
 
     def present(self, rows: DataFrame) -> DataFrame:
-        known = F.col("like_count") >= self._settings.min_count
-        return rows.where(known & has_direction(F.col("embedding"))).drop("weight")
+        known = rows.where(F.col("like_count") >= self._settings.min_count)
+        return known.select("movie_id", "like_count", self._settings.embedding().alias("embedding"))
 
     def compare_with(self, version: int) -> DataFrame:
         """The latest vectors with their `status`, `old_embedding` and `cosine_to_old`.
@@ -73,3 +85,22 @@ class MovieVectors(MaintainedTable):
             "old_embedding",
             cosine(F.col("embedding"), F.col("old_embedding")).alias("cosine_to_old"),
         )
+
+
+def _background(counts: DataFrame, batch_likes: int, seed: int) -> DataFrame:
+    """Sentences of one known movie each, drawn by `old_count`, to serve as negative samples.
+
+    Without them a batch of one taste would have nothing to tell its movies apart from.
+    """
+    rate = _BACKGROUND_PER_LIKE * batch_likes / whole_table(counts, F.sum("old_count"))
+    expected = F.col("old_count") * F.least(rate, F.lit(1.0))
+    drawn = counts.withColumn("draws", F.floor(expected + random_fraction(seed, "movie_id")))
+    chunks = F.explode(F.sequence("draws", F.lit(1), F.lit(-_DRAWS_PER_ROW))).alias("left")
+    repeats = F.least("left", F.lit(_DRAWS_PER_ROW)).cast("int")
+    return (
+        drawn.where(F.col("draws") > 0)
+        .select("movie_id", chunks)
+        .hint("rebalance")
+        .select(F.lit(0), F.explode(F.array_repeat(F.array("movie_id"), repeats)))
+        .toDF("lead", "movie_ids")
+    )

@@ -5,12 +5,23 @@ from itertools import product
 import numpy as np
 import pytest
 
+from tastemap.operators.block_training import context_places
 from tastemap.operators.columns import literal_rows
-from tastemap.operators.embeddings import graph_vectors, nearest_movies, sequence_vectors
+from tastemap.operators.embeddings import (
+    compare_on_holdout,
+    graph_vectors,
+    nearest_movies,
+    sequence_vectors,
+)
+from tastemap.operators.sequences import like_sentences
 from tastemap.operators.skip_gram import SkipGram
+from tastemap.operators.transitions import sentence_transitions
+from tastemap.operators.walks import WalkGraph
 from tastemap.plans import deliveries, embeddings
 from tastemap.plans.sequences import SEQUENCE_TEXT_ROUND_TRIP_SQL
 from tastemap.plans.sql import LIKES
+from tastemap.scratch import materialize
+from tastemap.streaming.vectors import MovieVectors
 from tests import brute_force
 from tests.comparison import assert_rows, rows_of, run_sql
 
@@ -21,10 +32,10 @@ TRAINERS = [
     embeddings.catalogue_graph_embedding,
 ]
 LISTS = [embeddings.related_movies_by_embedding, embeddings.user_suggestions_by_embedding]
-EMPTY_WITHOUT_INPUT = [*TRAINERS, *LISTS, deliveries.embedding_refresh]
+EMPTY_WITHOUT_INPUT = [*TRAINERS, *LISTS, embeddings.learned_vectors, deliveries.embedding_refresh]
 QUERIES = {
     "medium_dir": [embeddings.embedding_holdout_comparison, *TRAINERS, *LISTS],
-    "odd_dir": LISTS,
+    "odd_dir": [*LISTS, embeddings.learned_vectors],
     "empty_dir": EMPTY_WITHOUT_INPUT,
 }
 
@@ -44,7 +55,7 @@ def assert_vectors_follow_tastes(vectors: dict, data_dir: str) -> None:
 
 
 @pytest.mark.parametrize("learn", [sequence_vectors, graph_vectors])
-@pytest.mark.parametrize("settings", [SkipGram(), SkipGram(max_shared_numbers=0)])
+@pytest.mark.parametrize("settings", [SkipGram(), SkipGram(min_partitions=1)])
 def test_planted_groups_are_recovered(spark, learn, settings):
     draw = random.Random(5)
     likes = [
@@ -129,10 +140,9 @@ def test_a_refresh_adds_movies_and_keeps_old_vectors_comparable(spark, medium_di
     before = [movie for _, movie in likes_of(medium_dir)]
     records = run_sql(deliveries.RATING_CSV_INGEST_SQL, medium_dir)
     after = before + [movie for _, _, movie, rating, _ in records if rating >= 3.5]
-    assert {row.movie_id: row.like_count for row in rows}.items() <= frequent(after).items()
+    assert {row.movie_id: row.like_count for row in rows} == frequent(after)
     assert {row.movie_id for row in rows if row.status != "added"} == set(frequent(before))
-    added = [row for row in rows if row.status == "added"]
-    assert len(added) >= 0.8 * (len(frequent(after)) - len(frequent(before))) > 0
+    assert len(frequent(after)) > len(frequent(before))
     assert np.mean([row.cosine_to_old for row in rows if row.status == "updated"]) > 0.95
     assert {row.cosine_to_old for row in rows if row.status == "unchanged"} == {1.0}
     assert_vectors_follow_tastes({row.movie_id: row.embedding for row in rows}, medium_dir)
@@ -144,3 +154,58 @@ def test_a_refresh_adds_movies_and_keeps_old_vectors_comparable(spark, medium_di
 @pytest.mark.parametrize("query", EMPTY_WITHOUT_INPUT)
 def test_no_likes_give_no_vectors(result_of, empty_dir, query):
     assert_rows(result_of(query, empty_dir), [])
+
+
+def test_an_embedding_is_the_sum_of_both_learned_vectors(result_of, odd_dir):
+    rows = rows_of(result_of(embeddings.learned_vectors, odd_dir))
+    assert {row[0] for row in rows} == set(frequent(movie for _, movie in likes_of(odd_dir)))
+    assert all(np.allclose(total, np.add(own, context)) for _, total, own, context in rows)
+
+
+@pytest.mark.parametrize("split", [False, True], ids=["whole user", "split user"])
+def test_a_long_sequence_keeps_every_context_pair_once(spark, request, split):
+    if split:
+        request.getfixturevalue("as_if_large")
+    likes = spark.range(2500).selectExpr("id % 1 AS user_id", "id AS movie_id", "id AS ts")
+    sentences = materialize(like_sentences(likes, window=5))
+    pieces = sentences.collect()
+    assert len(pieces) >= 3 and max(len(piece.movie_ids) for piece in pieces) <= 1005
+
+    tokens = [(m, n, at < p.lead) for n, p in enumerate(pieces) for at, m in enumerate(p.movie_ids)]
+    movies, sentence_of, is_lead = map(np.array, zip(*tokens))
+    places, seen = context_places(np.arange(len(movies)), sentence_of, is_lead, 5)
+    pairs = zip(movies[np.nonzero(seen)[0]], movies[places[seen]])
+    near = [(a, b) for a in range(2500) for b in range(max(a - 5, 0), min(a + 6, 2500)) if a != b]
+    assert sorted(pairs) == near
+    assert_rows(sentence_transitions(sentences), [(n, n + 1, 1) for n in range(2499)])
+    assert_rows(SkipGram().train(sentences).drop("weights"), [(n, 1) for n in range(2500)])
+
+
+def test_the_holdout_walks_grow_with_the_graph(spark, monkeypatch):
+    def report(_, count: int, length: int):
+        raise InterruptedError(f"{count} walks")
+
+    monkeypatch.setattr(WalkGraph, "random_walks", report)
+    likes = spark.range(120).selectExpr("id % 10 AS user_id", "id % 7 AS movie_id", "id AS ts")
+    with pytest.raises(InterruptedError, match="300 walks"):
+        compare_on_holdout(likes, walks_per_transition=3)
+
+
+def test_a_refresh_places_lone_new_likes_and_islands_after_an_empty_start(spark, tmp_path):
+    draw, stored = random.Random(5), MovieVectors(spark, str(tmp_path))
+
+    def add(likes: list[tuple]) -> None:
+        schema = "user_id long, movie_id long, ts long, rating double"
+        stored.add(literal_rows(spark, schema, [(*like, 5.0) for like in likes]))
+
+    def fans_of(group: int) -> list[tuple]:
+        users = range(1000 * group, 1000 * group + 500)
+        return [(user, 100 * group + draw.randrange(10), ts) for user in users for ts in range(10)]
+
+    add([])
+    add(fans_of(0) + fans_of(1))
+    add([(user, 150, 20) for user in range(1000, 1050)] + fans_of(2))
+    vectors = {row.movie_id: row.embedding for row in stored.read().collect()}
+    assert len(vectors) == 31
+    for movie, nearest in brute_force.nearest_others(vectors, 5).items():
+        assert {other // 100 for other in nearest} == {movie // 100}

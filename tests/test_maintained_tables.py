@@ -19,7 +19,7 @@ from tastemap.plans.graph import TRANSITION_COUNTS_SQL
 from tastemap.plans.sql import GENRES, LIKES
 from tastemap.plans.text import WORD_COUNTS_SQL
 from tastemap.sizing import SMALL_GROUP_SETTING
-from tastemap.sources.commits import CommitLog
+from tastemap.sources.commits import CommitLog, StaleTableError
 from tastemap.sources.questionnaires import ANSWERS, KEY, LABEL
 from tastemap.sources.tables import load_questionnaires, load_ratings, load_table
 from tastemap.streaming.feeds import apply_deliveries
@@ -64,6 +64,11 @@ def run_in_two_sittings(spark, job, inbox: Inbox, *paths: str):
     return job(spark, inbox.path, *paths, files_per_batch=1)
 
 
+def likes(spark, *rows: tuple[int, int, int]):
+    schema = "user_id long, movie_id long, ts long, rating double"
+    return literal_rows(spark, schema, [(*row, 5.0) for row in rows])
+
+
 def lines(spark, *texts: str):
     return literal_rows(spark, "line string", [(text,) for text in texts])
 
@@ -117,9 +122,9 @@ def test_a_stream_stopped_inside_a_batch_counts_it_once(
     inbox = Inbox(tmp_path / "in", odd_dir, "text_lines")
     inbox.receive(0, 1, 2)
     arguments = spark, inbox.path, f"{tmp_path}/table", 1
-    mark = Location.create_empty_file
+    claim = Location.move_to
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(Location, "create_empty_file", lambda file: stop(committed and mark(file)))
+        patch.setattr(Location, "move_to", lambda *ends: stop(committed and claim(*ends)))
         streams.stream_word_counts(*arguments)
     assert_matches_sql(streams.stream_word_counts(*arguments), WORD_COUNTS_SQL, odd_dir)
 
@@ -165,7 +170,7 @@ def test_deliveries_count_once_despite_repeats_and_stops(
     before_stop = rows_of(reopened().read())
 
     with monkeypatch.context() as patch:
-        patch.setattr(Location, "create_empty_file", stop)
+        patch.setattr(Location, "move_to", stop)
         with pytest.raises(Stopped):
             apply_deliveries(reopened(), delivered)
         with pytest.raises(Stopped):
@@ -202,8 +207,10 @@ def test_a_few_changes_are_read_without_shuffling_a_large_table(
     stored = kind(spark, str(tmp_path))
     stored.add(load_ratings(spark, medium_dir))
     stored.add(load_ratings(spark, medium_dir).where("ts % 2000 = 1"))
+    configure({SMALL_GROUP_SETTING: "1"})
+    assert "LeftAnti" not in executed_plan(stored.read())
     expected = rows_of(stored.read())
-    configure({SMALL_GROUP_SETTING: "8000"})
+    configure({SMALL_GROUP_SETTING: "300"})
     assert "LeftAnti, BuildRight" in executed_plan(stored.read())
     assert_rows(stored.read(), expected)
 
@@ -219,3 +226,34 @@ def test_a_table_keeps_to_one_kind_of_feed(spark, odd_dir, tmp_path):
     delivered = load_table(spark, odd_dir, "rating_lines")
     with pytest.raises(ValueError, match="fed by a stream"):
         apply_deliveries(MovieRatingStats(spark, f"{tmp_path}/streamed"), delivered)
+
+
+@pytest.mark.parametrize("racing", [False, True], ids=["one after the other", "at the same time"])
+def test_a_stale_handle_raises_and_loses_nothing(spark, tmp_path, monkeypatch, racing):
+    first, second = WordCounts(spark, str(tmp_path)), WordCounts(spark, str(tmp_path))
+    first.add(lines(spark, "a"))
+    exists, answers = Location.exists, [False] * racing
+    with monkeypatch.context() as patch, pytest.raises(StaleTableError):
+        patch.setattr(Location, "exists", lambda path: answers.pop() if answers else exists(path))
+        second.add(lines(spark, "b"))
+    WordCounts(spark, str(tmp_path)).add(lines(spark, "b"))
+    assert_rows(WordCounts(spark, str(tmp_path)).read(), [("a", 1), ("b", 1)])
+
+
+def test_a_small_batch_reads_little_of_the_journal(spark, configure, tmp_path):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    graph = TransitionCounts(spark, str(tmp_path))
+    graph.add(likes(spark, *((user, ts, ts) for user in range(3000) for ts in range(10, 90, 10))))
+
+    near = graph.journal_near("likes", likes(spark, (7, 0, 0)))
+    assert 8 <= len(near.collect()) < 100
+    scan = near._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 24_000 / 5
+    graph.add(likes(spark, (7, 15, 15)))
+
+    # The journal is corrupted on purpose: likes that come in order must not need it.
+    for file in tmp_path.glob("*/likes/*.parquet"):
+        file.write_bytes(b"unreadable")
+    graph.add(likes(spark, (7, 99, 99), (5000, 1, 1)))
+    rewired = [(10, 20, 2999), (10, 15, 1), (15, 20, 1), (80, 99, 1)]
+    assert_rows(graph.read().where("cnt != 3000"), rewired)
