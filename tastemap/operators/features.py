@@ -1,17 +1,13 @@
 """Feature tables of movies, users and genres, from typed ratings and the typed catalogue."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemap.operators.catalogue import genre_indexes, genre_sets, genre_vocabulary, listed_movies
 from tastemap.operators.groups import lookup
-from tastemap.operators.numeric import (
-    BUCKET_COUNT,
-    approximate_cuts,
-    bucketize,
-    exact_cuts,
-    min_max_scale,
-)
+from tastemap.operators.numeric import BUCKET_COUNT, MinMaxScaler, QuantileBucketer, min_max_scale
 from tastemap.operators.statistics import (
     merge_moments,
     rating_moments,
@@ -21,6 +17,25 @@ from tastemap.operators.statistics import (
 from tastemap.scratch import materialize
 
 
+@dataclass(frozen=True)
+class RatingFeatureEncoder:
+    """Encodes any rating statistics with the bounds and cut points of those it was fitted on."""
+
+    scaler: MinMaxScaler
+    bucketer: QuantileBucketer
+
+    @classmethod
+    def fit(
+        cls, stats: DataFrame, buckets: int = BUCKET_COUNT, exact: bool = False
+    ) -> "RatingFeatureEncoder":
+        bucketer = QuantileBucketer.fit(stats, "rating_count", buckets, exact)
+        return cls(MinMaxScaler.fit(stats, "avg_rating"), bucketer)
+
+    def transform(self, stats: DataFrame) -> DataFrame:
+        scaled = self.scaler.transform(stats, "avg_rating", "scaled_avg_rating")
+        return self.bucketer.transform(scaled, "rating_count", "count_bucket")
+
+
 def rating_features(
     ratings: DataFrame, key: str, buckets: int = BUCKET_COUNT, exact: bool = False
 ) -> DataFrame:
@@ -29,9 +44,7 @@ def rating_features(
     The buckets hold about equally many keys. Their cut points come from a sketch unless `exact`.
     """
     stats = materialize(rating_stats(ratings, key))
-    cuts = (exact_cuts if exact else approximate_cuts)(stats, "rating_count", buckets)
-    scaled = min_max_scale(stats, "avg_rating", "scaled_avg_rating")
-    return bucketize(scaled, "rating_count", "count_bucket", cuts)
+    return RatingFeatureEncoder.fit(stats, buckets, exact).transform(stats)
 
 
 def movie_features(ratings: DataFrame, movies: DataFrame) -> DataFrame:

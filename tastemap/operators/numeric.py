@@ -1,13 +1,13 @@
 """Quantiles, equal-frequency buckets and min-max scaling of numeric columns."""
 
 import math
+from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemap.functions.numbers import whole_quotient
-from tastemap.operators.groups import whole_table
 from tastemap.operators.ordered import running_totals
 
 BUCKET_COUNT = 100
@@ -16,12 +16,45 @@ BUCKET_COUNT = 100
 _SKETCH_ACCURACY = 10_000
 
 
+@dataclass(frozen=True)
+class MinMaxScaler:
+    """Maps `lowest` to 0 and `highest` to 1, and everything to 0.5 if they are equal or unknown."""
+
+    lowest: float | None
+    highest: float | None
+
+    @classmethod
+    def fit(cls, rows: DataFrame, column: str) -> "MinMaxScaler":
+        value = F.col(column).cast("double")
+        return cls(*rows.agg(F.min(value), F.max(value)).first())
+
+    def transform(self, rows: DataFrame, column: str, output: str) -> DataFrame:
+        """Add the scaled `column` as `output`. A value beyond the bounds lands beyond 0 or 1."""
+        value, lowest = F.col(column), F.lit(self.lowest).cast("double")
+        scaled = F.try_divide(value - lowest, F.lit(self.highest) - lowest)
+        return rows.withColumn(output, F.when(value.isNotNull(), F.coalesce(scaled, F.lit(0.5))))
+
+
+@dataclass(frozen=True)
+class QuantileBucketer:
+    """Buckets that hold about equally many of the values that they were fitted on."""
+
+    cuts: list
+
+    @classmethod
+    def fit(
+        cls, rows: DataFrame, column: str, buckets: int = BUCKET_COUNT, exact: bool = False
+    ) -> "QuantileBucketer":
+        """The cut points come from a sketch unless `exact`."""
+        return cls((exact_cuts if exact else approximate_cuts)(rows, column, buckets))
+
+    def transform(self, rows: DataFrame, column: str, output: str) -> DataFrame:
+        return bucketize(rows, column, output, self.cuts)
+
+
 def min_max_scale(rows: DataFrame, column: str, output: str) -> DataFrame:
     """Add `column` scaled to between 0 and 1 as `output`. A constant column becomes 0.5."""
-    value = F.col(column)
-    bounds = whole_table(rows, F.array(F.min(value), F.max(value)).cast("array<double>"))
-    scaled = F.try_divide(value - bounds[0], bounds[1] - bounds[0])
-    return rows.withColumn(output, F.when(value.isNotNull(), F.coalesce(scaled, F.lit(0.5))))
+    return MinMaxScaler.fit(rows, column).transform(rows, column, output)
 
 
 def approximate_cuts(rows: DataFrame, column: str, buckets: int = BUCKET_COUNT) -> list:

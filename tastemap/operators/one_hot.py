@@ -1,7 +1,8 @@
 """One-hot vectors of integer ids, where the id itself is the position."""
 
 import operator
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -24,23 +25,36 @@ def has_encodable_ids(columns: Iterable[str]) -> Column:
     return F.coalesce(valid, F.lit(False))
 
 
+@dataclass(frozen=True)
+class IdEncoder:
+    """The size of each id column's vectors: its largest id when fitted, plus 1."""
+
+    sizes: dict[str, int]
+
+    @classmethod
+    def fit(cls, rows: DataFrame, columns: Collection[str]) -> "IdEncoder":
+        """A row with a null or out-of-range id affects no size."""
+        sizes = (F.coalesce(F.max(name) + 1, F.lit(0)) for name in columns)
+        return cls(dict(zip(columns, rows.where(has_encodable_ids(columns)).agg(*sizes).first())))
+
+    def transform(
+        self, rows: DataFrame, outputs: Mapping[str, str], skip_invalid: bool = False
+    ) -> DataFrame:
+        """Add a sparse one-hot vector for each id column; `outputs` maps it to the vector's name.
+
+        A row with an id that is null or has no position raises, or with `skip_invalid` is left out.
+        """
+        fits = (F.col(name).between(0, self.sizes[name] - 1) for name in outputs)
+        valid = F.coalesce(reduce(operator.and_, fits), F.lit(False))
+        if not skip_invalid and not rows.where(~valid).isEmpty():
+            raise ValueError(f"{', '.join(outputs)} must hold ids from 0 to below {self.sizes}.")
+        return rows.where(valid).withColumns(
+            {vector: one_hot_vector(F.col(name), self.sizes[name]) for name, vector in outputs.items()}
+        )
+
+
 def one_hot_ids(
     rows: DataFrame, outputs: Mapping[str, str], skip_invalid: bool = False
 ) -> DataFrame:
-    """Add a sparse one-hot vector for each id column; `outputs` maps it to the vector's name.
-
-    No position is dropped, so a vector's size is the column's largest id plus 1. A row with a
-    null or out-of-range id raises, or with `skip_invalid` is left out and affects no size.
-    """
-    valid = has_encodable_ids(outputs)
-    if skip_invalid:
-        rows = rows.where(valid)
-    elif not rows.where(~valid).isEmpty():
-        raise ValueError(f"{', '.join(outputs)} must hold ids from 0 to {MAX_VECTOR_INDEX}.")
-    sizes = rows.agg(*(F.coalesce(F.max(name) + 1, F.lit(0)) for name in outputs)).first()
-    return rows.withColumns(
-        {
-            vector: one_hot_vector(F.col(name), size)
-            for (name, vector), size in zip(outputs.items(), sizes)
-        }
-    )
+    """Fit an `IdEncoder` on `rows` and apply it to them."""
+    return IdEncoder.fit(rows, outputs).transform(rows, outputs, skip_invalid)

@@ -3,12 +3,13 @@
 A vocabulary is a table that is applied by a join, so it may have any number of categories.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastemap.functions.vectors import indices_to_vector
 from tastemap.operators.groups import lookup
 from tastemap.operators.ordered import scan_in_order
 from tastemap.scratch import materialize_and_measure
@@ -53,6 +54,17 @@ class Vocabulary:
         keyed = rows.withColumn("_category", F.col(column).cast("string"))
         return lookup(keyed, indexes, "_category", "left").drop("_category")
 
+    def one_hot(self, rows: DataFrame, outputs: Mapping[str, str], drop_last: bool = True) -> DataFrame:
+        """Add a sparse one-hot vector for each column; `outputs` maps it to the vector's name.
+
+        A null or unseen value is all zeros, and so is the rarest category if `drop_last`.
+        """
+        for column, output in outputs.items():
+            size, index = max(self.sizes[column] - drop_last, 0), F.col(output)
+            hot = F.array_compact(F.array(F.when(index < size, index)))
+            rows = self.index(rows, column, output).withColumn(output, indices_to_vector(hot, size))
+        return rows
+
 
 def category_rows(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """One `(*keys, column_name, category)` row for each non-null value in `columns`."""

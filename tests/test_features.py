@@ -4,13 +4,15 @@ import statistics
 from fractions import Fraction
 
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from tastemap.operators.columns import cast_columns, project_columns
-from tastemap.operators.columns import literal_rows
+from tastemap.operators.columns import cast_columns, literal_rows, project_columns
+from tastemap.operators.features import RatingFeatureEncoder
 from tastemap.operators.numeric import bucketize, exact_cuts, exact_quantile, min_max_scale
-from tastemap.operators.one_hot import one_hot_ids
+from tastemap.operators.one_hot import IdEncoder, one_hot_ids
 from tastemap.operators.statistics import merge_moments, rating_moments, stats_from_moments
+from tastemap.operators.vocabulary import Vocabulary
 from tastemap.operators.words import frequent_words
 from tastemap.plans import features, text
 from tastemap.plans.sql import TYPED
@@ -143,3 +145,29 @@ def test_frequent_words_when_the_vocabulary_overflows_the_sketch(spark):
 )
 def test_no_ratings_give_no_rows(spark, empty_dir, query):
     assert_rows(query(spark, empty_dir), [])
+
+
+def test_new_statistics_are_encoded_like_the_fitted_ones(spark):
+    schema = "rating_count long, avg_rating double"
+    fitted = literal_rows(spark, schema, [(10, 2.0), (20, 3.0), (30, 4.0), (40, None)])
+    encoder = RatingFeatureEncoder.fit(fitted, buckets=4, exact=True)
+    encoded = encoder.transform(literal_rows(spark, schema, [(5, 2.5), (25, 5.0)]))
+    assert_rows(encoded, [(5, 2.5, 0.25, 0), (25, 5.0, 1.5, 2)])
+
+
+def test_new_ids_get_vectors_of_the_fitted_size(spark):
+    encoder, new = IdEncoder.fit(values(spark, [3, 9]), ["value"]), values(spark, [2, 10])
+    encoded = encoder.transform(new, {"value": "vector"}, skip_invalid=True)
+    assert rows_of(encoded) == [(2, Vectors.sparse(10, [2], [1]))]
+    with pytest.raises(ValueError, match="must hold ids"):
+        encoder.transform(new, {"value": "vector"})
+
+
+def test_each_category_column_gets_a_vector_of_its_own(spark):
+    schema, rows = "colour string, size string", [("red", "s"), ("red", "l"), ("blue", "m")]
+    vocabulary = Vocabulary.fit(literal_rows(spark, schema, rows), ["colour", "size"])
+    new = literal_rows(spark, schema, [("red", "m"), ("blue", "xl")])
+    assert sorted(rows_of(vocabulary.one_hot(new, {"colour": "c", "size": "s"}))) == [
+        ("blue", "xl", Vectors.sparse(1, [], []), Vectors.sparse(2, [], [])),
+        ("red", "m", Vectors.sparse(1, [0], [1]), Vectors.sparse(2, [1], [1])),
+    ]
