@@ -70,7 +70,9 @@ def _add_parameters(command: argparse.ArgumentParser, job: Callable) -> None:
         if parameter.default is parameter.empty:
             command.add_argument(parameter.name, type=value_type)
         elif value_type is bool:
-            command.add_argument(option, action="store_true")
+            command.add_argument(
+                option, action=argparse.BooleanOptionalAction, default=parameter.default
+            )
         else:
             command.add_argument(
                 option, type=value_type, default=parameter.default, help="default: %(default)r"

@@ -1,5 +1,6 @@
 """Whole jobs, from input paths to output paths.
 
 A job writes only to named sub-folders of its output folder. A rerun of a batch job replaces those,
-and a stream or merge job resumes where it stopped. Each job returns its main result.
+and a stream or merge job resumes where it stopped. Each job returns its main result, and removes
+all its other intermediate tables when it ends.
 """

@@ -1,20 +1,25 @@
 """Jobs that fit, evaluate and apply the questionnaire classifier."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemap.functions.draws import DEFAULT_SEED
-from tastemap.operators.evaluation import train_and_test
+from tastemap.operators.columns import literal_rows
+from tastemap.operators.evaluation import report_on, split_and_score
 from tastemap.operators.logistic import Classifier, is_trainable
 from tastemap.operators.splits import TRAIN_SHARE
-from tastemap.scratch import materialize, materialize_and_measure
+from tastemap.scratch import materialize, scratch_scope
+from tastemap.session import side_by_side
 from tastemap.sources.files import write_table
 from tastemap.sources.questionnaires import ANSWERS, KEY, LABEL, read_questionnaires
 
 logger = logging.getLogger(__name__)
 
+_REPORT_SCHEMA = "train_rows bigint, test_rows bigint, test_auc double"
+
 
 def evaluate_classifier(
     spark: SparkSession,
@@ -27,25 +32,25 @@ def evaluate_classifier(
     """Split labelled JSON Lines records, fit logistic regression and measure its test ROC AUC.
 
     Writes `test_predictions`, the unusable records to `rejected_records`, and both set sizes and
-    the AUC to `report`. Returns the scored rows of both sets. Records are split by their id, or by
-    their values if any of them lacks one.
+    the AUC to `report`. Returns the scored rows of both sets. A record is split by its id, or by
+    its values if it has none.
     """
-    records, (unkeyed,) = materialize_and_measure(
-        read_questionnaires(spark, input_path, schema), F.count("*") - F.count(KEY)
-    )
-    write_table(records.where(~is_trainable(ANSWERS, LABEL)), f"{output_path}/rejected_records")
-
-    scored = train_and_test(records, ANSWERS, LABEL, None if unkeyed else KEY, train_share, seed)
-    is_test = F.col("split") == "test"
-    write_table(scored.where(is_test).drop("split", "test_auc"), f"{output_path}/test_predictions")
-    report = scored.agg(
-        F.count_if(~is_test).alias("train_rows"),
-        F.count_if(is_test).alias("test_rows"),
-        F.max("test_auc").alias("test_auc"),
-    )
-    report = write_table(report, f"{output_path}/report").first()
+    with scratch_scope(spark) as keep:
+        records = materialize(read_questionnaires(spark, input_path, schema))
+        rejected = records.where(~is_trainable(ANSWERS, LABEL))
+        scored, _ = side_by_side(
+            spark,
+            [
+                partial(split_and_score, records, ANSWERS, LABEL, KEY, train_share, seed),
+                partial(write_table, rejected, f"{output_path}/rejected_records"),
+            ],
+        )
+        tested = keep(scored).where(F.col("split") == "test").drop("split")
+        write_predictions = partial(write_table, tested, f"{output_path}/test_predictions")
+        report, _ = side_by_side(spark, [partial(report_on, scored), write_predictions])
+    write_table(literal_rows(spark, _REPORT_SCHEMA, [report]), f"{output_path}/report")
     logger.info("Trained on %d rows and tested on %d; the test AUC is %s.", *report)
-    return scored
+    return scored.withColumn("test_auc", F.lit(report.test_auc).cast("double"))
 
 
 def train_classifier(
@@ -55,10 +60,11 @@ def train_classifier(
 
     Returns its coefficients.
     """
-    records = materialize(read_questionnaires(spark, input_path, schema))
-    classifier = Classifier.fit(records, ANSWERS, LABEL)
-    classifier.save(model_path)
-    return classifier.coefficients()
+    with scratch_scope(spark) as keep:
+        records = materialize(read_questionnaires(spark, input_path, schema))
+        classifier = Classifier.fit(records, ANSWERS, LABEL)
+        classifier.save(model_path)
+        return keep(classifier.coefficients())
 
 
 def score_questionnaires(

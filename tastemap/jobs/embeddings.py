@@ -1,5 +1,9 @@
-"""Jobs that learn movie vectors from a rating CSV and export them as CSV."""
+"""Jobs that learn movie vectors from a rating CSV and export them as CSV.
 
+Ids are whole numbers, unless `text_ids` says to take those of users and movies as they are written.
+"""
+
+import logging
 from collections.abc import Callable
 from functools import partial
 
@@ -11,16 +15,22 @@ from tastemap.operators.embeddings import (
     catalogue_vectors,
     graph_vectors,
     nearest_movies,
+    sentence_vectors,
     sequence_vectors,
+    stored_sentences,
+    walk_vectors,
 )
 from tastemap.operators.ratings import extract_likes, parse_ratings
 from tastemap.operators.skip_gram import SkipGram
+from tastemap.operators.transitions import sentence_transitions
 from tastemap.operators.walks import WALK_COUNT, WALK_LENGTH, WALKS_PER_MOVIE
-from tastemap.scratch import materialize
+from tastemap.scratch import materialize, scratch_scope
 from tastemap.session import side_by_side
 from tastemap.sources.exports import write_vectors_csv
 from tastemap.sources.files import read_ratings_csv, write_table
 
+logger = logging.getLogger(__name__)
+
 # The well-known movie whose neighbours serve as a check of the learned vectors.
 QUERY_MOVIE = 592
 
@@ -31,17 +41,19 @@ def sequence_embedding(
     output_path: str,
     vector_size: int = SkipGram.vector_size,
     seed: int = DEFAULT_SEED,
-    query_movie: int = QUERY_MOVIE,
-    multi_line: bool = False,
+    query_movie: str | int = QUERY_MOVIE,
+    multi_line: bool | None = None,
+    text_ids: bool = False,
 ) -> DataFrame:
     """Learn movie vectors from each user's time-ordered likes.
 
     Exports `sequence_vectors`, and writes the movies nearest to the query movie to
     `sequence_neighbours`. Returns the vectors, with `neighbour_rank` set for those movies.
     """
-    likes = _read_likes(spark, ratings_path, multi_line)
-    vectors = sequence_vectors(likes, SkipGram(vector_size=vector_size, seed=seed))
-    return _publish(vectors, f"{output_path}/sequence", query_movie)
+    with scratch_scope(spark) as keep:
+        likes = _read_likes(spark, ratings_path, multi_line, text_ids)
+        vectors = sequence_vectors(likes, SkipGram(vector_size=vector_size, seed=seed))
+        return keep(_publish(vectors, f"{output_path}/sequence", _typed(query_movie, text_ids)))
 
 
 def graph_embedding(
@@ -52,18 +64,20 @@ def graph_embedding(
     walk_length: int = WALK_LENGTH,
     vector_size: int = SkipGram.vector_size,
     seed: int = DEFAULT_SEED,
-    query_movie: int = QUERY_MOVIE,
-    multi_line: bool = False,
+    query_movie: str | int = QUERY_MOVIE,
+    multi_line: bool | None = None,
+    text_ids: bool = False,
 ) -> DataFrame:
     """Learn movie vectors from weighted random walks on the graph of consecutive likes.
 
     Exports `graph_vectors`, and writes the movies nearest to the query movie to
     `graph_neighbours`. Returns the vectors, with `neighbour_rank` set for those movies.
     """
-    likes = _read_likes(spark, ratings_path, multi_line)
     settings = SkipGram(vector_size=vector_size, seed=seed)
-    vectors = graph_vectors(likes, settings, walk_count, walk_length)
-    return _publish(vectors, f"{output_path}/graph", query_movie)
+    with scratch_scope(spark) as keep:
+        likes = _read_likes(spark, ratings_path, multi_line, text_ids)
+        vectors = graph_vectors(likes, settings, walk_count, walk_length)
+        return keep(_publish(vectors, f"{output_path}/graph", _typed(query_movie, text_ids)))
 
 
 def catalogue_embedding(
@@ -74,15 +88,17 @@ def catalogue_embedding(
     walk_length: int = WALK_LENGTH,
     vector_size: int = SkipGram.vector_size,
     seed: int = DEFAULT_SEED,
-    multi_line: bool = False,
+    multi_line: bool | None = None,
+    text_ids: bool = False,
 ) -> DataFrame:
     """Learn graph vectors from walks that start at every movie, however rarely it is liked.
 
     Exports `catalogue_vectors`.
     """
-    likes = _read_likes(spark, ratings_path, multi_line)
     settings = SkipGram(vector_size=vector_size, seed=seed)
-    vectors = catalogue_vectors(likes, settings, walks_per_movie, walk_length)
+    with scratch_scope(spark) as keep:
+        likes = _read_likes(spark, ratings_path, multi_line, text_ids)
+        vectors = keep(catalogue_vectors(likes, settings, walks_per_movie, walk_length))
     write_vectors_csv(vectors, f"{output_path}/catalogue_vectors", "movie_id")
     return vectors
 
@@ -95,43 +111,61 @@ def both_embeddings(
     walk_length: int = WALK_LENGTH,
     vector_size: int = SkipGram.vector_size,
     seed: int = DEFAULT_SEED,
-    query_movie: int = QUERY_MOVIE,
-    multi_line: bool = False,
+    query_movie: str | int = QUERY_MOVIE,
+    multi_line: bool | None = None,
+    text_ids: bool = False,
 ) -> DataFrame:
-    """Learn sequence vectors and graph vectors from one reading of the ratings.
+    """Learn sequence vectors and graph vectors from one reading and one sorting of the ratings.
 
     Writes the outputs of both single jobs. Returns, for each `model`, the query movie at
     `neighbour_rank` 0 and the movies nearest to it.
     """
-    likes = _read_likes(spark, ratings_path, multi_line)
     settings = SkipGram(vector_size=vector_size, seed=seed)
+    query_movie = _typed(query_movie, text_ids)
 
-    def export(model: str, learn: Callable[..., DataFrame], *walk_shape: int) -> DataFrame:
-        vectors = learn(likes, settings, *walk_shape)
-        ranked = _publish(vectors, f"{output_path}/{model}", query_movie)
+    def export(model: str, learn: Callable[..., DataFrame], *arguments) -> DataFrame:
+        ranked = _publish(learn(*arguments), f"{output_path}/{model}", query_movie)
         return _neighbourhood(model, ranked, query_movie)
 
-    steps = [
-        partial(export, "sequence", sequence_vectors),
-        partial(export, "graph", graph_vectors, walk_count, walk_length),
-    ]
-    by_sequence, by_graph = side_by_side(spark, steps)
-    return by_sequence.unionByName(by_graph).orderBy("model", "neighbour_rank")
+    with scratch_scope(spark) as keep:
+        likes = _read_likes(spark, ratings_path, multi_line, text_ids)
+        sentences = stored_sentences(likes, settings)
+        edges = sentence_transitions(sentences)
+        steps = [
+            partial(export, "sequence", sentence_vectors, sentences, settings),
+            partial(export, "graph", walk_vectors, edges, settings, walk_count, walk_length),
+        ]
+        by_sequence, by_graph = side_by_side(spark, steps)
+        return keep(by_sequence.unionByName(by_graph)).orderBy("model", "neighbour_rank")
+
 
+def _typed(movie: str | int, text_ids: bool) -> str | int:
+    return str(movie) if text_ids else int(movie)
 
-def _read_likes(spark: SparkSession, ratings_path: str, multi_line: bool) -> DataFrame:
-    ratings = parse_ratings(read_ratings_csv(spark, ratings_path, multi_line))
-    return materialize(extract_likes(ratings))
+
+def _read_likes(
+    spark: SparkSession, ratings_path: str, multi_line: bool | None, text_ids: bool
+) -> DataFrame:
+    ratings = parse_ratings(read_ratings_csv(spark, ratings_path, multi_line), text_ids)
+    likes = materialize(extract_likes(ratings))
+    if not text_ids and likes.isEmpty():
+        logger.warning("%s has no like with whole-number ids. Are its ids text?", ratings_path)
+    return likes
 
 
-def _publish(vectors: DataFrame, prefix: str, query_movie: int) -> DataFrame:
+def _publish(vectors: DataFrame, prefix: str, query_movie: str | int) -> DataFrame:
     """Write the vectors and the query movie's neighbours, and return the two joined."""
-    write_vectors_csv(vectors, f"{prefix}_vectors", "movie_id")
-    neighbours = write_table(nearest_movies(vectors, query_movie), f"{prefix}_neighbours")
+    neighbours, _ = side_by_side(
+        vectors.sparkSession,
+        [
+            lambda: write_table(nearest_movies(vectors, query_movie), f"{prefix}_neighbours"),
+            lambda: write_vectors_csv(vectors, f"{prefix}_vectors", "movie_id"),
+        ],
+    )
     return vectors.join(neighbours, "movie_id", "left")
 
 
-def _neighbourhood(model: str, ranked: DataFrame, query_movie: int) -> DataFrame:
+def _neighbourhood(model: str, ranked: DataFrame, query_movie: str | int) -> DataFrame:
     is_query = F.col("movie_id") == query_movie
     listed = ranked.select(
         F.lit(model).alias("model"),

@@ -1,5 +1,7 @@
 """Jobs that turn the catalogue and the rating log into feature tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,36 +11,50 @@ from tastemap.operators.features import movie_features, rating_features
 from tastemap.operators.numeric import BUCKET_COUNT
 from tastemap.operators.one_hot import has_encodable_ids, one_hot_ids
 from tastemap.operators.ratings import parse_ratings
-from tastemap.scratch import materialize
+from tastemap.scratch import materialize, scratch_scope
 from tastemap.session import side_by_side
 from tastemap.sources.files import read_movies_csv, read_ratings_csv, write_table
 
 
-def movie_id_one_hot(spark: SparkSession, movies_path: str, output_path: str) -> DataFrame:
+def movie_id_one_hot(
+    spark: SparkSession, movies_path: str, output_path: str, multi_line: bool | None = None
+) -> DataFrame:
     """Give each row of the catalogue CSV a one-hot vector of its movie id.
 
     Writes `encoded_movies`, and the rows without a usable id, unchanged, to `rejected_movies`.
     """
-    raw = read_movies_csv(spark, movies_path)
-    movies = parse_movies(raw.withColumn("id_text", F.col("movie_id")))
-    rejected = movies.where(~has_encodable_ids(["movie_id"]))
-    write_table(
-        rejected.withColumn("movie_id", F.col("id_text")).select(raw.columns),
-        f"{output_path}/rejected_movies",
-    )
-    encoded = one_hot_ids(movies.drop("id_text"), {"movie_id": "movie_vector"}, skip_invalid=True)
-    return write_table(encoded, f"{output_path}/encoded_movies")
-
-
-def genre_multi_hot(spark: SparkSession, movies_path: str, output_path: str) -> DataFrame:
+    raw = read_movies_csv(spark, movies_path, multi_line)
+    with scratch_scope(spark):
+        movies = materialize(parse_movies(raw.withColumn("id_text", F.col("movie_id"))))
+
+        def write_rejected() -> DataFrame:
+            rejected = movies.where(~has_encodable_ids(["movie_id"]))
+            as_read = rejected.withColumn("movie_id", F.col("id_text")).select(raw.columns)
+            return write_table(as_read, f"{output_path}/rejected_movies")
+
+        def write_encoded() -> DataFrame:
+            encoded = one_hot_ids(movies, {"movie_id": "movie_vector"}, skip_invalid=True)
+            return write_table(encoded.drop("id_text"), f"{output_path}/encoded_movies")
+
+        return side_by_side(spark, [write_encoded, write_rejected])[0]
+
+
+def genre_multi_hot(
+    spark: SparkSession, movies_path: str, output_path: str, multi_line: bool | None = None
+) -> DataFrame:
     """Give each movie of the catalogue CSV a multi-hot vector of its genres.
 
     Writes `genre_vectors`, and the genre behind each position to `genre_vocabulary`.
     """
-    movies = parse_movies(read_movies_csv(spark, movies_path))
-    vocabulary = genre_vocabulary(movies)
-    write_table(vocabulary.categories("genre"), f"{output_path}/genre_vocabulary")
-    return write_table(multi_hot_genres(movies, vocabulary), f"{output_path}/genre_vectors")
+    with scratch_scope(spark):
+        movies = _stored_genres(spark, movies_path, multi_line)
+        vocabulary = genre_vocabulary(movies)
+        outputs = {
+            "genre_vectors": multi_hot_genres(movies, vocabulary),
+            "genre_vocabulary": vocabulary.categories("genre"),
+        }
+        steps = [partial(write_table, rows, f"{output_path}/{name}") for name, rows in outputs.items()]
+        return side_by_side(spark, steps)[0]
 
 
 def movie_rating_features(
@@ -46,28 +62,29 @@ def movie_rating_features(
     ratings_path: str,
     output_path: str,
     buckets: int = BUCKET_COUNT,
-    multi_line: bool = False,
+    multi_line: bool | None = None,
 ) -> DataFrame:
     """Compute each movie's rating statistics, popularity bucket and scaled mean from a rating CSV.
 
     Writes `movie_rating_features`, and the ratings with one-hot ids to `encoded_ratings`.
     """
-    ratings = materialize(parse_ratings(read_ratings_csv(spark, ratings_path, multi_line)))
 
-    def write_encoded_ratings() -> DataFrame:
+    def write_encoded_ratings(ratings: DataFrame) -> DataFrame:
         id_vectors = {"user_id": "user_vector", "movie_id": "movie_vector"}
         encoded = one_hot_ids(ratings, id_vectors, skip_invalid=True)
         return write_table(encoded, f"{output_path}/encoded_ratings")
 
-    def write_features() -> DataFrame:
+    def write_features(ratings: DataFrame) -> DataFrame:
         means = ("avg_rating", "scaled_avg_rating")
         features = rating_features(ratings, "movie_id", buckets).withColumns(
             {f"{name}_vector": scalar_to_vector(F.col(name)) for name in means}
         )
         return write_table(features, f"{output_path}/movie_rating_features")
 
-    _, features = side_by_side(spark, [write_encoded_ratings, write_features])
-    return features
+    with scratch_scope(spark):
+        stored = materialize(parse_ratings(read_ratings_csv(spark, ratings_path, multi_line)))
+        steps = [partial(write, stored) for write in (write_features, write_encoded_ratings)]
+        return side_by_side(spark, steps)[0]
 
 
 def movie_feature_table(
@@ -75,12 +92,17 @@ def movie_feature_table(
     ratings_path: str,
     movies_path: str,
     output_path: str,
-    multi_line: bool = False,
+    multi_line: bool | None = None,
 ) -> DataFrame:
     """Combine the genres and rating statistics of every listed or rated movie, from both CSVs.
 
     Writes `movie_features`.
     """
     ratings = parse_ratings(read_ratings_csv(spark, ratings_path, multi_line))
-    movies = parse_movies(read_movies_csv(spark, movies_path))
-    return write_table(movie_features(ratings, movies), f"{output_path}/movie_features")
+    with scratch_scope(spark):
+        movies = _stored_genres(spark, movies_path, multi_line)
+        return write_table(movie_features(ratings, movies), f"{output_path}/movie_features")
+
+
+def _stored_genres(spark: SparkSession, movies_path: str, multi_line: bool | None) -> DataFrame:
+    return materialize(parse_movies(read_movies_csv(spark, movies_path, multi_line)).drop("title"))

@@ -1,6 +1,8 @@
 """How well a classifier, or a single feature, separates the labels 0 and 1."""
 
+from collections import Counter
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +24,13 @@ from tastemap.scratch import materialize
 from tastemap.session import side_by_side
 
 
-def train_and_test(
+class SplitReport(NamedTuple):
+    train_rows: int
+    test_rows: int
+    test_auc: float | None
+
+
+def split_and_score(
     rows: DataFrame,
     columns: FeatureColumns,
     label: str,
@@ -32,15 +40,31 @@ def train_and_test(
 ) -> DataFrame:
     """Split the trainable rows, fit encoder and model on the train set, and score both sets.
 
-    Adds `label`, `split`, the columns of `Classifier.score`, and the test set's `test_auc`.
+    Adds `label`, `split` and the columns of `Classifier.score`, and stores the result.
     """
-    split = with_split(rows.where(is_trainable(columns, label)), key, train_share, seed)
+    trainable = rows.where(is_trainable(columns, label))
+    split = with_split(trainable, key, train_share, seed, [label, *columns.names])
     classifier = Classifier.fit(split.where(F.col("split") == "train"), columns, label)
     labelled = split.withColumn("label", F.col(label).cast("int"))
-    scored = materialize(classifier.score(labelled, allow_unseen=True))
-    test = scored.where(F.col("split") == "test")
-    auc = roc_auc(observations(test, F.col("probability"), F.col("label") == 1)).first().auc
-    return scored.withColumn("test_auc", F.lit(auc).cast("double"))
+    return materialize(classifier.score(labelled, allow_unseen=True))
+
+
+def report_on(scored: DataFrame) -> SplitReport:
+    """The sizes of both sets and the test set's ROC AUC, from one histogram of the scores."""
+    test_score = F.when(F.col("split") == "test", F.col("probability")).otherwise(0.0)
+    seen = observations(scored, test_score, F.col("label") == 1, ["split"])
+    areas = roc_auc(seen, ["split"]).collect()
+    sizes = Counter({area.split: area.positives + area.negatives for area in areas})
+    auc = next((area.auc for area in areas if area.split == "test"), None)
+    return SplitReport(sizes["train"], sizes["test"], auc)
+
+
+def train_and_test(
+    rows: DataFrame, columns: FeatureColumns, label: str, key: str | None, **split_options
+) -> DataFrame:
+    """`split_and_score`, with the test set's `test_auc` on every row."""
+    scored = split_and_score(rows, columns, label, key, **split_options)
+    return scored.withColumn("test_auc", F.lit(report_on(scored).test_auc).cast("double"))
 
 
 def cross_validate(

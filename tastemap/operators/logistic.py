@@ -1,5 +1,6 @@
 """Logistic regression on tables of categorical and numeric columns, with MLlib as the solver."""
 
+import logging
 import math
 from dataclasses import dataclass, replace
 
@@ -15,6 +16,8 @@ from tastemap.operators.encoding import FeatureColumns, TabularEncoder
 from tastemap.scratch import materialize
 from tastemap.sizing import spread
 
+logger = logging.getLogger(__name__)
+
 DECISION_THRESHOLD = 0.5
 
 # The solver stops as soon as it converges; this only ends a fit on separable classes.
@@ -47,7 +50,8 @@ def fit_logistic(
     """Fit `(label, features)` rows, weighted if they have a `weight`; None if there are no rows.
 
     The model has an intercept and no penalty. It is multinomial if `classes` is given. The solver
-    reads the rows several times, so they should be materialized.
+    reads the rows several times, so they should be materialized. A fit that ends at the limit of
+    iterations is logged as a warning.
     """
     if feature_count * (classes or 1) > _MAX_COEFFICIENTS:
         raise ValueError(f"{feature_count} features are too many; is a category column an id?")
@@ -57,7 +61,10 @@ def fit_logistic(
     estimator = LogisticRegression(family=family, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE)
     if "weight" in encoded.columns:
         estimator.setWeightCol("weight")
-    return estimator.fit(encoded)
+    model = estimator.fit(encoded)
+    if model.summary.totalIterations >= _MAX_ITERATIONS:
+        logger.warning("The logistic fit had not converged after %d iterations.", _MAX_ITERATIONS)
+    return model
 
 
 def positive_probability(model: LogisticRegressionModel | None, encoded: DataFrame) -> DataFrame:

@@ -18,9 +18,13 @@ HIGHEST_RATING = 5.0
 LIKE_THRESHOLD = 3.5
 
 
-def parse_ratings(raw: DataFrame) -> DataFrame:
-    """Type `user_id`, `movie_id`, `rating` and `ts`. Every row stays; bad values become null."""
-    return cast_columns(raw, RATING_TYPES)
+def parse_ratings(raw: DataFrame, text_ids: bool = False) -> DataFrame:
+    """Type `user_id`, `movie_id`, `rating` and `ts`. Every row stays; bad values become null.
+
+    With `text_ids`, the two ids stay text, exactly as written.
+    """
+    typed = ("rating", "ts") if text_ids else RATING_TYPES
+    return cast_columns(raw, {name: RATING_TYPES[name] for name in typed})
 
 
 def parse_and_count_malformed(raw: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Repeatable assignment of rows to train and test sets, or to folds."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,13 +16,16 @@ def with_split(
     key: str | None = None,
     train_share: float = TRAIN_SHARE,
     seed: int = DEFAULT_SEED,
+    values: Sequence[str] = (),
 ) -> DataFrame:
     """Add `split`, which is 'train' with the chance `train_share` and otherwise 'test'.
 
-    The draw depends on `key` alone. Without one it depends on all of a row's values, which keeps
-    the copies of a row on the same side.
+    The draw depends on a row's `key` alone. For a row without one it depends on its `values`, by
+    default all, which keeps the copies of a row on the same side. No row affects another.
     """
-    draw = random_fraction(seed, *([key] if key else rows.columns))
+    draw = random_fraction(seed, *(values or rows.columns))
+    if key:
+        draw = F.when(F.col(key).isNull(), draw).otherwise(random_fraction(seed, key))
     return rows.withColumn("split", F.when(draw < train_share, "train").otherwise("test"))
 
 

@@ -11,7 +11,7 @@ from tastemap.operators.columns import literal_rows
 from tastemap.operators.groups import lookup
 from tastemap.operators.transitions import node_counts
 from tastemap.operators.walks import WALK_LENGTH
-from tastemap.scratch import materialize, materialize_and_measure
+from tastemap.scratch import materialize, materialize_and_measure, release
 
 RESTART_CHANCE = 0.15
 
@@ -60,11 +60,13 @@ def walk_rank(
         ((in_cnt - out_cnt) * (survival / restart_chance)).alias("latest"),
     )
     while True:
+        superseded = flow
         for _ in range(_STEPS_PER_PLAN):
             flow = _advance(flow, edges, nodes, survival)
         flow, (change, total) = materialize_and_measure(
             flow, F.max(F.try_divide(F.abs("latest"), out_cnt)), F.sum("total")
         )
+        release(superseded)
         if change is None or change <= tolerance / (2 + tolerance):
             return flow.select("movie_id", (F.col("total") / total).alias("score"))
 
@@ -126,7 +128,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for level in itertools.count():
         leaders = materialize(_choose_leaders(links, level))
         merges.append(leaders)
-        links = materialize(_contract(links, leaders))
+        links, superseded = materialize(_contract(links, leaders)), links
+        release(superseded)
         if links.isEmpty():
             break
 

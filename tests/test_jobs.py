@@ -9,12 +9,14 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.ml.linalg import Vectors
+from pyspark.sql import functions as F
 
 from tastemap import cli
 from tastemap.jobs import classification, embeddings, features, ingest, merges, text
 from tastemap.operators.columns import literal_rows
 from tastemap.plans.vectors import vectors_as_text
-from tastemap.sources.files import read_csv, read_ratings_csv, read_text, write_csv
+from tastemap.scratch import scratch_path
+from tastemap.sources.files import read_csv, read_movies_csv, read_ratings_csv, read_text, write_csv
 from tastemap.sources.tables import SCHEMAS, load_vectors
 from tests import brute_force
 from tests.comparison import assert_rows, rows_of
@@ -36,7 +38,7 @@ m1,Bad id,Comedy
 def put(tmp_path):
     def write(name: str, content: str) -> str:
         path = tmp_path / name
-        path.parent.mkdir(exist_ok=True)
+        path.parent.mkdir(parents=True, exist_ok=True)
         path.write_text(content, encoding="utf-8", newline="")
         return str(path)
 
@@ -262,3 +264,39 @@ def test_the_command_line_converts_options():
     assert parsed.job is embeddings.graph_embedding
     assert (parsed.walk_count, parsed.multi_line) == (7, True)
     assert (parsed.walk_length, parsed.query_movie) == (10, 592)
+
+
+def test_a_record_without_an_id_moves_no_other_row(spark, put, out, answers):
+    def sides(name: str, records: list[dict]) -> dict:
+        scored = classification.evaluate_classifier(spark, put(name, json_lines(records)), out)
+        return dict(rows_of(scored.select("response_id", "split")))
+
+    assert sides("plain.json", answers) == sides("longer.json", [*answers, {}])
+
+
+def test_deliveries_of_the_same_name_in_two_folders_both_count(spark, put, out, tmp_path):
+    history = put("ratings.csv", HEADER + "1,10,4.0,1\n")
+    for count, folder in enumerate(["day=1", "day=2", "late/again"], start=2):
+        put(f"in/{folder}/ratings.csv", HEADER + "2,10,4.0,5\n")
+        merged = merges.merge_rating_stats(spark, history, f"{tmp_path}/in", out)
+        assert merged.first().rating_count == count
+    again = merges.merge_rating_stats(spark, history, f"file://{tmp_path}/in/day=*/*.csv", out)
+    assert again.first().rating_count == 4
+
+
+@pytest.mark.parametrize(("title", "is_split"), [('"A, ""B"""', True), ('"A\nB"', False)])
+def test_a_catalogue_file_is_split_unless_a_field_spans_lines(spark, configure, put, title, is_split):
+    configure({"spark.sql.files.maxPartitionBytes": "4k"})
+    path = put("movies.csv", "movieId,title,genres\n" + f"1,{title},Drama\n" * 2000)
+    tasks = rows_of(read_movies_csv(spark, path).select(F.spark_partition_id(), "genres"))
+    assert len(tasks) == 2000 and (len(set(tasks)) > 5) == is_split
+
+
+def test_movies_with_text_ids_get_vectors_and_only_the_result_is_left(spark, put, out):
+    draw, run_folder = random.Random(0), Path(scratch_path(spark).removeprefix("file://")).parent
+    log = "".join(f"u{n % 20},tt0{draw.randrange(4)},5.0,{n}\n" for n in range(200))
+    options = {"walk_count": 200, "query_movie": "tt01", "text_ids": True}
+    before = set(run_folder.iterdir())
+    listed = embeddings.both_embeddings(spark, put("ratings.csv", HEADER + log), out, **options)
+    assert sorted(row.movie_id for row in listed.collect()) == [f"tt0{n // 2}" for n in range(8)]
+    assert len(set(run_folder.iterdir()) - before) == 1
