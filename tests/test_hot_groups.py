@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tastemap.operators.columns import literal_rows
 from tastemap.operators.groups import lookup, top_per_group, whole_table
 from tastemap.operators.ordered import Preceding, running_totals, scan_in_order
-from tastemap.operators.sequences import adjacent_pairs, like_sentences
+from tastemap.operators.sequences import adjacent_pairs
 from tastemap.sizing import SMALL_GROUP_SETTING
 from tests.comparison import assert_rows, executed_plan, rows_of
 
@@ -72,11 +72,15 @@ def test_a_scan_can_be_planned_for_thousands_of_tasks(spark, configure):
     assert_rows(adjacent_pairs(likes), [(0, n, n - 1, n) for n in range(1, 70_000)])
 
 
-def test_a_long_sequence_is_cut_into_bounded_sentences(spark, as_if_large):
-    likes = spark.range(250).selectExpr("id % 1 AS user_id", "id AS movie_id", "-id AS ts")
-    ordered = list(range(249, -1, -1))
-    expected = [(0, number, ordered[100 * number : 100 * number + 100]) for number in range(3)]
-    assert_rows(like_sentences(likes, 100), expected)
+def test_a_dominant_user_is_split_however_well_the_log_compresses(spark, configure, tmp_path):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    log = spark.range(0, 500_000, 1, 1).selectExpr("1L AS user_id", "7L AS movie_id", "0L AS ts")
+    log.write.parquet(f"{tmp_path}/log")
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 20_000
+    pairs = adjacent_pairs(spark.read.parquet(f"{tmp_path}/log"))
+    loads = rows_of(pairs.groupBy(F.spark_partition_id()).agg(F.count("pair_no")))
+    assert sum(load for _, load in loads) == 499_999
+    assert max(load for _, load in loads) < 500_000 / 4
 
 
 def test_lookup_splits_a_hot_key_when_the_table_is_too_large_to_broadcast(spark, configure):

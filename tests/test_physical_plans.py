@@ -1,19 +1,51 @@
 """The plans keep the shape that lets them scale."""
 
 import re
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tastemap import scratch
 from tastemap.filesystem import Location
 from tastemap.operators.ratings import filter_liked
+from tastemap.operators.sequences import adjacent_pairs, like_sentences, user_sequences
 from tastemap.plans import catalogue, features, graph, next_movie, questionnaires, sequences, text
 from tastemap.scratch import materialize
+from tastemap.session import side_by_side
 from tastemap.sources.tables import load_ratings
 from tests.comparison import executed_plan
 
 
+def shuffled_rows(result) -> int:
+    """Run a query, and count the rows that its shuffles wrote."""
+
+    def below(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(children.apply(n)) for n in range(children.size()))
+
+    result.collect()
+    return below(result._jdf.queryExecution().executedPlan().executedPlan())
+
+
+@pytest.fixture
+def stored_plans(monkeypatch) -> list[str]:
+    """The plans of all tables that are written during a test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, *arguments, **options):
+        plans.append(executed_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return plans
+
+
 @pytest.mark.parametrize(
     ("query", "shuffles"),
     [
@@ -29,6 +61,14 @@ def test_no_needless_shuffles(spark, small_dir, query, shuffles):
     assert executed_plan(query(spark, small_dir)).count("Exchange") == shuffles
 
 
+@pytest.mark.parametrize("operator", [user_sequences, adjacent_pairs, partial(like_sentences, window=5)])
+def test_likes_are_shuffled_once_although_a_user_is_split(spark, stored_plans, operator):
+    user = "if(id % 2 = 0, 0, id % 999) AS user_id"
+    result = operator(spark.range(200_000).selectExpr(user, "id % 50 AS movie_id", "id AS ts"))
+    assert stored_plans and "_cuts" in executed_plan(result)
+    assert shuffled_rows(result.select(F.bit_xor(F.xxhash64("*")))) < 1.05 * 200_000
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -41,9 +81,11 @@ def test_no_needless_shuffles(spark, small_dir, query, shuffles):
         questionnaires.feature_vectors,
     ],
 )
-def test_work_stays_in_the_jvm_and_every_join_has_a_key(spark, small_dir, query):
-    plan = executed_plan(query(spark, small_dir))
-    assert not re.findall("Python|InArrow|Cartesian|NestedLoop", plan)
+def test_work_stays_in_the_jvm_and_every_join_has_a_key(
+    spark, as_if_large, stored_plans, odd_dir, query
+):
+    plan = executed_plan(query(spark, odd_dir))
+    assert not re.findall("Python|InArrow|Cartesian|NestedLoop", "".join([*stored_plans, plan]))
 
 
 def test_only_the_needed_columns_are_read(spark, small_dir):
@@ -79,6 +121,26 @@ def test_a_scope_removes_only_its_own_tables(spark):
     assert outer.count() == 3
 
 
+def test_a_scope_covers_parallel_steps_and_hands_on_what_it_keeps(spark):
+    with scratch.scratch_scope(spark):
+        with scratch.scratch_scope(spark) as keep:
+            tables = side_by_side(spark, [lambda: materialize(spark.range(3).coalesce(1))] * 2)
+            files = [Location(spark, table.inputFiles()[0]) for table in tables]
+            keep(tables[0])
+        assert [file.exists() for file in files] == [True, False]
+    assert not files[0].exists()
+
+
+def test_only_scratch_tables_can_be_released(spark, tmp_path):
+    stored = materialize(spark.range(3).coalesce(1))
+    stored.write.parquet(f"{tmp_path}/own")
+    tables = [stored, spark.read.parquet(f"{tmp_path}/own")]
+    files = [Location(spark, table.inputFiles()[0]) for table in tables]
+    for table in tables:
+        scratch.release(table)
+    assert [file.exists() for file in files] == [False, True]
+
+
 def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
