@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -25,7 +25,7 @@ def build_session(
     return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
 
 
-def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], DataFrame]]) -> list[DataFrame]:
+def side_by_side[T](spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent steps at once, so that one's small stages fill the cores another leaves.
 
     The steps share the caller's job group and scratch scope.
