@@ -50,9 +50,14 @@ def slice_bounds(texts: pa.Array, size: int = _SLICE_BYTES) -> Iterator[slice]:
 def text_slices(
     batches: Iterable[pa.RecordBatch], size: int = _SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches by their column `text`, so that work arrays stay small."""
+    """Cut batches by their column `text`, so that work arrays stay small.
+
+    A worker outlives its task, so the memory that it no longer uses is handed back at the end.
+    """
     for batch in batches:
         yield from (batch[bounds] for bounds in slice_bounds(batch["text"], size))
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def byte_view(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

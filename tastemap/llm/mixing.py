@@ -13,6 +13,7 @@ from tastemap.functions.draws import DEFAULT_SEED, random_below
 from tastemap.llm.arrays import Words, slice_bounds
 from tastemap.llm.cube import fly_in_triples, fly_largest_first, land
 from tastemap.llm.joins import row_key, unused_name
+from tastemap.llm.texts import in_small_batches
 from tastemap.operators.groups import forget_partitioning, lookup, whole_table
 from tastemap.operators.ordered import running_totals
 from tastemap.scratch import materialize, materialize_and_measure
@@ -72,7 +73,7 @@ def plan_mixture(
     """
     identifier, source = F.col(id_column).cast("long"), F.col(source_column).cast("string")
     units = materialize(
-        documents.select(
+        in_small_batches(documents).select(
             identifier.alias("id"),
             _row_key(id_column)["content"].alias("row_hash"),
             F.arrow_udf(_count_words, "long")(text_column).alias("size"),

@@ -32,6 +32,7 @@ from tastemap.llm.components import connected_components
 from tastemap.llm.joins import sift, unused_name
 from tastemap.llm.linking import link_within_groups
 from tastemap.llm.set_sketch import REGISTERS, Banding, Comparison, sketch
+from tastemap.llm.texts import keyed_texts
 from tastemap.operators.groups import forget_partitioning, lookup
 from tastemap.scratch import materialize
 
@@ -95,7 +96,7 @@ def near_duplicate_components(
 
     `block_rows` bounds what one task compares at a time, and does not change the result.
     """
-    texts = documents.select(F.col(id_column).cast("long"), text_column).toDF("id", "text")
+    texts = keyed_texts(documents, text_column, id=F.col(id_column).cast("long"))
     sketches = materialize(
         texts.mapInArrow(
             lambda batches: _sketch_batches(batches, similarity),

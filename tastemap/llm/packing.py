@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tastemap.functions.draws import DEFAULT_SEED, random_bits
 from tastemap.llm.arrays import binary_array, offsets_of, owners_of, ranges, text_slices
 from tastemap.llm.configurations import Plan, plan_sequences
+from tastemap.llm.texts import keyed_texts
 from tastemap.llm.tokens import TEXT_BYTES_PER_CALL, Encoder
 from tastemap.operators.ordered import scan_in_order
 from tastemap.scratch import materialize
@@ -50,7 +51,7 @@ def cut_into_pieces(
                 }
             )
 
-    texts = documents.select(F.col(id_column).cast("long"), text_column).toDF("id", "text")
+    texts = keyed_texts(documents, text_column, id=F.col(id_column).cast("long"))
     pieces = texts.mapInArrow(cut, "id long, piece int, start long, length long, ids binary")
     return pieces.withColumnRenamed("id", id_column)
 

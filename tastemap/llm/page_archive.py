@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemap.llm.joins import sift
+from tastemap.llm.texts import in_small_batches
 from tastemap.llm.warc_source import read_warc, write_warc
 from tastemap.operators.groups import lookup
 from tastemap.scratch import materialize
@@ -27,7 +28,8 @@ def archive_pages(
     null id comes last. Null HTML is an empty payload, and a null id or URL leaves its header out.
     """
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
-    rows = pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload"))
+    page_id = F.col("page_id").cast("long")
+    rows = in_small_batches(pages).select(page_id, "url", payload.alias("payload"))
     rows = rows.withColumn("digest", F.sha2("payload", 256))
     first = F.min(F.struct(F.col("page_id").isNull().alias("is_last"), "page_id", "url"))
     originals = materialize(

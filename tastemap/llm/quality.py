@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tastemap.functions.draws import DEFAULT_SEED, random_below
 from tastemap.llm.arrays import matrix_of
 from tastemap.llm.text_statistics import STATISTIC_COUNT, text_statistics
+from tastemap.llm.texts import in_small_batches
 from tastemap.operators.groups import lookup
 from tastemap.scratch import materialize, materialize_and_measure
 
@@ -80,14 +81,16 @@ class QualityModel:
         self, documents: DataFrame, text_column: str = "text", threshold: float = 0.5
     ) -> DataFrame:
         """The rows, unchanged, whose text scores at least `threshold`. Nothing is shuffled."""
-        return documents.where(self.score(text_statistics(text_column)) >= threshold)
+        score = self.score(text_statistics(text_column))
+        return in_small_batches(documents).where(score >= threshold)
 
 
 def describe_documents(
     documents: DataFrame, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """A stored table with the id and the `statistics` of every row."""
-    return materialize(documents.select(id_column, text_statistics(text_column).alias("statistics")))
+    statistics = text_statistics(text_column).alias("statistics")
+    return materialize(in_small_batches(documents).select(id_column, statistics))
 
 
 def fit_quality_model(

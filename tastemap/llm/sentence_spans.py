@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tastemap.llm.arrays import Words, eight_byte_windows, text_slices
 from tastemap.llm.edits import apply_edits
 from tastemap.llm.joins import row_key, sift
+from tastemap.llm.texts import keyed_texts
 from tastemap.operators.groups import lookup
 from tastemap.scratch import materialize
 
@@ -69,7 +70,7 @@ def repeated_spans(
     Only hashes are shuffled. They are aggregated before the shuffle, so a passage that a third of
     the corpus shares arrives once from each task.
     """
-    texts = documents.select(row_key(id_column, text_column), text_column).toDF("key", "text")
+    texts = keyed_texts(documents, text_column, key=row_key(id_column, text_column))
     key_type = texts.schema["key"].dataType.simpleString()
     spans = materialize(
         texts.mapInArrow(

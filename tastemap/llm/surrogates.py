@@ -12,6 +12,7 @@ from tastemap.llm.edits import apply_edits
 from tastemap.llm.entities import FORMAT_HINT, NAME_HINT, find_mentions
 from tastemap.llm.joins import row_key
 from tastemap.llm.surrogate_values import propose, render
+from tastemap.llm.texts import keyed_texts
 from tastemap.operators.groups import lookup
 from tastemap.scratch import materialize
 
@@ -49,7 +50,7 @@ def detect_mentions(
     documents: DataFrame, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """One row per mention: `key.id`, its UTF-8 `start` and `end`, `kind`, `value` and `written`."""
-    texts = documents.select(row_key(id_column, text_column), text_column).toDF("key", "text")
+    texts = keyed_texts(documents, text_column, key=row_key(id_column, text_column))
     key_type = texts.schema["key"].dataType.simpleString()
     return texts.mapInArrow(
         _mention_batches,

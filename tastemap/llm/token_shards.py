@@ -18,6 +18,7 @@ from tastemap.filesystem import Location
 from tastemap.llm.arrays import binary_array, offsets_of, text_slices
 from tastemap.llm.shard_file import ShardReader, encode_shard
 from tastemap.llm.storage import locate
+from tastemap.llm.texts import keyed_texts
 from tastemap.llm.tokens import TEXT_BYTES_PER_CALL, Encoder
 from tastemap.operators.ordered import running_totals
 from tastemap.sizing import shuffle_partitions
@@ -71,7 +72,7 @@ def write_token_shards(
                 }
             )
 
-    texts = documents.select(F.col(id_column).cast("long"), text_column).toDF("id", "text")
+    texts = keyed_texts(documents, text_column, id=F.col(id_column).cast("long"))
     order = [F.asc_nulls_last("id"), F.xxhash64("text")]
     in_order = texts.repartitionByRange(*order).sortWithinPartitions(*order)
     shards = in_order.mapInArrow(write, _MANIFEST_SCHEMA)

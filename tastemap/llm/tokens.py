@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from tastemap.llm.arrays import binary_array, byte_view, offsets_of, ranges
 
-TEXT_BYTES_PER_CALL = 4 << 20
+TEXT_BYTES_PER_CALL = 6 << 20
 
 _REMEMBERED_WORDS = 1 << 20
 _WORDS_PER_CALL = 128
