@@ -25,7 +25,8 @@ _FORMATS = regex.compile(
         | (?P<card> [0-9]{{13,19}} | [0-9]{{4}} (?:[\ -][0-9]{{4}}){{3}}
                   | [0-9]{{4}} [\ -] [0-9]{{6}} [\ -] [0-9]{{5}} )
         | (?P<ssn> [0-9]{{3}} - [0-9]{{2}} - [0-9]{{4}} )
-        | (?:\+?1[\ .-]?)? (?P<phone> (?: \([0-9]{{3}}\)\ ? | [0-9]{{3}}[.-] ) [0-9]{{3}}[.-][0-9]{{4}} )
+        | (?:\+?1[\ .-]?)?
+          (?P<phone> (?: \([0-9]{{3}}\)\ ? | [0-9]{{3}}[.-] ) [0-9]{{3}}[.-][0-9]{{4}} )
         | \+ (?: [17] | [0-9]{{2,3}}(?=[\ .-]) | [0-9]{{2}} ) [\ .-]?
           (?P<phone> \(? [0-9] (?: \)? [\ .-]? [0-9] ){{6,11}} )
       ) {_NUMBER_END}

@@ -169,7 +169,8 @@ def _balance(units: DataFrame, seed: int, finish: bool) -> DataFrame:
     def fly(block: pa.Table) -> pa.Table:
         order = [(name, "ascending") for name in ("row_hash", "id", "chance")]
         block = block.drop_columns("block").sort_by(order)
-        rng = np.random.default_rng([seed % 2**64, block["row_hash"][0].as_py() % 2**64, len(block)])
+        entropy = (seed, block["row_hash"][0].as_py(), len(block))
+        rng = np.random.default_rng([part % 2**64 for part in entropy])
         sizes = block["size"].to_numpy().astype(np.float64)
         chances = fly_in_triples(block["chance"].to_numpy(), sizes, rng, _LEFT_PER_BLOCK)
         if finish:

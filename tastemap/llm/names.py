@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Script:
-    """A script's letters, and per kind of name some common names and the ending of invented ones."""
+    """A script's letters, and per kind some common names and the ending of invented ones."""
 
     vowels: str
     consonants: str

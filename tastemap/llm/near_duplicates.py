@@ -60,7 +60,7 @@ class Similarity:
         return common * ratio.denominator >= union * ratio.numerator
 
     def shingle_sets(self, texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-        """The ascending 64-bit hashes of each text's set, one set after another, and their sizes."""
+        """The ascending 64-bit hashes of each text's set, set after set, and the sets' sizes."""
         words = Words.of(pc.ascii_lower(texts))
         widths = np.minimum(words.counts, self.shingle_words)
         counts = np.where(widths > 0, words.counts - widths + 1, 0)

@@ -89,7 +89,7 @@ def pack(pieces: DataFrame, capacity: int, seed: int = DEFAULT_SEED) -> DataFram
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: `sequence_id`, its `ids`, and the `offsets` at which its pieces begin."""
+    """One row per sequence: `sequence_id`, its `ids`, and the `offsets` of its pieces."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (

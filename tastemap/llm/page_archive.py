@@ -12,7 +12,9 @@ from tastemap.scratch import materialize
 _PAGE_ID_HEADER = "WARC-Page-ID"
 _DIGEST_LABEL = "sha256:"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 
 
 def archive_pages(

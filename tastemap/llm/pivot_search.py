@@ -157,7 +157,7 @@ class PivotIndex:
         )
 
     def _scan(self, visits: DataFrame, queries: DataFrame) -> DataFrame:
-        """Each visit's best `k` in its ring. A ring with very many visits is copied to more tasks."""
+        """Each visit's best `k` in its ring. A crowded ring is copied to several tasks."""
         ring, k = ["pivot", "ring"], self.k
         visits = materialize(visits.select(*ring, "id", "version", "radius", "floor"))
         crowds = visits.groupBy(ring).agg(F.ceil(F.count("*") / _QUERIES_PER_TASK).alias("tasks"))
@@ -183,8 +183,10 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return rows.where(F.col("id").isNotNull() & (square < 9.2e18)).distinct()
 
 
-def _best_possible(query_square, largest_square, gap, radius):
-    """The highest score that a vector at least `gap` away can have, for arrays or for columns."""
+def _best_possible[T: (np.ndarray, Column)](
+    query_square: T, largest_square: T, gap: T, radius: T
+) -> T:
+    """The highest score that a vector at least `gap` away can have."""
     slack = _ROUNDING * (query_square + largest_square + radius * radius)
     return (query_square + largest_square - gap * gap) / 2 + slack
 
@@ -252,7 +254,11 @@ def _search_ring(queries: pa.Table, entries: pa.Table, k: int) -> pa.Table:
 
 
 def _merged(
-    best_scores: np.ndarray, best_ids: np.ndarray, scores: np.ndarray, ids: np.ndarray, counts
+    best_scores: np.ndarray,
+    best_ids: np.ndarray,
+    scores: np.ndarray,
+    ids: np.ndarray,
+    counts: np.ndarray,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each row's best so far, merged with those of the new scores that `counts` marks."""
     queries, k = best_scores.shape

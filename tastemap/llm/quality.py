@@ -40,12 +40,16 @@ class FourierFeatures:
     frequencies: np.ndarray
 
     @classmethod
-    def draw(cls, centre: np.ndarray, spread: np.ndarray, size: int, seed: int):
+    def draw(cls, centre: np.ndarray, spread: np.ndarray, size: int, seed: int) -> "FourierFeatures":
         """The bandwidth is the root mean square distance between two standardised rows."""
         scale = np.maximum(spread, _LEAST_SPREAD) * math.sqrt(2 * len(centre))
         normal = np.random.default_rng(seed).standard_normal((len(centre), size // 2))
         return cls(centre, normal / scale[:, None])
 
+    @property
+    def size(self) -> int:
+        return 2 * self.frequencies.shape[1]
+
     def __call__(self, values: np.ndarray) -> np.ndarray:
         angles = (values - self.centre) @ self.frequencies
         return np.hstack([np.cos(angles), np.sin(angles)]) / math.sqrt(angles.shape[1])
@@ -107,8 +111,8 @@ def fit_quality_model(
     Without any labelled row every score is 0.5, and with one class every score is that class.
     """
     labels = labels.select(id_column, F.col(label_column).cast("double")).toDF("id", "label")
-    labels = labels.where(F.col("label").isin(0, 1)).groupBy("id").agg(F.avg("label").alias("label"))
-    joined = lookup(described.select(id_column, "statistics").toDF("id", "statistics"), labels, "id")
+    means = labels.where(F.col("label").isin(0, 1)).groupBy("id").agg(F.avg("label").alias("label"))
+    joined = lookup(described.select(id_column, "statistics").toDF("id", "statistics"), means, "id")
     # Copies of a text fall into one fold, so that they cannot vouch for each other.
     fold = random_below(_FOLDS, seed, "statistics").alias("fold")
     values = [F.col("statistics")[place] for place in range(STATISTIC_COUNT)]
@@ -120,7 +124,7 @@ def fit_quality_model(
     )
     features = FourierFeatures.draw(np.round(centre, 6), np.round(spread, 6), feature_count, seed)
     if not count:
-        return QualityModel(features, np.zeros(feature_count // 2 * 2), np.zeros(1), np.full(1, 0.5))
+        return QualityModel(features, np.zeros(features.size), np.zeros(1), np.full(1, 0.5))
 
     examples = examples.coalesce(math.ceil(count / _ROWS_PER_TASK))
     sums = _normal_equations(examples, features)
@@ -149,7 +153,7 @@ def isotonic_curve(
 
 def _normal_equations(examples: DataFrame, features: FourierFeatures) -> np.ndarray:
     """Per fold, the Gram matrix of the features with the label less 0.5 as a last column."""
-    width = 2 * features.frequencies.shape[1] + 1
+    width = features.size + 1
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((_FOLDS, width, width))

@@ -83,8 +83,8 @@ def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth vector, the 20 others of highest inner product after quantisation."""
-    vector = quantize(F.col("embedding"), 64)
-    vectors = load_table(spark, data_dir, "embeddings").select("vec_id", vector).toDF("id", "vector")
+    embeddings = load_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantize(F.col("embedding"), 64)).toDF("id", "vector")
     best = PivotIndex.build(vectors, k=20).search(vectors.where(F.col("id") % 20 == 0))
     return best.withColumnRenamed("id", "vec_id")
 
@@ -97,7 +97,8 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place, length and checksum, as read back from compressed token shards."""
-    path, encoder = scratch_path(spark, "tokens"), Encoder(tokenizer_file("word_bpe_49k.json"), END_ID)
+    path = scratch_path(spark, "tokens")
+    encoder = Encoder(tokenizer_file("word_bpe_49k.json"), END_ID)
     write_token_shards(load_table(spark, data_dir, "documents"), encoder, path)
     return read_token_shards(spark, path).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
@@ -133,7 +134,8 @@ WITH whole AS (
     FROM whole q JOIN whole c ON q.vec_id <> c.vec_id
     WHERE q.vec_id % 20 = 0
 )
-SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+SELECT query_id,
+       (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
        vec_id, score
 FROM scored
 QUALIFY rank <= 20

@@ -65,7 +65,7 @@ def repeated_spans(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """The non-first occurrences of spans: `key.id`, the UTF-8 offsets `start` and `end`, `first_id`.
+    """The non-first spans: `key.id`, the UTF-8 offsets `start` and `end`, `first_id`.
 
     Only hashes are shuffled. They are aggregated before the shuffle, so a passage that a third of
     the corpus shares arrives once from each task.

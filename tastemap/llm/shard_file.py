@@ -67,7 +67,7 @@ class ShardReader:
         self.offsets = offsets_of(documents["length"])
 
     def read(self, start: int, stop: int) -> np.ndarray:
-        """The ids in this range of the shard. Only the symbols around them are read and expanded."""
+        """The ids in this range of the shard. Only the symbols around them are read."""
         start, stop = max(start, 0), min(stop, self.offsets[-1])
         if start >= stop:
             return np.zeros(0, "<u4")

@@ -72,7 +72,8 @@ def _scrambled(text: str, rng: random.Random) -> str:
         if not character.isalpha():
             return character
         script = script_of(character)
-        letter = rng.choice(script.vowels if character.lower() in script.vowels else script.consonants)
+        is_vowel = character.lower() in script.vowels
+        letter = rng.choice(script.vowels if is_vowel else script.consonants)
         return letter.upper() if character.isupper() else letter
 
     return "".join(map(other, text))

@@ -76,7 +76,8 @@ def write_token_shards(
     order = [F.asc_nulls_last("id"), F.xxhash64("text")]
     in_order = texts.repartitionByRange(*order).sortWithinPartitions(*order)
     shards = in_order.mapInArrow(write, _MANIFEST_SCHEMA)
-    manifest, _ = running_totals(shards, [F.col("task"), F.col("shard")], {"end": F.col("n_tokens")})
+    as_written = [F.col("task"), F.col("shard")]
+    manifest, _ = running_totals(shards, as_written, {"end": F.col("n_tokens")})
     manifest = manifest.withColumn("start", F.col("end") - F.col("n_tokens"))
     manifest.drop("task", "shard", "end").write.parquet(f"{path}/manifest")
 

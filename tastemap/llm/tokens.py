@@ -57,7 +57,7 @@ class Encoder:
         return np.insert(ids, offsets[1:], self.end_id), np.diff(offsets) + 1
 
     def per_worker(self, spark: SparkSession) -> Callable[[], "Encoder"]:
-        """A way for tasks to get their worker's copy, which still remembers the earlier tasks' words.
+        """A way for tasks to get their worker's copy, which remembers earlier tasks' words.
 
         A worker keeps the value of a broadcast variable for as long as its tasks use it.
         """
@@ -93,7 +93,8 @@ class Encoder:
         entries = np.full(len(words), -1)
         entries[found[found >= 0]] = np.flatnonzero(found >= 0)
         fresh = np.flatnonzero(entries < 0)
-        is_plain = np.asarray(pc.match_substring_regex(words.take(fresh).view(pa.large_utf8()), _PLAIN))
+        as_text = words.take(fresh).view(pa.large_utf8())
+        is_plain = np.asarray(pc.match_substring_regex(as_text, _PLAIN))
         plain, others = words.take(fresh[is_plain]), words.take(fresh[~is_plain])
         entries[np.append(fresh[is_plain], fresh[~is_plain])] = len(found) + np.arange(len(fresh))
 

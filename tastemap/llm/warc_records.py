@@ -48,9 +48,7 @@ class Record:
 
 def record_bytes(headers: Mapping[str, str | None], block: bytes) -> bytes:
     """A record with the headers that have a value. What would break a line is percent-encoded."""
-    lines = [
-        f"{_escaped(name)}: {_escaped(value)}" for name, value in headers.items() if value is not None
-    ]
+    lines = [": ".join(map(_escaped, pair)) for pair in headers.items() if pair[1] is not None]
     head = "\r\n".join(["WARC/1.1", *lines, f"Content-Length: {len(block)}", "", ""])
     return head.encode() + block + b"\r\n\r\n"
 

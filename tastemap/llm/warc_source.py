@@ -21,7 +21,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, LongType, MapType, StringType, StructField, StructType
 
 from tastemap.llm.storage import locate
-from tastemap.llm.warc_records import DamagedArchive, gzip_member, read_records, record_bytes
+from tastemap.llm.warc_records import (
+    DamagedArchive,
+    Record,
+    gzip_member,
+    read_records,
+    record_bytes,
+)
 
 # The columns that stand for one header each.
 HEADER_COLUMNS = {
@@ -54,6 +60,7 @@ _COMPARISONS = {
     datasource.StringEndsWith: str.endswith,
     datasource.StringContains: operator.contains,
 }
+_SUFFIXES = (".warc", ".warc.gz")
 _BATCH_BYTES = 4 << 20
 _ROW_BYTES = 1024
 _FILE_BYTES = 128 << 20
@@ -74,7 +81,7 @@ def read_warc(
     """The records of an archive, or of all `.warc` and `.warc.gz` files below a folder.
 
     `headers` holds all headers by lower-case name, and a header that is absent gives null. Damage
-    is an error, unless `skip_damaged` asks to keep the records before it and go on to the next file.
+    is an error, unless `skip_damaged` asks to keep the records before it and go to the next file.
 
     Spark remembers the filters that it last pushed into a Python source. Call this anew for each
     query, and do not use one result both with and without a filter.
@@ -89,7 +96,7 @@ def write_warc(records: DataFrame, path: str, **options: int) -> None:
     """Add archives with these records to a folder.
 
     `records` has any of the header columns, a `block`, and optionally a map of further `headers`.
-    The option `compressionLevel` is 0 for plain files, and `fileBytes` says when to start a new one.
+    The option `compressionLevel` is 0 for plain files, and `fileBytes` says when to start another.
     """
     register(records.sparkSession)
     records.write.format(WarcDataSource.name()).mode("append").options(**options).save(path)
@@ -151,16 +158,14 @@ class WarcReader(datasource.DataSourceReader):
         if (info := files.get_file_info(root)).is_file:
             return [info]
         below = files.get_file_info(fs.FileSelector(root, recursive=True))
-        return [info for info in below if info.is_file and info.path.endswith((".warc", ".warc.gz"))]
+        return [info for info in below if info.is_file and info.path.endswith(_SUFFIXES)]
 
     def _rows(self, path: str) -> Iterator[dict]:
-        header_names = {column: name.lower() for column, name in HEADER_COLUMNS.items()}
         wants_payload = "payload" in self._schema.names
         try:
             with locate(self._path)[0].open_input_file(path) as file:
                 for record in read_records(io.BufferedReader(file, _OPEN_COST), file.size()):
-                    row = {column: record.headers.get(name) for column, name in header_names.items()}
-                    row |= {"content_length": record.length, "file": path, "headers": record.headers}
+                    row = _header_values(record, path)
                     if all(test(row) for test in self._tests):
                         yield row | {"payload": record.payload() if wants_payload else b""}
         except (DamagedArchive, EOFError, gzip.BadGzipFile, zlib.error) as damage:
@@ -210,11 +215,16 @@ class WarcWriter(datasource.DataSourceArrowWriter):
     def _encoded(self, row: dict) -> bytes:
         headers = {name: row.get(column) for column, name in HEADER_COLUMNS.items()}
         taken = {"content-length", *map(str.lower, headers)}
-        headers |= {name: text for name, text in row.get("headers") or () if name.lower() not in taken}
+        headers |= [pair for pair in row.get("headers") or () if pair[0].lower() not in taken]
         record = record_bytes(headers, row["block"] or b"")
         return gzip_member(record, self._level) if self._level else record
 
 
+def _header_values(record: Record, path: str) -> dict:
+    named = {column: record.headers.get(name.lower()) for column, name in HEADER_COLUMNS.items()}
+    return named | {"content_length": record.length, "file": path, "headers": record.headers}
+
+
 def _test_of(condition: datasource.Filter) -> Callable[[dict], bool | None] | None:
     """A test of a row's header values, in SQL's three-valued logic; None if there is none."""
     if isinstance(condition, datasource.Not):

@@ -1,7 +1,6 @@
 import random
 
 import pyarrow as pa
-from pyspark.sql import functions as F
 
 from tastemap.llm.arrays import Words, slice_bounds
 from tastemap.llm.components import connected_components
@@ -31,12 +30,13 @@ def test_contraction_finds_the_components_of_chains_stars_and_tangles(spark):
     links = [(node, node + 1) for node in range(60)] + [(500, leaf) for leaf in range(400, 450)]
     links += [(draw.randrange(100, 200), draw.randrange(100, 200)) for _ in range(60)]
     links = [link for link in links if link[0] != link[1]]
-    found = connected_components(table(spark, "a long, b long", [*links, (7, None), (900, 900)]), 40)
+    rows = table(spark, "a long, b long", [*links, (7, None), (900, 900)])
+    found = connected_components(rows, links_per_task=40)
     assert dict(rows_of(found)) == smallest_reachable({n for link in links for n in link}, links)
 
 
 def test_sifting_loses_no_row_and_shuffles_only_the_keys(spark):
-    rows = spark.range(2000).select(F.nullif("id", F.lit(1)).alias("id"), F.lit(0).alias("bitmap_word"))
+    rows = spark.range(2000).selectExpr("nullif(id, 1) AS id", "0 AS bitmap_word")
     suspects, others = sift(rows, "id", spark.range(0, 2000, 100))
     assert sorted(rows_of(suspects)) == [(key, 0) for key in range(0, 2000, 100)]
     assert others.count() == 1980

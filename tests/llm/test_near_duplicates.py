@@ -77,7 +77,8 @@ def test_components_equal_those_of_all_pairs(spark, block_rows):
     texts += [*ODD_TEXTS, *ODD_TEXTS, "TWO\nWORDS", "É", "é", prose(40_000, 6), prose(39_000, 6)]
     draw.shuffle(texts)
     rows = [*enumerate(texts), (3, texts[3]), (4, prose(40_000, 6)), (None, " ".join(base))]
-    found = near_duplicate_components(documents(spark, rows), Similarity(0.85), block_rows=block_rows)
+    corpus = documents(spark, rows)
+    found = near_duplicate_components(corpus, Similarity(0.85), block_rows=block_rows)
     assert_rows(found, brute_force(rows, 85))
 
 
@@ -88,7 +89,7 @@ def test_a_large_group_of_near_copies_takes_linear_work(spark):
         compared.add(len(others))
         return np.ones(len(others), bool)
 
-    members = spark.range(3000).withColumns(dict.fromkeys(["group", "weight"], F.lit(1).cast("long")))
+    members = spark.range(3000).selectExpr("id", "1L AS group", "1L AS weight")
     links = link_within_groups(members, lambda block: matches, block_weight=100)
     assert len({root for _, root in rows_of(links)}) == 1
     assert compared.value == 2999

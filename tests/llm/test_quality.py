@@ -5,7 +5,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tastemap.llm import queries
-from tastemap.llm.quality import FourierFeatures, describe_documents, fit_quality_model, isotonic_curve
+from tastemap.llm.quality import (
+    FourierFeatures,
+    describe_documents,
+    fit_quality_model,
+    isotonic_curve,
+)
 from tests.comparison import assert_rows, rows_of, run_sql
 from tests.llm.corpus import ODD_TEXTS, documents, invented_words, prose, table
 

@@ -28,8 +28,9 @@ def brute_force(rows: list[tuple], rule: SpanRule) -> list[tuple]:
 def test_removal_equals_a_plain_pass_over_the_corpus(spark, as_if_large):
     draw, rule = random.Random(0), SpanRule(sentences=3, words=10)
     pool = [" ".join(invented_words(draw.randint(1, 7), seed)) for seed in range(12)]
+    endings = [". ", ".  ", ".\n", "\n"]
     rows = [
-        (doc_id, "".join(s + draw.choice([". ", ".  ", ".\n", "\n"]) for s in draw.choices(pool, k=30)))
+        (doc_id, "".join(s + draw.choice(endings) for s in draw.choices(pool, k=30)))
         for doc_id in draw.sample(range(-50, 50), 80)
     ]
     expected = brute_force(rows, rule)
@@ -42,7 +43,8 @@ def test_passages_are_found_within_sentences_and_without_punctuation(spark):
     ideographic = "".join(f"第{number}句。" for number in range(25))
     texts = [passage, f"Own words {passage} go on", run_on, f"before it {run_on} after it"]
     texts += [ideographic, f"前言。{ideographic}结束。", prose(30_000, 2)]
-    cleaned = [row[1] for row in sorted(rows_of(remove_repeated_spans(documents(spark, enumerate(texts)))))]
+    rows = rows_of(remove_repeated_spans(documents(spark, enumerate(texts))))
+    cleaned = [text for _, text, _ in sorted(rows)]
     assert cleaned[::2] == texts[::2]
     assert cleaned[1] == f"Own words {prose(8, 0)} go on"
     assert re.fullmatch(r"before it (\w+ ){0,35}after it", cleaned[3])

@@ -57,7 +57,8 @@ def test_ordinary_numbers_and_words_are_not_mentions(text):
 def test_surrogates_pass_the_checks_of_their_kind():
     for attempt in range(100):
         assert entities.luhn_remainder(propose(SECRET, "card", "4111111111111111", attempt)) == 0
-        assert entities.iban_remainder(propose(SECRET, "iban", "GB82WEST12345698765432", attempt)) == 1
+        account = propose(SECRET, "iban", "GB82WEST12345698765432", attempt)
+        assert entities.iban_remainder(account) == 1
         assert ip_address(propose(SECRET, "ipv4", "192.0.2.200", attempt)).version == 4
 
 
@@ -100,7 +101,7 @@ def test_crowded_values_get_distinct_surrogates_that_depend_on_the_key_alone(spa
 def test_the_query_replaces_exactly_the_texts_with_personal_data(spark, medium_dir):
     private = re.compile(r"\S+@\S+\.com|\d{16}|(?:\d+\.){3}\d+|\(\d{3}\) 555-\d{4}|[0-9a-f]{40}")
     before = dict(run_sql("SELECT doc_id, text FROM documents", medium_dir))
-    after = {doc_id: text for doc_id, text, _ in rows_of(queries.surrogate_texts(spark, medium_dir))}
+    after = dict(rows_of(queries.surrogate_texts(spark, medium_dir).drop("n_replaced")))
     for doc_id, text in before.items():
         assert (after[doc_id] != text) == bool(private.search(text))
         assert not any(value in after[doc_id] for value in private.findall(text))

@@ -10,7 +10,12 @@ from tokenizers import Tokenizer, models
 from tastemap.llm import queries
 from tastemap.llm.grammar import compress
 from tastemap.llm.shard_file import ShardReader, encode_shard
-from tastemap.llm.token_shards import read_manifest, read_token_range, read_token_shards, write_token_shards
+from tastemap.llm.token_shards import (
+    read_manifest,
+    read_token_range,
+    read_token_shards,
+    write_token_shards,
+)
 from tastemap.llm.tokens import Encoder, tokenizer_file
 from tests.comparison import assert_rows, run_sql
 from tests.llm.corpus import ODD_TEXTS, documents, prose, token_ids
@@ -23,7 +28,7 @@ def test_remembered_words_give_the_ids_of_whole_texts(name):
     draw, encoder = random.Random(0), Encoder(tokenizer_file(name), 2)
     parts = [*"  \n\t,.'sd7ΣİéÁ  \x85\x1c🙂", "the", "<|endoftext|>"]
     for _ in range(3):
-        texts = ODD_TEXTS + ["".join(draw.choices(parts, k=draw.randrange(30))) for _ in range(2000)]
+        texts = ODD_TEXTS + ["".join(draw.choices(parts, k=n % 30)) for n in range(2000)]
         ids, lengths = encoder.encode(pa.array(texts))
         expected = [token_ids(name, text) for text in texts]
         assert [own.tolist() for own in np.split(ids, lengths.cumsum()[:-1])] == expected

@@ -77,7 +77,9 @@ def test_links_and_components_equal_those_of_all_pairs(spark, block_values):
     assert_rows(found, components_of_all_pairs(rows, 0.93))
 
 
-@pytest.mark.parametrize(("scale", "ring_values"), [(3, 1 << 19), (10**8, 400)], ids=["ties", "rings"])
+@pytest.mark.parametrize(
+    ("scale", "ring_values"), [(3, 1 << 19), (10**8, 400)], ids=["ties", "rings"]
+)
 def test_the_search_equals_a_full_scan(spark, scale, ring_values):
     vectors = dict(enumerate(np.floor(clustered(1500, 6, noise=0.2) * scale).astype(int).tolist()))
     vectors |= dict.fromkeys(range(2000, 2500), vectors[0]) | {3000: [], 3025: [5], 3050: [0] * 6}
@@ -92,7 +94,7 @@ def test_distant_rings_are_not_visited(spark):
     circle = (1000 * np.column_stack([np.cos(angles), np.sin(angles)])).astype(int).tolist()
     rows = table(spark, WHOLE_VECTORS, enumerate(circle))
     index = PivotIndex.build(rows, 5, ring_values=200)
-    query = rows.where("id = 0").withColumns({"version": F.col("id"), "floor": F.col("id") + 990_000})
+    query = rows.where("id = 0").selectExpr("*", "0L AS version", "990000L AS floor")
     assert 0 < index._ring_visits(query).count() < index.rings.count() / 3
 
 
