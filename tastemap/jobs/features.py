@@ -53,7 +53,7 @@ def genre_multi_hot(
             "genre_vectors": multi_hot_genres(movies, vocabulary),
             "genre_vocabulary": vocabulary.categories("genre"),
         }
-        steps = [partial(write_table, rows, f"{output_path}/{name}") for name, rows in outputs.items()]
+        steps = [partial(write_table, outputs[name], f"{output_path}/{name}") for name in outputs]
         return side_by_side(spark, steps)[0]
 
 

@@ -48,9 +48,8 @@ class IdEncoder:
         valid = F.coalesce(reduce(operator.and_, fits), F.lit(False))
         if not skip_invalid and not rows.where(~valid).isEmpty():
             raise ValueError(f"{', '.join(outputs)} must hold ids from 0 to below {self.sizes}.")
-        return rows.where(valid).withColumns(
-            {vector: one_hot_vector(F.col(name), self.sizes[name]) for name, vector in outputs.items()}
-        )
+        vectors = {outputs[name]: one_hot_vector(F.col(name), self.sizes[name]) for name in outputs}
+        return rows.where(valid).withColumns(vectors)
 
 
 def one_hot_ids(

@@ -57,13 +57,14 @@ def scan_in_order(
     """
     running, preceding = running or {}, preceding or {}
     columns = [*rows.columns, *running, *preceding]
+    columns += [F.col("_slice").alias(slice_column)] if slice_column else []
     carried = {wanted.column for wanted in preceding.values()}
     if slices := _Slices.of_hot_groups(rows, list(keys), order, carried, row_count):
         scanned = slices.scan(running, preceding)
     else:
         window = Window.partitionBy(*keys).orderBy(*order)
         scanned = _whole(_scan_window(rows, window, running, preceding))
-    return scanned.select(*columns, *([F.col("_slice").alias(slice_column)] if slice_column else []))
+    return scanned.select(columns)
 
 
 def in_slices(

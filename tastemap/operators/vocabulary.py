@@ -54,7 +54,9 @@ class Vocabulary:
         keyed = rows.withColumn("_category", F.col(column).cast("string"))
         return lookup(keyed, indexes, "_category", "left").drop("_category")
 
-    def one_hot(self, rows: DataFrame, outputs: Mapping[str, str], drop_last: bool = True) -> DataFrame:
+    def one_hot(
+        self, rows: DataFrame, outputs: Mapping[str, str], drop_last: bool = True
+    ) -> DataFrame:
         """Add a sparse one-hot vector for each column; `outputs` maps it to the vector's name.
 
         A null or unseen value is all zeros, and so is the rarest category if `drop_last`.

@@ -38,7 +38,7 @@ def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
     folder_depth = Location(spark, re.sub(r"[^/]*[*?\[{].*", ".", path)).depth()
     names = F.split(F.regexp_replace("_metadata.file_path", "^[^/]*(//[^/]*)?/", ""), "/")
     within = F.slice(names, F.least(F.lit(folder_depth + 1), F.size(names)), F.size(names))
-    return lines.select(F.array_join(within, "/").alias("delivery_id"), F.col("value").alias("line"))
+    return lines.select(F.array_join(within, "/"), "value").toDF("delivery_id", "line")
 
 
 def read_csv(

@@ -2,7 +2,7 @@
 
 from abc import ABC
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemap.functions.draws import random_below
@@ -29,7 +29,7 @@ class SequenceTable(MaintainedTable, ABC):
     context_length: int = 1
 
     def record(self, batch: DataFrame, keep: DatasetWriter) -> tuple[DataFrame, DataFrame | None]:
-        """Add a batch to the journals. Returns its likes, and stored likes that cover their context."""
+        """Journal a batch. Returns its likes, and stored likes that cover their context."""
         likes = keep(_LIKES, _by_bucket(extract_likes(batch))).drop("bucket")
         keep(_TAILS, self.condense(_TAILS, likes))
         return likes, self._stored_context(likes) if self.version >= 0 else None
@@ -54,10 +54,11 @@ class SequenceTable(MaintainedTable, ABC):
         return materialize(histories.select(likes.columns).union(on_time.select(likes.columns)))
 
 
-def _bucket():
+def _bucket() -> Column:
     return random_below(_BUCKETS, 0, "user_id").cast("int")
 
 
 def _by_bucket(likes: DataFrame) -> DataFrame:
     """Gather the buckets in files. Rebalancing spreads that of a dominant user over many tasks."""
-    return likes.withColumn("bucket", _bucket()).hint("rebalance", "bucket").sortWithinPartitions("bucket")
+    bucketed = likes.withColumn("bucket", _bucket())
+    return bucketed.hint("rebalance", "bucket").sortWithinPartitions("bucket")

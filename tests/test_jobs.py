@@ -285,7 +285,7 @@ def test_deliveries_of_the_same_name_in_two_folders_both_count(spark, put, out,
 
 
 @pytest.mark.parametrize(("title", "is_split"), [('"A, ""B"""', True), ('"A\nB"', False)])
-def test_a_catalogue_file_is_split_unless_a_field_spans_lines(spark, configure, put, title, is_split):
+def test_a_catalogue_is_split_unless_a_field_spans_lines(spark, configure, put, title, is_split):
     configure({"spark.sql.files.maxPartitionBytes": "4k"})
     path = put("movies.csv", "movieId,title,genres\n" + f"1,{title},Drama\n" * 2000)
     tasks = rows_of(read_movies_csv(spark, path).select(F.spark_partition_id(), "genres"))

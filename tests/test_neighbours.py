@@ -78,7 +78,9 @@ def test_an_approximate_search_reaches_its_recall(spark, size, wanted):
     assert wanted <= brute_force.recall(lists_of(found), brute_force.nearest_others(items, 10)) < 1
 
 
-def test_the_approximate_query_finds_most_neighbours_from_fewer_pairs(spark, medium_dir, count_pairs):
+def test_the_approximate_query_finds_most_neighbours_from_fewer_pairs(
+    spark, medium_dir, count_pairs
+):
     scored = count_pairs(neighbours, "_score_vectors")
     items = dict(rows_of(load_vectors(spark, medium_dir)))
     found = vectors.approx_similar_vectors(spark, medium_dir).withColumnRenamed("vec_id", "id")
@@ -90,7 +92,7 @@ def test_the_approximate_query_finds_most_neighbours_from_fewer_pairs(spark, med
 
 
 def test_vectors_of_many_lengths_are_all_divided_into_cells(spark):
-    items = {100 * size + n: v for size in range(2, 14) for n, v in random_items(40, size, 0).items()}
+    items = {100 * k + n: v for k in range(2, 14) for n, v in random_items(40, k, 0).items()}
     index = cells.CellIndex.fit(vector_table(spark, items), len(items), cell_size=10)
     assert index.items.select("cell").distinct().count() == 12 * 4
 

@@ -61,7 +61,9 @@ def test_no_needless_shuffles(spark, small_dir, query, shuffles):
     assert executed_plan(query(spark, small_dir)).count("Exchange") == shuffles
 
 
-@pytest.mark.parametrize("operator", [user_sequences, adjacent_pairs, partial(like_sentences, window=5)])
+@pytest.mark.parametrize(
+    "operator", [user_sequences, adjacent_pairs, partial(like_sentences, window=5)]
+)
 def test_likes_are_shuffled_once_although_a_user_is_split(spark, stored_plans, operator):
     user = "if(id % 2 = 0, 0, id % 999) AS user_id"
     result = operator(spark.range(200_000).selectExpr(user, "id % 50 AS movie_id", "id AS ts"))
