@@ -14,7 +14,7 @@ _NUMBER_END = r"(?![\p{L}0-9_]|[.,-][0-9])"
 # Each pattern's named group is what gets replaced. Where several match, the first one wins.
 _FORMATS = regex.compile(
     rf"""
-      (?<![\w.+-]) (?P<email> \w [\w.+-]{{0,63}} @ (?:[\w-]{{1,63}}\.){{1,8}} \p{{L}}{{2,24}} )
+      (?<!\w) (?P<email> \w [\w.+-]{{0,63}} @ (?:[\w-]{{1,63}}\.){{1,8}} \p{{L}}{{2,24}} )
     | (?i: token | secret | passw(?:or)?d | api[_-]?key | access[_-]?key ) ["']?\ ?[:=]\ ?["']?
       (?P<secret> (?=[\w+/-]{{0,200}}[0-9]) [A-Za-z0-9_+/-]{{8,}} )
     | \b (?: AKIA | gh[pousr]_ | xox[abp]- | sk[-_] ) (?P<secret> [A-Za-z0-9_-]{{16,}} )
@@ -26,7 +26,7 @@ _FORMATS = regex.compile(
                   | [0-9]{{4}} [\ -] [0-9]{{6}} [\ -] [0-9]{{5}} )
         | (?P<ssn> [0-9]{{3}} - [0-9]{{2}} - [0-9]{{4}} )
         | (?:\+?1[\ .-]?)?
-          (?P<phone> (?: \([0-9]{{3}}\)\ ? | [0-9]{{3}}[.-] ) [0-9]{{3}}[.-][0-9]{{4}} )
+          (?P<phone> (?: \([0-9]{{3}}\)\ ? | [0-9]{{3}}[\ .-] ) [0-9]{{3}}[\ .-][0-9]{{4}} )
         | \+ (?: [17] | [0-9]{{2,3}}(?=[\ .-]) | [0-9]{{2}} ) [\ .-]?
           (?P<phone> \(? [0-9] (?: \)? [\ .-]? [0-9] ){{6,11}} )
       ) {_NUMBER_END}

@@ -20,6 +20,8 @@ SECRET = b"made up"
     ("text", "kind", "shape"),
     [
         ("to kim.42@mail.example.org.", "email", r"to [a-z]{3}\.\d\d@[a-z]{4}\.[a-z]{7}\.org\."),
+        ("...bo@example.org", "email", r"\.\.\.[a-z]{2}@[a-z]{7}\.org"),
+        ("202 555 0143", "phone", r"\d{3} \d{3} \d{4}"),
         ("иван@пример.рф", "email", r"[а-я]{4}@[а-я]{6}\.рф"),
         ("+1 (202) 555-0143!!", "phone", r"\+1 \(\d{3}\) \d{3}-\d{4}!!"),
         ("+49 30 5550123", "phone", r"\+49 \d\d \d{7}"),
