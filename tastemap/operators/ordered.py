@@ -44,13 +44,14 @@ def scan_in_order(
     preceding: Mapping[str, Preceding] | None = None,
     slice_column: str | None = None,
     row_count: int | None = None,
+    is_skewed: bool = False,
 ) -> DataFrame:
     """Add columns that depend on the earlier rows of each group, in ascending `order`.
 
     `running` names sums of non-null weights up to and including the row, and `preceding` names
     values of earlier rows. Rows that tie in `order` are taken in any order. A group with a null
     key is never split. `rows` is read twice, so materialize it if it is costly to compute; a known
-    `row_count` can save the first reading.
+    `row_count` can save the first reading, and so does knowing that the table `is_skewed`.
 
     `slice_column` names a column for the number of a row's slice, null in a group that stays whole.
     Grouping by the keys and that column needs no further shuffle.
@@ -59,7 +60,8 @@ def scan_in_order(
     columns = [*rows.columns, *running, *preceding]
     columns += [F.col("_slice").alias(slice_column)] if slice_column else []
     carried = {wanted.column for wanted in preceding.values()}
-    if slices := _Slices.of_hot_groups(rows, list(keys), order, carried, row_count):
+    is_skewed = is_skewed or _has_hot_group(rows, list(keys), row_count)
+    if is_skewed and (slices := _Slices.cut(materialize(rows), list(keys), order, carried)):
         scanned = slices.scan(running, preceding)
     else:
         window = Window.partitionBy(*keys).orderBy(*order)
@@ -71,7 +73,8 @@ def in_slices(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column], slice_column: str
 ) -> DataFrame:
     """Add a slice number that rises along `order` in hot groups and is null in all others."""
-    slices = _Slices.of_hot_groups(rows, list(keys), order, set(), None)
+    is_skewed = _has_hot_group(rows, list(keys), None)
+    slices = is_skewed and _Slices.cut(materialize(rows), list(keys), order, set())
     sliced = slices.rows if slices else _whole(rows)
     return sliced.select(*rows.columns, F.col("_slice").alias(slice_column))
 
@@ -131,18 +134,10 @@ class _Slices:
     place: list[str]
 
     @classmethod
-    def of_hot_groups(
-        cls,
-        rows: DataFrame,
-        keys: list[str],
-        order: Sequence[Column],
-        carried: set[str],
-        row_count: int | None,
+    def cut(
+        cls, stored: DataFrame, keys: list[str], order: Sequence[Column], carried: set[str]
     ) -> "_Slices | None":
-        """Store and slice a table; None if no group is large enough."""
-        if not _has_hot_group(rows, keys, row_count):
-            return None
-        stored = materialize(rows)
+        """Slice a stored table; None if no group is large enough."""
         # A row's number in its file lets a cut fall among identical rows, the same way each time.
         ranks = [*order, F.col("_metadata.row_index")]
         sort_columns = {f"_order_{level}": column for level, column in enumerate(ranks)}

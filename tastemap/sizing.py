@@ -21,6 +21,11 @@ def small_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(SMALL_GROUP_SETTING, str(DEFAULT_SMALL_GROUP_ROWS)))
 
 
+def task_share(spark: SparkSession, total: int, least: int, most: int) -> int:
+    """A block size, within limits, that gives every task of a shuffle a part of `total`."""
+    return min(max(math.ceil(total / shuffle_partitions(spark)), least), most)
+
+
 def spread(rows: DataFrame, most_tasks: int | None = None) -> DataFrame:
     """Deal a small table, which few tasks would read, out to idle cores before costly work."""
     size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
