@@ -75,7 +75,8 @@ def pack(pieces: DataFrame, capacity: int, seed: int = DEFAULT_SEED) -> DataFram
     slots = pieces.sparkSession.createDataFrame(_slots(plan_sequences(histogram, capacity)))
 
     order = [random_bits(seed, F.col("row").cast("string"))]
-    ranked = scan_in_order(stored, ["length"], order, running={"rank": F.lit(1)})
+    # The full pieces of all long documents have one length, which is a hot key in any corpus.
+    ranked = scan_in_order(stored, ["length"], order, running={"rank": F.lit(1)}, is_skewed=True)
     within = F.col("rank") - F.col("first_rank")
     return (
         ranked.join(F.broadcast(slots), "length")
