@@ -16,13 +16,15 @@ from tastemap.llm.joins import row_key, unused_name
 from tastemap.llm.texts import in_small_batches
 from tastemap.operators.groups import forget_partitioning, lookup, whole_table
 from tastemap.operators.ordered import running_totals
-from tastemap.scratch import materialize, materialize_and_measure
+from tastemap.scratch import materialize
 
 # Gives a source's weight from its name and its rank, from 1, by code point with null last.
 Weights = Callable[[Column, Column], Column]
 
 # A block hands this many undecided documents on to the next level.
 _LEFT_PER_BLOCK = 64
+# The largest source is dealt into this many blocks before the blocks grow to their full size.
+_LEAST_BLOCKS = 64
 
 
 def named_weights(weights: Mapping[str, float], default: float = 0.0) -> Weights:
@@ -80,12 +82,12 @@ def plan_mixture(
             F.struct(source.isNull().alias("is_null"), source.alias("name")).alias("source"),
         )
     )
-    sources, (most_rows,) = materialize_and_measure(_targets(units, mixture), F.max("rows"))
+    sources = materialize(_targets(units, mixture))
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     units = lookup(units, sources, "source").select(
         "rank", "id", "row_hash", "size", (rate % 1).alias("chance")
     )
-    drawn = lookup(_draw(units, sources, most_rows or 0, mixture), sources, "rank")
+    drawn = lookup(_draw(units, sources, mixture), sources, "rank")
     copies = (F.floor(rate) + F.col("chance")).cast("int")
     return drawn.select(
         F.col("id").alias(id_column),
@@ -145,14 +147,16 @@ def _targets(units: DataFrame, mixture: Mixture) -> DataFrame:
     return filled.select("source", "rank", "rows", "source_size", target.alias("target"))
 
 
-def _draw(units: DataFrame, sources: DataFrame, most_rows: int, mixture: Mixture) -> DataFrame:
+def _draw(units: DataFrame, sources: DataFrame, mixture: Mixture) -> DataFrame:
     """The units with each `chance` turned into 0 or 1.
 
     A large source is dealt into blocks, whose flights each leave a few units undecided. Those meet
     in fewer blocks, level by level, until one block per source can finish and land.
     """
-    decided, block_rows = units.limit(0), max(mixture.block_rows, 2 * _LEFT_PER_BLOCK)
-    rows_per_block = block_rows
+    most_rows = sources.agg(F.max("rows")).first()[0] or 0
+    # The size follows the data and not the cluster, so that the draw is the same on any cluster.
+    block_rows = max(min(most_rows // _LEAST_BLOCKS, mixture.block_rows), 4 * _LEFT_PER_BLOCK)
+    decided, rows_per_block = units.limit(0), block_rows
     while rows_per_block < most_rows:
         blocks = F.ceil(F.col("rows") / rows_per_block)
         block = random_below(blocks, mixture.seed + rows_per_block, "id", "row_hash")
