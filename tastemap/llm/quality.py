@@ -21,6 +21,7 @@ from tastemap.llm.text_statistics import STATISTIC_COUNT, text_statistics
 from tastemap.llm.texts import in_small_batches
 from tastemap.operators.groups import lookup
 from tastemap.scratch import materialize, materialize_and_measure
+from tastemap.sizing import shuffle_partitions
 
 _FOLDS = 4
 _PENALTIES = (0.01, 0.1, 1.0, 10.0)
@@ -40,7 +41,9 @@ class FourierFeatures:
     frequencies: np.ndarray
 
     @classmethod
-    def draw(cls, centre: np.ndarray, spread: np.ndarray, size: int, seed: int) -> "FourierFeatures":
+    def draw(
+        cls, centre: np.ndarray, spread: np.ndarray, size: int, seed: int
+    ) -> "FourierFeatures":
         """The bandwidth is the root mean square distance between two standardised rows."""
         scale = np.maximum(spread, _LEAST_SPREAD) * math.sqrt(2 * len(centre))
         normal = np.random.default_rng(seed).standard_normal((len(centre), size // 2))
@@ -126,7 +129,9 @@ def fit_quality_model(
     if not count:
         return QualityModel(features, np.zeros(features.size), np.zeros(1), np.full(1, 0.5))
 
-    examples = examples.coalesce(math.ceil(count / _ROWS_PER_TASK))
+    # Every task sends a whole set of sums, so there are no more tasks than a shuffle has.
+    tasks = min(math.ceil(count / _ROWS_PER_TASK), shuffle_partitions(examples.sparkSession))
+    examples = examples.coalesce(tasks)
     sums = _normal_equations(examples, features)
     penalty = min(_PENALTIES, key=lambda tried: _out_of_fold_error(sums, tried))
     histogram = _score_histogram(examples, features, _out_of_fold_weights(sums, penalty))
