@@ -6,6 +6,7 @@ compared again, so a huge group of near copies takes linear work. Only the membe
 then compared with the whole group, tile by tile, so that no link is lost.
 """
 
+import math
 from collections.abc import Callable
 
 import numpy as np
@@ -15,7 +16,10 @@ from pyspark.sql import functions as F
 
 from tastemap.functions.draws import random_below, random_bits
 from tastemap.operators.groups import forget_partitioning, lookup
-from tastemap.scratch import materialize
+from tastemap.scratch import materialize, materialize_and_measure
+from tastemap.sizing import task_share
+
+_LIGHTEST_BLOCK = 128
 
 # Given the rows of a block, a test of which of some rows match one row, all by position.
 Matcher = Callable[[pa.Table], Callable[[int, np.ndarray], np.ndarray]]
@@ -25,9 +29,14 @@ def link_within_groups(members: DataFrame, matcher: Matcher, block_weight: int)
     """Links `(id, root)` that connect the same ids as all matching pairs within groups would.
 
     `members` has the non-null long columns `group`, `id` and `weight`, and whatever the matcher
-    reads. A block holds members of about `block_weight` in all, and a tile holds two blocks.
+    reads. A block holds members of up to about `block_weight` in all, and a tile holds two blocks.
+    Blocks are smaller while there are too few of them to occupy all tasks.
     """
-    members = materialize(members)
+    spark = members.sparkSession
+    members, (total,) = materialize_and_measure(members, F.coalesce(F.sum("weight"), F.lit(0)))
+    first_weight = task_share(spark, total, _LIGHTEST_BLOCK, block_weight)
+    # Tiles pair blocks, so the root of the number of tasks is enough blocks for them.
+    tile_weight = min(math.isqrt(first_weight * max(total, first_weight)), block_weight)
 
     def connect(rows: DataFrame, *tile: str) -> DataFrame:
         return (
@@ -37,7 +46,7 @@ def link_within_groups(members: DataFrame, matcher: Matcher, block_weight: int)
         )
 
     groups = members.groupBy("group").agg(
-        F.ceil(F.sum("weight") / block_weight).alias("blocks"),
+        F.ceil(F.sum("weight") / first_weight).alias("blocks"),
         F.min_by("id", random_bits(0, "id")).alias("pivot"),
     )
     split_groups = materialize(groups.where(F.col("blocks") > 1))
@@ -46,7 +55,7 @@ def link_within_groups(members: DataFrame, matcher: Matcher, block_weight: int)
     labels = lookup(roots, split_groups, "group").distinct()
     if split_groups.isEmpty() or labels.where(F.col("root") != F.col("pivot")).isEmpty():
         return roots.select("id", "root")
-    tiles = _in_tiles(lookup(members, materialize(labels), ["group", "id"]), block_weight)
+    tiles = _in_tiles(lookup(members, materialize(labels), ["group", "id"]), tile_weight)
     return roots.union(connect(tiles, "low", "high")).select("id", "root").distinct()
 
 
@@ -64,10 +73,13 @@ def _in_tiles(labelled: DataFrame, block_weight: int) -> DataFrame:
     Strays are not connected to the pivot. Their blocks are numbered before those of the others.
     """
     is_stray = F.col("root") != F.col("pivot")
-    needed = F.ceil(F.sum("weight") / block_weight).alias("stray_blocks")
-    rows = lookup(labelled, labelled.where(is_stray).groupBy("group").agg(needed), "group")
+    counts = labelled.groupBy("group").agg(
+        F.ceil(F.sum(F.when(is_stray, F.col("weight"))) / block_weight).alias("stray_blocks"),
+        F.ceil(F.sum(F.when(~is_stray, F.col("weight"))) / block_weight).alias("other_blocks"),
+    )
+    strays, others = F.col("stray_blocks"), F.col("other_blocks")
+    rows = lookup(labelled, counts.where(strays > 0), "group")
 
-    strays, others = F.col("stray_blocks"), F.col("blocks")
     own = F.when(is_stray, random_below(strays, 1, "id"))
     own = own.otherwise(strays + random_below(others, 1, "id"))
     partners = _up_to(F.when(is_stray, strays + others).otherwise(strays))
