@@ -75,6 +75,16 @@ def materialize_and_measure(rows: DataFrame, *aggregates: Column) -> tuple[DataF
     return stored, stored.agg(*aggregates).first()
 
 
+def materialize_narrow(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, in two files per core, for a table far smaller than the job's input.
+
+    The shuffles are sized for that input, and would leave a tiny file for each of their tasks.
+    """
+    if rows in _table_paths:
+        return rows
+    return materialize(rows.coalesce(2 * rows.sparkSession.sparkContext.defaultParallelism))
+
+
 def release(stored: DataFrame) -> None:
     """Remove a scratch table that nothing will read again. Any other table is left alone."""
     if path := _table_paths.pop(stored, None):
