@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tastemap.functions.draws import random_bits
 from tastemap.operators.groups import forget_partitioning, lookup
-from tastemap.scratch import materialize
+from tastemap.scratch import materialize_narrow
 
 LINKS_PER_TASK = 500_000
 
@@ -36,19 +36,21 @@ def merge_roots(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.nd
 
 
 def _components(links: DataFrame, links_per_task: int, level: int) -> DataFrame:
-    links = materialize(links.where(F.col("a") != F.col("b")))
+    links = materialize_narrow(links.where(F.col("a") != F.col("b")))
     if links.count() <= links_per_task:
-        return materialize(links.coalesce(1).mapInArrow(_union_find, "id long, component_id long"))
+        solved = links.coalesce(1).mapInArrow(_union_find, "id long, component_id long")
+        return materialize_narrow(solved)
 
-    moves = materialize(_moves(links, level))
+    moves = materialize_narrow(_moves(links, level))
     moved = lookup(lookup(links, moves.toDF("a", "to_a"), "a"), moves.toDF("b", "to_b"), "b")
     contracted = moved.select(F.least("to_a", "to_b"), F.greatest("to_a", "to_b")).toDF("a", "b")
     inner = _components(forget_partitioning(contracted).distinct(), links_per_task, level + 1)
 
     labelled = lookup(moves, inner.toDF("target", "label"), "target", "left")
-    labelled = materialize(labelled.select("id", F.coalesce("label", "target").alias("label")))
+    label = F.coalesce("label", "target").alias("label")
+    labelled = materialize_narrow(labelled.select("id", label))
     smallest = labelled.groupBy("label").agg(F.min("id").alias("component_id"))
-    return materialize(lookup(labelled, smallest, "label").select("id", "component_id"))
+    return materialize_narrow(lookup(labelled, smallest, "label").select("id", "component_id"))
 
 
 def _moves(links: DataFrame, level: int) -> DataFrame:

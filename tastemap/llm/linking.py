@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from tastemap.functions.draws import random_below, random_bits
 from tastemap.operators.groups import forget_partitioning, lookup
-from tastemap.scratch import materialize, materialize_and_measure
-from tastemap.sizing import task_share
+from tastemap.scratch import materialize_and_measure, materialize_narrow
+from tastemap.sizing import shuffle_partitions, task_share
 
 _LIGHTEST_BLOCK = 128
 
@@ -35,8 +35,11 @@ def link_within_groups(members: DataFrame, matcher: Matcher, block_weight: int)
     spark = members.sparkSession
     members, (total,) = materialize_and_measure(members, F.coalesce(F.sum("weight"), F.lit(0)))
     first_weight = task_share(spark, total, _LIGHTEST_BLOCK, block_weight)
-    # Tiles pair blocks, so the root of the number of tasks is enough blocks for them.
-    tile_weight = min(math.isqrt(first_weight * max(total, first_weight)), block_weight)
+
+    def tile_blocks(weight: Column) -> Column:
+        """Tiles pair blocks, so the root of the number of tasks is enough to occupy them all."""
+        enough = F.least(weight / first_weight, F.lit(math.isqrt(shuffle_partitions(spark))))
+        return F.ceil(F.greatest(enough, weight / block_weight))
 
     def connect(rows: DataFrame, *tile: str) -> DataFrame:
         return (
@@ -49,13 +52,13 @@ def link_within_groups(members: DataFrame, matcher: Matcher, block_weight: int)
         F.ceil(F.sum("weight") / first_weight).alias("blocks"),
         F.min_by("id", random_bits(0, "id")).alias("pivot"),
     )
-    split_groups = materialize(groups.where(F.col("blocks") > 1))
-    roots = materialize(connect(_in_blocks(members, split_groups), "block"))
+    split_groups = materialize_narrow(groups.where(F.col("blocks") > 1))
+    roots = materialize_narrow(connect(_in_blocks(members, split_groups), "block"))
 
     labels = lookup(roots, split_groups, "group").distinct()
     if split_groups.isEmpty() or labels.where(F.col("root") != F.col("pivot")).isEmpty():
         return roots.select("id", "root")
-    tiles = _in_tiles(lookup(members, materialize(labels), ["group", "id"]), tile_weight)
+    tiles = _in_tiles(lookup(members, materialize_narrow(labels), ["group", "id"]), tile_blocks)
     return roots.union(connect(tiles, "low", "high")).select("id", "root").distinct()
 
 
@@ -67,15 +70,15 @@ def _in_blocks(members: DataFrame, split_groups: DataFrame) -> DataFrame:
     )
 
 
-def _in_tiles(labelled: DataFrame, block_weight: int) -> DataFrame:
+def _in_tiles(labelled: DataFrame, blocks_for: Callable[[Column], Column]) -> DataFrame:
     """Copy members to tiles `(low, high)` that pair each block of strays with every block.
 
     Strays are not connected to the pivot. Their blocks are numbered before those of the others.
     """
     is_stray = F.col("root") != F.col("pivot")
     counts = labelled.groupBy("group").agg(
-        F.ceil(F.sum(F.when(is_stray, F.col("weight"))) / block_weight).alias("stray_blocks"),
-        F.ceil(F.sum(F.when(~is_stray, F.col("weight"))) / block_weight).alias("other_blocks"),
+        blocks_for(F.sum(F.when(is_stray, F.col("weight")))).alias("stray_blocks"),
+        blocks_for(F.sum(F.when(~is_stray, F.col("weight")))).alias("other_blocks"),
     )
     strays, others = F.col("stray_blocks"), F.col("other_blocks")
     rows = lookup(labelled, counts.where(strays > 0), "group")

@@ -34,7 +34,7 @@ from tastemap.llm.linking import link_within_groups
 from tastemap.llm.set_sketch import REGISTERS, Banding, Comparison, sketch
 from tastemap.llm.texts import keyed_texts
 from tastemap.operators.groups import forget_partitioning, lookup
-from tastemap.scratch import materialize
+from tastemap.scratch import materialize, materialize_narrow
 
 # In a block of full sets, a document counts as one row more for every so many shingles.
 _SHINGLES_PER_ROW = 500
@@ -104,7 +104,7 @@ def near_duplicate_components(
         )
     )
     linkable = sketches.where(F.col("id").isNotNull() & (F.col("size") > 0))
-    distinct = materialize(
+    distinct = materialize_narrow(
         linkable.groupBy("digest", "size", "registers").agg(
             F.min("id").alias("id"), F.count("*").alias("copies")
         )
@@ -134,7 +134,7 @@ def drop_near_duplicates(
     key, kept = unused_name(documents, "verdict_id"), unused_name(documents, "verdict")
     components = near_duplicate_components(documents, similarity, id_column, text_column)
     verdicts = components.groupBy(F.col(id_column).alias(key), F.col("kept").alias(kept)).count()
-    verdicts = materialize(verdicts.where(~F.col(kept) | (F.col("count") > 1)).drop("count"))
+    verdicts = materialize_narrow(verdicts.where(~F.col(kept) | (F.col("count") > 1)).drop("count"))
 
     identifier = F.col(id_column).cast("long")
     suspects, untouched = sift(documents, identifier, verdicts.select(key))
@@ -174,7 +174,7 @@ def _neighbourhoods(sketches: DataFrame, banding: Banding) -> DataFrame:
     buckets = sketches.withColumn("band", F.explode(F.lit(list(range(banding.count))))).select(
         "id", F.xxhash64("band", band).alias("bucket")
     )
-    shared = materialize(
+    shared = materialize_narrow(
         buckets.groupBy("bucket")
         .agg(F.min("id").alias("group"), F.count("*").alias("members"))
         .where(F.col("members") > 1)
@@ -206,10 +206,10 @@ def _plausible_clusters(sketches: DataFrame, similarity: Similarity, block_rows:
 
     banding = Banding.for_threshold(similarity.threshold, similarity.miss_chance)
     payloads = sketches.select("id", "size", "registers", F.lit(1).alias("weight"))
-    members = materialize(payloads.join(_neighbourhoods(sketches, banding), "id"))
+    members = materialize_narrow(payloads.join(_neighbourhoods(sketches, banding), "id"))
     clusters = connected_components(link_within_groups(members, matcher, block_rows))
     sizes = members.groupBy("id").agg(F.max("size").alias("size"))
-    return materialize(clusters.toDF("id", "group").join(sizes, "id"))
+    return materialize_narrow(clusters.toDF("id", "group").join(sizes, "id"))
 
 
 def _confirmed_links(

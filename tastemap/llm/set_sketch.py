@@ -83,10 +83,19 @@ class Comparison:
         return best
 
     def may_reach(self, threshold: float, miss_chance: float) -> np.ndarray:
-        """A likelihood-ratio test, which rejects a pair at the threshold with under that chance."""
-        estimate = self.similarity()
-        ratio = self.log_likelihood(threshold) - self.log_likelihood(estimate)
-        return (estimate >= threshold) | (ratio >= math.log(miss_chance))
+        """A likelihood-ratio test, which rejects a pair at the threshold with under that chance.
+
+        It is spared the pairs with so few equal registers that, by Hoeffding's inequality, they
+        reach the threshold with under the square of that chance.
+        """
+        fewest_equal = REGISTERS * threshold - math.sqrt(-REGISTERS * math.log(miss_chance))
+        passes = REGISTERS - self.higher - self.lower >= fewest_equal
+        if passes.any():
+            close = Comparison(self.higher[passes], self.lower[passes], self.share[passes])
+            estimate = close.similarity()
+            ratio = close.log_likelihood(threshold) - close.log_likelihood(estimate)
+            passes[passes] = (estimate >= threshold) | (ratio >= math.log(miss_chance))
+        return passes
 
 
 @dataclass(frozen=True)
