@@ -98,7 +98,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place, length and checksum, as read back from compressed token shards."""
     path = scratch_path(spark, "tokens")
-    encoder = Encoder(tokenizer_file("word_bpe_49k.json"), END_ID)
+    encoder = Encoder(tokenizer_file("word_bpe_49k.json"), END_ID, remembered_words=1 << 20)
     write_token_shards(load_table(spark, data_dir, "documents"), encoder, path)
     return read_token_shards(spark, path).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 

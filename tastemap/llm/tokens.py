@@ -15,7 +15,6 @@ from tastemap.llm.arrays import binary_array, byte_view, offsets_of, ranges
 
 TEXT_BYTES_PER_CALL = 6 << 20
 
-_REMEMBERED_WORDS = 1 << 20
 _WORDS_PER_CALL = 128
 _PLAIN = r"^ \pL+$"
 # How byte-level and SentencePiece vocabularies spell the space before a word.
@@ -34,13 +33,20 @@ class Encoder:
 
     The encoder carries the tokenizer's definition, so executors need no copy of the file. Most
     tokenizers treat each word on its own. For those it encodes every distinct word once and
-    remembers a bounded number of them, which gives the same ids several times faster.
+    keeps up to `remembered_words` of them, at about 100 bytes each, which gives the same ids
+    several times faster.
 
     With `special_tokens_as_text`, the spelling of a special token in a text is ordinary text.
     """
 
-    def __init__(self, path: str, end_id: int, special_tokens_as_text: bool = False):
-        self.end_id = end_id
+    def __init__(
+        self,
+        path: str,
+        end_id: int,
+        special_tokens_as_text: bool = False,
+        remembered_words: int = 1 << 18,
+    ):
+        self.end_id, self._most_words = end_id, remembered_words
         self._definition = Path(path).read_text(encoding="utf-8")
         self._special_tokens_as_text = special_tokens_as_text
         self._tokenizer: Tokenizer | None = None
@@ -104,7 +110,7 @@ class Encoder:
         )
         ids = np.concatenate([self._ids, *more_ids])
         offsets = np.append(self._offsets, len(self._ids) + np.concatenate(lengths).cumsum())
-        if len(offsets) <= _REMEMBERED_WORDS and len(ids) <= 8 * _REMEMBERED_WORDS:
+        if len(offsets) <= self._most_words and len(ids) <= 8 * self._most_words:
             self._words = pa.concat_arrays([self._words, plain, others])
             self._ids, self._offsets = ids, offsets
         return ids, offsets[entries], offsets[entries + 1] - offsets[entries]
