@@ -54,8 +54,8 @@ def read_page_captures(spark: SparkSession, path: str) -> DataFrame:
     page_id = F.col("headers")[_PAGE_ID_HEADER.lower()].cast("long").alias("page_id")
 
     def of_type(record_type: str, *columns: str) -> DataFrame:
-        records = read_warc(spark, path, ["record_type", "headers", *columns])
-        return records.where(F.col("record_type") == record_type)
+        wanted = F.col("record_type") == record_type
+        return read_warc(spark, path, ["record_type", "headers", *columns], where=wanted)
 
     responses = materialize(
         of_type("response", "record_id", "payload").select(

@@ -3,6 +3,9 @@
 Predicates on any column but `payload` and `headers` are pushed into the scan and decided on the
 headers. The block of a record that fails them is skipped, as is every block if `payload` is not
 among the columns asked for.
+
+Prefer `read_warc` to `spark.read.format("warc")`. Spark 4.1 keeps the filters that it last pushed
+into a Python source, so a table loaded directly returns wrong rows when it is filtered in two ways.
 """
 
 import gzip
@@ -16,7 +19,8 @@ from itertools import chain
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession, datasource
+from pyspark.sql import Column, DataFrame, SparkSession, datasource
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, LongType, MapType, StringType, StructField, StructType
 
@@ -76,20 +80,26 @@ def register(spark: SparkSession) -> None:
 
 
 def read_warc(
-    spark: SparkSession, path: str, columns: Sequence[str] | None = None, skip_damaged: bool = False
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[str] | None = None,
+    where: Column | str = "true",
+    skip_damaged: bool = False,
 ) -> DataFrame:
     """The records of an archive, or of all `.warc` and `.warc.gz` files below a folder.
 
     `headers` holds all headers by lower-case name, and a header that is absent gives null. Damage
     is an error, unless `skip_damaged` asks to keep the records before it and go to the next file.
 
-    Spark remembers the filters that it last pushed into a Python source. Call this anew for each
-    query, and do not use one result both with and without a filter.
+    The condition `where` is pushed into the scan. Later filters are not, which makes the result
+    safe to use in any number of queries.
     """
     register(spark)
     schema = StructType([SCHEMA[name] for name in columns or SCHEMA.names])
     options = {"tasks": spark.sparkContext.defaultParallelism, "skipDamaged": skip_damaged}
-    return spark.read.format(WarcDataSource.name()).schema(schema).options(**options).load(path)
+    records = spark.read.format(WarcDataSource.name()).schema(schema).options(**options).load(path)
+    # The second condition always holds, but the optimizer moves no filter past it.
+    return records.where(where).where(F.spark_partition_id() >= 0)
 
 
 def write_warc(records: DataFrame, path: str, **options: int) -> None:
