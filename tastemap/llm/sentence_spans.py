@@ -9,7 +9,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemap.llm.arrays import Words, eight_byte_windows, text_slices
+from tastemap.llm.arrays import Words, eight_byte_windows, offsets_of, ranges, text_slices
 from tastemap.llm.edits import apply_edits
 from tastemap.llm.joins import row_key, sift
 from tastemap.llm.texts import keyed_texts
@@ -21,7 +21,7 @@ _STOPS = np.frombuffer(b".!?", np.uint8)
 _CLOSERS = np.frombuffer(b"\"')]", np.uint8)
 # Stops of scripts that need no space after them: ideographic, full-width and Devanagari.
 _WIDE_STOPS = [int.from_bytes(mark.encode(), "little") for mark in "。！？।"]
-_WORDS_PER_CLAUSE = 6
+_LONGEST_CLAUSE = 8
 _LAST_PLACE = 2**63 - 1
 
 
@@ -30,8 +30,9 @@ class SpanRule:
     """What is compared: from each sentence on, the shortest run of `sentences` and `words`.
 
     The least number of words keeps a few short sentences from matching by chance. A sentence ends
-    at a stop or at the end of a line. One of over `longest_sentence` words is divided after words
-    picked by their hash, so that text without punctuation still lines up wherever it is copied.
+    at a stop or at the end of a line. One of over `longest_sentence` words is divided into clauses
+    of up to eight, after words picked by their hash. Text without punctuation thus lines up
+    wherever it is copied: with the defaults, two copies of 50 such words always share a span.
     """
 
     sentences: int = 3
@@ -148,5 +149,18 @@ def _sentence_bounds(
     closes = np.isin(np.where(np.isin(last, _CLOSERS), before, last), _STOPS) | words.ends_line()
     closes[wide_stops] = True
     lengths = np.diff(np.flatnonzero(closes), prepend=-1)
-    closes |= np.repeat(lengths > longest, lengths) & (hashes % _WORDS_PER_CLAUSE == 0)
+    closes[_clause_ends(hashes, lengths, longest)] = True
     return np.append(0, np.flatnonzero(closes) + 1)
+
+
+def _clause_ends(hashes: np.ndarray, lengths: np.ndarray, longest: int) -> np.ndarray:
+    """In overlong sentences, the word of least hash in each window (Schleimer et al., 2003).
+
+    Every window holds an end, however few distinct words the sentence has.
+    """
+    is_long = lengths > max(longest, _LONGEST_CLAUSE)
+    windows = ranges(offsets_of(lengths)[:-1][is_long], lengths[is_long] - _LONGEST_CLAUSE + 1)
+    least = windows
+    for step in range(1, _LONGEST_CLAUSE):
+        least = np.where(hashes[windows + step] < hashes[least], windows + step, least)
+    return least

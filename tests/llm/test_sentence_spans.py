@@ -51,6 +51,17 @@ def test_passages_are_found_within_sentences_and_without_punctuation(spark):
     assert cleaned[5] == "前言。结束。"
 
 
+def test_fifty_words_without_punctuation_are_found_however_few_of_them_differ(spark):
+    draw, rows = random.Random(1), []
+    for number, distinct in enumerate([1, 2, 3, 5, 50] * 40):
+        passage = draw.choices(invented_words(distinct, number), k=50)
+        for doc_id in (number, 1000 + number):
+            before, after = (invented_words(draw.randint(0, 9), draw.random()) for _ in range(2))
+            rows.append((doc_id, " ".join(before + passage + after)))
+    copies = remove_repeated_spans(documents(spark, rows)).where("doc_id >= 1000")
+    assert_rows(copies.select(F.col("n_repeated_spans") > 0), [(True,)] * 200)
+
+
 def test_odd_rows_and_clashing_columns(spark):
     text = prose(40, 3)
     rows = [*enumerate(ODD_TEXTS * 2), (20, text), (20, text), (21, "Short.")]
