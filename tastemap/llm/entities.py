@@ -33,6 +33,10 @@ _FORMATS = regex.compile(
     """,
     regex.VERBOSE,
 )
+# Scripts whose words run straight into an address or a number, with no space between them.
+_UNSPACED = regex.compile(
+    r"[\p{Han}\p{Hiragana}\p{Katakana}ー\p{Hangul}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+)
 
 _NAME = r"\p{Lu}\p{Ll}+(?:\p{Lu}\p{Ll}+)?"
 _TITLE = "|".join(TITLES)
@@ -82,7 +86,21 @@ def iban_remainder(iban: str) -> int:
     return int("".join(str(int(character, 36)) for character in iban[4:] + iban[:4])) % 97
 
 
-def _formatted(text: str) -> Iterator[Mention]:
+def _formatted(text: str) -> list[Mention]:
+    """Addresses, numbers and secrets. A letter of an unspaced script ends them as a line end does.
+
+    Such letters are part of an e-mail address only if there is no address without them.
+    """
+    parted, hidden = (text, 0) if text.isascii() else _UNSPACED.subn("\n", text)
+    mentions = list(_matches(parted))
+    if hidden and "@" in text:
+        claimed = {text.index("@", found.start) for found in mentions if found.kind == "email"}
+        addresses = (found for found in _matches(text) if found.kind == "email")
+        mentions += [found for found in addresses if text.index("@", found.start) not in claimed]
+    return mentions
+
+
+def _matches(text: str) -> Iterator[Mention]:
     for match in _FORMATS.finditer(text):
         kind, written = next(group for group in match.groupdict().items() if group[1])
         if value := _canonical(kind, written):

@@ -1,5 +1,6 @@
 """What is known about personal names and letters, by script."""
 
+import unicodedata
 from dataclasses import dataclass
 
 
@@ -81,6 +82,24 @@ def script_of(letter: str) -> Script:
     return CYRILLIC if "Ѐ" <= letter <= "ԯ" else LATIN
 
 
+def letters_like(letter: str) -> str:
+    """The letters that can stand in for a lower-case or caseless one, all of its own script.
+
+    In the three scripts above, these are the vowels or the consonants. In any other, they are the
+    script's letters of the same category among the surrounding 128 code points.
+    """
+
+    def traits(character: str) -> tuple[str, str]:
+        return unicodedata.name(character, "").partition(" ")[0], unicodedata.category(character)
+
+    own = traits(letter)
+    if script := {"LATIN": LATIN, "CYRILLIC": CYRILLIC, "GREEK": GREEK}.get(own[0]):
+        unaccented = unicodedata.normalize("NFD", letter)[0]
+        return script.vowels if unaccented in script.vowels else script.consonants
+    first = ord(letter) // 128 * 128
+    return "".join(other for other in map(chr, range(first, first + 128)) if traits(other) == own)
+
+
 def family_form(name: str, feminine: bool) -> str:
     """A lower-case family name as a woman or as a man bears it."""
     for forms in FEMININE_ENDINGS.items():

@@ -6,7 +6,7 @@ import string
 from ipaddress import IPv6Address
 
 from tastemap.llm.entities import iban_remainder, luhn_remainder
-from tastemap.llm.names import NAME_KINDS, family_form, script_of
+from tastemap.llm.names import NAME_KINDS, family_form, letters_like, script_of
 
 # Names come from the lists of common names in the first attempts, and are invented after that.
 _LISTED_ATTEMPTS = 3
@@ -37,6 +37,13 @@ def propose(secret: bytes, kind: str, value: str, attempt: int) -> str:
         case "iban":
             country, account = value[:2], _scrambled(value[4:], rng)
             return f"{country}{98 - iban_remainder(f'{country}00{account}'):02}{account}"
+        case "phone":
+            # Neither an area code nor an exchange begins with 0 or 1.
+            parts = (value[1:3], value[4:] + "0" * extra)
+            return "".join(f"{rng.randint(2, 9)}{_scrambled(part, rng)}" for part in parts)
+        case "ssn":
+            # No part of a valid number is all zeros, and the area 666 is never given out.
+            return f"{rng.randint(1, 665):03}{rng.randint(1, 99):02}{rng.randint(1, 9999):04}"
         case "secret" if set(value) <= set(string.hexdigits.lower()):
             return _hexadecimal(value, rng)
         case _ if kind in NAME_KINDS:
@@ -56,6 +63,9 @@ def render(kind: str, written: str, surrogate: str) -> str:
         return surrogate
     if written.isupper():
         return surrogate.upper()
+    if kind == "email":
+        pairs = zip(written.ljust(len(surrogate)), surrogate)
+        return "".join(new.upper() if old.isupper() else new for old, new in pairs)
     return surrogate.capitalize() if written[0].isupper() else surrogate
 
 
@@ -71,9 +81,7 @@ def _scrambled(text: str, rng: random.Random) -> str:
             return chr(ord(character) - int(character) + rng.randrange(10))
         if not character.isalpha():
             return character
-        script = script_of(character)
-        is_vowel = character.lower() in script.vowels
-        letter = rng.choice(script.vowels if is_vowel else script.consonants)
+        letter = rng.choice(letters_like(character.lower()[0]))
         return letter.upper() if character.isupper() else letter
 
     return "".join(map(other, text))

@@ -23,6 +23,12 @@ SECRET = b"made up"
         ("...bo@example.org", "email", r"\.\.\.[a-z]{2}@[a-z]{7}\.org"),
         ("202 555 0143", "phone", r"\d{3} \d{3} \d{4}"),
         ("иван@пример.рф", "email", r"[а-я]{4}@[а-я]{6}\.рф"),
+        ("Kim.Lee@Example.org", "email", r"[A-Z][a-z]{2}\.[A-Z][a-z]{2}@[A-Z][a-z]{6}\.org"),
+        ("用户@例子.测试", "email", r"[一-鿿]{2}@[一-鿿]{2}\.测试"),
+        ("უცნობი@example.org", "email", r"[ა-ჿ]{6}@[a-z]{7}\.org"),
+        ("请写信给" * 20 + "bo@example.org谢谢", "email", r"(请写信给){20}[a-z]{2}@[a-z]{7}\.org谢谢"),
+        ("電話は202-555-0143です", "phone", r"電話は\d{3}-\d{3}-\d{4}です"),
+        ("サーバー192.0.2.17へ", "ipv4", r"サーバー\d{3}\.\d\.\d\.\d\dへ"),
         ("+1 (202) 555-0143!!", "phone", r"\+1 \(\d{3}\) \d{3}-\d{4}!!"),
         ("+49 30 5550123", "phone", r"\+49 \d\d \d{7}"),
         ("at 192.0.2.17.", "ipv4", r"at \d{3}\.\d\.\d\.\d\d\."),
@@ -62,6 +68,10 @@ def test_surrogates_pass_the_checks_of_their_kind():
         account = propose(SECRET, "iban", "GB82WEST12345698765432", attempt)
         assert entities.iban_remainder(account) == 1
         assert ip_address(propose(SECRET, "ipv4", "192.0.2.200", attempt)).version == 4
+        phone = propose(SECRET, "phone", "2025550143", attempt)
+        assert re.fullmatch(r"[2-9]\d\d[2-9]\d+", phone) and len(phone) == 10 + attempt // 32
+        number = propose(SECRET, "ssn", "900123456", attempt)
+        assert re.fullmatch(r"(?!000|666|9)\d{3}(?!00)\d\d(?!0000)\d{4}", number)
 
 
 def test_mentions_of_one_entity_stay_together_and_names_keep_their_gender(spark):
