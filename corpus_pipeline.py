@@ -7,7 +7,7 @@ from tastemap.llm import queries
 from tastemap.llm.joins import unused_name
 from tastemap.llm.mixing import apply_mixture, plan_mixture
 from tastemap.llm.near_duplicates import Similarity, drop_near_duplicates
-from tastemap.llm.quality import describe_documents
+from tastemap.llm.quality import describe_labelled, fit_quality_model
 from tastemap.llm.surrogates import replace_personal_data
 from tastemap.scratch import scratch_path, scratch_scope
 from tastemap.sources.tables import load_table
@@ -15,7 +15,8 @@ from tastemap.sources.tables import load_table
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier, fitted on the folder's labels, scores below 0.5."""
-    return queries.trained_quality_model(spark, describe_documents(docs), sf_dir).keep_good(docs)
+    labels = queries.training_labels(spark, sf_dir)
+    return fit_quality_model(describe_labelled(docs, labels), labels).keep_good(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tastemap.functions.draws import DEFAULT_SEED, random_below
 from tastemap.llm.arrays import matrix_of
+from tastemap.llm.joins import sift
 from tastemap.llm.text_statistics import STATISTIC_COUNT, text_statistics
 from tastemap.llm.texts import in_small_batches
 from tastemap.operators.groups import lookup
@@ -100,6 +101,18 @@ def describe_documents(
     return materialize(in_small_batches(documents).select(id_column, statistics))
 
 
+def describe_labelled(
+    documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """The part of `describe_documents` that a fit on `labels` reads. No text is shuffled.
+
+    It holds every row with a label, and perhaps a few others, which the fit ignores.
+    """
+    key = F.col(id_column).cast("string")
+    labelled, _ = sift(documents, key, labels.select(key.alias("key")))
+    return describe_documents(labelled, id_column, text_column)
+
+
 def fit_quality_model(
     described: DataFrame,
     labels: DataFrame,

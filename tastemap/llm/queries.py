@@ -9,7 +9,7 @@ from tastemap.llm.near_duplicates import Similarity, near_duplicate_components
 from tastemap.llm.packing import cut_into_pieces, pack
 from tastemap.llm.page_archive import archive_pages, read_page_captures
 from tastemap.llm.pivot_search import PivotIndex, quantize
-from tastemap.llm.quality import QualityModel, describe_documents, fit_quality_model
+from tastemap.llm.quality import describe_documents, fit_quality_model
 from tastemap.llm.sentence_spans import remove_repeated_spans
 from tastemap.llm.surrogates import replace_personal_data
 from tastemap.llm.token_shards import read_token_shards, write_token_shards
@@ -33,9 +33,9 @@ def is_held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 3 == 1, F.lit(False))
 
 
-def trained_quality_model(spark: SparkSession, described: DataFrame, data_dir: str) -> QualityModel:
-    """The classifier, fitted on the folder's labels that are not held out."""
-    return fit_quality_model(described, load_table(spark, data_dir, "labels").where(~is_held_out()))
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's labels that are not held out."""
+    return load_table(spark, data_dir, "labels").where(~is_held_out())
 
 
 def packed_digests(documents: DataFrame) -> DataFrame:
@@ -71,7 +71,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being good, learnt from the labels that are not held out."""
     described = describe_documents(load_table(spark, data_dir, "documents"))
-    score = trained_quality_model(spark, described, data_dir).score("statistics")
+    score = fit_quality_model(described, training_labels(spark, data_dir)).score("statistics")
     scored = described.select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 

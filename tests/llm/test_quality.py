@@ -8,6 +8,7 @@ from tastemap.llm import queries
 from tastemap.llm.quality import (
     FourierFeatures,
     describe_documents,
+    describe_labelled,
     fit_quality_model,
     isotonic_curve,
 )
@@ -59,6 +60,15 @@ def test_a_model_from_odd_labels_keeps_prose_and_scores_every_text(spark):
     assert all(0 <= score <= 1 for score in scores.values()) and scores[0] == scores[1]
 
 
+def test_only_labelled_texts_are_described_for_a_fit(spark):
+    rows = [(n, prose(20, n)) for n in range(50)] + [(3, None), (None, "No id.")]
+    corpus = documents(spark, rows).withColumn("key", F.lit(0))
+    labels = table(spark, "doc_id int, quality int", [(3, 1), (3, 0), (7, 0), (99, 1)])
+    expected = rows_of(describe_documents(corpus).where("doc_id IN (3, 7)"))
+    assert len(expected) == 3
+    assert_rows(describe_labelled(corpus, labels), expected)
+
+
 @pytest.mark.parametrize(("labels", "score"), [([], 0.5), ([(1, 0)], 0.0)])
 def test_too_few_labels_give_a_constant_score(spark, labels, score):
     described = describe_documents(documents(spark, [(1, "One text."), (2, None)]))
