@@ -8,6 +8,7 @@ import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from pathlib import Path
 from threading import Lock
 from weakref import WeakKeyDictionary
@@ -57,6 +58,18 @@ def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFra
             _run_folder(spark).remove(path)
 
 
+def keeps_only_result[**P](compute: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a function of DataFrames store its narrow result, and remove its working tables."""
+
+    @wraps(compute)
+    def scoped(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        rows = next(value for value in (*args, *kwargs.values()) if isinstance(value, DataFrame))
+        with scratch_scope(rows.sparkSession) as keep:
+            return keep(materialize_narrow(compute(*args, **kwargs)))
+
+    return scoped
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and return them as a scan of a scratch table, unless they are one."""
     if rows in _table_paths:
