@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tastemap.functions.draws import random_bits
 from tastemap.operators.groups import forget_partitioning, lookup
-from tastemap.scratch import materialize_narrow
+from tastemap.scratch import keeps_only_result, materialize_narrow
 
 LINKS_PER_TASK = 500_000
 
@@ -35,6 +35,7 @@ def merge_roots(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.nd
     return roots
 
 
+@keeps_only_result
 def _components(links: DataFrame, links_per_task: int, level: int) -> DataFrame:
     links = materialize_narrow(links.where(F.col("a") != F.col("b")))
     if links.count() <= links_per_task:

@@ -9,17 +9,22 @@ from tastemap.operators.groups import lookup
 from tastemap.scratch import materialize
 
 
+def edit_lists(edits: DataFrame) -> DataFrame:
+    """Gather rows `(key, start, end, replacement)` into one ordered list for each key."""
+    in_order = F.sort_array(F.collect_set(F.struct("start", "end", "replacement")))
+    return edits.groupBy("key").agg(in_order.alias("edits"))
+
+
 def apply_edits(
-    documents: DataFrame, key: Column, edits: DataFrame, text_column: str, count_column: str
+    documents: DataFrame, key: Column, lists: DataFrame, text_column: str, count_column: str
 ) -> DataFrame:
     """Replace byte ranges of texts, and add the number of each text's edits as `count_column`.
 
-    `edits` has `(key, start, end, replacement)`, where `key` is the value of that expression for
-    the document. Ranges may overlap. Documents without edits pass through unshuffled.
+    `lists` are `edit_lists`, whose `key` is the value of that expression for the document. Ranges
+    may overlap. Documents without edits pass through unshuffled.
     """
     key_name, list_name = unused_name(documents, "edit_key"), unused_name(documents, "edit_list")
-    in_order = F.sort_array(F.collect_set(F.struct("start", "end", "replacement")))
-    lists = materialize(edits.groupBy("key").agg(in_order).toDF(key_name, list_name))
+    lists = materialize(lists).toDF(key_name, list_name)
 
     suspects, untouched = sift(documents, key, lists.select(key_name))
     edited = lookup(suspects.withColumn(key_name, key), lists, key_name, "left").withColumns(

@@ -20,7 +20,7 @@ from tastemap.llm.components import connected_components, merge_roots
 from tastemap.llm.joins import fingerprint
 from tastemap.operators.groups import forget_partitioning, lookup
 from tastemap.operators.ordered import scan_in_order
-from tastemap.scratch import materialize, materialize_and_measure
+from tastemap.scratch import keeps_only_result, materialize, materialize_and_measure
 
 # Further dimensions are compared as they are, after the rotated ones.
 _MOST_ROTATED = 1024
@@ -32,6 +32,7 @@ _DENSE_SHARE = 0.02
 _ROUNDING = 1e-9
 
 
+@keeps_only_result
 def embedding_components(
     embeddings: DataFrame,
     threshold: float,

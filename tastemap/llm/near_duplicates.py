@@ -34,7 +34,7 @@ from tastemap.llm.linking import link_within_groups
 from tastemap.llm.set_sketch import REGISTERS, Banding, Comparison, sketch
 from tastemap.llm.texts import keyed_texts
 from tastemap.operators.groups import forget_partitioning, lookup
-from tastemap.scratch import materialize, materialize_narrow
+from tastemap.scratch import keeps_only_result, materialize, materialize_narrow
 
 # In a block of full sets, a document counts as one row more for every so many shingles.
 _SHINGLES_PER_ROW = 500
@@ -80,6 +80,7 @@ class Similarity:
         return shingles[fresh[:-1]], run_sums(fresh, offsets)
 
 
+@keeps_only_result
 def near_duplicate_components(
     documents: DataFrame,
     similarity: Similarity = Similarity(),

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemap.llm.arrays import Words, eight_byte_windows, offsets_of, ranges, text_slices
-from tastemap.llm.edits import apply_edits
+from tastemap.llm.edits import apply_edits, edit_lists
 from tastemap.llm.joins import row_key, sift
 from tastemap.llm.texts import keyed_texts
 from tastemap.operators.groups import lookup
-from tastemap.scratch import materialize
+from tastemap.scratch import materialize, scratch_scope
 
 # Marks that end a sentence at the end of a word, and closing marks that may follow them.
 _STOPS = np.frombuffer(b".!?", np.uint8)
@@ -54,10 +54,11 @@ def remove_repeated_spans(
     rows that share an id remove nothing from each other. A null text stays null, a text shorter
     than a span is left alone, and a whole copy becomes empty.
     """
-    cuts = repeated_spans(documents, rule, id_column, text_column)
-    edits = cuts.withColumn("replacement", F.lit(""))
+    with scratch_scope(documents.sparkSession) as keep:
+        cuts = repeated_spans(documents, rule, id_column, text_column)
+        lists = keep(edit_lists(cuts.withColumn("replacement", F.lit(""))))
     key = row_key(id_column, text_column)
-    return apply_edits(documents, key, edits, text_column, "n_repeated_spans")
+    return apply_edits(documents, key, lists, text_column, "n_repeated_spans")
 
 
 def repeated_spans(

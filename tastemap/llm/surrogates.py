@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemap.llm.arrays import text_slices
-from tastemap.llm.edits import apply_edits
+from tastemap.llm.edits import apply_edits, edit_lists
 from tastemap.llm.entities import FORMAT_HINT, NAME_HINT, find_mentions
 from tastemap.llm.joins import row_key
 from tastemap.llm.surrogate_values import propose, render
 from tastemap.llm.texts import keyed_texts
 from tastemap.operators.groups import lookup
-from tastemap.scratch import materialize
+from tastemap.scratch import materialize, scratch_scope
 
 # The attempts that an entity makes in each pass, for as long as it has no surrogate.
 _PASSES = (range(1), range(1, 8), range(8, 32), range(32, 96), range(96, 256))
@@ -34,16 +34,19 @@ def replace_personal_data(
     `count_column`, which takes the place of a column of that name. An entity gets one surrogate
     wherever and however it is written, and no two entities share one. Texts without a mention, null
     and empty ones among them, stay as they are. Null and repeated ids make no difference.
+
+    The working tables that hold real values are removed before this returns.
     """
-    mentions = materialize(detect_mentions(documents, id_column, text_column))
-    assigned = lookup(mentions, assign_surrogates(mentions, secret), ["kind", "value"])
 
     def rendered(*columns: pa.Array) -> pa.Array:
         return pa.array(map(render, *(column.to_pylist() for column in columns)), pa.string())
 
-    replacement = F.arrow_udf(rendered, "string")("kind", "written", "surrogate")
-    edits = assigned.select("key", "start", "end", replacement.alias("replacement"))
-    return apply_edits(documents, row_key(id_column, text_column), edits, text_column, count_column)
+    with scratch_scope(documents.sparkSession) as keep:
+        mentions = materialize(detect_mentions(documents, id_column, text_column))
+        assigned = lookup(mentions, assign_surrogates(mentions, secret), ["kind", "value"])
+        replacement = F.arrow_udf(rendered, "string")("kind", "written", "surrogate")
+        lists = keep(edit_lists(assigned.withColumn("replacement", replacement)))
+    return apply_edits(documents, row_key(id_column, text_column), lists, text_column, count_column)
 
 
 def detect_mentions(
