@@ -10,8 +10,9 @@ import io
 import re
 import struct
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import cached_property
 from typing import BinaryIO
 from urllib.parse import quote
 
@@ -19,6 +20,7 @@ from urllib.parse import quote
 _MEMBER_START = b"\x1f\x8b\x08\x04\0\0\0\0\0\xff" + struct.pack("<H2sH", 12, b"sl", 8)
 _TWO_NUMBERS = "<II"
 _LONGEST_LINE = 1 << 24
+_BLANK_LINES = (b"\r\n", b"\n")
 _HEADER_READ_SIZE = 1024
 _NOT_IN_HEADER = re.compile(r"[\x00-\x1f\x7f]|^ | $")
 
@@ -29,21 +31,43 @@ class DamagedArchive(ValueError):
 
 @dataclass(frozen=True)
 class Record:
-    """The `headers`, by lower-case name, of a record whose block is next in `stream`."""
+    """The `headers`, by lower-case name, of a record whose block is next in `stream`.
+
+    The properties read as much of the block as they need. Use them before the next record.
+    """
 
     headers: dict[str, str]
     length: int
     stream: BinaryIO
 
+    @property
+    def http_status(self) -> int | None:
+        status = self._http_head and re.match(rb"HTTP/\S+ +(\d{3})\b", self._http_head[0])
+        return int(status[1]) if status else None
+
+    @cached_property
+    def http_headers(self) -> dict[str, str]:
+        return _parsed_headers(self._http_head[1:])
+
+    @cached_property
     def payload(self) -> bytes:
-        """The block without its HTTP headers, if it has any. Read it before the next record."""
-        block = self.stream.read(self.length)
-        if len(block) < self.length:
+        """The block without its HTTP headers, if it has any."""
+        size = self.length - sum(map(len, self._http_head))
+        if len(payload := self.stream.read(size)) < size:
             raise DamagedArchive("The last record is cut off.")
-        if not self.headers.get("content-type", "").startswith("application/http"):
-            return block
-        blank_line = re.search(rb"\r?\n\r?\n", block)
-        return block[blank_line.end() :] if blank_line else b""
+        return payload
+
+    @cached_property
+    def _http_head(self) -> list[bytes]:
+        """The lines of an HTTP message, up to and with the blank one that ends its headers."""
+        is_http = self.headers.get("content-type", "").startswith("application/http")
+        lines, left = [], self.length if is_http else 0
+        while left and not (len(lines) > 1 and lines[-1] in _BLANK_LINES):
+            if not (line := self.stream.readline(left)):
+                raise DamagedArchive("The last record is cut off.")
+            lines.append(line)
+            left -= len(line)
+        return lines
 
 
 def record_bytes(headers: Mapping[str, str | None], block: bytes) -> bytes:
@@ -107,20 +131,28 @@ class _Inflater(io.RawIOBase):
 
 
 def _next_record(stream: BinaryIO) -> Record | None:
-    while (line := stream.readline(_LONGEST_LINE)) in (b"\r\n", b"\n"):
+    while (line := stream.readline(_LONGEST_LINE)) in _BLANK_LINES:
         pass
     if not line:
         return None
     if not line.startswith(b"WARC/"):
         raise DamagedArchive(f"A record begins with {line[:20]!r}.")
+    headers = _parsed_headers(iter(lambda: stream.readline(_LONGEST_LINE), b""))
+    if not headers.get("content-length", "").isdecimal():
+        raise DamagedArchive("A record has no length.")
+    return Record(headers, int(headers["content-length"]), stream)
+
+
+def _parsed_headers(lines: Iterable[bytes]) -> dict[str, str]:
+    """The headers up to the first blank line, by lower-case name. Repeated ones are joined."""
     headers, name = {}, ""
-    while text := stream.readline(_LONGEST_LINE).rstrip(b"\r\n").decode(errors="replace"):
+    for line in lines:
+        if not (text := line.rstrip(b"\r\n").decode(errors="replace")):
+            break
         if name and text[0] in " \t":
             headers[name] += " " + text.strip(" \t")
         else:
             name, _, value = text.partition(":")
             name, value = name.lower(), value.strip(" \t")
             headers[name] = f"{headers[name]}, {value}" if name in headers else value
-    if not headers.get("content-length", "").isdecimal():
-        raise DamagedArchive("A record has no length.")
-    return Record(headers, int(headers["content-length"]), stream)
+    return headers

@@ -1,8 +1,8 @@
 """The `warc` format for `spark.read` and `DataFrame.write`, as a Python data source.
 
-Predicates on any column but `payload` and `headers` are pushed into the scan and decided on the
-headers. The block of a record that fails them is skipped, as is every block if `payload` is not
-among the columns asked for.
+Predicates on any column but `headers`, `payload` and `body` are pushed into the scan. They are
+decided on the record's own headers first, and on its HTTP headers after that. The rest of a record
+that fails them is skipped, as is every payload if no column that holds it is asked for.
 
 Prefer `read_warc` to `spark.read.format("warc")`. Spark 4.1 keeps the filters that it last pushed
 into a Python source, so a table loaded directly returns wrong rows when it is filtered in two ways.
@@ -15,6 +15,7 @@ import uuid
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import chain
 
 import pyarrow as pa
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, LongType, MapType, StringType, StructField, StructType
 
+from tastemap.llm.http_bodies import decoded_body
 from tastemap.llm.storage import locate
 from tastemap.llm.warc_records import (
     DamagedArchive,
@@ -49,10 +51,17 @@ SCHEMA = StructType(
         StructField("content_length", LongType()),
         StructField("file", StringType()),
         StructField("headers", MapType(StringType(), StringType())),
+        StructField("http_status", LongType()),
+        StructField("http_content_type", StringType()),
         StructField("payload", BinaryType()),
     ]
 )
 
+# Gives the value of a column for one record.
+_Row = Callable[[str], object]
+
+_HTTP_COLUMNS = ("http_status", "http_content_type")
+_CONTENT_COLUMNS = ("payload", "body")
 _COMPARISONS = {
     datasource.EqualTo: operator.eq,
     datasource.GreaterThan: operator.gt,
@@ -91,11 +100,14 @@ def read_warc(
     `headers` holds all headers by lower-case name, and a header that is absent gives null. Damage
     is an error, unless `skip_damaged` asks to keep the records before it and go to the next file.
 
-    The condition `where` is pushed into the scan. Later filters are not, which makes the result
-    safe to use in any number of queries.
+    Besides those of `SCHEMA`, `columns` may name any header, such as `WARC-IP-Address`, and `body`:
+    the payload with its HTTP chunking and compression undone, or null if that cannot be done.
+
+    The condition `where`, on those columns, is pushed into the scan. Later filters are not, which
+    makes the result safe to use in any number of queries.
     """
     register(spark)
-    schema = StructType([SCHEMA[name] for name in columns or SCHEMA.names])
+    schema = StructType([_field(name) for name in columns or SCHEMA.names])
     options = {"tasks": spark.sparkContext.defaultParallelism, "skipDamaged": skip_damaged}
     records = spark.read.format(WarcDataSource.name()).schema(schema).options(**options).load(path)
     # The second condition always holds, but the optimizer moves no filter past it.
@@ -134,9 +146,10 @@ class WarcReader(datasource.DataSourceReader):
         self._path, self._schema = options["path"], schema
         self._tasks = int(options.get("tasks", 1))
         self._skip_damaged = options.get("skipDamaged") == "true"
-        self._tests: list[Callable[[dict], bool | None]] = []
+        self._tests: list[Callable[[_Row], bool | None]] = []
 
     def pushFilters(self, filters: list[datasource.Filter]) -> Iterable[datasource.Filter]:
+        filters = sorted(filters, key=lambda condition: _column_of(condition) in _HTTP_COLUMNS)
         tests = [_test_of(condition) for condition in filters]
         self._tests += filter(None, tests)
         return [condition for condition, test in zip(filters, tests) if test is None]
@@ -160,7 +173,7 @@ class WarcReader(datasource.DataSourceReader):
     def read(self, partition: datasource.InputPartition) -> Iterator[pa.RecordBatch]:
         schema = to_arrow_schema(self._schema)
         rows = (row for path in partition.value for row in self._rows(path))
-        for batch in _runs(rows, lambda row: _ROW_BYTES + len(row["payload"]), _BATCH_BYTES):
+        for batch in _runs(rows, _row_bytes, _BATCH_BYTES):
             yield pa.RecordBatch.from_pylist(list(batch), schema)
 
     def _archives(self) -> list[fs.FileInfo]:
@@ -171,13 +184,12 @@ class WarcReader(datasource.DataSourceReader):
         return [info for info in below if info.is_file and info.path.endswith(_SUFFIXES)]
 
     def _rows(self, path: str) -> Iterator[dict]:
-        wants_payload = "payload" in self._schema.names
         try:
             with locate(self._path)[0].open_input_file(path) as file:
                 for record in read_records(io.BufferedReader(file, _OPEN_COST), file.size()):
-                    row = _header_values(record, path)
+                    row = partial(_value, record, path)
                     if all(test(row) for test in self._tests):
-                        yield row | {"payload": record.payload() if wants_payload else b""}
+                        yield {column: row(column) for column in self._schema.names}
         except (DamagedArchive, EOFError, gzip.BadGzipFile, zlib.error) as damage:
             if not self._skip_damaged:
                 raise DamagedArchive(f"{path}: {damage}") from damage
@@ -230,23 +242,48 @@ class WarcWriter(datasource.DataSourceArrowWriter):
         return gzip_member(record, self._level) if self._level else record
 
 
-def _header_values(record: Record, path: str) -> dict:
-    named = {column: record.headers.get(name.lower()) for column, name in HEADER_COLUMNS.items()}
-    return named | {"content_length": record.length, "file": path, "headers": record.headers}
+def _field(column: str) -> StructField:
+    if column == "body":
+        return StructField(column, BinaryType())
+    return StructField(column, StringType()) if "-" in column else SCHEMA[column]
+
+
+def _value(record: Record, path: str, column: str) -> object:
+    match column:
+        case "content_length":
+            return record.length
+        case "file":
+            return path
+        case "headers" | "http_status" | "payload":
+            return getattr(record, column)
+        case "http_content_type":
+            return record.http_headers.get("content-type")
+        case "body":
+            return decoded_body(record.payload, record.http_headers)
+    return record.headers.get(HEADER_COLUMNS.get(column, column).lower())
+
+
+def _row_bytes(row: dict) -> int:
+    return _ROW_BYTES + sum(len(row.get(column) or b"") for column in _CONTENT_COLUMNS)
+
+
+def _column_of(condition: datasource.Filter) -> str:
+    is_negated = isinstance(condition, datasource.Not)
+    return _column_of(condition.child) if is_negated else condition.attribute[0]
 
 
-def _test_of(condition: datasource.Filter) -> Callable[[dict], bool | None] | None:
+def _test_of(condition: datasource.Filter) -> Callable[[_Row], bool | None] | None:
     """A test of a row's header values, in SQL's three-valued logic; None if there is none."""
     if isinstance(condition, datasource.Not):
         inner = _test_of(condition.child)
         return inner and (lambda row: None if (result := inner(row)) is None else not result)
-    column = condition.attribute[0]
-    if column not in (*HEADER_COLUMNS, "content_length", "file"):
+    column = _column_of(condition)
+    if column in ("headers", *_CONTENT_COLUMNS):
         return None
     if isinstance(condition, datasource.IsNull | datasource.IsNotNull):
-        return lambda row: (row[column] is None) == isinstance(condition, datasource.IsNull)
+        return lambda row: (row(column) is None) == isinstance(condition, datasource.IsNull)
     if compare := _COMPARISONS.get(type(condition)):
-        return lambda row: None if row[column] is None else compare(row[column], condition.value)
+        return lambda row: None if row(column) is None else compare(row(column), condition.value)
     return None
 
 
