@@ -80,6 +80,17 @@ def eight_byte_windows(data: np.ndarray) -> np.ndarray:
     return np.ndarray(len(data), "<u8", padded, strides=(1,))
 
 
+def run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes from each start up to its end. No run may be empty."""
+    lengths = ends - starts
+    blocks = (lengths + 7) // 8
+    within = 8 * ranges(0, blocks)
+    remaining = (np.repeat(lengths, blocks) - within).astype(np.uint64)
+    content = eight_byte_windows(data)[np.repeat(starts, blocks) + within]
+    content <<= 64 - 8 * np.minimum(remaining, 8)
+    return np.add.reduceat(mix(mix(content) + remaining), offsets_of(blocks)[:-1])
+
+
 def matrix_of(vectors: pa.Array | pa.ChunkedArray, dtype: type = np.float64) -> np.ndarray:
     """Non-null vectors as the rows of a matrix. Shorter ones are padded with zeros."""
     vectors = _contiguous(vectors)
@@ -127,13 +138,7 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of all the bytes of each word."""
-        lengths = self.ends - self.starts
-        blocks = (lengths + 7) // 8
-        within = 8 * ranges(0, blocks)
-        remaining = (np.repeat(lengths, blocks) - within).astype(np.uint64)
-        content = eight_byte_windows(self.data)[np.repeat(self.starts, blocks) + within]
-        content <<= 64 - 8 * np.minimum(remaining, 8)
-        return np.add.reduceat(mix(mix(content) + remaining), offsets_of(blocks)[:-1])
+        return run_hashes(self.data, self.starts, self.ends)
 
     def ends_line(self) -> np.ndarray:
         """Whether each word is the last of its line or of its text."""

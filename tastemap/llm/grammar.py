@@ -36,10 +36,10 @@ class Grammar:
                 wanted = (places < count) & (places + self.lengths[symbols] > 0)
                 symbols, places = symbols[wanted], places[wanted]
             # A rule holds the place of its first id until its descendants overwrite it.
-            ids.put(places, symbols, mode="clip")
+            ids[np.maximum(places, 0) if is_partial else places] = symbols.astype(ids.dtype)
             inner = np.flatnonzero(symbols >= self.terminals)
-            left, right = self.rules.take(symbols[inner] - self.terminals, axis=0).T
-            places = places[inner]
+            left, right = self.rules.take(symbols.take(inner) - self.terminals, axis=0).T
+            places = places.take(inner)
             symbols = np.concatenate([left, right])
             places = np.concatenate([places, places + self.lengths[left]])
         return ids

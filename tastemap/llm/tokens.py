@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tastemap.llm.arrays import binary_array, byte_view, offsets_of, ranges
+from tastemap.llm.arrays import binary_array, byte_view, offsets_of, ranges, run_hashes
 
 TEXT_BYTES_PER_CALL = 6 << 20
 
@@ -75,8 +75,10 @@ class Encoder:
         self._tokenizer.encode_special_tokens = self._special_tokens_as_text
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words = pa.array([], pa.large_binary())
-        self._ids, self._offsets = np.zeros(0, "<u4"), np.zeros(1, np.int64)
+        # The empty word is entry 0, so that a search always has an entry to compare with.
+        self._words = pa.array([b""], pa.large_binary())
+        self._ids, self._offsets = np.zeros(0, "<u4"), np.zeros(2, np.int64)
+        self._hashes, self._entries = np.zeros(1, np.uint64), np.zeros(1, np.int32)
         self._marked, self._marks_end = _word_marks(self._tokenizer)
         reserved = "".join(map(str, self._tokenizer.get_added_tokens_decoder().values()))
         self._separable = [ord(mark) for mark in string.punctuation if mark not in f"'{reserved}"]
@@ -94,15 +96,23 @@ class Encoder:
         return spelled.flatten().to_numpy(), offsets
 
     def _look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """A pool of ids, with the start and the length of each of these distinct words in it."""
-        found = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
-        entries = np.full(len(words), -1)
-        entries[found[found >= 0]] = np.flatnonzero(found >= 0)
-        fresh = np.flatnonzero(entries < 0)
+        """A pool of ids, with the start and the length of each of these distinct words in it.
+
+        A remembered word is found among the ascending hashes, and confirmed on its bytes.
+        """
+        data, bounds = byte_view(words)
+        hashes = run_hashes(data, bounds[:-1], bounds[1:])
+        order, entries = np.argsort(hashes), np.empty(len(words), np.int64)
+        places = np.searchsorted(self._hashes, hashes[order])
+        entries[order] = self._entries.take(places, mode="clip")
+        is_fresh = np.asarray(pc.not_equal(self._words.take(entries), words), bool)
+
+        fresh = np.flatnonzero(is_fresh)
         as_text = words.take(fresh).view(pa.large_utf8())
         is_plain = np.asarray(pc.match_substring_regex(as_text, _PLAIN))
         plain, others = words.take(fresh[is_plain]), words.take(fresh[~is_plain])
-        entries[np.append(fresh[is_plain], fresh[~is_plain])] = len(found) + np.arange(len(fresh))
+        fresh = np.append(fresh[is_plain], fresh[~is_plain])
+        entries[fresh] = len(self._words) + np.arange(len(fresh))
 
         more_ids, lengths = zip(
             _in_calls(self._encode_together, plain, _WORDS_PER_CALL),
@@ -113,6 +123,9 @@ class Encoder:
         if len(offsets) <= self._most_words and len(ids) <= 8 * self._most_words:
             self._words = pa.concat_arrays([self._words, plain, others])
             self._ids, self._offsets = ids, offsets
+            places, added = places[is_fresh[order]], order[is_fresh[order]]
+            self._hashes = np.insert(self._hashes, places, hashes[added])
+            self._entries = np.insert(self._entries, places, entries[added])
         return ids, offsets[entries], offsets[entries + 1] - offsets[entries]
 
     def _encode_together(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
