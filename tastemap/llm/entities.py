@@ -1,12 +1,12 @@
 """Finding mentions of personal data and secrets in a text."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from ipaddress import AddressValueError, IPv6Address
 from typing import NamedTuple
 
 import regex
 
-from tastemap.llm.names import KIND_OF_GIVEN_NAME, TITLES, family_form
+from tastemap.llm.names import INTRODUCTIONS, KIND_OF_GIVEN_NAME, TITLES, family_form
 
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 _NUMBER_START = r"(?<![\p{L}0-9_]|[0-9][.,-])"
@@ -42,18 +42,20 @@ _NAME = r"\p{Lu}\p{Ll}+(?:\p{Lu}\p{Ll}+)?"
 _TITLE = "|".join(TITLES)
 _KNOWN = "|".join(name.capitalize() for name in KIND_OF_GIVEN_NAME)
 _FAMILY = rf"(?:\p{{Lu}}\.\ )? (?:[OD]')? (?P<family>{_NAME}) (?:-(?P<family>{_NAME}))? \b"
-_PEOPLE = regex.compile(
-    rf"""\b(?=\p{{Lu}}) (?:
-          (?: (?P<title>{_TITLE}) \.?\ ){{1,3}} (?: (?P<given>{_NAME})\ )? {_FAMILY}
-        | (?: (?P<given>{_KNOWN}) [\ -] ){{1,3}} {_FAMILY}
-    )""",
+_INTRODUCTION = f"(?i:{'|'.join(INTRODUCTIONS)})"
+_TITLED = regex.compile(
+    rf"\b(?=\p{{Lu}}) (?: (?P<title>{_TITLE}) \.?\ ){{1,3}} (?: (?P<given>{_NAME})\ )? {_FAMILY}",
     regex.VERBOSE,
 )
+_INTRODUCED = regex.compile(rf"\b{_INTRODUCTION} (?!(?:{_TITLE})\b)")
+_AFTER_GIVEN_NAME = regex.compile(rf"[\ -] {_FAMILY}", regex.VERBOSE)
 _CAPITALISED = regex.compile(r"\b\p{Lu}\p{L}+\b")
 
 # Patterns for RE2, one of which every text with a mention of that sort matches.
 FORMAT_HINT = r"[0-9@]|AKIA|gh[pousr]_|xox[abp]-|sk[-_]|:[A-Fa-f]"
-NAME_HINT = rf"(?:{_TITLE}|{_KNOWN})\.?[ -]\p{{Lu}}"
+NAME_HINT = rf"(?:{_TITLE}|{_KNOWN}|{_INTRODUCTION})\.?[ -]\p{{Lu}}"
+# The same for any list of given names, however long.
+ANY_NAME_HINT = rf"{NAME_HINT}|\p{{Lu}}\pL+[ -]\p{{Lu}}"
 
 
 class Mention(NamedTuple):
@@ -65,10 +67,12 @@ class Mention(NamedTuple):
     value: str
 
 
-def find_mentions(text: str, with_names: bool = True) -> list[Mention]:
-    """The mentions in a text, in order and without overlaps."""
+def find_mentions(
+    text: str, with_names: bool = True, known: Mapping[str, str] = KIND_OF_GIVEN_NAME
+) -> list[Mention]:
+    """The mentions in a text, in order and without overlaps. `known` lists given names."""
     mentions = []
-    found = [*_formatted(text), *(_names(text) if with_names else ())]
+    found = [*_formatted(text), *(_names(text, known) if with_names else ())]
     for mention in sorted(found, key=lambda mention: (mention.start, -mention.end)):
         if not mentions or mention.start >= mentions[-1].end:
             mentions.append(mention)
@@ -127,20 +131,32 @@ def _canonical(kind: str, written: str) -> str | None:
     return written.lower()
 
 
-def _names(text: str) -> Iterator[Mention]:
-    """Every occurrence of a name that a title or a known given name introduces somewhere.
+def _names(text: str, known: Mapping[str, str]) -> Iterator[Mention]:
+    """Every occurrence of a name that a title, a phrase or a known given name introduces somewhere.
 
     Given and family names are entities of their own, so a later "Ms. Weber" or "Anna" stays tied to
     "Anna Weber".
     """
     kinds = {}
-    for match in _PEOPLE.finditer(text):
-        implied = TITLES[match.captures("title")[0]] if match["title"] else "given_name"
-        for name in map(str.lower, match.captures("given")):
-            kinds.setdefault(name, KIND_OF_GIVEN_NAME.get(name, implied))
-        for name in map(str.lower, match.captures("family")):
-            kinds.setdefault(name, KIND_OF_GIVEN_NAME.get(name, "family_name"))
-    for match in _CAPITALISED.finditer(text) if kinds else ():
+
+    def learn(names: list[str], implied: str) -> None:
+        for name in map(str.lower, names):
+            kinds.setdefault(name, known.get(name, implied))
+
+    for match in _TITLED.finditer(text):
+        learn(match.captures("given"), TITLES[match.captures("title")[0]])
+        learn(match.captures("family"), "family_name")
+    introduced = {match.end() for match in _INTRODUCED.finditer(text)}
+    capitalised = list(_CAPITALISED.finditer(text))
+    for word in capitalised:
+        if word.start() in introduced:
+            learn([word[0]], "given_name")
+        elif word[0].isupper() or word[0].lower() not in known:
+            continue
+        if rest := _AFTER_GIVEN_NAME.match(text, word.end()):
+            learn([word[0]], "given_name")
+            learn(rest.captures("family"), "family_name")
+    for match in capitalised if kinds else ():
         if kind := kinds.get(name := match[0].lower()):
             value = family_form(name, feminine=False) if kind == "family_name" else name
             yield Mention(*match.span(), kind, value)

@@ -1,6 +1,7 @@
 """What is known about personal names and letters, by script."""
 
 import unicodedata
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 
@@ -71,10 +72,29 @@ TITLES = {
     **dict.fromkeys("Mr Herr Herrn Monsieur Sr Señor Господин Κύριος".split(), "male_name"),
     **dict.fromkeys("Dr Prof Mx".split(), "given_name"),
 }
+# Phrases with which people introduce themselves.
+INTRODUCTIONS = (
+    "my name is",
+    "ich heiße",
+    "mein Name ist",
+    "je m'appelle",
+    "je m’appelle",
+    "me llamo",
+    "mi nombre es",
+    "меня зовут",
+    "με λένε",
+)
 # Endings of family names that change for women: the man's form, and the woman's.
 FEMININE_ENDINGS = {"ов": "ова", "ев": "ева", "ин": "ина", "ης": "η", "ος": "ου"}
 
 
+def with_given_names(further: Mapping[str, str]) -> dict[str, str]:
+    """The kind of every known given name, with further ones that are "female", "male" or other."""
+    kinds = {"female": "female_name", "male": "male_name"}
+    added = {name.lower(): kinds.get(gender, "given_name") for name, gender in further.items()}
+    return KIND_OF_GIVEN_NAME | added
+
+
 def script_of(letter: str) -> Script:
     """The script of a letter. Any that is not Greek or Cyrillic counts as Latin."""
     if "Ͱ" <= letter <= "Ͽ":

@@ -1,6 +1,6 @@
 """Replacing personal data by realistic surrogates, consistently across a corpus."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tastemap.llm.arrays import text_slices
 from tastemap.llm.edits import apply_edits, edit_lists
-from tastemap.llm.entities import FORMAT_HINT, NAME_HINT, find_mentions
+from tastemap.llm.entities import ANY_NAME_HINT, FORMAT_HINT, NAME_HINT, find_mentions
 from tastemap.llm.joins import row_key
+from tastemap.llm.names import with_given_names
 from tastemap.llm.surrogate_values import propose, render
 from tastemap.llm.texts import keyed_texts
 from tastemap.operators.groups import lookup
@@ -27,6 +28,7 @@ def replace_personal_data(
     id_column: str = "doc_id",
     text_column: str = "text",
     count_column: str = "n_replaced",
+    given_names: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Replace names, e-mail and IP addresses, phone, card and account numbers, and access tokens.
 
@@ -35,6 +37,7 @@ def replace_personal_data(
     wherever and however it is written, and no two entities share one. Texts without a mention, null
     and empty ones among them, stay as they are. Null and repeated ids make no difference.
 
+    `given_names` adds to the short built-in list, as in `{"Ngozi": "female", "Tariq": "male"}`.
     The working tables that hold real values are removed before this returns.
     """
 
@@ -42,7 +45,7 @@ def replace_personal_data(
         return pa.array(map(render, *(column.to_pylist() for column in columns)), pa.string())
 
     with scratch_scope(documents.sparkSession) as keep:
-        mentions = materialize(detect_mentions(documents, id_column, text_column))
+        mentions = materialize(detect_mentions(documents, id_column, text_column, given_names))
         assigned = lookup(mentions, assign_surrogates(mentions, secret), ["kind", "value"])
         replacement = F.arrow_udf(rendered, "string")("kind", "written", "surrogate")
         lists = keep(edit_lists(assigned.withColumn("replacement", replacement)))
@@ -50,13 +53,16 @@ def replace_personal_data(
 
 
 def detect_mentions(
-    documents: DataFrame, id_column: str = "doc_id", text_column: str = "text"
+    documents: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    given_names: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """One row per mention: `key.id`, its UTF-8 `start` and `end`, `kind`, `value` and `written`."""
     texts = keyed_texts(documents, text_column, key=row_key(id_column, text_column))
     key_type = texts.schema["key"].dataType.simpleString()
     return texts.mapInArrow(
-        _mention_batches,
+        lambda batches: _mention_batches(batches, given_names or {}),
         f"key {key_type}, start long, end long, kind string, value string, written string",
     )
 
@@ -93,15 +99,19 @@ def assign_surrogates(entities: DataFrame, secret: bytes) -> DataFrame:
     raise ValueError("The corpus uses up all values of a kind, so no free surrogate is left.")
 
 
-def _mention_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _mention_batches(
+    batches: Iterator[pa.RecordBatch], given_names: Mapping[str, str]
+) -> Iterator[pa.RecordBatch]:
     """Search the texts that a linear-time scan cannot clear."""
+    known, name_hint = with_given_names(given_names), ANY_NAME_HINT if given_names else NAME_HINT
     for batch in text_slices(batches, _SLICE_BYTES):
-        named = pc.match_substring_regex(batch["text"], NAME_HINT)
-        suspects = pc.or_(named, pc.match_substring_regex(batch["text"], FORMAT_HINT))
+        texts = batch["text"]
+        named = pc.match_substring_regex(texts, name_hint)
+        suspects = pc.or_(named, pc.match_substring_regex(texts, FORMAT_HINT))
         found = [
             (row, *mention)
             for row in pc.indices_nonzero(suspects).to_pylist()
-            for mention in _located(batch["text"][row].as_buffer().to_pybytes(), named[row].as_py())
+            for mention in _located(texts[row].as_buffer().to_pybytes(), named[row].as_py(), known)
         ]
         if found:
             rows, *columns = map(pa.array, zip(*found))
@@ -109,10 +119,12 @@ def _mention_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             yield pa.record_batch([batch["key"].take(rows), *columns], names)
 
 
-def _located(raw: bytes, with_names: bool) -> Iterator[tuple[int, int, str, str, str]]:
+def _located(
+    raw: bytes, with_names: bool, known: Mapping[str, str]
+) -> Iterator[tuple[int, int, str, str, str]]:
     """The mentions of a text, with their places counted in bytes."""
     text, character, byte = raw.decode(errors="surrogateescape"), 0, 0
-    for mention in find_mentions(text, with_names):
+    for mention in find_mentions(text, with_names, known):
         start = byte + len(text[character : mention.start].encode(errors="surrogateescape"))
         written = text[mention.start : mention.end]
         character, byte = mention.end, start + len(written.encode())

@@ -11,7 +11,7 @@ from tastemap.llm import entities, names, queries
 from tastemap.llm.surrogate_values import propose, render
 from tastemap.llm.surrogates import assign_surrogates, replace_personal_data
 from tests.comparison import assert_rows, rows_of, run_sql
-from tests.llm.corpus import ODD_TEXTS, documents, prose, table
+from tests.llm.corpus import ODD_TEXTS, documents, invented_words, prose, table
 
 SECRET = b"made up"
 
@@ -38,6 +38,9 @@ SECRET = b"made up"
         ("GB82 WEST 1234 5698 7654 32", "iban", r"GB\d\d [A-Z]{4}( \d{4}){3} \d\d"),
         ('token = "00ff00ff00ff00ff"', "secret", r'token = "[0-9a-f]{16}"'),
         ("Mr. Quibble", "family_name", r"Mr\. [A-Z][a-z]+"),
+        ("My name is Quibble.", "given_name", r"My name is [A-Z][a-z]+\."),
+        ("my name is Dr. Quibble", "family_name", r"my name is Dr\. [A-Z][a-z]+"),
+        ("Меня зовут Зоряна", "given_name", r"Меня зовут [А-Я][а-я]+"),
         ("Госпожа Петрова", "family_name", r"Госпожа [А-Я][а-я]+ова"),
     ],
 )
@@ -99,6 +102,17 @@ def test_mentions_of_one_entity_stay_together_and_names_keep_their_gender(spark)
     assert sorted(str(r.text) for r in replaced if not r.n_replaced) == sorted(map(str, ODD_TEXTS))
 
 
+def test_a_long_list_of_further_given_names_is_used_with_its_genders(spark):
+    listed = dict.fromkeys(invented_words(20_000, 9), "either") | {"Tovrish": "female"}
+    rows = documents(spark, [(1, "Tovrish Quibble came. Quibble left."), (2, "Tovrish alone.")])
+    replaced = replace_personal_data(rows, SECRET, given_names=listed)
+    (_, first, count), second = sorted(rows_of(replaced))
+    given, family = re.fullmatch(r"(\w+) (\w+) came\. \2 left\.", first).groups()
+    assert given.lower() in names.LATIN.names["female_name"] and family != "Quibble"
+    assert count == 3 and second == (2, "Tovrish alone.", 0)
+    assert entities.find_mentions("Tovrish Quibble came.") == []
+
+
 def test_crowded_values_get_distinct_surrogates_that_depend_on_the_key_alone(spark):
     real = [("ipv4", ".".join(str(number))) for number in range(1111, 4000)]
     real += [("female_name", name) for name in names.LATIN.names["female_name"]]
