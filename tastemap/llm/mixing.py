@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tastemap.functions.draws import DEFAULT_SEED, random_below
 from tastemap.llm.arrays import Words, slice_bounds
 from tastemap.llm.cube import fly_in_triples, fly_largest_first, land
-from tastemap.llm.joins import row_key, unused_name
+from tastemap.llm.joins import row_key, sift, unused_name
 from tastemap.llm.texts import in_small_batches
 from tastemap.operators.groups import forget_partitioning, lookup, whole_table
 from tastemap.operators.ordered import running_totals
@@ -77,7 +77,7 @@ def plan_mixture(
     units = materialize(
         in_small_batches(documents).select(
             identifier.alias("id"),
-            _row_key(id_column)["content"].alias("row_hash"),
+            _row_key(documents, id_column)["content"].alias("row_hash"),
             F.arrow_udf(_count_words, "long")(text_column).alias("size"),
             F.struct(source.isNull().alias("is_null"), source.alias("name")).alias("source"),
         )
@@ -102,17 +102,37 @@ def plan_mixture(
 
 
 def apply_mixture(documents: DataFrame, plan: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """The mixed corpus: each row of `documents`, unchanged, as often as their plan takes it."""
+    """The mixed corpus: each row of `documents`, unchanged, as often as their plan takes it.
+
+    One join gives every row the copies that all rows equal to it have. Equal rows cannot be told
+    apart, so where only some of them have drawn one more, those copies are made from one specimen.
+    """
     key, copies = unused_name(documents, "mix_key"), unused_name(documents, "mix_copies")
     planned = F.struct(F.col(id_column).alias("id"), F.col("row_hash").alias("content"))
-    taken = plan.where(F.col("copies") > 0).select(planned, "copies").toDF(key, copies)
-    distinct = documents.withColumn(key, _row_key(id_column)).dropDuplicates([key])
-    repeated = F.explode(F.sequence(F.lit(1), copies))
-    return distinct.join(taken, key).withColumn(copies, repeated).drop(key, copies)
+    drawn = plan.select(planned, "copies").toDF(key, copies)
+    extremes = drawn.groupBy(key).agg(F.min(copies).alias("least"), F.max(copies).alias("most"))
+    extremes = materialize(extremes)
+    shared = extremes.where(F.col("least") > 0).select(key, F.col("least").alias(copies))
+    uneven = extremes.where(F.col("most") > F.col("least")).select(key, F.col("most").alias(copies))
 
-
-def _row_key(id_column: str) -> Column:
-    return row_key(F.col(id_column).cast("long"), F.to_json(F.struct("*")))
+    keyed = documents.withColumn(key, _row_key(documents, id_column))
+    repeated = F.explode(F.sequence(F.lit(1), copies))
+    mixed = lookup(keyed, shared, key).withColumn(copies, repeated).drop(key, copies)
+    if uneven.isEmpty():
+        return mixed
+    specimens = sift(keyed, key, uneven.select(key))[0].dropDuplicates([key])
+    surplus = lookup(drawn, uneven, [key, copies]).select(key)
+    return mixed.union(lookup(surplus, specimens, key).drop(key))
+
+
+def _row_key(documents: DataFrame, id_column: str) -> Column:
+    """A key from all columns. Strings are hashed as they are, and other types as JSON."""
+    row = F.struct("*")
+    values = [
+        row[name] if kind == "string" else F.to_json(F.array(row[name]))
+        for name, kind in documents.dtypes
+    ]
+    return row_key(F.col(id_column).cast("long"), *values, *map(F.isnull, values))
 
 
 def _count_words(texts: pa.Array) -> pa.Array:

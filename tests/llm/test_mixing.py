@@ -13,7 +13,7 @@ from tastemap.llm.mixing import (
     plan_mixture,
     repeating_weights,
 )
-from tests.comparison import assert_rows, rows_of, run_sql
+from tests.comparison import assert_rows, executed_plan, rows_of, run_sql
 from tests.llm.corpus import ODD_TEXTS, table, words_of
 
 SCHEMA = "doc_id long, text string, source string"
@@ -93,5 +93,21 @@ def test_the_mixed_corpus_holds_the_planned_copies(spark):
     assert Counter(row[:3] for row in rows_of(mixed)) == Counter(rows[:3] * 2)
 
 
+def test_equal_rows_that_drew_differently_add_up_to_their_plan(spark, as_if_large):
+    rows = [(1, "a b", "s")] * 41 + [(None, "c d", "s")] * 10 + [(2, None, "s"), (2, "s", None)]
+    wide = table(spark, SCHEMA, rows).withColumns({"a.b": F.lit(1), "least": F.lit(2)})
+    for budget in (0.5, 1.5):
+        plan = plan_mixture(wide, Mixture(named_weights({"s": 1}), budget=budget))
+        expected = Counter((r.doc_id, r.source) for r in plan.collect() for _ in range(r.copies))
+        assert 0 < expected[1, "s"] % 41
+        assert Counter(rows_of(apply_mixture(wide, plan).select("doc_id", "source"))) == expected
+
+
+def test_distinct_documents_are_joined_to_their_plan_but_never_aggregated(spark):
+    rows = table(spark, SCHEMA, [(n, "a b", "s") for n in range(10)])
+    mixed = apply_mixture(rows, plan_mixture(rows, queries.MIXTURE))
+    assert len(mixed.collect()) == 15 and "Aggregate" not in executed_plan(mixed)
+
+
 def test_no_documents_give_no_plan(spark):
     assert_rows(plan_mixture(table(spark, SCHEMA, []), queries.MIXTURE), [])
