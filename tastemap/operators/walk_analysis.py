@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tastemap.functions.draws import random_bits
 from tastemap.operators.columns import literal_rows
+from tastemap.operators.flow_grid import flow_grid
 from tastemap.operators.groups import lookup
 from tastemap.operators.transitions import node_counts
 from tastemap.operators.walks import WALK_LENGTH
@@ -53,22 +54,25 @@ def walk_rank(
 
     # Most movies are entered about as often as they are left, so the counts are a close guess.
     out_cnt, in_cnt = F.col("out_cnt"), F.col("in_cnt")
-    flow = nodes.select(
+    guess = nodes.select(
         "movie_id",
         "out_cnt",
         (out_cnt + in_cnt * (survival / restart_chance)).alias("total"),
         ((in_cnt - out_cnt) * (survival / restart_chance)).alias("latest"),
     )
-    while True:
-        superseded = flow
-        for _ in range(_STEPS_PER_PLAN):
-            flow = _advance(flow, edges, nodes, survival)
-        flow, (change, total) = materialize_and_measure(
-            flow, F.max(F.try_divide(F.abs("latest"), out_cnt)), F.sum("total")
-        )
-        release(superseded)
-        if change is None or change <= tolerance / (2 + tolerance):
-            return flow.select("movie_id", (F.col("total") / total).alias("score"))
+    with flow_grid(edges, guess) as grid:
+        flow = grid.start
+        while True:
+            superseded = flow
+            for _ in range(_STEPS_PER_PLAN):
+                flow = grid.advance(flow, survival)
+            flow = materialize(flow)
+            release(superseded)
+            movies = grid.per_movie(flow)
+            largest_change = F.max(F.try_divide(F.abs("latest"), out_cnt))
+            change, total = movies.agg(largest_change, F.sum("total")).first()
+            if change is None or change <= tolerance / (2 + tolerance):
+                return movies.select("movie_id", (F.col("total") / total).alias("score"))
 
 
 def _advance(flow: DataFrame, edges: DataFrame, nodes: DataFrame, survival: float) -> DataFrame:
