@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tastemap.operators.catalogue import genre_indexes, genre_sets, genre_vocabulary, listed_movies
 from tastemap.operators.groups import lookup
 from tastemap.operators.numeric import BUCKET_COUNT, MinMaxScaler, QuantileBucketer, min_max_scale
+from tastemap.operators.shares import aggregate_in_shares
 from tastemap.operators.statistics import (
     merge_moments,
     rating_moments,
@@ -81,16 +82,20 @@ def genre_rating_stats(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 def user_genre_profiles(likes: DataFrame, movies: DataFrame) -> DataFrame:
     """The mean multi-hot vector of each user's likes: `(user_id, genre, like_count, like_share)`.
 
-    Repeated likes are counted before they are multiplied by genres. Every like also counts for a
-    null genre, which carries the user's total through the same pass.
+    A user's likes are brought together before they are multiplied by genres. Every like also counts
+    for a null genre, which carries the user's total through the same pass.
     """
-    per_movie = likes.groupBy("user_id", "movie_id").count()
-    with_genres = lookup(per_movie, genre_sets(movies), "movie_id", "left")
+    likes = likes.select("user_id", "movie_id")
+    with_genres = lookup(likes, genre_sets(movies), "movie_id", "left").drop("movie_id")
+    return aggregate_in_shares(with_genres, ["user_id"], _genre_shares, sized_like=likes)
+
+
+def _genre_shares(likes: DataFrame) -> DataFrame:
     genres_and_total = F.array_append(F.coalesce("genres", F.array()), F.lit(None).cast("string"))
     counts = (
-        with_genres.select("user_id", "count", F.explode(genres_and_total).alias("genre"))
+        likes.select("user_id", F.explode(genres_and_total).alias("genre"))
         .groupBy("user_id", "genre")
-        .agg(F.sum("count").alias("like_count"))
+        .agg(F.count("*").alias("like_count"))
     )
     all_likes = F.max("like_count").over(Window.partitionBy("user_id"))
     shares = counts.withColumn("like_share", F.col("like_count") / all_likes)
