@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tastemap.operators.catalogue import genre_sets
 from tastemap.operators.groups import lookup, whole_table
-from tastemap.operators.sequences import touched_stretches, with_previous_like
+from tastemap.operators.ordered import Preceding, scan_in_order
+from tastemap.operators.sequences import time_order, with_previous_like
 from tastemap.scratch import materialize
 
 
@@ -25,16 +26,30 @@ def sentence_transitions(sentences: DataFrame) -> DataFrame:
 def transition_changes(history: DataFrame, new_likes: DataFrame) -> DataFrame:
     """The signed changes `(src, dst, cnt)` that `new_likes` make to the counts of `history`.
 
-    Only the stretch of a sequence from the last like before the user's earliest new one can
-    change. Its transitions are counted with the new likes and subtracted without them.
+    Old and new likes are sorted together, once. Every transition to or from a new like is added,
+    and each run of new likes between two old ones takes away the transition that joined those.
     """
-    stretch = touched_stretches(history, new_likes, context_length=1)
-    sides = materialize(
-        stretch.withColumn("sign", F.explode(F.lit([1, -1]))).unionByName(
-            new_likes.withColumn("sign", F.lit(1))
+    old, new = (rows.select("user_id", "movie_id", "ts") for rows in (history, new_likes))
+    is_old, follows_old = F.col("old") == 1, F.col("previous_old") == 1
+    # The scan reads plain columns only, so that both uses of it share one shuffle.
+    scanned = scan_in_order(
+        old.withColumn("old", F.lit(1)).union(new.withColumn("old", F.lit(0))),
+        ["user_id"],
+        [*time_order(), F.col("old")],
+        running={"old_no": F.col("old")},
+        preceding={"previous_id": Preceding("movie_id"), "previous_old": Preceding("old")},
+    ).where(F.col("previous_id").isNotNull())
+    added = scanned.where(~(is_old & follows_old)).select("previous_id", "movie_id", F.lit(1))
+    parted = (
+        scanned.where(is_old != follows_old)
+        .groupBy("user_id", F.col("old_no") - F.col("old"))
+        .agg(
+            F.max(F.when(follows_old, F.col("previous_id"))).alias("before"),
+            F.max(F.when(is_old, F.col("movie_id"))).alias("after"),
         )
     )
-    pairs = with_previous_like(sides, ["user_id", "sign"])
+    removed = parted.where(F.col("after").isNotNull()).select("before", "after", F.lit(-1))
+    pairs = added.union(removed).toDF("previous_id", "movie_id", "sign")
     return _count_pairs(pairs, F.sum("sign")).where(F.col("cnt") != 0)
 
 
